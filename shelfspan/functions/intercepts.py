@@ -1,0 +1,32 @@
+"""The random intercept of one group, solved within its row by Spark's array functions."""
+
+from shelfspan.functions.numeric import bernoulli_variance, sigmoid
+from shelfspan.functions.sql_text import double
+
+_MAX_STEPS = 100
+# Newton's method leaves an error of about the square of its last step.
+_LAST_STEP = 1e-6
+
+
+def shrunken_intercept(cells: str, variance: float) -> str:
+    """SQL text for the b at which the residuals y - sigmoid(margin + b) sum to b / variance.
+
+    `cells` is an array of structs, each with the `margin` of `n_rows` rows, of which `n_true` are
+    labelled true. A Newton step of length d is shortened to ln(1 + d), which under the logistic
+    loss cannot overshoot, so the search converges for any margins and labels.
+    """
+    precision = double(1 / variance)
+    margin = "cell.margin + b.value"
+    step = "signum(sums.slope) * log1p(abs(sums.slope) / sums.curvature)"
+    next_value = f"""aggregate(
+        {cells},
+        struct(-b.value * {precision} AS slope, {precision} AS curvature),
+        (sums, cell) -> struct(
+            sums.slope + cell.n_true - cell.n_rows * {sigmoid(margin)} AS slope,
+            sums.curvature + cell.n_rows * {bernoulli_variance(margin)} AS curvature),
+        sums -> struct(b.value + {step} AS value, {step} AS step))"""
+    return f"""aggregate(
+        sequence(1, {_MAX_STEPS}),
+        struct(0D AS value, 1D AS step),
+        (b, turn) -> if(abs(b.step) < {double(_LAST_STEP)}, b, {next_value}),
+        b -> b.value)"""
