@@ -5,7 +5,6 @@ on the executors. The catalogue effects then take a Newton step that allows for
 will follow, so the fit needs a handful of passes where plain alternation needs hundreds.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -77,21 +76,19 @@ def _newton_step(products: DataFrame, effects: np.ndarray, coupled: bool) -> np.
             cell.n_true - cell.n_rows * {sigmoid(log_odds)} AS residual,
             cell.n_rows * {bernoulli_variance(log_odds)} AS weight)) AS cells"""
     )
-    shape = (2 + n if coupled else 2, n)
-    sums = sum_over_partitions(fits, partial(_catalogue_sums, shape), shape[0] * n).reshape(shape)
-    slope, curvature, coupling = sums[0] - effects, sums[1] + 1, sums[2:]
-    return np.linalg.solve(np.diag(curvature) - coupling, slope) if coupled else slope / curvature
-
-
-def _catalogue_sums(shape: tuple[int, int], batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """Per catalogue: residuals, weights and, in any further rows, what products absorb of them."""
-    sums, n = np.zeros(shape), shape[1]
-    for batch in batches:
-        slot, residual, weight = (part.to_numpy() for part in batch["cells"].flatten().flatten())
-        sums[0] += np.bincount(slot, residual, n)
-        sums[1] += np.bincount(slot, weight, n)
-        if len(sums) > 2:
-            by_product = np.zeros((batch.num_rows, n))
-            np.add.at(by_product, (batch["cells"].value_parent_indices().to_numpy(), slot), weight)
-            sums[2:] += by_product.T @ (by_product / (by_product.sum(axis=1, keepdims=True) + 1))
-    return sums.ravel()
+    zeros = [np.zeros(n), np.zeros(n), np.zeros((n, n) if coupled else 0)]
+    of_batch = partial(_catalogue_sums, n, coupled)
+    residuals, weights, absorbed = sum_over_partitions(fits, partial(map, of_batch), zeros)
+    slope, curvature = residuals - effects, weights + 1
+    return np.linalg.solve(np.diag(curvature) - absorbed, slope) if coupled else slope / curvature
+
+
+def _catalogue_sums(n: int, coupled: bool, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Residuals and weights per catalogue, and the part of the weights that products absorb."""
+    slot, residual, weight = (part.to_numpy() for part in batch["cells"].flatten().flatten())
+    absorbed = np.zeros(0)
+    if coupled:
+        by_product = np.zeros((batch.num_rows, n))
+        np.add.at(by_product, (batch["cells"].value_parent_indices().to_numpy(), slot), weight)
+        absorbed = by_product.T @ (by_product / (by_product.sum(axis=1, keepdims=True) + 1))
+    return np.bincount(slot, residual, n), np.bincount(slot, weight, n), absorbed

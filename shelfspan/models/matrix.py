@@ -14,7 +14,7 @@ from shelfspan.sources.scratch import cached
 VECTOR = "features"
 
 # A training partition is large enough to be worth a task and small enough to stay in memory.
-_MIN_PARTITION_ROWS = 20_000
+_MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 500_000
 
 

@@ -79,8 +79,8 @@ class GatedNetwork:
             for epoch in range(settings.epochs):
                 rate = settings.learning_rate * (1 - epoch / settings.epochs)
                 descend = partial(_local_epoch, network.weights, rate, settings)
-                sums = sum_over_partitions(mixed, descend, len(network.weights) + 1)
-                network = cls(sums[:-1] / sums[-1], network.inputs)
+                total, n_rows = sum_over_partitions(mixed, descend, [0 * network.weights, 0])
+                network = cls(total / n_rows, network.inputs)
                 loss = mean_log_loss(network.score(watched))
                 if loss is None or loss < lowest:
                     best, lowest = network, loss
@@ -101,7 +101,7 @@ class GatedNetwork:
 
         @F.arrow_udf(", ".join(f"{name} double" for name in _OUTPUTS))
         def predict(inputs: pa.Array) -> pa.Array:
-            _, gate, first, second = _forward(weights, _as_matrix(inputs))
+            _, gate, first, second = forward(weights, _as_matrix(inputs))
             outputs = [gate, first, second, np.clip(gate * first + (1 - gate) * second, 0, 1)]
             return pa.StructArray.from_arrays([pa.array(part) for part in outputs], _OUTPUTS)
 
@@ -118,7 +118,7 @@ class GatedNetwork:
 
 def loss_gradient(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The gradient of the mean log-loss over some rows."""
-    hidden, gate, first, second = _forward(weights, inputs)
+    hidden, gate, first, second = forward(weights, inputs)
     # How likely it is, now that the label is known, that the first head spoke for the row.
     by_first = gate * np.where(labels == 1, first, 1 - first)
     by_second = (1 - gate) * np.where(labels == 1, second, 1 - second)
@@ -144,7 +144,7 @@ def _layers(weights: np.ndarray, n_inputs: int) -> tuple[np.ndarray, np.ndarray]
     return trunk.reshape(-1, n_hidden), outputs.reshape(-1, 3)
 
 
-def _forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+def forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
     """The hidden units, then the gate and the two heads as probabilities."""
     trunk, outputs = _layers(weights, inputs.shape[1])
     hidden = np.maximum(inputs @ trunk[:-1] + trunk[-1], 0)
@@ -157,8 +157,8 @@ def _as_matrix(inputs: pa.ListArray) -> np.ndarray:
 
 def _local_epoch(
     start: np.ndarray, rate: float, settings: NetworkSettings, batches: Iterator[pa.RecordBatch]
-) -> np.ndarray:
-    """One pass of Adam over a partition: its weights times its number of rows, then that number."""
+) -> Iterator[tuple[np.ndarray, int]]:
+    """One pass of Adam over a partition: its weights times its number of rows, and that number."""
     weights, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
     n_rows = n_steps = 0
     for batch in batches:
@@ -173,4 +173,4 @@ def _local_epoch(
             square += 0.001 * (slope**2 - square)
             spread = np.sqrt(square / (1 - 0.999**n_steps)) + 1e-8
             weights -= rate * mean / (1 - 0.9**n_steps) / spread
-    return np.append(weights * n_rows, n_rows)
+    yield weights * n_rows, n_rows

@@ -1,10 +1,11 @@
 """Summing, within Spark, the arrays that NumPy code computes for each partition."""
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -13,20 +14,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 def sum_over_partitions(
-    rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
-) -> np.ndarray:
-    """The sum of the `size` numbers that `summarise` gives for the batches of each partition.
-
-    They are added up by position in a shuffle, so only `size` numbers are ever collected, however
-    many partitions there are.
+    rows: DataFrame,
+    summarise: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence[ArrayLike]]],
+    zeros: Sequence[ArrayLike],
+) -> list[np.ndarray]:
+    """Add up the tuples of arrays, shaped like `zeros`, that `summarise` yields for a partition.
+
+    They are added by position in a shuffle, so only one such tuple is ever collected, however many
+    partitions there are.
     """
+    ends = np.cumsum([np.size(part) for part in zeros])
 
     def by_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = summarise(batches).astype(np.float64)
-        yield pa.record_batch({"position": np.arange(size, dtype=np.int32), "value": values})
-
-    parts = rows.mapInArrow(by_position, "position int, value double")
-    positions, values = parts.groupBy("position").sum("value").toArrow().columns
-    total = np.zeros(size)
-    total[positions.to_numpy()] = values.to_numpy()
-    return total
+        flat = (np.concatenate(parts, axis=None) for parts in summarise(batches))
+        values = sum(flat, np.zeros(ends[-1]))
+        yield pa.record_batch({"position": np.arange(len(values), dtype=np.int32), "value": values})
+
+    partial_sums = rows.mapInArrow(by_position, "position int, value double")
+    total = np.zeros(ends[-1])
+    for position, value in partial_sums.groupBy("position").sum("value").collect():
+        total[position] = value
+    parts = np.split(total, ends[:-1])
+    return [part.reshape(np.shape(zero)) for part, zero in zip(parts, zeros, strict=True)]

@@ -15,6 +15,7 @@ from shelfspan.models.evaluation import mean_log_loss
 from shelfspan.models.matrix import VECTOR, training_vectors, with_input_vector
 from shelfspan.models.trees import DEFAULT_TREES, BoostedTrees, TreeSettings
 from shelfspan.session import side_by_side
+from shelfspan.sources.scratch import checkpoint
 from shelfspan.sources.small import small_table
 
 
@@ -113,14 +114,15 @@ def grid_search(
 ) -> SearchResult:
     """Cross-validate every combination in `grid`, whose keys are fields of `TreeSettings`.
 
-    Ties go to fewer leaves, then to the lower rate. All fits share one cached copy of the
-    vectors, but each running fit also caches its own binned rows.
+    Ties go to fewer leaves, then to the lower rate. All fits share one checkpoint of the
+    vectors, but each running fit caches its own binned rows.
     """
     candidates = [
         replace(base, **dict(zip(grid, values, strict=True))) for values in product(*grid.values())
     ]
     with training_vectors(train, inputs) as vectors:
-        folded = vectors.withColumn("fold", fold_of_run(n_folds, base.seed))
+        # Without its lineage the table is cheap to send with each of thousands of stages.
+        folded = checkpoint(vectors.withColumn("fold", fold_of_run(n_folds, base.seed)))
         sizes = dict(folded.groupBy("fold").count().collect())
         if len(sizes) < 2:
             raise ValueError("Cross-validation needs runs in at least two folds")

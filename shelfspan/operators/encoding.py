@@ -86,8 +86,12 @@ class Transforms:
 
     @property
     def fingerprint(self) -> str:
-        """Tells whether a saved model or table was made with these very transforms."""
-        return hashlib.sha256(repr(self).encode()).hexdigest()
+        """Tells whether a saved model or table was made with these transforms.
+
+        The last digits of the statistics are left out, as they vary with the order of summing.
+        """
+        scales = [f"{s.feature} {s.mean_stat:.7g} {s.spread:.7g}" for s in self.scales]
+        return hashlib.sha256(repr((scales, self.indicators, self.clip_range)).encode()).hexdigest()
 
     @property
     def indicators(self) -> dict[str, str]:

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspan.sources.scratch import shared_folder, stage
+from shelfspan.sources.scratch import checkpoint, stage
 from shelfspan.sources.small import collect_small
 
 # Spark numbers output files with five digits, so only this many sort by name.
@@ -60,15 +60,12 @@ def sort_with_positions(table: DataFrame, order: Sequence[Column | str]) -> Data
 
     Written as it is, the result gives files whose names follow that order.
     """
-    spark = table.sparkSession
-    shared_folder(spark)
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= MAX_ORDERED_FILES:
+    if int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= MAX_ORDERED_FILES:
         ordered = table.orderBy(*order)
     else:
         ordered = table.repartitionByRange(MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
-    # Unlike a Parquet scan, a checkpoint gives back the same partitions in the same order. The
-    # low 33 bits of Spark's row id count the rows within a partition.
-    sliced = ordered.checkpoint().selectExpr(
+    # The low 33 bits of Spark's row id count the rows within a partition.
+    sliced = checkpoint(ordered).selectExpr(
         "*",
         "spark_partition_id() AS _slice",
         f"monotonically_increasing_id() % {2**33} AS _index",

@@ -20,7 +20,12 @@ from shelfspan.sources.builds import Build
 from shelfspan.sources.scratch import new_folder
 from shelfspan.sources.small import small_table
 
-SMALL_GRID = {"learning_rate": [0.01, 0.1], "num_leaves": [4, 32], "min_leaf_rows": [100]}
+SMALL_GRID = {
+    "learning_rate": [0.01, 0.1],
+    "num_leaves": [4, 32],
+    "min_leaf_rows": [100],
+    "n_trees": [10],
+}
 
 
 def train_and_score(spark: SparkSession, data_dir: str, model: str = "tree") -> DataFrame:

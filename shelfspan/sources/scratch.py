@@ -48,6 +48,12 @@ def stage(table: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(folder)
 
 
+def checkpoint(table: DataFrame) -> DataFrame:
+    """Compute `table` once. Unlike `stage`, this keeps its partitions and their order."""
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
+
+
 @contextlib.contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep `table` on the executors for repeated passes; a lost block is computed again."""

@@ -54,8 +54,10 @@ def start_job(
     """
     spark = state.sparkSession
 
-    def on_batch(changed: DataFrame, _batch_id: int) -> None:
-        with cached(changed):
+    def on_batch(batch: DataFrame, _batch_id: int) -> None:
+        # Spark 4.1 fails to cache a batch that claims a sort order. This merges no partitions,
+        # but drops the claim.
+        with cached(batch.coalesce(2**31 - 1)) as changed:
             # Counting commits the state once, and tells later joins the size of the batch.
             if changed.count():
                 apply_changes(changed)
