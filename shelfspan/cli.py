@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 from shelfspan.errors import DataQualityError, MissingOutputError
 from shelfspan.jobs import closing, preparation, scoring, training
 from shelfspan.jobs.training_data import TrainingOptions
-from shelfspan.models.evaluation import evaluate_by_week, label_rate
 from shelfspan.plans.index import named_queries
 from shelfspan.session import start_session
 from shelfspan.sources.builds import Build
+from shelfspan.sources.csv_files import stream_folder
+from shelfspan.sources.scratch import discarding_stages
 from shelfspan.sources.tables import read_history, read_table, stream_table
 from shelfspan.streaming import deliveries, open_runs
 
@@ -39,6 +40,7 @@ _LOCATIONS = {
 }
 
 
+@discarding_stages()
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
@@ -83,8 +85,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
             result.cohort_report.orderBy("section", "group_value").show(truncate=False)
         print(training.model_name(model))
         result.diagnosis.show(truncate=False)
-        scored = training.score_splits(result.model, result.tables, "eval", "test")
-        figures = evaluate_by_week(scored, label_rate(result.tables.train))
+        figures = training.evaluate(result.model, result.tables)
         figures.where("week_scope = 'all'").drop("week_scope").orderBy("split").show()
 
 
@@ -107,6 +108,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.finish().show(truncate=False)
 
 
+def _stream_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the distinct rows of the weekly CSV files that land in a folder."""
+    job = deliveries.load_week_files(stream_folder(spark, args.weeks), args.out, args.every)
+    job.finish().show(truncate=False)
+
+
 def _stream_scores(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the scores of open runs current as weeks arrive."""
     scorer = scoring.Scorer.load(spark, args.tables, args.models)
@@ -170,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "data", "out")
     stream.add_argument("job", choices=_STREAMS)
     live_scores = command("stream-scores", _stream_scores, "data", "tables", "models", "out")
-    for sub in (stream, live_scores):
+    for sub in (stream, live_scores, command("stream-csv", _stream_csv, "weeks", "out")):
         sub.add_argument("--every", help="keep running, with a batch every, say, '5 minutes'")
 
     queries = named_queries()

@@ -19,12 +19,8 @@ def finite_or_null(value: str) -> str:
 
 
 def clip(value: str, low: float, high: float) -> str:
-    """Hold a value within [low, high]. Unlike `least` and `greatest`, keeps null and NaN."""
-    return (
-        f"CASE WHEN {value} < {double(low)} THEN {double(low)}"
-        f" WHEN {value} > {double(high)} AND NOT isnan({value}) THEN {double(high)}"
-        f" ELSE {value} END"
-    )
+    """Hold a value within [low, high]. It must not be null or NaN, which would become a limit."""
+    return f"least(greatest({value}, {double(low)}), {double(high)})"
 
 
 def sigmoid(margin: str) -> str:
@@ -40,7 +36,7 @@ def bernoulli_variance(margin: str) -> str:
 def log_loss(probability: str, label: str) -> str:
     """Minus the natural log of the probability given to a 0/1 label."""
     held = clip(probability, PROBABILITY_FLOOR, 1 - PROBABILITY_FLOOR)
-    return f"-ln(if({label} = 1, {held}, 1D - {held}))"
+    return f"nvl2({probability}, -ln(if({label} = 1, {held}, 1D - {held})), NULL)"
 
 
 def share_of(count: int, share: float) -> int:

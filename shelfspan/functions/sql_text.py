@@ -45,6 +45,16 @@ def struct_rows(rows: Iterable[Mapping[str, str]]) -> str:
     return f"inline(array({', '.join(structs)}))"
 
 
+def unfused(value: str) -> str:
+    """The same value, in a form that keeps its operator out of whole-stage code generation.
+
+    Spark fuses neighbouring operators into one method. With a hundred expressions that method is
+    too long for the JVM to compile, and runs many times slower. An operator that holds a lambda
+    is not fused, and its expressions are compiled as many short methods instead.
+    """
+    return f"transform(array({value}), same -> same)[0]"
+
+
 def named(expressions: Mapping[str, str]) -> list[Column]:
     """Columns for `select` or `agg`, from names and their expressions."""
     return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]

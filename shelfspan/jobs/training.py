@@ -1,17 +1,20 @@
 """Training a model: from the raw tables to a saved model and its scores on the test split."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspan.columns import ENCODED_KEY, ENCODED_LABEL, PRODUCT, RUN_KEY, SPLIT
+from shelfspan.functions.frames import union_all
 from shelfspan.jobs.training_data import (
     DEFAULT_OPTIONS,
     TrainingOptions,
     TrainingTables,
     prepare_training_tables,
 )
+from shelfspan.models.evaluation import evaluate_by_week, label_rate
 from shelfspan.models.joint_boosting import fit_with_learned_variance
 from shelfspan.models.linear import fit_clustered_logit, fit_exchangeable_gee
 from shelfspan.models.mixed_trees import MixedTrees
@@ -29,7 +32,7 @@ MODELS: dict[str, Callable[..., Model]] = {
     "joint_effect_trees": lambda t, **kw: fit_with_learned_variance(t.train, t.inputs, **kw)[0],
     "clustered_logit": lambda t, **kw: fit_clustered_logit(t.unscaled("train"), **kw),
     "exchangeable_gee": lambda t, **kw: fit_exchangeable_gee(t.unscaled("train"), **kw),
-    "gated_network": lambda t, **kw: GatedNetwork.fit(t.train, t.splits["eval"], t.inputs, **kw),
+    "gated_network": lambda t, **kw: GatedNetwork.fit(t.train, t.split("eval"), t.inputs, **kw),
 }
 MODEL_TYPES = {"tree": "run_effect_trees", "linear": "clustered_logit", "nn": "gated_network"}
 
@@ -69,6 +72,22 @@ def score_splits(model: Model, tables: TrainingTables, *splits: str) -> DataFram
     return tables.transforms.encode(scored, carry=[SPLIT, "probability"])
 
 
+def evaluate(model: Model, tables: TrainingTables) -> DataFrame:
+    """Log-loss and accuracy on the eval and test splits, overall and by week."""
+    return evaluate_by_week(score_splits(model, tables, "eval", "test"), label_rate(tables.train))
+
+
+def compare_models(tables: TrainingTables, models: Sequence[str]) -> DataFrame:
+    """Fit several models on the same tables, and give the overall held-out figures of each."""
+
+    def figures(name: str) -> DataFrame:
+        overall = evaluate(MODELS[name](tables), tables).where("week_scope = 'all'")
+        return overall.selectExpr(f"'{name}' AS model", "* EXCEPT (week_scope)")
+
+    fits = [partial(figures, model_name(model)) for model in models]
+    return union_all(side_by_side(tables.encoded.sparkSession, fits))
+
+
 def train_and_score(
     spark: SparkSession,
     data_dir: str,

@@ -44,14 +44,14 @@ DEFAULT_OPTIONS = TrainingOptions()
 
 @dataclass(frozen=True)
 class TrainingTables:
-    """The encoded splits, which share one schema, and the transforms fitted on the train split.
+    """The `encoded` rows with their `split`, and the transforms fitted on the train split.
 
     `features` gives the same rows unscaled. They are not saved, so reused tables derive them
     again, and only if a linear model or a report asks for them.
     """
 
     transforms: Transforms
-    splits: dict[str, DataFrame]
+    encoded: DataFrame
     features: Callable[[], DataFrame] | None = None
     reused: bool = False
 
@@ -59,31 +59,29 @@ class TrainingTables:
     def from_features(cls, features: DataFrame, clipping: bool = True) -> TrainingTables:
         """Fit and apply the transforms to stored feature rows that have a `split`."""
         transforms = Transforms.fit(in_split(features, "train"), CLIP_RANGE if clipping else None)
-        encoded = transforms.encode(features, carry=[SPLIT])
-        splits = {name: in_split(encoded, name).drop(SPLIT) for name in SPLITS}
-        return cls(transforms, splits, lambda: features)
+        return cls(transforms, transforms.encode(features, carry=[SPLIT]), lambda: features)
 
     @classmethod
     def load(cls, build: Build) -> TrainingTables:
         """The five tables of a build; stops if one is missing or unfinished."""
-        splits = {name: build.read(name) for name in SPLITS}
-        return cls(Transforms.load(build), splits)
+        encoded = _stored_splits(build)
+        return cls(Transforms.load(build), encoded)
 
     @property
     def train(self) -> DataFrame:
-        return self.splits["train"]
+        return self.split("train")
 
     @property
     def inputs(self) -> list[str]:
         return self.transforms.input_names
 
+    def split(self, name: str) -> DataFrame:
+        """The table `train`, `eval` or `test`. All three have the same columns."""
+        return self.rows(name).drop(SPLIT)
+
     def rows(self, *splits: str) -> DataFrame:
-        """The named splits, or all three, as one table with a `split` column."""
-        rest = f"* EXCEPT ({', '.join(ENCODED_KEY)})"
-        return union_all(
-            self.splits[name].selectExpr(*ENCODED_KEY, f"'{name}' AS {SPLIT}", rest)
-            for name in splits or SPLITS
-        )
+        """The encoded rows of the named splits."""
+        return in_split(self.encoded, *splits)
 
     def unscaled(self, *splits: str) -> DataFrame:
         """The feature rows of the named splits, before any transform."""
@@ -93,21 +91,20 @@ class TrainingTables:
 
     def features_and_label(self, split: str) -> tuple[DataFrame, DataFrame]:
         """A split as two tables, both with the row key."""
-        return separate_label(self.splits[split])
+        return separate_label(self.split(split))
 
     def validate(self) -> TrainingTables:
         """Stop if the train split is empty, or any table holds a null, infinity or NaN."""
-        spark = self.train.sparkSession
         require_rows(self.train, "The train split")
-        checks = [partial(require_sound_values, self.splits[s], s, ENCODED_KEY) for s in SPLITS]
-        side_by_side(spark, [*checks, partial(self.transforms.validate, spark)])
+        self.transforms.validate(self.encoded.sparkSession)
+        require_sound_values(self.encoded, "training_tables", [SPLIT, *ENCODED_KEY])
         return self
 
     def save(self, build: Build) -> TrainingTables:
         """Write the five tables to a build, and return the splits as stored."""
-        writes = [partial(build.write, name, self.splits[name]) for name in SPLITS]
-        *stored, _ = side_by_side(build.spark, [*writes, partial(self.transforms.save, build)])
-        return replace(self, splits=dict(zip(SPLITS, stored, strict=True)))
+        writes = [partial(build.write, name, self.split(name)) for name in SPLITS]
+        side_by_side(build.spark, [partial(self.transforms.save, build), *writes])
+        return replace(self, encoded=_stored_splits(build))
 
 
 def split_features(
@@ -162,6 +159,13 @@ def publish_transforms(spark: SparkSession, transforms: Transforms, location: st
     return build.publish()
 
 
+def _stored_splits(build: Build) -> DataFrame:
+    rest = f"* EXCEPT ({', '.join(ENCODED_KEY)})"
+    return union_all(
+        build.read(name).selectExpr(*ENCODED_KEY, f"'{name}' AS {SPLIT}", rest) for name in SPLITS
+    )
+
+
 def _load_validated(build: Build) -> TrainingTables:
     return TrainingTables.load(build).validate()
 

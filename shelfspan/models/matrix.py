@@ -5,10 +5,12 @@ import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfspan.columns import CATALOGUE, ENCODED_KEY, ENCODED_LABEL, ENCODED_WEEK, PRODUCT
-from shelfspan.functions.sql_text import identifier
+from shelfspan.functions.sql_text import identifier, unfused
 from shelfspan.sources.scratch import cached
 
 VECTOR = "features"
@@ -20,7 +22,8 @@ _MAX_PARTITION_ROWS = 500_000
 
 def input_array(inputs: Sequence[str], element_type: str = "double") -> str:
     """SQL text for the inputs of a row as one array."""
-    return "array(" + ", ".join(f"{element_type}({identifier(name)})" for name in inputs) + ")"
+    first, *others = (f"{element_type}({identifier(name)})" for name in inputs)
+    return f"array({', '.join([unfused(first), *others])})"
 
 
 def model_matrix(encoded: DataFrame, inputs: Sequence[str]) -> DataFrame:
@@ -43,8 +46,14 @@ def feature_names(matrix: DataFrame) -> list[str]:
 
 
 def with_input_vector(encoded: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add the inputs as an MLlib vector, which is sparse, since most indicators are 0."""
-    return VectorAssembler(inputCols=list(inputs), outputCol=VECTOR).transform(encoded)
+    """Add the inputs as a dense MLlib vector.
+
+    They are cut to single precision. The last bits of a z-score vary with the order in which its
+    statistics were summed, and could otherwise move a row across a split from one fit to the next.
+    """
+    vector = array_to_vector(F.expr(input_array(inputs, "float")))
+    size = {"ml_attr": {"num_attrs": len(inputs)}}
+    return encoded.select("*", vector.alias(VECTOR, metadata=size))
 
 
 def training_partitions(train: DataFrame) -> int:
@@ -63,8 +72,10 @@ def training_vectors(train: DataFrame, inputs: Sequence[str]) -> Iterator[DataFr
     order therefore makes a fit repeatable, and keeps it right when a lost partition is rebuilt.
     The rows of a product lie together, so sums per run or product need no further shuffle.
     """
-    vectors = with_input_vector(train, inputs).selectExpr(
-        *ENCODED_KEY, f"double({ENCODED_LABEL}) AS label", VECTOR
+    # Most indicators are 0, and the assembler makes such vectors sparse before they are shuffled.
+    assembler = VectorAssembler(inputCols=[VECTOR], outputCol="compact")
+    vectors = assembler.transform(with_input_vector(train, inputs)).selectExpr(
+        *ENCODED_KEY, f"double({ENCODED_LABEL}) AS label", f"compact AS {VECTOR}"
     )
     laid_out = vectors.repartition(training_partitions(train), PRODUCT)
     with cached(laid_out.sortWithinPartitions(ENCODED_KEY)) as rows:

@@ -1,6 +1,6 @@
 """Checks for empty tables, repeated keys, and null, infinite and NaN values."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from shelfspan.functions.sql_text import (
     names_where,
     string,
     struct_rows,
+    unfused,
     with_expressions,
 )
 
@@ -88,7 +89,7 @@ def require_sound_values(table: DataFrame, name: str, key: Sequence[str] = ()) -
 
     A sound table costs one filtered scan; the details are worked out only for a bad one.
     """
-    if table.where(any_of(_faults(table).values())).count() == 0:
+    if table.where(_any_fault(_faults(table))).count() == 0:
         return
     failure = check_table(table).where("first_failure").first()
     message = (
@@ -110,13 +111,13 @@ def require_unique(table: DataFrame, name: str, key: Sequence[str]) -> None:
 def screen_rows(table: DataFrame, optional: Collection[str] = ()) -> DataFrame:
     """Add `rejection`: the columns in which the row is null, infinite or NaN, if it has any."""
     faults = _faults(table, optional)
-    rejection = f"if({any_of(faults.values())}, {names_where(faults)}, NULL)"
+    rejection = f"if({_any_fault(faults)}, {names_where(faults)}, NULL)"
     return with_expressions(table, {REJECTION: rejection})
 
 
 def valid_rows(table: DataFrame, optional: Collection[str] = ()) -> DataFrame:
     """The rows that `screen_rows` lets pass."""
-    return table.where(f"NOT {any_of(_faults(table, optional).values())}")
+    return table.where(f"{_any_fault(_faults(table, optional))} IS FALSE")
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -151,6 +152,11 @@ def _faults(table: DataFrame, optional: Collection[str] = ()) -> dict[str, str]:
     return {name: fault for name, fault in faults.items() if name not in optional}
 
 
+def _any_fault(faults: Mapping[str, str]) -> str:
+    *others, last = faults.values() or ["false"]
+    return any_of([*others, unfused(last)])
+
+
 def _first_keys(rows: DataFrame, key: Sequence[str]) -> str:
     keys = rows.select(*key).orderBy(*key).take(KEYS_IN_MESSAGE)
     return f"first keys ({', '.join(key)}): {[tuple(row) for row in keys]}"

@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from shelfspan.columns import NUMBERS
-from shelfspan.functions.numeric import clip
-from shelfspan.functions.sql_text import double, identifier, string, struct_rows, with_expressions
-from shelfspan.sources.small import collect_small
+from shelfspan.functions.numeric import clip, is_finite
+from shelfspan.functions.sql_text import double, identifier, named, string, with_expressions
+from shelfspan.sources.small import collect_small, small_table
 
 Z_SCORE = "z_score"
 CLIP_RANGE = (-6.0, 6.0)
@@ -37,21 +37,26 @@ class Scale(NamedTuple):
 
 def scaling_statistics(train: DataFrame, columns: Sequence[str] = NUMBERS) -> DataFrame:
     """Minimum, maximum, mean and sample standard deviation of each column, sorted by name."""
-    rows = []
-    for name in sorted(columns):
-        value = f"double({identifier(name)})"
-        # Stated outright for a constant column, where the floor would magnify any float error.
-        constant = f"count({value}) > 1 AND min({value}) = max({value})"
-        rows.append(
-            {
-                "feature": string(name),
-                "min_stat": f"min({value})",
-                "max_stat": f"max({value})",
-                "mean_stat": f"if({constant}, min({value}), avg({value}))",
-                "std_stat": f"if({constant}, 0D, stddev_samp({value}))",
-            }
-        )
-    return train.selectExpr(struct_rows(rows))
+    names = sorted(columns)
+    # Stated outright for a constant column, where the floor would magnify any float error.
+    constant = "count(value) > 1 AND min(value) = max(value)"
+    statistics = {
+        "min_stat": "min(value)",
+        "max_stat": "max(value)",
+        "mean_stat": f"if({constant}, min(value), avg(value))",
+        "std_stat": f"if({constant}, 0D, stddev_samp(value))",
+    }
+    numbers = ", ".join(f"double({identifier(name)})" for name in names)
+    every_slot = small_table(train.sparkSession, zip(range(len(names))), "slot int")
+    return (
+        train.selectExpr(f"posexplode(array({numbers})) AS (slot, value)")
+        .unionByName(every_slot, allowMissingColumns=True)
+        .groupBy("slot")
+        .agg(*named(statistics))
+        .selectExpr(f"array({', '.join(map(string, names))})[slot] AS feature", *statistics)
+        .coalesce(1)
+        .sortWithinPartitions("feature")
+    )
 
 
 def read_scales(statistics: DataFrame) -> list[Scale]:
@@ -70,11 +75,19 @@ def apply_scaling(
     method: str = Z_SCORE,
     clip_range: Sequence[float] | None = CLIP_RANGE,
 ) -> DataFrame:
-    """Replace each feature by its z-score, clipped unless `clip_range` is None."""
+    """Replace each feature by its z-score, clipped unless `clip_range` is None.
+
+    Nulls, infinities and NaN stay as they are, for validation to find.
+    """
     require_scaling_method(method)
-    return with_expressions(
-        rows, {s.feature: clip(s.z_score, *clip_range) if clip_range else s.z_score for s in scales}
-    )
+
+    def scaled(scale: Scale) -> str:
+        if clip_range is None:
+            return scale.z_score
+        value = identifier(scale.feature)
+        return f"if({is_finite(value)}, {clip(scale.z_score, *clip_range)}, {value})"
+
+    return with_expressions(rows, {scale.feature: scaled(scale) for scale in scales})
 
 
 def undo_scaling(

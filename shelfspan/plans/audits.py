@@ -8,21 +8,44 @@ from shelfspan.columns import PANEL_KEY
 from shelfspan.functions.frames import union_all
 from shelfspan.operators import audits
 from shelfspan.operators.features import feature_rows
-from shelfspan.operators.panel import clean_panel
-from shelfspan.operators.quality import check_table, column_defects, require_valid
+from shelfspan.operators.panel import clean_panel, dropped_rows, screen_weeks
+from shelfspan.operators.quality import check_table, column_defects, rejected, require_valid
 from shelfspan.plans.inputs import history_panel
-from shelfspan.sources.csv_files import PRODUCT_LAYOUT, WEEK_LAYOUT, load_report
+from shelfspan.sources.csv_files import (
+    PRODUCT_LAYOUT,
+    WEEK_LAYOUT,
+    lines_of_texts,
+    load_report,
+    parse_lines,
+    rejected_lines,
+)
+from shelfspan.sources.scratch import stage
 from shelfspan.sources.tables import read_history, read_table
 
+_LAYOUTS = {"product_files": PRODUCT_LAYOUT, "week_files": WEEK_LAYOUT}
+
 
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every CSV file, how many lines were accepted and how many rejected for which reason."""
-    layouts = {"product_files": PRODUCT_LAYOUT, "week_files": WEEK_LAYOUT}
     return _by_table(
-        {name: load_report(read_table(spark, data_dir, name), layouts[name]) for name in layouts}
+        {name: load_report(read_table(spark, data_dir, name), _LAYOUTS[name]) for name in _LAYOUTS}
+    )
+
+
+def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of every rejected CSV line with its file and reason, to hand back to the sender."""
+    lines = {name: lines_of_texts(read_table(spark, data_dir, name)) for name in _LAYOUTS}
+    return _by_table(
+        {name: rejected_lines(parse_lines(lines[name], _LAYOUTS[name])) for name in _LAYOUTS}
     )
 
 
+def dropped_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows that never reach the panel, as delivered, each with the reason."""
+    weeks, products = read_history(spark, data_dir)
+    return dropped_rows(weeks, stage(rejected(screen_weeks(weeks, products)), "rejected-keys"))
+
+
 def column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of null, infinite and NaN values in every column of the raw tables."""
     names = ("product_details", "catalogue_weeks", "week_feed")

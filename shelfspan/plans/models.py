@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfspan.columns import ENCODED_KEY, ENCODED_LABEL, LABEL, PRODUCT, SPLIT
 from shelfspan.jobs import scoring, training
 from shelfspan.models import crossed, intercepts, linear, tuning
-from shelfspan.models.evaluation import evaluate_by_week, label_rate
 from shelfspan.models.joint_boosting import TURN_SCHEMA, fit_with_learned_variance
 from shelfspan.models.mixed_trees import MixedTrees
 from shelfspan.models.store import Model, load_model, save_model
@@ -17,7 +16,7 @@ from shelfspan.operators.encoding import Transforms
 from shelfspan.operators.rules import PREDICTION, apply_rule, prefer_rule
 from shelfspan.plans.inputs import history_panel, train_features, train_for_scoring, unsaved_tables
 from shelfspan.sources.builds import Build
-from shelfspan.sources.scratch import new_folder
+from shelfspan.sources.scratch import discarding_stages, new_folder
 from shelfspan.sources.small import small_table
 
 SMALL_GRID = {
@@ -34,6 +33,7 @@ def train_and_score(spark: SparkSession, data_dir: str, model: str = "tree") ->
     return training.train_and_score(spark, data_dir, *locations, model).test_scores
 
 
+@discarding_stages()
 def score_new_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new week, scored by the saved linear model and by the saved trees."""
     saved = train_for_scoring(spark, data_dir)
@@ -69,6 +69,7 @@ def rule_then_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return prefer_rule(scored.select(*ENCODED_KEY, ENCODED_LABEL, PREDICTION, "probability"))
 
 
+@discarding_stages()
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs of the trees, ranked by gain. Intercepts come later, and alter no tree."""
     tables = unsaved_tables(spark, data_dir)
@@ -78,20 +79,28 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out log-loss and accuracy by week, which show how early the outcome can be told."""
     tables = unsaved_tables(spark, data_dir)
-    scored = MixedTrees.fit(tables.train, tables.inputs).score(tables.rows("eval", "test"))
-    return evaluate_by_week(scored, label_rate(tables.train))
+    return training.evaluate(MixedTrees.fit(tables.train, tables.inputs), tables)
 
 
+def compare_models(
+    spark: SparkSession, data_dir: str, models: Sequence[str] = ("tree", "linear", "nn")
+) -> DataFrame:
+    """Held-out log-loss and accuracy of the three types of model, for choosing among them."""
+    return training.compare_models(unsaved_tables(spark, data_dir), models)
+
+
+@discarding_stages()
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve on train and eval rows. The model is saved as of its best point."""
     tables = unsaved_tables(spark, data_dir)
-    held_out = tables.splits["eval"]
+    held_out = tables.split("eval")
     model, curve = tuning.fit_with_early_stopping(tables.train, held_out, tables.inputs)
     _save(spark, model, tables.transforms)
     schema = "round_number int, train_log_loss double, eval_log_loss double, is_best boolean"
     return small_table(spark, curve, schema)
 
 
+@discarding_stages()
 def grid_search(
     spark: SparkSession, data_dir: str, grid: Mapping[str, Sequence[float]] = SMALL_GRID
 ) -> DataFrame:
@@ -102,6 +111,7 @@ def grid_search(
     return result.table(spark)
 
 
+@discarding_stages()
 def run_effect_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variance of the run intercepts as it is learned, tree by tree; the last row is final."""
     tables = unsaved_tables(spark, data_dir)
@@ -120,6 +130,7 @@ def crossed_intercepts(spark: SparkSession, data_dir: str) -> DataFrame:
     return crossed.crossed_intercepts(history_panel(spark, data_dir))
 
 
+@discarding_stages()
 def clustered_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic coefficients, with standard errors that allow for the repeated weeks of a run."""
     model = linear.fit_clustered_logit(_linear_rows(spark, data_dir))
@@ -127,6 +138,7 @@ def clustered_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.diagnose(spark)
 
 
+@discarding_stages()
 def exchangeable_gee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic coefficients under an estimated correlation among the weeks of a product."""
     model = linear.fit_exchangeable_gee(_linear_rows(spark, data_dir))

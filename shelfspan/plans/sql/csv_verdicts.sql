@@ -1,6 +1,7 @@
 -- Each line of `files`, with the `texts` of the columns in `layout` and what becomes of the line.
 SELECT
     file_id,
+    line,
     [fields[list_position(header, name)] FOR name IN names] AS texts,
     CASE
         WHEN NOT list_has_all(header, names) THEN 'missing_column'

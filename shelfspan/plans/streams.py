@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspan.jobs.scoring import Scorer
 from shelfspan.plans.inputs import train_for_scoring
-from shelfspan.sources.scratch import new_folder
+from shelfspan.sources.scratch import discarding_stages, new_folder
 from shelfspan.sources.tables import read_table, stream_table
 from shelfspan.streaming import deliveries, open_runs
 
@@ -45,6 +45,7 @@ def stream_status_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_runs.track_status_outcomes(*streams, new_folder(spark, "outcomes")).finish()
 
 
+@discarding_stages()
 def stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current scores of every open run, from models trained on the history beforehand."""
     scorer = Scorer.load(spark, *train_for_scoring(spark, data_dir))

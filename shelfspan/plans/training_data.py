@@ -19,7 +19,7 @@ from shelfspan.operators.features import feature_rows, scorable_rows
 from shelfspan.operators.splits import in_split, split_summary
 from shelfspan.plans.inputs import history_panel, new_panel, train_features, unsaved_tables
 from shelfspan.sources.builds import Build
-from shelfspan.sources.scratch import new_folder
+from shelfspan.sources.scratch import discarding_stages, new_folder
 
 
 def catalogue_split(
@@ -29,6 +29,7 @@ def catalogue_split(
     return split_summary(feature_rows(history_panel(spark, data_dir)), eval_share, test_share)
 
 
+@discarding_stages()
 def fit_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored statistics of every numeric feature in the train split."""
     statistics = scaling.scaling_statistics(train_features(spark, data_dir, NUMBERS))
@@ -40,6 +41,7 @@ def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_shares(train_features(spark, data_dir, CATEGORICALS))
 
 
+@discarding_stages()
 def fit_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lists of the suppliers and categories that are common enough to keep."""
     levels = categories.kept_levels(train_features(spark, data_dir, CATEGORICALS))
@@ -52,27 +54,30 @@ def bin_rare_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.bin_rare_levels(panel, fit_categories(spark, data_dir))
 
 
+@discarding_stages()
 def training_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored train, eval and test rows, with their indicators listed in one column."""
     tables = prepare_training_tables(spark, data_dir, new_folder(spark, "training"))
-    return tables.transforms.list_indicators(tables.rows())
+    return tables.transforms.list_indicators(tables.encoded)
 
 
+@discarding_stages()
 def sampled_training_tables(
     spark: SparkSession, data_dir: str, proportion: float = 0.05, seed: int = 0
 ) -> DataFrame:
     """`training_tables` of a sample of whole runs, for training with few resources."""
     options = TrainingOptions(proportion=proportion, seed=seed)
     tables = prepare_training_tables(spark, data_dir, new_folder(spark, "training"), options)
-    return tables.transforms.list_indicators(tables.rows())
+    return tables.transforms.list_indicators(tables.encoded)
 
 
+@discarding_stages()
 def undo_scaling(spark: SparkSession, data_dir: str, method: str = scaling.Z_SCORE) -> DataFrame:
     """The numbers of the saved training tables, turned back into their original units."""
     location = new_folder(spark, "training")
     prepare_training_tables(spark, data_dir, location, TrainingOptions(scaling_method=method))
     saved = TrainingTables.load(Build.latest(spark, location))
-    numbers = saved.rows().selectExpr(*ENCODED_KEY, SPLIT, *NUMBERS)
+    numbers = saved.encoded.selectExpr(*ENCODED_KEY, SPLIT, *NUMBERS)
     return scaling.undo_scaling(numbers, saved.transforms.scales, method)
 
 
@@ -82,6 +87,7 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.model_matrix(tables.train, tables.inputs)
 
 
+@discarding_stages()
 def inference_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new weeks, scaled and encoded with the transforms that training saved."""
     fitted = Transforms.fit(train_features(spark, data_dir, [*NUMBERS, *CATEGORICALS]))

@@ -4,13 +4,14 @@ Files become rows of `file_id`, `header` and `line`, whether they lie in a folde
 texts. Lines are then parsed one by one, so a large file is shared among many tasks.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspan.columns import REJECTION
 from shelfspan.functions.csv_fields import parse, split_fields, unquote
 from shelfspan.functions.sql_text import any_of, named, string, struct_rows
+from shelfspan.sources.scratch import stage
 from shelfspan.sources.tables import FILE_SCHEMA
 
 # The headers that each kind of file must have, with their types.
@@ -68,43 +69,61 @@ def lines_of_texts(files: DataFrame, lines_per_block: int = 2000) -> DataFrame:
 def lines_of_folder(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file, or of all files in a folder, with the path as `file_id`."""
     # A line's place is its split of the file, then its turn within that split.
-    place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
-    lines = spark.read.text(path).selectExpr("_metadata.file_path AS file_id", place, "value AS line")
-    lines = lines.where(f"line NOT IN ('', {_BYTE_ORDER_MARK})")
+    place = "struct(_metadata.file_block_start, monotonically_increasing_id() AS turn) AS place"
+    lines = (
+        spark.read.text(path)
+        .selectExpr("_metadata.file_path AS file_id", place, "value AS line")
+        .where(f"line NOT IN ('', {_BYTE_ORDER_MARK})")
+    )
     headers = (
         lines.groupBy("file_id")
-        .agg(*named({"first": "min(struct(place, line))"}))
-        .selectExpr("file_id", "first.place AS top", f"{_header(_without_mark('first.line'))} header")
+        .agg(*named({"top": "min(struct(place, line))"}))
+        .selectExpr("*", f"{_header(_without_mark('top.line'))} AS header")
+    )
+    # Once staged the headers have a known size, so the lines of a few large files stay in place.
+    return (
+        lines.join(stage(headers, "headers"), "file_id")
+        .where("struct(place, line) != top")
+        .select("file_id", "header", "line")
     )
-    return lines.join(headers, "file_id").where("place != top").select("file_id", "header", "line")
+
+
+def stream_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV files that land in a folder, as a stream of their texts with the path as `file_id`."""
+    texts = spark.readStream.text(path, wholetext=True)
+    return texts.selectExpr("_metadata.file_path AS file_id", "value AS csv_text")
 
 
 def parse_lines(lines: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     """Typed values under lower-case names, and a `rejection` of `reason` and `line` if bad."""
     types = {name.lower(): type_name for name, type_name in layout.items()}
-    positions = {name.lower(): f"int(array_position(header, {string(name)}))" for name in layout}
-    layout_fault = (
-        f"CASE WHEN {any_of(f'{position} = 0' for position in positions.values())}"
-        " THEN 'missing_column' WHEN size(fields) != size(header) THEN 'wrong_field_count' END"
-    )
-    texts = {name: unquote(f"get(fields, {position} - 1)") for name, position in positions.items()}
-    values = {name: parse(name, type_name) for name, type_name in types.items()}
-    filled = {f"{name}_filled": f"{name} IS NOT NULL" for name in types}
-    unparsed = any_of(f"{name}_filled AND {name} IS NULL" for name in types)
-    reason = f"coalesce(layout_fault, if({unparsed}, 'bad_value', NULL))"
-
-    # Each step is a generator of one row, which keeps Spark from repeating it in a later filter.
-    kept = ["file_id", "line"]
-    return (
-        lines.selectExpr(*kept, "header", struct_rows([{"fields": split_fields("line")}]))
-        .selectExpr(*kept, struct_rows([{"layout_fault": layout_fault, **texts}]))
-        .selectExpr(*kept, "layout_fault", struct_rows([values | filled]))
-        .selectExpr(
-            "file_id",
-            *types,
-            f"if({reason} IS NULL, NULL, struct({reason} AS reason, line)) AS {REJECTION}",
-        )
-    )
+    no_column = any_of(f"{name} = 0" for name in types)
+    steps = [
+        {
+            "fields": split_fields("line"),
+            "n_headers": "size(header)",
+            **{name.lower(): f"int(array_position(header, {string(name)}))" for name in layout},
+        },
+        {
+            "reason": f"""CASE WHEN {no_column} THEN 'missing_column'
+                WHEN size(fields) != n_headers THEN 'wrong_field_count' END""",
+            **{name: f"get(fields, {name} - 1)" for name in types},
+        },
+        {"reason": "reason", **{name: unquote(name) for name in types}},
+        {
+            "reason": "reason",
+            "n_empty": _count_nulls(types),
+            **{name: parse(name, type_name) for name, type_name in types.items()},
+        },
+    ]
+    # Each column holds its position, then its field, its text and its value. As generators of one
+    # row, the steps run once per line: Spark would copy a projection into every later filter.
+    for step in steps:
+        lines = lines.selectExpr("file_id", "line", struct_rows([step]))
+
+    reason = f"coalesce(reason, if({_count_nulls(types)} > n_empty, 'bad_value', NULL))"
+    rejection = f"if({reason} IS NULL, NULL, struct({reason} AS reason, line)) AS {REJECTION}"
+    return lines.selectExpr("file_id", *types, rejection)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -123,6 +142,10 @@ def load_report(files: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     return files.select("file_id").join(per_file, "file_id", "left").fillna(0, list(counts))
 
 
+def _count_nulls(columns: Iterable[str]) -> str:
+    return " + ".join(f"int({name} IS NULL)" for name in columns)
+
+
 def _without_mark(text: str) -> str:
     return f"if(startswith({text}, {_BYTE_ORDER_MARK}), substr({text}, 2), {text})"
 

@@ -8,11 +8,17 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspan.sources.storage import StoragePath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that `stage` has made within the innermost `discarding_stages`.
+_staged: ContextVar[list[StoragePath]] = ContextVar("staged")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, made ready for checkpoints.
@@ -45,9 +51,27 @@ def stage(table: DataFrame, purpose: str) -> DataFrame:
     spark = table.sparkSession
     folder = new_folder(spark, purpose)
     table.write.parquet(folder)
+    _staged.get([]).append(StoragePath(spark, folder))
     return spark.read.schema(table.schema).parquet(folder)
 
 
+@contextlib.contextmanager
+def discarding_stages() -> Iterator[None]:
+    """At the end of a block or decorated function, remove the tables that `stage` made in it.
+
+    Use it around work whose result has been stored or collected, and so no longer reads them.
+    """
+    folders: list[StoragePath] = []
+    token = _staged.set(folders)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for folder in folders:
+            system, path = folder.resolve()
+            system.delete(path, True)
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute `table` once. Unlike `stage`, this keeps its partitions and their order."""
     shared_folder(table.sparkSession)

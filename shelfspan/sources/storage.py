@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -18,28 +19,28 @@ class StoragePath:
         return StoragePath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self.resolve()
         return system.exists(path)
 
     def is_file(self) -> bool:
-        system, path = self._resolve()
+        system, path = self.resolve()
         return system.isFile(path)
 
     def children(self) -> list[str]:
         """Names in this folder, sorted; none if it does not exist."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         if not system.exists(path):
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
     def usage(self) -> dict[str, int]:
         """Number and total size of the files at or below this path."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         summary = system.getContentSummary(path)
         return {"files": summary.getFileCount(), "bytes": summary.getLength()}
 
     def read_text(self) -> str:
-        system, path = self._resolve()
+        system, path = self.resolve()
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -48,7 +49,7 @@ class StoragePath:
 
     def create_text(self, text: str) -> None:
         """Write a new file that appears whole or not at all."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         draft = path.suffix(".draft")
         stream = system.create(draft, False)
         try:
@@ -58,6 +59,7 @@ class StoragePath:
         if not system.rename(draft, path):
             raise OSError(f"Could not create {self.uri}")
 
-    def _resolve(self):
+    def resolve(self) -> tuple[JavaObject, JavaObject]:
+        """The Hadoop file system and path."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -1,5 +1,9 @@
 """Streaming jobs on the deliveries themselves: distinct rows, latest versions and defects."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfspan.columns import WEEK
@@ -34,8 +38,7 @@ def upsert_feed(feed: DataFrame, location: str, every: str | None = None) -> Str
     key = ["productkey", "catedition", WEEK]
     latest = [f"latest.{name}" for name in ("record_id", "received_at", *values)]
     state = (
-        feed.where(HAS_KEY)
-        .dropDuplicates(["record_id"])
+        _distinct_records(feed.where(HAS_KEY))
         .selectExpr("*", f"{KEY_VALUES[WEEK]} AS {WEEK}")
         .groupBy(key)
         .agg(*named({"latest": f"max({week_version(values)})", **history}))
@@ -56,11 +59,21 @@ def monitor_quality(feed: DataFrame, location: str, every: str | None = None) ->
         "n_clean": f"{any_of(tests.values())} IS NOT TRUE",
     }
     counts = {"n_records": "count(*)", **{name: f"count_if({name})" for name in flags}}
-    state = (
-        feed.select("record_id", *named({"received_date": _RECEIVED_DATE, **flags}))
-        .dropDuplicates(["record_id"])
-        .groupBy("received_date")
-        .agg(*named(counts))
-    )
+    records = feed.select("record_id", *named({"received_date": _RECEIVED_DATE, **flags}))
+    state = _distinct_records(records).groupBy("received_date").agg(*named(counts))
     table = KeyedTable(feed.sparkSession, location, ["received_date"])
     return start_job(state, table.replace, table, every)
+
+
+def _distinct_records(feed: DataFrame) -> DataFrame:
+    """Each record of a stream once.
+
+    On a stream, `dropDuplicates` sends every copy of a record to one task. So copies are first
+    dropped where they are read, which shrinks a flood of one record ten thousandfold.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["record_id"], return_index=True)[1])
+
+    return feed.mapInArrow(drop_nearby_copies, feed.schema).dropDuplicates(["record_id"])

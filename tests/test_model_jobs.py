@@ -14,10 +14,9 @@ from shelfspan.columns import (
 )
 from shelfspan.errors import MissingOutputError
 from shelfspan.jobs.scoring import Scorer, score_new_weeks
-from shelfspan.jobs.training import score_splits, train_and_score, train_model
+from shelfspan.jobs.training import compare_models, score_splits, train_and_score, train_model
 from shelfspan.models.evaluation import evaluate_by_week, label_rate
 from shelfspan.models.linear import INTERCEPT
-from shelfspan.models.store import load_model
 from shelfspan.operators.features import scorable_rows
 from shelfspan.plans import closing, models
 from shelfspan.plans.inputs import new_panel
@@ -55,7 +54,7 @@ def assert_beats_the_base_rate(scores, tables):
 
 
 def test_trees_score_every_test_row_well(trained):
-    expected = trained.tables.splits["test"].select(*ENCODED_KEY, ENCODED_LABEL)
+    expected = trained.tables.split("test").select(*ENCODED_KEY, ENCODED_LABEL)
     assert_same_table(trained.test_scores.drop("probability"), expected)
     assert_beats_the_base_rate(trained.test_scores, trained.tables)
 
@@ -66,10 +65,11 @@ def test_status_is_among_the_most_important_inputs(trained):
     assert ranks[ENCODED_STATUS] <= 3
 
 
-@pytest.mark.parametrize("model", ["linear", "nn"])
-def test_other_model_types_also_beat_the_base_rate(trained, tmp_path, model):
-    reloaded = load_model(train_model(trained.tables, model, str(tmp_path)))
-    assert_beats_the_base_rate(score_splits(reloaded, trained.tables, "test"), trained.tables)
+def test_other_model_types_also_beat_the_base_rate(trained):
+    figures = compare_models(trained.tables, ["linear", "nn"])
+    assert rows_of(figures.where("log_loss < 0.7 * baseline_log_loss"), "model", SPLIT) == [
+        (model, split) for model in ("clustered_logit", "gated_network") for split in ("eval", "test")
+    ]
 
 
 def test_unknown_model_is_refused_before_any_work(spark):

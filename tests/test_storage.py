@@ -1,13 +1,15 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from shelfspan.errors import MissingOutputError
+from shelfspan.session import side_by_side
 from shelfspan.sources.builds import MANIFEST, Build, build_names
 from shelfspan.sources.keyed_table import KeyedTable
-from shelfspan.sources.scratch import shared_folder, stage
+from shelfspan.sources.scratch import discarding_stages, shared_folder, stage
 from shelfspan.sources.small import collect_small, small_table
 from tests.comparing import rows_of
 
@@ -88,6 +90,17 @@ class TestScratch:
         folder = spark.conf.get("spark.checkpoint.dir")
         assert all(folder in file for file in stage(spark.range(3), "numbers").inputFiles())
 
+    def test_only_tables_staged_within_a_block_are_discarded_with_it(self, spark):
+        def staged_file():
+            return Path(urlparse(stage(spark.range(1), "numbers").inputFiles()[0]).path)
+
+        before = staged_file()
+        with discarding_stages():
+            within = [staged_file(), *side_by_side(spark, [staged_file])]
+            assert all(file.exists() for file in within)
+        assert not any(file.parent.exists() for file in within)
+        assert before.exists()
+
     def test_cluster_without_a_shared_folder_is_refused(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(ValueError, match="spark.checkpoint.dir"):

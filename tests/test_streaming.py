@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfspan.plans.sql import statement
+from shelfspan.sources.csv_files import stream_folder
 from shelfspan.sources.keyed_table import KeyedTable
 from shelfspan.sources.tables import stream_table
 from shelfspan.streaming import deliveries, open_runs
@@ -99,6 +100,18 @@ def test_decision_may_come_first_and_may_be_overruled(spark, tmp_path):
         assert rows_of(start(spark, "stream_status_outcomes", tmp_path).finish()) == counts
 
 
+def test_file_that_lands_in_a_folder_again_adds_copies_but_no_rows(spark, small_data, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for turn in (1, 2):
+        for row in stored_rows(small_data, "week_files"):
+            (landing / f"{turn}-{row['file_id']}.csv").write_bytes(row["csv_text"].encode())
+        job = deliveries.load_week_files(stream_folder(spark, str(landing)), str(tmp_path / "out"))
+        expected = f"""SELECT * EXCLUDE (first_file_id) REPLACE ({turn} * n_copies AS n_copies)
+            FROM ({statement("stream_week_csv")})"""
+        assert_same_table(job.finish().drop("first_file_id"), run_sql(expected, small_data))
+
+
 def test_job_without_input_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "week_feed.parquet").mkdir()
     result = start(spark, "stream_run_features", tmp_path).finish()

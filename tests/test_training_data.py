@@ -100,7 +100,7 @@ class TestTrainingJob:
     def test_features_and_label_can_be_put_together_again(self, tables):
         features, labels = tables.features_and_label("eval")
         assert ENCODED_LABEL not in features.columns
-        assert_same_table(attach_label(features, labels), tables.splits["eval"])
+        assert_same_table(attach_label(features, labels), tables.split("eval"))
 
     def test_matrix_carries_the_names_of_its_elements(self, tables):
         assert feature_names(model_matrix(tables.train, tables.inputs)) == sorted(tables.inputs)
@@ -121,7 +121,7 @@ class TestTrainingJob:
         reused = prepare_training_tables(spark, small_data, location, reuse=True)
         assert reused.reused
         assert sorted(Path(location).rglob("*")) == before
-        assert_same_table(reused.rows(), tables.rows())
+        assert_same_table(reused.encoded, tables.encoded)
 
     def test_unreadable_table_has_all_five_rebuilt(self, spark, small_data, tables, location, tmp_path):
         damaged = Build.start(spark, str(tmp_path))
@@ -133,8 +133,8 @@ class TestTrainingJob:
 
         rebuilt = prepare_training_tables(spark, small_data, str(tmp_path), reuse=True)
         assert not rebuilt.reused
-        assert not any(damaged.name in file for file in rebuilt.rows().inputFiles())
-        assert_same_table(rebuilt.rows(), tables.rows())
+        assert not any(damaged.name in file for file in rebuilt.encoded.inputFiles())
+        assert_same_table(rebuilt.encoded, tables.encoded)
 
     def test_sample_holds_whole_runs_with_the_features_of_the_whole_panel(
         self, spark, small_data, tables, location
