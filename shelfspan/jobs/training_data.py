@@ -1,4 +1,4 @@
-"""Building, saving and reusing the tables that models are trained and judged on."""
+"""Building, saving and reusing the tables that models are trained and evaluated on."""
 
 from __future__ import annotations
 

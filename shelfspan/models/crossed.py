@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from shelfspan.columns import CATALOGUE, PRODUCT
 from shelfspan.functions.numeric import bernoulli_variance, sigmoid
 from shelfspan.models.intercepts import fit_intercepts, status_cells, sum_over_cells
-from shelfspan.models.partition_sums import sum_over_partitions
+from shelfspan.models.matrix import training_partitions
+from shelfspan.models.partition_sums import sum_over_batches
 from shelfspan.sources.scratch import cached
 from shelfspan.sources.small import collect_small, small_table
 
@@ -34,7 +35,7 @@ def crossed_intercepts(panel: DataFrame, max_coupled: int = 1000) -> DataFrame:
     catalogues = [catalogue for catalogue, _ in sizes]
 
     effects = np.zeros(len(catalogues))
-    with cached(cells.repartition(PRODUCT)) as by_product:
+    with cached(cells.repartition(training_partitions(cells), PRODUCT)) as by_product:
         for _ in range(_MAX_PASSES):
             products = _solve_products(by_product, catalogues, effects)
             step = _newton_step(products, effects, len(catalogues) <= max_coupled)
@@ -78,7 +79,7 @@ def _newton_step(products: DataFrame, effects: np.ndarray, coupled: bool) -> np.
     )
     zeros = [np.zeros(n), np.zeros(n), np.zeros((n, n) if coupled else 0)]
     of_batch = partial(_catalogue_sums, n, coupled)
-    residuals, weights, absorbed = sum_over_partitions(fits, partial(map, of_batch), zeros)
+    residuals, weights, absorbed = sum_over_batches(fits, of_batch, zeros)
     slope, curvature = residuals - effects, weights + 1
     return np.linalg.solve(np.diag(curvature) - absorbed, slope) if coupled else slope / curvature
 

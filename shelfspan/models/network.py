@@ -134,7 +134,10 @@ def loss_gradient(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -
 def _initial_weights(n_inputs: int, settings: NetworkSettings) -> np.ndarray:
     random, n_hidden = np.random.default_rng(settings.seed), settings.hidden_units
     shapes = [(n_inputs + 1, n_hidden), (n_hidden + 1, 3)]
-    return np.concatenate([random.normal(0, rows**-0.5, rows * units) for rows, units in shapes])
+    trunk, outputs = (random.normal(0, shape[0] ** -0.5, shape) for shape in shapes)
+    # The heads start out leaning opposite ways. If they start alike, the gate settles on one.
+    outputs[-1] = [0, 2, -2]
+    return np.concatenate([trunk, outputs], axis=None)
 
 
 def _layers(weights: np.ndarray, n_inputs: int) -> tuple[np.ndarray, np.ndarray]:

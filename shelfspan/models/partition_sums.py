@@ -36,3 +36,12 @@ def sum_over_partitions(
         total[position] = value
     parts = np.split(total, ends[:-1])
     return [part.reshape(np.shape(zero)) for part, zero in zip(parts, zeros, strict=True)]
+
+
+def sum_over_batches(
+    rows: DataFrame,
+    summarise: Callable[[pa.RecordBatch], Sequence[ArrayLike]],
+    zeros: Sequence[ArrayLike],
+) -> list[np.ndarray]:
+    """`sum_over_partitions` for a function that takes each Arrow batch on its own."""
+    return sum_over_partitions(rows, lambda batches: map(summarise, batches), zeros)

@@ -7,6 +7,7 @@ from shelfspan.functions.sql_text import named, with_expressions
 from shelfspan.operators.features import add_features
 from shelfspan.operators.panel import HAS_KEY, KEY_VALUES, screen_weeks
 from shelfspan.operators.quality import accepted, rejected, screen_rows
+from shelfspan.sources.small import small_table
 
 # Sketches keep 2**14 hashes: exact up to that many keys, and off by about 0.8% beyond.
 _SKETCH_BITS = 14
@@ -104,11 +105,13 @@ def approx_distinct_keys(weeks: DataFrame) -> DataFrame:
     estimates = {
         name: f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_BITS}))" for name in keys
     }
+    no_rows = small_table(weeks.sparkSession, [("all", 0)], f"{CATALOGUE} string, n_rows bigint")
     return (
         weeks.where(HAS_KEY)
         .groupBy("catedition")
         .agg(*named({"n_rows": "count(*)", **sketches}))
         .selectExpr("*", f"explode(array(string(catedition), 'all')) AS {CATALOGUE}")
+        .unionByName(no_rows, allowMissingColumns=True)
         .groupBy(CATALOGUE)
         .agg(*named({"n_rows": "sum(n_rows)", **estimates}))
     )

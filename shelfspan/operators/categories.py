@@ -4,13 +4,12 @@ A rare level can stand for a single product, so a model that sees it learns that
 """
 
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspan.columns import CATEGORICALS, OTHER_LEVEL
-from shelfspan.functions.sql_text import identifier, named, string, struct_rows
+from shelfspan.functions.sql_text import any_of, identifier, named, string, struct_rows
 from shelfspan.operators.ordering import running_sums
 from shelfspan.sources.scratch import stage
 from shelfspan.sources.small import small_table
@@ -46,17 +45,16 @@ def category_shares(train: DataFrame, columns: Sequence[str] = CATEGORICALS) ->
 def kept_levels(train: DataFrame, shares: Mapping[str, float] = KEPT_SHARES) -> DataFrame:
     """For each column, the most frequent levels that together stay within its share of rows.
 
-    Counts are compared as whole numbers: a level that lands on the share stays, and the one that
+    The comparison is in exact decimals: a level that lands on the share stays, and the one that
     crosses it does not, even if that leaves the list empty.
     """
-    within_share = " OR ".join(
-        f"column_name = {string(name)}"
-        f" AND covered * {limit.denominator}BD <= covered_total * {limit.numerator}BD"
-        for name, limit in ((name, Fraction(str(share))) for name, share in shares.items())
+    within_share = any_of(
+        f"column_name = {string(name)} AND covered <= covered_total * {share}BD"
+        for name, share in shares.items()
     )
     kept = (
         _ranked_levels(train, list(shares))
-        .where(f"level != {string(OTHER_LEVEL)} AND ({within_share})")
+        .where(f"level != {string(OTHER_LEVEL)} AND {within_share}")
         .selectExpr("column_name", "struct(level_rank, level) AS kept")
     )
     every_column = small_table(train.sparkSession, zip(shares), "column_name string")
@@ -92,5 +90,5 @@ def _ranked_levels(train: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "level")
         .agg(*named({"n_rows": "count(*)"}))
     )
-    order = [F.desc("n_rows"), "level"]
-    return running_sums(counts, ["column_name"], order, {"level_rank": F.lit(1), "covered": "n_rows"})
+    sums = {"level_rank": F.lit(1), "covered": "n_rows"}
+    return running_sums(counts, ["column_name"], [F.desc("n_rows"), "level"], sums)

@@ -84,7 +84,9 @@ _FROM_THE_TOTALS = {
     "expected_total_sales": f"{_SOLD} + {FORECAST}",
     "proportion_expected_completed": f"try_divide({_SOLD}, {_SOLD} + {FORECAST})",
     # The logarithm of the total is divided by the weeks; it is not the logarithm of an average.
-    "ratio_log_forecast_log_cumsum_average_completed": f"log_{FORECAST} - log1p({_SOLD}) / weeks_in",
+    "ratio_log_forecast_log_cumsum_average_completed": (
+        f"log_{FORECAST} - log1p({_SOLD}) / weeks_in"
+    ),
 }
 
 

@@ -46,7 +46,8 @@ def at_last_week(column: str) -> str:
 def summarise_runs(panel: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
     """One row per run, with `n_weeks`, the given aggregates and `catalogue_count`."""
     runs = panel.groupBy(RUN_KEY).agg(*named({"n_weeks": "int(count(*))", **aggregates}))
-    return runs.selectExpr("*", f"int(count(*) OVER (PARTITION BY {PRODUCT})) - 1 AS catalogue_count")
+    other_runs = f"int(count(*) OVER (PARTITION BY {PRODUCT})) - 1"
+    return runs.selectExpr("*", f"{other_runs} AS catalogue_count")
 
 
 def collapse_runs(

@@ -80,7 +80,10 @@ def sample_trajectories(
 ) -> DataFrame:
     """Growth and status series of the runs in several independent, balanced draws."""
     tickets = _labelled_keys(panel).selectExpr("*", f"explode(sequence(1, {n_draws}, 1)) AS draw")
-    counts = {"n_drawn_true": f"int(count_if({LABEL}))", "n_drawn_false": f"int(count_if(!{LABEL}))"}
+    counts = {
+        "n_drawn_true": f"int(count_if({LABEL}))",
+        "n_drawn_false": f"int(count_if(NOT {LABEL}))",
+    }
     drawn = draw_rows(tickets, _class_quota(size, 0.5), seed, ["draw", LABEL])
     touched = stage(drawn.groupBy("draw", *RUN_KEY).agg(*named(counts)), "drawn-runs")
 

@@ -13,7 +13,9 @@ from shelfspan.sources.small import collect_small, small_table
 Z_SCORE = "z_score"
 CLIP_RANGE = (-6.0, 6.0)
 STD_FLOOR = 1e-6
-SCALING_SCHEMA = "feature string, min_stat double, max_stat double, mean_stat double, std_stat double"
+SCALING_SCHEMA = (
+    "feature string, min_stat double, max_stat double, mean_stat double, std_stat double"
+)
 
 
 class Scale(NamedTuple):

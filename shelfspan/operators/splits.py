@@ -22,10 +22,11 @@ def assign_splits(rows: DataFrame, eval_share: float = 0.1, test_share: float =
     newest_first = sorted((row[0] for row in editions), reverse=True)
     n_test, n_eval = (share_of(len(editions), share) for share in (test_share, eval_share))
 
-    split = "'train'"
-    for name, held_out in (("eval", newest_first[n_test:][:n_eval]), ("test", newest_first[:n_test])):
-        if held_out:
-            split = f"if({edition} >= {held_out[-1]}L, '{name}', {split})"
+    def among_newest(count: int) -> str:
+        return f"{edition} >= {min(newest_first[:count])}L" if count else "false"
+
+    split = f"""CASE WHEN {among_newest(n_test)} THEN 'test'
+        WHEN {among_newest(n_test + n_eval)} THEN 'eval' ELSE 'train' END"""
     return with_expressions(rows, {SPLIT: split})
 
 

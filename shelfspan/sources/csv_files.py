@@ -12,7 +12,7 @@ from shelfspan.columns import REJECTION
 from shelfspan.functions.csv_fields import parse, split_fields, unquote
 from shelfspan.functions.sql_text import any_of, named, string, struct_rows
 from shelfspan.sources.scratch import stage
-from shelfspan.sources.tables import FILE_SCHEMA
+from shelfspan.sources.tables import BATCH_BYTES, FILE_SCHEMA
 
 # The headers that each kind of file must have, with their types.
 PRODUCT_LAYOUT = {
@@ -52,8 +52,8 @@ def lines_of_texts(files: DataFrame, lines_per_block: int = 2000) -> DataFrame:
     """The lines of a table that holds each file as `file_id` and `csv_text`."""
     lines = rf"array_remove(split({_without_mark('csv_text')}, r'\r?\n'), '')"
     # The generator makes Spark split each text once, rather than once for each use of its lines.
-    split = files.selectExpr("file_id", f"explode(array({lines})) AS lines").where("size(lines) > 1")
-    blocks = split.selectExpr(
+    split = files.selectExpr("file_id", f"explode(array({lines})) AS lines")
+    blocks = split.where("size(lines) > 1").selectExpr(
         "file_id",
         f"{_header('lines[0]')} AS header",
         f"transform(sequence(2, size(lines), {lines_per_block}),"
@@ -89,8 +89,8 @@ def lines_of_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files that land in a folder, as a stream of their texts with the path as `file_id`."""
-    texts = spark.readStream.text(path, wholetext=True)
+    """A stream of the texts of the CSV files that land in a folder, with the path as `file_id`."""
+    texts = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES).text(path, wholetext=True)
     return texts.selectExpr("_metadata.file_path AS file_id", "value AS csv_text")
 
 

@@ -3,7 +3,6 @@
 import atexit
 import contextlib
 import functools
-import re
 import shutil
 import tempfile
 import uuid
@@ -12,6 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspan.session import is_local
 from shelfspan.sources.storage import StoragePath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = _own_temporary_folder()
     if not context.getCheckpointDir():

@@ -27,6 +27,9 @@ SCHEMAS = {
     "week_files": FILE_SCHEMA,
 }
 
+# A stream works off a backlog in batches of about this size, so that a stop loses little work.
+BATCH_BYTES = 64 * 2**30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, or the table that the ingest job published there."""
@@ -50,13 +53,11 @@ def read_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Read a table as a stream of the Parquet files that land in it."""
     folder, table = StoragePath(spark, data_dir), f"{name}.parquet"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a folder or a pattern, so a table of one file is named by a pattern.
     source = folder / f"{{{table}}}" if (folder / table).is_file() else folder / table
     return reader.parquet(source.uri)

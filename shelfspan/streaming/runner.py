@@ -7,11 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfspan.session import is_local
 from shelfspan.sources.keyed_table import KeyedTable
 from shelfspan.sources.scratch import cached
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without a watermark state only grows, so it is kept on disk and only its changes are uploaded.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -67,7 +73,7 @@ def start_job(
         checkpoint = f"{table.location}/checkpoints/{name}"
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
-    with _state_on_disk(spark):
+    with _state_defaults(spark):
         queries = [start(state.writeStream.outputMode("update").foreachBatch(on_batch), "state")]
     if rejects is not None:
         sink = rejects.writeStream.format("parquet").option("path", f"{table.location}/quarantine")
@@ -78,13 +84,17 @@ def start_job(
 
 
 @contextlib.contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB unless a store is chosen: without a watermark state only grows."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """While a query is started, fill in the settings for its state that the session leaves open."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Spark never merges partitions of state, and its default of 200 is meant for a cluster.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

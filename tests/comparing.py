@@ -32,6 +32,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def lose_executor(spark: SparkSession) -> None:
+    """Drop all cached blocks and shuffle output, as the loss of the only executor would."""
+    environment = spark._jsc.sc().env()
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 

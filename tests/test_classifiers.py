@@ -9,6 +9,7 @@ import pytest
 from shelfspan.columns import CATALOGUE, ENCODED_LABEL, ENCODED_WEEK, PRODUCT, RUN_KEY
 from shelfspan.models.evaluation import mean_log_loss
 from shelfspan.models.joint_boosting import JOINT_TREES, fit_with_learned_variance
+from shelfspan.models.matrix import training_vectors
 from shelfspan.models.mixed_trees import MixedTrees
 from shelfspan.models.network import GatedNetwork, NetworkSettings, forward, loss_gradient
 from shelfspan.models.store import load_model, save_model
@@ -23,7 +24,7 @@ from shelfspan.operators.encoding import Transforms
 from shelfspan.sources.builds import Build
 from shelfspan.sources.scratch import stage
 from tests.brute_force import bisect_intercept, log_loss, sigmoid
-from tests.comparing import assert_same_table, rows_of
+from tests.comparing import assert_same_table, lose_executor, rows_of
 
 INPUTS = ["constant", "noise", "strong", "weak"]
 FEW_TREES = TreeSettings(n_trees=4, num_leaves=4)
@@ -64,7 +65,8 @@ def mixed(train):
 
 def excess_loss(model, rows):
     """How much higher the model's loss is than that of the true probabilities."""
-    return mean_log_loss(model.score(rows)) - mean_log_loss(rows.withColumnRenamed("truth", "probability"))
+    least = mean_log_loss(rows.withColumnRenamed("truth", "probability"))
+    return mean_log_loss(model.score(rows)) - least
 
 
 def reloaded(spark, model, location):
@@ -80,6 +82,12 @@ class TestTrees:
         again = BoostedTrees.fit(train.orderBy("noise").repartition(3), INPUTS, FEW_TREES)
         assert_same_table(again.score(held_out), mixed.trees.score(held_out))
 
+    def test_train_on_rows_that_come_back_in_place_after_a_lost_executor(self, spark, train):
+        with training_vectors(train.repartition(5), INPUTS) as vectors:
+            before = vectors.selectExpr("spark_partition_id()", "*").collect()
+            lose_executor(spark)
+            assert vectors.selectExpr("spark_partition_id()", "*").collect() == before
+
     def test_rank_inputs_by_gain(self, spark, mixed):
         gains = mixed.diagnose(spark).orderBy("gain_rank").collect()
         assert [row.feature for row in gains[:2]] == ["strong", "weak"]

@@ -81,7 +81,8 @@ def test_very_long_quoted_field_is_read_whole(spark):
 @given(notes=st.lists(st.text(alphabet='ab ,"\\é\'', max_size=6), min_size=40, max_size=60))
 def test_whatever_a_csv_writer_writes_is_read_back(spark, notes):
     text = io.StringIO()
-    csv.writer(text).writerows([list(LAYOUT), *((n, note, 1, True) for n, note in enumerate(notes))])
+    lines = [(number, note, 1, True) for number, note in enumerate(notes)]
+    csv.writer(text).writerows([list(LAYOUT), *lines])
     expected = [(number, note or None) for number, note in enumerate(notes)]
     assert rows_of(accepted(parsed(spark, text.getvalue())), "id", "note") == expected
 

@@ -20,6 +20,11 @@ def test_distinct_keys_ignore_signs_and_rows_without_a_key(spark):
     ]
 
 
+def test_empty_history_still_has_its_total(spark):
+    no_weeks = table(spark, "catalogue_weeks", [])
+    assert rows_of(approx_distinct_keys(no_weeks)) == [("all", 0, 0, 0, 0)]
+
+
 def test_large_counts_are_close_and_unmoved_by_copies(spark):
     weeks = spark.range(300_000).selectExpr(
         "id DIV 6 AS productkey", "id % 2 AS catedition", "1 + id % 3 AS weeksout"

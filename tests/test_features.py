@@ -113,8 +113,9 @@ def test_rule_decides_until_a_flip_and_never_for_a_returning_product(spark):
 class TestFeatureJob:
     @staticmethod
     def run(spark, location, weeks, **options):
-        inputs = table(spark, "catalogue_weeks", weeks), table(spark, "product_details", [product()])
-        return prepare_features(*inputs, str(location), **options)
+        history = table(spark, "catalogue_weeks", weeks)
+        products = table(spark, "product_details", [product()])
+        return prepare_features(history, products, str(location), **options)
 
     def test_rejected_row_is_quarantined_but_counts_as_history(self, spark, tmp_path):
         nothing_sold = week(out=2, actualsperweek=0.0, forecastperweek=0.0, salepriceincvat=None)

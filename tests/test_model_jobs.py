@@ -68,7 +68,10 @@ def test_status_is_among_the_most_important_inputs(trained):
 def test_other_model_types_also_beat_the_base_rate(trained):
     figures = compare_models(trained.tables, ["linear", "nn"])
     assert rows_of(figures.where("log_loss < 0.7 * baseline_log_loss"), "model", SPLIT) == [
-        (model, split) for model in ("clustered_logit", "gated_network") for split in ("eval", "test")
+        ("clustered_logit", "eval"),
+        ("clustered_logit", "test"),
+        ("gated_network", "eval"),
+        ("gated_network", "test"),
     ]
 
 
@@ -121,12 +124,12 @@ def test_streamed_scores_equal_batch_scores_after_every_delivery(spark, trained,
         record(5, 1, 2, 106, 9, status="RO"),
         record(6, 1, 3, 106, 5, salepriceincvat=None),
     ]
-    for delivery, n_runs in ((first, 3), (second, 3)):
-        deliver(tmp_path, "week_feed", delivery)
-        inputs = stream_table(spark, folder, "week_feed"), read_table(spark, folder, "product_details")
-        streamed = track_scores(*inputs, scorer, str(tmp_path / "scores")).finish()
+    products = read_table(spark, folder, "product_details")
+    for delivery in (first, second):
+        feed = stream_table(spark, deliver(tmp_path, "week_feed", delivery), "week_feed")
+        streamed = track_scores(feed, products, scorer, str(tmp_path / "scores")).finish()
         expected = scorer.score(scorable_rows(new_panel(spark, folder))).where("week_key != 9")
-        assert streamed.count() == n_runs
+        assert streamed.count() == 3
         assert_same_table(streamed, expected)
 
 

@@ -14,7 +14,14 @@ from shelfspan.operators.quantiles import box_summary
 from shelfspan.plans.inputs import history_panel
 from shelfspan.plans.sql import statement
 from shelfspan.sources.small import small_table
-from tests.comparing import AS_IF_LARGE, assert_same_table, rows_of, run_sql, settings
+from tests.comparing import (
+    AS_IF_LARGE,
+    assert_same_table,
+    lose_executor,
+    rows_of,
+    run_sql,
+    settings,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -42,6 +49,14 @@ def test_exported_files_follow_row_positions_in_name_order(spark, awkward_data,
     assert_same_table(exported, run_sql(statement("sorted_panel_export"), awkward_data))
 
 
+def test_positions_and_ranks_survive_a_lost_executor(spark):
+    numbers = spark.range(1, 501).repartition(5)
+    ranked = running_sums(numbers, [], ["id"], {"rank": F.lit(1)})
+    positions = sort_with_positions(numbers, ["id"])
+    lose_executor(spark)
+    assert rows_of(positions) == rows_of(ranked, "id", "rank") == [(n, n) for n in range(1, 501)]
+
+
 def test_empty_table_can_be_numbered(spark):
     assert sort_with_positions(spark.range(0), ["id"]).collect() == []
 

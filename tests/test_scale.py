@@ -57,7 +57,8 @@ def test_features_reuse_the_shuffle_of_the_product_join(spark, small_data):
 def test_scan_skips_unused_columns_and_rows_without_a_key(spark, small_data):
     plan = physical_plan(history_panel(spark, small_data))
     assert "springsummer" not in plan
-    assert "PushedFilters: [IsNotNull(productkey), IsNotNull(catedition), IsNotNull(weeksout)" in plan
+    has_key = "IsNotNull(productkey), IsNotNull(catedition), IsNotNull(weeksout)"
+    assert f"PushedFilters: [{has_key}]" in plan
 
 
 @pytest.mark.parametrize("query", [audits.validation_gate, audits.panel_reconciliation])

@@ -37,7 +37,7 @@ def few_partitions_far_from_utc(spark):
 
 def start(spark, name, folder: Path, **options):
     job, tables = JOBS[name]
-    streams = [stream_table(spark, str(folder), table, files_per_batch=1) for table in tables]
+    streams = [stream_table(spark, str(folder), table, batch_bytes=1) for table in tables]
     return job(*streams, str(folder / "out"), **options)
 
 

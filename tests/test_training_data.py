@@ -123,7 +123,9 @@ class TestTrainingJob:
         assert sorted(Path(location).rglob("*")) == before
         assert_same_table(reused.encoded, tables.encoded)
 
-    def test_unreadable_table_has_all_five_rebuilt(self, spark, small_data, tables, location, tmp_path):
+    def test_unreadable_table_has_all_five_rebuilt(
+        self, spark, small_data, tables, location, tmp_path
+    ):
         damaged = Build.start(spark, str(tmp_path))
         tables.save(damaged)
         damaged.publish(**Build.latest(spark, location).notes)
