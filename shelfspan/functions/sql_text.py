@@ -4,7 +4,7 @@ The tables here have up to hundreds of derived columns. An expression given as t
 JVM in one call, where a `Column` needs several calls for each operator in it.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,17 @@ def struct_rows(rows: Iterable[Mapping[str, str]]) -> str:
     return f"inline(array({', '.join(structs)}))"
 
 
+def numbered_values(columns: Sequence[str]) -> str:
+    """One row of `slot` and `value` per numeric column. A slot is cheaper to group than a name."""
+    values = ", ".join(f"double({identifier(name)})" for name in columns)
+    return f"posexplode(array({values})) AS (slot, value)"
+
+
+def slot_name(columns: Sequence[str]) -> str:
+    """The column that a `slot` of `numbered_values` stands for."""
+    return f"array({', '.join(map(string, columns))})[slot]"
+
+
 def unfused(value: str) -> str:
     """The same value, in a form that keeps its operator out of whole-stage code generation.
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shelfspan.functions.numeric import is_finite
 from shelfspan.functions.sql_text import double, named, struct_rows
 from shelfspan.operators.ordering import running_sums
 from shelfspan.sources.scratch import stage
@@ -25,7 +26,10 @@ def interpolated_quantile(value: str, rows_so_far: str, n_rows: str, share: str)
 
 
 def group_moments(table: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Count, mean and sample standard deviation per group; the mean of a flag is its rate."""
+    """Count, mean and sample standard deviation of each group's finite values.
+
+    A flag counts as 0 or 1, so that its mean is its rate.
+    """
     return _values(table, group, value).groupBy(*group).agg(*named(MOMENTS))
 
 
@@ -60,11 +64,11 @@ def box_summary(
 
 
 def _values(table: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    return table.selectExpr(*group, f"double({value}) AS value").where("value IS NOT NULL")
+    return table.selectExpr(*group, f"double({value}) AS value").where(is_finite("value"))
 
 
 def _quartiles(values: DataFrame, summary: DataFrame) -> DataFrame:
-    """Exact quartiles. Moving values to the ends of a bracket changes no rank inside it."""
+    """Exact quartiles. Lumping the values outside a bracket together changes no rank inside it."""
     brackets = summary.selectExpr(
         "_group",
         struct_rows(
@@ -72,15 +76,19 @@ def _quartiles(values: DataFrame, summary: DataFrame) -> DataFrame:
             for i, p in enumerate(QUARTILES.values())
         ),
     )
+    lumped = "if(value < low, double('-inf'), if(value > high, double('inf'), value))"
     counts = (
         values.join(brackets, "_group")
-        .selectExpr("_group", "share", "least(greatest(value, low), high) AS value")
+        .selectExpr("_group", "share", f"{lumped} AS value")
         .groupBy("_group", "share", "value")
         .count()
     )
     ranked = running_sums(counts, ["_group", "share"], ["value"], {"so_far": "count"})
     quantile = interpolated_quantile("value", "so_far", "so_far_total", "share")
-    by_share = {name: f"max(if(share = {double(p)}, q, NULL))" for name, p in QUARTILES.items()}
+    checked = f"if({is_finite('q')}, q, raise_error('A quartile lies outside its bracket'))"
+    by_share = {
+        name: f"max(if(share = {double(p)}, {checked}, NULL))" for name, p in QUARTILES.items()
+    }
     return (
         ranked.groupBy("_group", "share")
         .agg(*named({"q": quantile}))

@@ -17,7 +17,14 @@ from shelfspan.columns import (
     STATUS,
     WEEK,
 )
-from shelfspan.functions.sql_text import double, named, string, struct_rows
+from shelfspan.functions.sql_text import (
+    double,
+    named,
+    numbered_values,
+    slot_name,
+    string,
+    struct_rows,
+)
 from shelfspan.operators.categories import level_rows
 from shelfspan.operators.features import add_features
 from shelfspan.operators.ordering import running_sums
@@ -176,27 +183,24 @@ def range_out_revenue(panel: DataFrame) -> DataFrame:
     )
 
 
-def approx_feature_quartiles(features: DataFrame, accuracy: int = 500) -> DataFrame:
-    """Quartiles of every numeric feature by label, within 1 / `accuracy` in rank, in one scan."""
-    shares = ", ".join(map(double, QUARTILES.values()))
-    summaries = {
-        name: (
-            f"named_struct('low', min({value}), 'high', max({value}), 'mean', avg({value}),"
-            f" 'quartiles', percentile_approx({value}, array({shares}), {accuracy}))"
-        )
-        for name, value in ((name, f"double({name})") for name in NUMBERS)
+def approx_feature_quartiles(features: DataFrame, sketch_size: int = 2000) -> DataFrame:
+    """Quartiles of every numeric feature by label, in one scan.
+
+    They come from KLL sketches, which at the default size are rarely off by over 0.2% in rank.
+    """
+    shares = f"array({', '.join(map(double, QUARTILES.values()))})"
+    sketch = f"kll_sketch_agg_double(value, {sketch_size})"
+    exact = {
+        "n_rows": "count(*)",
+        "min_value": "min(value)",
+        "max_value": "max(value)",
+        "mean_value": "avg(value)",
     }
-    per_feature = struct_rows(
-        {
-            "feature": string(name),
-            LABEL: LABEL,
-            "n_rows": "n_rows",
-            "min_value": f"{name}.low",
-            "max_value": f"{name}.high",
-            "mean_value": f"{name}.mean",
-            **{quartile: f"{name}.quartiles[{i}]" for i, quartile in enumerate(QUARTILES)},
-        }
-        for name in NUMBERS
+    estimated = {"quartiles": f"kll_sketch_get_quantile_double({sketch}, {shares})"}
+    quartiles = [f"quartiles[{position}] AS {name}" for position, name in enumerate(QUARTILES)]
+    return (
+        features.selectExpr(LABEL, numbered_values(NUMBERS))
+        .groupBy(LABEL, "slot")
+        .agg(*named(exact | estimated))
+        .selectExpr(f"{slot_name(NUMBERS)} AS feature", LABEL, *exact, *quartiles)
     )
-    by_label = features.groupBy(LABEL).agg(*named({"n_rows": "count(*)", **summaries}))
-    return by_label.selectExpr(per_feature)

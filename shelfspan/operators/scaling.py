@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 
 from shelfspan.columns import NUMBERS
 from shelfspan.functions.numeric import clip, is_finite
-from shelfspan.functions.sql_text import double, identifier, named, string, with_expressions
+from shelfspan.functions.sql_text import (
+    double,
+    identifier,
+    named,
+    numbered_values,
+    slot_name,
+    with_expressions,
+)
 from shelfspan.sources.small import collect_small, small_table
 
 Z_SCORE = "z_score"
@@ -48,14 +55,13 @@ def scaling_statistics(train: DataFrame, columns: Sequence[str] = NUMBERS) -> Da
         "mean_stat": f"if({constant}, min(value), avg(value))",
         "std_stat": f"if({constant}, 0D, stddev_samp(value))",
     }
-    numbers = ", ".join(f"double({identifier(name)})" for name in names)
     every_slot = small_table(train.sparkSession, zip(range(len(names))), "slot int")
     return (
-        train.selectExpr(f"posexplode(array({numbers})) AS (slot, value)")
+        train.selectExpr(numbered_values(names))
         .unionByName(every_slot, allowMissingColumns=True)
         .groupBy("slot")
         .agg(*named(statistics))
-        .selectExpr(f"array({', '.join(map(string, names))})[slot] AS feature", *statistics)
+        .selectExpr(f"{slot_name(names)} AS feature", *statistics)
         .coalesce(1)
         .sortWithinPartitions("feature")
     )
