@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from shelfspan.errors import DataQualityError, MissingOutputError
 from shelfspan.jobs import closing, preparation, scoring, training
+from shelfspan.jobs.model_choice import MODEL_TYPES, MODELS, model_name
 from shelfspan.jobs.training_data import TrainingOptions
 from shelfspan.plans.index import named_queries
 from shelfspan.session import start_session
@@ -64,7 +65,8 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the feature table from the input tables."""
-    _list(preparation.prepare_features(*read_history(spark, args.data), args.out, args.strict))
+    inputs = read_history(spark, args.data)
+    _list(preparation.prepare_features(*inputs, args.out, args.strict, with_panel=True))
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,7 +85,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
         )
         if result.cohort_report is not None:
             result.cohort_report.orderBy("section", "group_value").show(truncate=False)
-        print(training.model_name(model))
+        print(model_name(model))
         result.diagnosis.show(truncate=False)
         figures = training.evaluate(result.model, result.tables)
         figures.where("week_scope = 'all'").drop("week_scope").orderBy("split").show()
@@ -92,12 +94,15 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score new weeks with the saved transforms, linear model and trees."""
     locations = args.data, args.tables, args.models, args.out
-    _list(scoring.score_new_weeks(spark, *locations, args.reuse, args.source == "week_feed"))
+    from_feed = args.source == "week_feed"
+    _list(scoring.score_new_weeks(spark, *locations, args.reuse, from_feed, args.trees))
 
 
 def _close(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge decided runs into the stored history and refresh their features."""
     for table in closing.close_catalogues(spark, args.data, args.history, args.features):
+        if args.compact:
+            table.compact()
         print(f"{table.location}: {table.read().count():,} rows")
 
 
@@ -116,7 +121,7 @@ def _stream_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream_scores(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the scores of open runs current as weeks arrive."""
-    scorer = scoring.Scorer.load(spark, args.tables, args.models)
+    scorer = scoring.Scorer.load(spark, args.tables, args.models, trees=args.trees)
     feed = stream_table(spark, args.data, "week_feed")
     products = read_table(spark, args.data, "product_details")
     job = open_runs.track_scores(feed, products, scorer, args.out, args.every)
@@ -159,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--strict", action="store_true", help="stop rather than set rows aside")
 
     train = command("train", _train, "data", "tables", "models")
-    known_models = [*training.MODEL_TYPES, *training.MODELS]
+    known_models = [*MODEL_TYPES, *MODELS]
     train.add_argument("--model", nargs="+", choices=known_models, default=["tree", "linear"])
     train.add_argument("--eval-share", type=float, default=0.1, help="share of the catalogues")
     train.add_argument("--test-share", type=float, default=0.1, help="share of the catalogues")
@@ -172,13 +177,17 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (train, score):
         sub.add_argument("--reuse", action="store_true", help="take prepared tables if whole")
 
-    command("close", _close, "data", "history", "features")
+    close = command("close", _close, "data", "history", "features")
+    close.add_argument("--compact", action="store_true", help="rewrite both, for faster reading")
 
     stream = command("stream", _stream, "data", "out")
     stream.add_argument("job", choices=_STREAMS)
     live_scores = command("stream-scores", _stream_scores, "data", "tables", "models", "out")
     for sub in (stream, live_scores, command("stream-csv", _stream_csv, "weeks", "out")):
         sub.add_argument("--every", help="keep running, with a batch every, say, '5 minutes'")
+    tree_models = ["tree", *(name for name in MODELS if name.endswith("_trees"))]
+    for sub in (score, live_scores):
+        sub.add_argument("--trees", choices=tree_models, default="tree", help="the trees to use")
 
     queries = named_queries()
     query = command("query", _query, "data")

@@ -73,3 +73,5 @@ SPLITS = ["train", "eval", "test"]
 
 # Why a screened row is set aside; null on rows that pass.
 REJECTION = "rejection"
+# How many raw rows a screened key stands for.
+N_RAW = "n_raw"

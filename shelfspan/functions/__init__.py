@@ -1 +1 @@
-"""Expressions over single rows, built from Spark SQL functions alone."""
+"""Expressions and small helpers, built from Spark SQL functions alone."""

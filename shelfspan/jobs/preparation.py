@@ -10,7 +10,7 @@ from shelfspan.errors import DataQualityError
 from shelfspan.operators.features import add_features
 from shelfspan.operators.feed import screen_feed
 from shelfspan.operators.ordering import sort_with_positions
-from shelfspan.operators.panel import clean_panel, dropped_rows, require_unique_keys, screen_weeks
+from shelfspan.operators.panel import dropped_rows, panel_rows, require_unique_keys, screen_weeks
 from shelfspan.operators.quality import require_rows, require_sound_values, screen_rows
 from shelfspan.sources.builds import Build
 from shelfspan.sources.csv_files import (
@@ -20,6 +20,7 @@ from shelfspan.sources.csv_files import (
     parse_lines,
     read_lines,
 )
+from shelfspan.sources.scratch import discarding_stages
 
 
 def load_csv(
@@ -69,17 +70,24 @@ def prepare_feed_panel(feed: DataFrame, products: DataFrame, location: str) -> B
 
 
 def prepare_features(
-    weeks: DataFrame, products: DataFrame, location: str, strict: bool = False
+    weeks: DataFrame,
+    products: DataFrame,
+    location: str,
+    strict: bool = False,
+    with_panel: bool = False,
 ) -> Build:
     """Store the validated `features`, and as `rejected_features` the rows that fail validation.
 
     In `strict` mode a repeated key or a failed check stops the job instead. An empty result
-    always does. Either way nothing is published, and readers keep the build before.
+    always does. Either way nothing is published, and readers keep the build before. `with_panel`
+    also stores what `prepare_panel` does, at the cost of a second pass over the raw weeks.
     """
     if strict:
         require_unique_keys(weeks, products)
     build = Build.start(weeks.sparkSession, location)
-    _write_features(build, clean_panel(weeks, products), strict)
+    screened = screen_weeks(weeks, products)
+    panel = _write_panel(build, weeks, screened) if with_panel else panel_rows(screened)
+    _write_features(build, panel, strict)
     return build.publish()
 
 
@@ -106,8 +114,9 @@ def export_sorted_panel(panel: DataFrame, location: str) -> Build:
 
 
 def _write_panel(build: Build, raw: DataFrame, screened: DataFrame) -> DataFrame:
-    build.write_screened(screened, "panel", "rejected_keys")
-    build.write("dropped_weeks", dropped_rows(raw, build.read("rejected_keys")))
+    stored = build.write_screened(screened, "panel", "rejected_keys")
+    with discarding_stages():
+        build.write("dropped_weeks", dropped_rows(raw, stored))
     return build.read("panel")
 
 

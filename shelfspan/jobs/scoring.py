@@ -7,8 +7,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspan.columns import CATEGORICALS, ENCODED_KEY, LABEL
+from shelfspan.jobs.model_choice import model_name
 from shelfspan.jobs.reuse import load_if_reusable
-from shelfspan.jobs.training import model_name
 from shelfspan.models.mixed_trees import MixedTrees
 from shelfspan.models.store import Model, load_model
 from shelfspan.operators.encoding import Transforms
@@ -94,13 +94,14 @@ def score_new_weeks(
     location: str,
     reuse: bool = False,
     from_feed: bool = True,
+    trees: str = "tree",
 ) -> Build:
-    """Score every new week with both saved models.
+    """Score every new week with the saved linear model and the saved model `trees`.
 
     The prepared weeks are published at `<location>/inference`, and the table `scores` of the
     returned build at `<location>/scores`.
     """
-    scorer = Scorer.load(spark, transforms_location, models_dir)
+    scorer = Scorer.load(spark, transforms_location, models_dir, trees=trees)
     prepared = prepare_inference_table(
         spark, data_dir, scorer.transforms, f"{location}/inference", reuse, from_feed
     )

@@ -1,13 +1,14 @@
 """Training a model: from the raw tables to a saved model and its scores on the test split."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspan.columns import ENCODED_KEY, ENCODED_LABEL, PRODUCT, RUN_KEY, SPLIT
+from shelfspan.columns import ENCODED_KEY, ENCODED_LABEL, SPLIT
 from shelfspan.functions.frames import union_all
+from shelfspan.jobs.model_choice import MODELS, model_name
 from shelfspan.jobs.training_data import (
     DEFAULT_OPTIONS,
     TrainingOptions,
@@ -15,28 +16,11 @@ from shelfspan.jobs.training_data import (
     prepare_training_tables,
 )
 from shelfspan.models.evaluation import evaluate_by_week, label_rate
-from shelfspan.models.joint_boosting import fit_with_learned_variance
-from shelfspan.models.linear import fit_clustered_logit, fit_exchangeable_gee
-from shelfspan.models.mixed_trees import MixedTrees
-from shelfspan.models.network import GatedNetwork
 from shelfspan.models.store import Model, load_model, save_model
-from shelfspan.models.trees import BoostedTrees
 from shelfspan.operators.reports import cohort_report
 from shelfspan.session import side_by_side
 from shelfspan.sources.builds import Build
 
-# How each model is fitted on the training tables `t`.
-MODELS: dict[str, Callable[..., Model]] = {
-    "boosted_trees": lambda t, **kw: BoostedTrees.fit(t.train, t.inputs, **kw),
-    "run_effect_trees": lambda t, **kw: MixedTrees.fit(t.train, t.inputs, RUN_KEY, **kw),
-    "product_effect_trees": lambda t, **kw: MixedTrees.fit(t.train, t.inputs, [PRODUCT], **kw),
-    "joint_effect_trees": lambda t, **kw: fit_with_learned_variance(t.train, t.inputs, **kw)[0],
-    "clustered_logit": lambda t, **kw: fit_clustered_logit(t.unscaled("train"), **kw),
-    "exchangeable_gee": lambda t, **kw: fit_exchangeable_gee(t.unscaled("train"), **kw),
-    "gated_network": lambda t, **kw: GatedNetwork.fit(t.train, t.split("eval"), t.inputs, **kw),
-}
-MODEL_TYPES = {"tree": "run_effect_trees", "linear": "clustered_logit", "nn": "gated_network"}
-
 
 @dataclass(frozen=True)
 class TrainingResult:
@@ -49,14 +33,6 @@ class TrainingResult:
     cohort_report: DataFrame | None
 
 
-def model_name(type_or_name: str) -> str:
-    """The name of a model, given its name or its type; stops at an unknown one."""
-    name = MODEL_TYPES.get(type_or_name, type_or_name)
-    if name not in MODELS:
-        raise ValueError(f"Unknown model {name!r}; choose from {[*MODEL_TYPES, *MODELS]}")
-    return name
-
-
 def train_model(tables: TrainingTables, model: str, models_dir: str, **fit_options) -> Build:
     """Fit a model, given by type or name, and publish it at `<models_dir>/<name>`."""
     name = model_name(model)

@@ -18,6 +18,14 @@ from shelfspan.session import side_by_side
 from shelfspan.sources.scratch import checkpoint
 from shelfspan.sources.small import small_table
 
+# A first search that is quick to run: 20 fits of short ensembles.
+SMALL_GRID = {
+    "learning_rate": [0.01, 0.1],
+    "num_leaves": [4, 32],
+    "min_leaf_rows": [100],
+    "n_trees": [10],
+}
+
 
 class CurvePoint(NamedTuple):
     """The losses of the first `n_trees` trees."""
@@ -107,7 +115,7 @@ def fold_of_run(n_folds: int, seed: int) -> Column:
 def grid_search(
     train: DataFrame,
     inputs: Sequence[str],
-    grid: Mapping[str, Sequence[float]],
+    grid: Mapping[str, Sequence[float]] = SMALL_GRID,
     base: TreeSettings = DEFAULT_TREES,
     n_folds: int = 5,
     fits_at_once: int = 8,

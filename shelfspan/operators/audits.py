@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from shelfspan.columns import CATALOGUE, LABEL, PANEL_KEY, REJECTION, RUN_KEY, WEEK
+from shelfspan.columns import CATALOGUE, LABEL, N_RAW, PANEL_KEY, REJECTION, RUN_KEY, WEEK
+from shelfspan.functions.frames import union_all
 from shelfspan.functions.sql_text import named, with_expressions
 from shelfspan.operators.features import add_features
 from shelfspan.operators.panel import HAS_KEY, KEY_VALUES, screen_weeks
@@ -67,28 +68,28 @@ def feature_rejects(panel: DataFrame) -> DataFrame:
 
 def panel_reconciliation(weeks: DataFrame, products: DataFrame) -> DataFrame:
     """For each catalogue, how many raw rows reach the feature table and where the rest are lost."""
-    screened = screen_weeks(weeks, products, count_copies=True)
+    screened = screen_weeks(weeks, products)
     keyless = weeks.where(f"NOT ({HAS_KEY})").selectExpr(
-        f"string(catedition) AS {CATALOGUE}", "'null_key' AS fate", "1L AS n_copies"
+        f"coalesce(string(catedition), 'unknown') AS {CATALOGUE}",
+        f"1L AS {N_RAW}",
+        "'null_key' AS fate",
     )
     dropped = rejected(screened).selectExpr(
-        CATALOGUE, f"if({REJECTION} = 'unknown_product', 'orphan', 'conflicting')", "n_copies"
+        CATALOGUE, N_RAW, f"if({REJECTION} = 'unknown_product', 'orphan', 'conflicting') AS fate"
     )
     in_panel = screen_rows(add_features(accepted(screened))).selectExpr(
-        CATALOGUE, f"if({REJECTION} IS NULL, 'kept', 'invalid')", "n_copies"
+        CATALOGUE, N_RAW, f"if({REJECTION} IS NULL, 'kept', 'invalid') AS fate"
     )
     counts = {
-        "n_raw": "sum(n)",
-        **{
-            f"n_{fate}": f"sum(if(fate = '{fate}', n, 0))"
-            for fate in ("null_key", "orphan", "conflicting")
-        },
-        "n_copies": "sum(if(fate IN ('invalid', 'kept'), n - 1, 0))",
+        N_RAW: f"sum({N_RAW})",
+        "n_null_key": f"sum(if(fate = 'null_key', {N_RAW}, 0))",
+        "n_orphan": f"sum(if(fate = 'orphan', {N_RAW}, 0))",
+        "n_conflicting": f"sum(if(fate = 'conflicting', {N_RAW}, 0))",
+        "n_copies": f"sum(if(fate IN ('invalid', 'kept'), {N_RAW} - 1, 0))",
         "n_invalid": "count_if(fate = 'invalid')",
         "n_kept": "count_if(fate = 'kept')",
     }
-    keys = keyless.union(dropped).union(in_panel).withColumnRenamed("n_copies", "n")
-    return keys.fillna("unknown", CATALOGUE).groupBy(CATALOGUE).agg(*named(counts))
+    return union_all([keyless, dropped, in_panel]).groupBy(CATALOGUE).agg(*named(counts))
 
 
 def approx_distinct_keys(weeks: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ the map side. A key that was delivered a billion times therefore crosses the net
 task, and afterwards a product has at most 24 rows in each catalogue.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +15,7 @@ from shelfspan.columns import (
     CATEGORICALS,
     FORECAST,
     LABEL,
+    N_RAW,
     PANEL_COLUMNS,
     PANEL_KEY,
     PRODUCT,
@@ -26,6 +27,7 @@ from shelfspan.columns import (
 from shelfspan.functions.numeric import finite_or_null
 from shelfspan.functions.sql_text import named, with_expressions
 from shelfspan.operators.quality import accepted, require_unique
+from shelfspan.sources.scratch import stage
 
 HAS_KEY = "productkey IS NOT NULL AND catedition IS NOT NULL AND weeksout IS NOT NULL"
 
@@ -58,19 +60,20 @@ def clean_panel(weeks: DataFrame, products: DataFrame) -> DataFrame:
     Copies count once. Weeks with a null key or an unknown product are dropped, and so are keys
     whose rows differ after cleaning, because nothing says which of them is right.
     """
-    return accepted(screen_weeks(weeks, products))
+    return panel_rows(screen_weeks(weeks, products))
 
 
-def screen_weeks(weeks: DataFrame, products: DataFrame, count_copies: bool = False) -> DataFrame:
-    """One row per complete week key, with the `rejection` that keeps it out of the panel.
+def panel_rows(screened: DataFrame) -> DataFrame:
+    """The screened keys that pass, with the columns of the panel."""
+    return accepted(screened).drop(N_RAW)
 
-    `count_copies` adds `n_copies`, the number of raw rows behind the key.
-    """
+
+def screen_weeks(weeks: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per complete key, with `n_raw` and any `rejection` that keeps it out of the panel."""
     cleaned = weeks.where(HAS_KEY).select(
         named({**KEY_VALUES, **WEEK_VALUES, LABEL: "discontinuedtf"})
     )
-    versions = _one_row_per_key(cleaned, PANEL_KEY, "week_agrees", {"n_copies": "count(*)"})
-    return join_products(versions if count_copies else versions.drop("n_copies"), products)
+    return join_products(_one_row_per_key(cleaned, PANEL_KEY, "week_agrees"), products)
 
 
 def join_products(weeks: DataFrame, products: DataFrame) -> DataFrame:
@@ -81,20 +84,37 @@ def join_products(weeks: DataFrame, products: DataFrame) -> DataFrame:
     """
     details = _one_row_per_key(products.select(named(PRODUCT_VALUES)), [PRODUCT], "product_agrees")
     joined = _as_text(weeks, RUN_KEY).join(
-        _as_text(details, [PRODUCT, *CATEGORICALS]), PRODUCT, "left"
+        _as_text(details.drop(N_RAW), [PRODUCT, *CATEGORICALS]), PRODUCT, "left"
     )
-    columns = [name for name in [*PANEL_COLUMNS, "n_copies"] if name in joined.columns]
+    columns = [name for name in [*PANEL_COLUMNS, N_RAW] if name in joined.columns]
     return joined.selectExpr(*columns, f"{_REJECTION} AS {REJECTION}")
 
 
-def dropped_rows(weeks: DataFrame, rejected_keys: DataFrame) -> DataFrame:
-    """The raw rows that do not reach the panel, as delivered, each with its `reason`."""
-    keyless = weeks.where(f"NOT ({HAS_KEY})").selectExpr("*", "'null_key' AS reason")
-    keyed = with_expressions(weeks.where(HAS_KEY), KEY_VALUES)
-    reasons = rejected_keys.selectExpr(
-        *(f"bigint({name}) AS {name}" for name in RUN_KEY), WEEK, f"{REJECTION} AS reason"
+def dropped_rows(weeks: DataFrame, screened: DataFrame, rows_per_salt: int = 100_000) -> DataFrame:
+    """The raw rows that do not reach the panel, as delivered, each with its `reason`.
+
+    This is the one join on raw keys. The screened keys say how many rows each has, so a hot key is
+    salted in proportion. Adaptive execution can miss it, since copies compress to almost nothing.
+    """
+    keys = screened.selectExpr(
+        *(f"bigint({name}) AS {name}" for name in RUN_KEY),
+        WEEK,
+        f"{REJECTION} AS reason",
+        f"ceil({N_RAW} / {rows_per_salt}) AS n_salts",
+    )
+    keys = stage(keys.where("reason IS NOT NULL OR n_salts > 1"), "notable-keys")
+    hot = stage(keys.where("n_salts > 1").drop("reason"), "hot-keys")
+    reasons = keys.where("reason IS NOT NULL").selectExpr(
+        *PANEL_KEY, "reason", "explode(sequence(0, n_salts - 1)) AS salt"
     )
-    return keyed.join(reasons, PANEL_KEY).drop(*PANEL_KEY).unionByName(keyless)
+    keyed = (
+        with_expressions(weeks.where(HAS_KEY), {**KEY_VALUES, "origin": "spark_partition_id()"})
+        .join(hot, PANEL_KEY, "left")
+        .selectExpr("*", "origin % coalesce(n_salts, 1) AS salt")
+        .join(reasons, [*PANEL_KEY, "salt"])
+    )
+    keyless = weeks.where(f"NOT ({HAS_KEY})").selectExpr("*", "'null_key' AS reason")
+    return keyed.select(keyless.columns).unionByName(keyless)
 
 
 def require_unique_keys(weeks: DataFrame, products: DataFrame) -> None:
@@ -103,15 +123,13 @@ def require_unique_keys(weeks: DataFrame, products: DataFrame) -> None:
     require_unique(weeks.where(HAS_KEY).select(named(KEY_VALUES)), "catalogue_weeks", PANEL_KEY)
 
 
-def _one_row_per_key(
-    rows: DataFrame, key: Sequence[str], agrees: str, extra: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Collapse the rows of each key, and say in `agrees` whether they were all equal."""
+def _one_row_per_key(rows: DataFrame, key: Sequence[str], agrees: str) -> DataFrame:
+    """Collapse and count the rows of each key, and say in `agrees` whether they were all equal."""
     values = [name for name in rows.columns if name not in key]
     equal = " AND ".join(
         f"min({name}) <=> max({name}) AND count({name}) IN (0, count(*))" for name in values
     )
-    aggregates = {agrees: equal, **{name: f"max({name})" for name in values}, **(extra or {})}
+    aggregates = {agrees: equal, **{name: f"max({name})" for name in values}, N_RAW: "count(*)"}
     return rows.groupBy(*key).agg(*named(aggregates))
 
 

@@ -9,7 +9,7 @@ from shelfspan.functions.frames import union_all
 from shelfspan.operators import audits
 from shelfspan.operators.features import feature_rows
 from shelfspan.operators.panel import clean_panel, dropped_rows, screen_weeks
-from shelfspan.operators.quality import check_table, column_defects, rejected, require_valid
+from shelfspan.operators.quality import check_table, column_defects, require_valid
 from shelfspan.plans.inputs import history_panel
 from shelfspan.sources.csv_files import (
     PRODUCT_LAYOUT,
@@ -19,7 +19,6 @@ from shelfspan.sources.csv_files import (
     parse_lines,
     rejected_lines,
 )
-from shelfspan.sources.scratch import stage
 from shelfspan.sources.tables import read_history, read_table
 
 _LAYOUTS = {"product_files": PRODUCT_LAYOUT, "week_files": WEEK_LAYOUT}
@@ -43,7 +42,7 @@ def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that never reach the panel, as delivered, each with the reason."""
     weeks, products = read_history(spark, data_dir)
-    return dropped_rows(weeks, stage(rejected(screen_weeks(weeks, products)), "rejected-keys"))
+    return dropped_rows(weeks, screen_weeks(weeks, products))
 
 
 def column_quality(spark: SparkSession, data_dir: str) -> DataFrame:

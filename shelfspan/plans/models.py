@@ -19,13 +19,6 @@ from shelfspan.sources.builds import Build
 from shelfspan.sources.scratch import discarding_stages, new_folder
 from shelfspan.sources.small import small_table
 
-SMALL_GRID = {
-    "learning_rate": [0.01, 0.1],
-    "num_leaves": [4, 32],
-    "min_leaf_rows": [100],
-    "n_trees": [10],
-}
-
 
 def train_and_score(spark: SparkSession, data_dir: str, model: str = "tree") -> DataFrame:
     """Test scores from the whole training job; by default of trees with run intercepts."""
@@ -102,7 +95,7 @@ def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @discarding_stages()
 def grid_search(
-    spark: SparkSession, data_dir: str, grid: Mapping[str, Sequence[float]] = SMALL_GRID
+    spark: SparkSession, data_dir: str, grid: Mapping[str, Sequence[float]] = tuning.SMALL_GRID
 ) -> DataFrame:
     """The loss of each setting on each of five folds. The best is refitted and saved."""
     tables = unsaved_tables(spark, data_dir)

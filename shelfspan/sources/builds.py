@@ -14,16 +14,15 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfspan.columns import REJECTION
+from shelfspan.columns import N_RAW, REJECTION
 from shelfspan.errors import MissingOutputError
 from shelfspan.sources.storage import StoragePath
 
@@ -88,30 +87,23 @@ class Build:
 
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a table and return it as stored."""
-        if partition_by:
-            # Gives each value few files, while a hot value is still spread over many tasks.
-            rows = rows.hint("rebalance", partition_by)
         rows.write.parquet(self.path(table), partitionBy=partition_by)
         self.record(table, rows.schema)
         return self._scan(table)
 
-    def write_routed(self, rows: DataFrame, route: Column, tables: Mapping[str, list[str]]) -> None:
-        """Store several tables in one pass, each row going to the table that `route` names.
+    def write_screened(self, rows: DataFrame, accepted: str, rejected: str) -> DataFrame:
+        """In one pass, store the rows without a `rejection` as one table and the rest as another.
 
-        `tables` gives the columns that each table is read with.
+        The first is read without the columns that screening adds. Returns all rows, as stored.
         """
-        writer = rows.withColumn(_ROUTE, route).write.partitionBy(_ROUTE)
-        writer.mode("append").parquet(self.folder.uri)
-        for table, columns in tables.items():
+        route = F.when(F.isnull(REJECTION), accepted).otherwise(rejected)
+        rows.withColumn(_ROUTE, route).write.parquet(self.folder.uri, "append", partitionBy=_ROUTE)
+        values = StructType([item for item in rows.schema if item.name not in (REJECTION, N_RAW)])
+        for table, schema in ((accepted, values), (rejected, rows.schema)):
             if not self._place(table).exists():
                 rows.limit(0).write.parquet(self.path(table))
-            self.record(table, StructType([rows.schema[name] for name in columns]))
-
-    def write_screened(self, rows: DataFrame, accepted: str, rejected: str) -> None:
-        """Store the rows without a `rejection` as one table and the others as a second."""
-        route = F.when(F.isnull(REJECTION), accepted).otherwise(rejected)
-        values = [name for name in rows.columns if name != REJECTION]
-        self.write_routed(rows, route, {accepted: values, rejected: rows.columns})
+            self.record(table, schema)
+        return self.spark.read.schema(rows.schema).parquet(self.path(accepted), self.path(rejected))
 
     def record(self, table: str, schema: StructType | None = None) -> None:
         """List what has been written to `path(table)` in the manifest."""

@@ -44,6 +44,12 @@ def test_stream_shows_the_table_that_it_keeps(spark, small_data, tmp_path, capsy
     assert "n_with_nan" in capsys.readouterr().out
 
 
+def test_closing_leaves_the_refreshed_features_as_plain_files(spark, small_data, tmp_path):
+    run("close", "--compact", data=small_data, history=tmp_path / "h", features=tmp_path / "f")
+    stored = spark.read.parquet(Build.latest(spark, str(tmp_path / "f")).path("rows"))
+    assert_same_table(stored, run_sql(statement("refresh_feature_table"), small_data))
+
+
 def test_failed_check_ends_with_its_message(spark, awkward_data, tmp_path):
     with pytest.raises(SystemExit, match="Stopped: product_details repeats"):
         run("features", "--strict", data=awkward_data, out=tmp_path)

@@ -125,6 +125,11 @@ class TestFeatureJob:
             ("1", "90", 2, "price,proportion_expected_completed")
         ]
 
+    def test_raw_rows_are_quarantined_too_when_the_panel_is_kept(self, spark, tmp_path):
+        build = self.run(spark, tmp_path, [week(), week(key=2)], with_panel=True)
+        assert build.read("features").count() == build.read("panel").count() == 1
+        assert rows_of(build.read("dropped_weeks"), "reason") == [("unknown_product",)]
+
     def test_feature_that_overflows_is_rejected(self, spark, tmp_path):
         huge = week(out=1, actualsperweek=1e308, forecastperweek=1e308)
         build = self.run(spark, tmp_path, [week(out=2), huge])

@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelfspan.jobs.closing import history_table, start_history
 from shelfspan.operators.features import add_features
-from shelfspan.operators.panel import clean_panel
+from shelfspan.operators.panel import clean_panel, dropped_rows, screen_weeks
 from shelfspan.operators.reports import range_out_revenue
 from shelfspan.plans import audits
 from shelfspan.plans.inputs import history_panel
@@ -22,16 +23,20 @@ def as_if_large(spark):
         yield
 
 
+def lopsided_inputs(spark):
+    """One catalogue and one supplier hold everything, and one key a third of the raw rows."""
+    numbers = spark.range(1, 30_001, numPartitions=64)
+
+    def repeated(row, key):
+        values = {name: F.lit(value) for name, value in row.items()}
+        return numbers.withColumns({**values, "productkey": F.expr(key)}).drop("id")
+
+    return repeated(week(status="RO"), "if(id % 3 = 0, 1, id)"), repeated(product(), "id")
+
+
 @pytest.fixture
 def lopsided_panel(spark):
-    """One catalogue and one supplier hold everything, and one key a third of the raw rows."""
-    numbers = "explode(sequence(1, 30000)) AS n"
-    weeks = table(spark, "catalogue_weeks", [week(status="RO")]).selectExpr("*", numbers)
-    products = table(spark, "product_details", [product()]).selectExpr("*", numbers)
-    return clean_panel(
-        weeks.withColumn("productkey", F.expr("if(n % 3 = 0, 1, n)")),
-        products.withColumn("productkey", F.col("n")),
-    )
+    return clean_panel(*lopsided_inputs(spark))
 
 
 def largest_share(rows):
@@ -74,6 +79,20 @@ def test_hot_key_supplier_and_catalogue_are_spread_over_the_tasks(lopsided_panel
     assert largest_share(operator(lopsided_panel)) < 0.45
 
 
+def test_hot_catalogue_is_stored_by_many_tasks(spark, lopsided_panel, tmp_path):
+    history = history_table(spark, str(tmp_path))
+    start_history(history, lopsided_panel)
+    assert len(history.read().inputFiles()) == 8
+
+
+def test_copies_of_a_hot_rejected_key_are_quarantined_by_many_tasks(spark):
+    weeks, products = lopsided_inputs(spark)
+    screened = screen_weeks(weeks, products.where("productkey != 1"))
+    dropped = dropped_rows(weeks, screened, rows_per_salt=100)
+    assert dropped.count() == 10_001
+    assert largest_share(dropped) < 0.3
+
+
 def test_one_large_file_is_parsed_by_many_tasks(spark):
     files = table(spark, "week_files", [{"file_id": 1, "csv_text": "a,b\n" * 200_000}])
     assert largest_share(lines_of_texts(files)) < 0.25
