@@ -16,10 +16,13 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.buffer.pageSize": "1m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # The rest only lower the fixed cost of thousands of tiny jobs.
+        "spark.buffer.pageSize": "1m",
+        "spark.broadcast.blockSize": "256k",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = start_session("local[*]", settings)
     yield session
