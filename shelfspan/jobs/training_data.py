@@ -94,9 +94,11 @@ class TrainingTables:
         return separate_label(self.split(split))
 
     def validate(self) -> TrainingTables:
-        """Stop if the train split is empty, or any table holds a null, infinity or NaN."""
+        """Stop if the train split is empty, or a split holds a null, infinity or NaN.
+
+        The statistics and kept levels are validated whenever they are fitted or loaded.
+        """
         require_rows(self.train, "The train split")
-        self.transforms.validate(self.encoded.sparkSession)
         require_sound_values(self.encoded, "training_tables", [SPLIT, *ENCODED_KEY])
         return self
 

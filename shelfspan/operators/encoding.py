@@ -57,6 +57,7 @@ class Transforms:
 
     @classmethod
     def fit(cls, train: DataFrame, clip_range: Sequence[float] | None = CLIP_RANGE) -> Transforms:
+        """Fit on stored feature rows; stops if there are none or a statistic is not finite."""
         require_rows(train, "The train split")
         scales, levels = side_by_side(
             train.sparkSession,
@@ -65,7 +66,9 @@ class Transforms:
                 lambda: _read_levels(kept_levels(train)),
             ],
         )
-        return cls(scales, levels, clip_range)
+        fitted = cls(scales, levels, clip_range)
+        _require_sound(*fitted._tables(train.sparkSession))
+        return fitted
 
     @classmethod
     def load(cls, build: Build) -> Transforms:
@@ -75,9 +78,6 @@ class Transforms:
         clip_range = build.notes["clip_range"]
         return cls(read_scales(statistics), _read_levels(levels), clip_range and tuple(clip_range))
 
-    def validate(self, spark: SparkSession) -> None:
-        _require_sound(*self._tables(spark))
-
     def save(self, build: Build) -> None:
         statistics, levels = self._tables(build.spark)
         build.write(SCALING_TABLE, statistics.coalesce(1))

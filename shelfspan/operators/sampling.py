@@ -17,7 +17,7 @@ from shelfspan.operators.features import add_features
 from shelfspan.operators.runs import collapse_runs
 from shelfspan.sources.scratch import stage
 
-# A draw is cut into 2**16 buckets by the leading bits of the hash.
+# The leading bits of the hash cut a draw into 2**16 even buckets, few enough to add up in one task.
 _BUCKET_BITS = 16
 
 

@@ -106,6 +106,15 @@ class TestScratch:
         with pytest.raises(ValueError, match="spark.checkpoint.dir"):
             shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
+    def test_local_session_without_a_shared_folder_gets_its_own(self):
+        chosen = []
+        context = SimpleNamespace(
+            master="local[8]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+        )
+        folder = shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        assert chosen == [folder]
+        assert Path(folder).is_dir()
+
     def test_table_that_is_too_large_is_never_collected_in_part(self, spark):
         with pytest.raises(ValueError, match="more than 5 numbers"):
             collect_small(spark.range(6), "numbers", limit=5)

@@ -113,6 +113,11 @@ class TestTrainingJob:
         )
         assert_same_table(TrainingTables.from_features(altered).train, tables.train)
 
+    def test_statistic_that_overflows_stops_the_fit(self, tables):
+        absurd = tables.unscaled("train").selectExpr("* EXCEPT (price)", "price * 1e200 AS price")
+        with pytest.raises(DataQualityError, match=r"scaling_info fails.*std_stat.*'price'"):
+            Transforms.fit(absurd)
+
     def test_reuse_reads_no_raw_input_and_writes_nothing(
         self, spark, small_data, tables, location, monkeypatch
     ):
