@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -33,6 +34,10 @@ STEM_CHARACTERS = 5
 # Local scores need ordinary text to lose ground, however alike the two classes are.
 MIN_NEUTRAL_COST = 0.01
 
+# Roughly how many terms are toxic, and below what chance of being one a term counts as ordinary.
+EXPECTED_TOXIC_TERMS = 200
+MIN_CHANCE = 0.05
+
 
 class Tokens(NamedTuple):
     """The runs of letters in some texts, as spans of `data` with a list of them for each text."""
@@ -49,7 +54,7 @@ class Tokens(NamedTuple):
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The terms that are significantly toxic, in ascending order of hash, and their log-odds.
+    """The terms that may be toxic, in ascending order of hash, and their log-odds.
 
     `log_odds` has three columns: without one clean document that holds the term, without one toxic
     document, and with all. The first two let a training document be scored as if it were unseen.
@@ -84,9 +89,10 @@ def tokenize(texts: pa.Array) -> Tokens:
 def fit_lexicon(examples: DataFrame, n_bytes: int, prior: float, min_evidence: float) -> Lexicon:
     """Count in how many clean and toxic `examples` each term occurs, and keep the toxic terms.
 
-    Each class has a Dirichlet prior that is proportional to the pooled counts' class share, with
-    `prior` pseudo-documents per term in all, so that a rare term has log-odds near 0. A term is
-    toxic if the likelihood-ratio statistic of its counts reaches `min_evidence`.
+    The classes' Dirichlet priors share `prior` pseudo-documents for each term by their sizes, which
+    pulls the log-odds of a rare term towards 0. They are further weighted by the chance that the
+    term is toxic at all. That is a half where the likelihood-ratio statistic of its counts equals
+    `min_evidence`, or a higher bar if there are so many terms that more would pass by luck.
     """
     shards = Shards.holding(examples.sparkSession, n_bytes // 16)
 
@@ -94,26 +100,29 @@ def fit_lexicon(examples: DataFrame, n_bytes: int, prior: float, min_evidence: f
         for batch in bounded_batches(batches, 4 * 2**20):
             tokens = tokenize(batch["text"])
             terms, numbers = np.unique(tokens.terms, return_inverse=True)
-            held = np.sort(numbers[tokens.forms] * len(batch) + owners_of(tokens.offsets)[:, None], None)
+            held = numbers[tokens.forms] * len(batch) + owners_of(tokens.offsets)[:, None]
+            held = np.sort(held, axis=None)
             numbers, holders = np.divmod(held[runs(held)[:-1]], len(batch))
-            labels = batch["toxic"].to_numpy()[holders]
-            counts = (np.bincount(numbers[labels == label], minlength=len(terms)) for label in (0, 1))
+            toxic = batch["toxic"].to_numpy()[holders] == 1
+            counts = (np.bincount(numbers[own], minlength=len(terms)) for own in (~toxic, toxic))
             yield shards.parcels(terms, *counts)
 
     counts = shards.add_up(
         map_batches(examples, count, PARCELS), "term bigint, clean bigint, toxic bigint"
     )
     counts = materialize(counts, "term-counts")
-    n_clean, n_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
+    n_terms, n_clean, n_toxic = counts.agg(F.count("*"), F.sum("clean"), F.sum("toxic")).first()
     if not n_clean or not n_toxic:
         return Lexicon(np.zeros(0, np.int64), np.zeros((0, 3)), -MIN_NEUTRAL_COST)
     share = n_toxic / (n_clean + n_toxic)
+    bar = max(min_evidence, 2 * math.log(n_terms / EXPECTED_TOXIC_TERMS))
 
     def log_odds(clean: Column, toxic: Column) -> Column:
         total = clean + toxic
         evidence = 2 * (_log_ratio(toxic, total * share) + _log_ratio(clean, total * (1 - share)))
         odds = (toxic / share + prior) / (clean / (1 - share) + prior)
-        return F.when((toxic > total * share) & (evidence >= min_evidence), F.log(odds)).otherwise(0)
+        chance = 1 / (1 + F.exp((bar - evidence) / 2))
+        return F.when((odds > 1) & (chance >= MIN_CHANCE), chance * F.log(odds)).otherwise(0)
 
     clean, toxic = F.col("clean"), F.col("toxic")
     one_fewer_clean, one_fewer_toxic = (F.greatest(n - 1, F.lit(0)) for n in (clean, toxic))
@@ -123,11 +132,11 @@ def fit_lexicon(examples: DataFrame, n_bytes: int, prior: float, min_evidence: f
 
     rest_clean = n_clean - sum(row["clean"] for row in rows)
     rest_toxic = n_toxic - sum(row["toxic"] for row in rows)
-    neutral = np.log((rest_toxic / share + prior) / (rest_clean / (1 - share) + prior))
+    neutral = math.log((rest_toxic / share + prior) / (rest_clean / (1 - share) + prior))
     return Lexicon(
         np.array([row["term"] for row in rows], np.int64),
         np.array([row["log_odds"] for row in rows]).reshape(-1, 3),
-        min(float(neutral), -MIN_NEUTRAL_COST),
+        min(neutral, -MIN_NEUTRAL_COST),
     )
 
 

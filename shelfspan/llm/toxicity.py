@@ -2,9 +2,9 @@
 
 Every token scores its log-odds of being toxic, so ordinary text drifts down and a toxic passage
 stands out as a maximal segment, however long the document is. In clean text of n tokens, about
-K n exp(-lambda S) segments reach a score of S (Karlin and Altschul, 1990). That is a passage's
-E-value. The significant passages of a document add up to its evidence, and a logistic curve turns
-this into a probability.
+K n exp(-S) segments reach a score of S (Karlin and Altschul, 1990; their lambda is 1 for log-odds).
+That is a passage's E-value. The significant passages of a document add up to its evidence, and a
+logistic curve turns this into a probability.
 """
 
 from __future__ import annotations
@@ -34,11 +34,10 @@ _FOUND = "n_tokens bigint, passages array<struct<start: int, end: int, score: do
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the extreme-value law of clean text, and the curve from evidence to probability."""
+    """A lexicon, the constant K of clean text, and the curve from evidence to probability."""
 
     lexicon: Broadcast[Lexicon]
     log_k: float = 0.0
-    decay: float = 1.0
     intercept: float = 0.0
     slope: float = 0.0
 
@@ -50,10 +49,11 @@ class ToxicityModel:
         and in full, also if its id is null or repeats. A null or empty text has no passage and the
         score of no evidence. Other columns are ignored, and no rows give no rows.
         """
-        found = _find_passages(documents.select(F.col("doc_id").cast("bigint"), "text"), self.lexicon)
+        found = _find_passages(documents.select("doc_id", "text"), self.lexicon)
         logit = self.intercept + self.slope * self.evidence()
         passages = F.transform(
-            self._significant(), lambda each: each.withField("e_value", F.exp(-self._surprise(each)))
+            F.filter("passages", lambda passage: self._surprise(passage) > 0),
+            lambda passage: passage.withField("e_value", F.exp(-self._surprise(passage))),
         )
         probability = 1 / (1 + F.exp(-logit))
         return found.select("doc_id", probability.alias("score"), passages.alias("passages"))
@@ -69,19 +69,17 @@ class ToxicityModel:
             surprise = self._surprise(passage)
             return F.when(surprise > 30, surprise).otherwise(-F.log(-F.expm1(-F.exp(-surprise))))
 
-        return F.log1p(F.aggregate("passages", F.lit(0.0), lambda total, each: total + weight(each)))
-
-    def _significant(self) -> Column:
-        return F.filter("passages", lambda passage: self._surprise(passage) > 0)
+        total = F.aggregate("passages", F.lit(0.0), lambda so_far, each: so_far + weight(each))
+        return F.log1p(total)
 
     def _surprise(self, passage: Column) -> Column:
         """Minus the logarithm of a passage's E-value."""
-        return self.decay * passage["score"] - self.log_k - F.log("n_tokens")
+        return passage["score"] - self.log_k - F.log("n_tokens")
 
 
 @discarding_stages()
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, prior: float = 4.0, min_evidence: float = 18.0
+    documents: DataFrame, labels: DataFrame, prior: float = 1.0, min_evidence: float = 13.0
 ) -> ToxicityModel:
     """Learn from all documents that have a `toxic` label of 0 or 1; null labels are left out.
 
@@ -105,7 +103,7 @@ def fit_toxicity(
     lexicon = fit_lexicon(examples, n_bytes, prior, min_evidence)
     model = ToxicityModel(documents.sparkSession.sparkContext.broadcast(lexicon))
     found = materialize(_find_passages(examples, model.lexicon), "training-passages")
-    model = replace(model, **_fit_extreme_values(found.where("toxic = 0")))
+    model = replace(model, log_k=math.log(_segments_per_token(found.where("toxic = 0"))))
     return replace(model, **_fit_curve(found.select(model.evidence().alias("evidence"), "toxic")))
 
 
@@ -118,13 +116,14 @@ def _with_family(batches: Batches) -> Iterator[Columns]:
 
 
 def _find_passages(table: DataFrame, lexicon: Broadcast[Lexicon]) -> DataFrame:
-    """The first column, `doc_id` or a training label `toxic`, and the maximal segments of `text`."""
+    """The first column, an id or the training label `toxic`, and the segments of `text`."""
     name, kind = table.dtypes[0]
 
     def find(batches: Batches) -> Iterator[Columns]:
         for batch in bounded_batches(batches, _BATCH_BYTES):
             tokens = tokenize(batch["text"])
-            scores = lexicon.value.score(tokens, batch[name].to_numpy() if name == "toxic" else None)
+            own_labels = batch[name].to_numpy() if name == "toxic" else None
+            scores = lexicon.value.score(tokens, own_labels)
             passages = [_passages(tokens, scores, number) for number in range(len(batch))]
             yield batch[name], np.diff(tokens.offsets), passages
 
@@ -137,7 +136,8 @@ def _passages(tokens: Tokens, scores: np.ndarray, number: int) -> list[tuple[int
     if not len(gains):
         return []
     totals = np.append(0, np.cumsum(scores[first:end]))
-    segments = maximal_segments(zip(first + gains, totals[gains].tolist(), totals[gains + 1].tolist()))
+    lows, highs = totals[gains].tolist(), totals[gains + 1].tolist()
+    segments = maximal_segments(zip(first + gains, lows, highs))
 
     bounds = [tokens.text_offsets[number]]
     for segment in segments:
@@ -150,18 +150,10 @@ def _passages(tokens: Tokens, scores: np.ndarray, number: int) -> list[tuple[int
     return list(zip(places[::2], places[1::2], (segment.score for segment in segments)))
 
 
-def _fit_extreme_values(clean: DataFrame) -> dict[str, float]:
-    """K and lambda by maximum likelihood: segments are a Poisson process with exponential scores.
-
-    One imagined segment keeps them defined where clean text has none. Its score is 1, the mean
-    that theory gives for log-odds.
-    """
-    total_score = F.aggregate("passages.score", F.lit(0.0), lambda total, score: total + score)
-    sums = clean.agg(
-        F.sum("n_tokens"), F.sum(F.size("passages")), F.sum(total_score.cast("decimal(28, 6)"))
-    )
-    n_tokens, n_segments, score = (float(value or 0) + 1 for value in sums.first())
-    return {"log_k": math.log(n_segments / n_tokens), "decay": n_segments / score}
+def _segments_per_token(clean: DataFrame) -> float:
+    """The estimate of K. One imagined segment keeps it positive where clean text has none."""
+    n_segments, n_tokens = clean.agg(F.sum(F.size("passages")), F.sum("n_tokens")).first()
+    return ((n_segments or 0) + 1) / ((n_tokens or 0) + 1)
 
 
 def _fit_curve(scored: DataFrame) -> dict[str, float]:
