@@ -51,7 +51,7 @@ class WarcRecord(NamedTuple):
 
 
 def read_arc(file: BinaryIO) -> Iterator[ArcRecord]:
-    """The records of a plain or gzipped ARC file. Each description sets the version from there on."""
+    """The records of a plain or gzipped ARC file. A description sets the version from there on."""
     stream, header = _decompressed(file), None
     for line in _record_starts(stream):
         describes = line.startswith(DESCRIPTION_SCHEME.encode())

@@ -44,8 +44,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 HTTP_RESPONSE = "application/http; msgtype=response"
 
 _CAPTURES = (
-    "file string, number bigint, record_id string, url string, date string, http_headers string,"
-    " payload_bytes bigint, payload_digest string"
+    "file string, number bigint, record_id string, url string, date string, payload_digest string,"
+    " payload_bytes bigint, http_headers string"
 )
 _MANIFEST = "file string, source string, n_records bigint, n_revisits bigint, damage string"
 _RECORDS = (
@@ -128,9 +128,8 @@ def _list_captures(folder: str, batches: Batches) -> Iterator[Columns]:
         for number, record in enumerate(_intact_records(folder, name, [])):
             headers, payload = split_http(record.block)
             if headers:
-                fields = _identity(name, number, record, payload)
-                *identity, payload_digest = fields.values()
-                yield name, number, *identity, headers.decode("latin-1"), len(payload), payload_digest
+                identity = _identity(name, number, record, payload).values()
+                yield name, number, *identity, len(payload), headers.decode("latin-1")
 
     for row in rows_of(batches):
         yield from _columns(captures(row["file"]))

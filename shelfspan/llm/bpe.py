@@ -140,8 +140,8 @@ class BytePairCodec(ChunkEncoder):
         self._normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
         self._split_words = splitter.pre_tokenizer.pre_tokenize_str
         self._added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._split_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
+        longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
+        self._split_added = re.compile(f"({longest_first or '(?!)'})").split
 
         self._suffix = model.get("end_of_word_suffix") or ""
         ids = {self._symbols(token): number for token, number in model["vocab"].items()}
@@ -195,6 +195,7 @@ def _require_supported(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     *word_splitters, last_step = splitter.get("pretokenizers", [splitter])
     suffixes = {"", model.get("end_of_word_suffix") or ""}
+    added = definition["added_tokens"]
     supported = (
         model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
@@ -204,8 +205,8 @@ def _require_supported(definition: dict) -> None:
         and all(step.get("behavior") == "Removed" for step in word_splitters)
         and all(each + end in model["vocab"] for each in ByteLevel.alphabet() for end in suffixes)
         and (definition["decoder"] or last_step)["type"] == "ByteLevel"
-        and all(map(is_plain_added_token, definition["added_tokens"]))
-        and not (definition["normalizer"] and any(t["normalized"] for t in definition["added_tokens"]))
+        and all(map(is_plain_added_token, added))
+        and not (definition["normalizer"] and any(token["normalized"] for token in added))
     )
     if not supported:
         raise ValueError("Only byte-level BPE that splits words at white space is supported")

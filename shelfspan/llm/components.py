@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.toDF("node", "root").dropna()
     while True:
-        forest = materialize(map_batches(links.repartition("node"), _unite_batches, LINKS), "forest")
+        stars = map_batches(links.repartition("node"), _unite_batches, LINKS)
+        forest = materialize(stars, "forest")
         unsettled = materialize(_unsettled_nodes(forest), "unsettled")
         if unsettled.isEmpty():
             return forest
@@ -59,7 +60,7 @@ def _unite_batches(batches: Batches) -> Iterator[Columns]:
 
 
 def _unsettled_nodes(forest: DataFrame) -> DataFrame:
-    """The nodes with several parents, or with both a parent and children, and their least parent."""
+    """Nodes with several parents, or with a parent and children, and their least parent."""
     roles = forest.union(forest.select("root", F.lit(None)))
     nodes = roles.groupBy("node").agg(
         F.min("root").alias("parent"),

@@ -31,7 +31,8 @@ def identify(table: DataFrame, key: str, *values: str, size: Column | None = Non
     """Reduce a table to an integer key and some values, with one row per key.
 
     Rows with a null key are left out. Rows with one key count once; should they differ, the one
-    with the greatest first value stands. Values are shuffled only if some key repeats. `size` is summed.
+    with the greatest first value stands. Values are shuffled only if some key repeats. `size`
+    is summed over the rows.
     """
     values = [quoted(name) for name in values]
     rows = table.select(F.col(key).cast("bigint").alias(key), *values).where(F.isnotnull(key))
@@ -80,6 +81,7 @@ def one_per_family(table: DataFrame, *carried: str) -> DataFrame:
 
     Fitting on these keeps a text with thousands of near copies from outvoting all others.
     """
-    keyed = table.select(F.explode("family").alias("key"), F.struct("doc_id", *carried).alias("row"))
+    row = F.struct("doc_id", *carried).alias("row")
+    keyed = table.select(F.explode("family").alias("key"), row)
     wins = keyed.groupBy("key").agg(F.min("row").alias("row")).groupBy("row").count()
     return wins.where(F.col("count") == FAMILY_KEYS).select("row.*")

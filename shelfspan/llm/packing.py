@@ -21,6 +21,7 @@ from shelfspan.llm.tasks import Batches, Columns, map_batches, materialize, part
 from shelfspan.llm.token_ids import LibraryEncoder, TokenizerFile, encode_batches, worker_encoder
 
 _PIECE_KEY = ["doc_id", "piece"]
+_PLACES = "doc_id bigint, piece int, sequence_id bigint, offset bigint"
 _POOLS_PER_TASK = 64
 
 
@@ -42,7 +43,7 @@ class PackingRules:
     pool_pieces: int = 8192
 
     def __post_init__(self) -> None:
-        if min(self.max_tokens, self.max_documents, self.pool_pieces) < 1 or self.max_attention <= 0:
+        if min(self.max_tokens, self.max_documents, self.max_attention, self.pool_pieces) <= 0:
             raise ValueError("Capacities and the size of a pool must be positive")
         if self.choice not in ("norm", "dot"):
             raise ValueError(f"Unknown choice of sequence: {self.choice!r}")
@@ -88,14 +89,16 @@ def place_pieces(pieces: DataFrame, rules: PackingRules = PackingRules()) -> Dat
             for start, end in itertools.pairwise(bounds):
                 pool = batch[start:end]
                 sequences, offsets = best_fit(pool["length"].to_numpy(), rules)
-                yield pool["doc_id"], pool["piece"], pool["pool"][0].as_py() << 32 | sequences, offsets
+                first_id = pool["pool"][0].as_py() << 32
+                yield pool["doc_id"], pool["piece"], first_id + sequences, offsets
 
     n_pools = max(1, -(-pieces.count() // rules.pool_pieces))
     n_tasks = min(n_pools, partitions_for(pieces.sparkSession, n_pools, _POOLS_PER_TASK))
     pool = F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(n_pools)).cast("int")
-    dealt = pieces.select(*_PIECE_KEY, "length", pool.alias("pool")).repartitionById(n_tasks, "pool")
+    dealt = pieces.select(*_PIECE_KEY, "length", pool.alias("pool"))
+    dealt = dealt.repartitionById(n_tasks, "pool")
     ordered = dealt.sortWithinPartitions("pool", F.desc("length"), *_PIECE_KEY)
-    return map_batches(ordered, place, "doc_id bigint, piece int, sequence_id bigint, offset bigint")
+    return map_batches(ordered, place, _PLACES)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

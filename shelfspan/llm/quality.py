@@ -74,7 +74,8 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    scored = counted.join(scores, "doc_id", "left").withColumn("base_failed", too_short | repetitive)
+    scored = counted.join(scores, "doc_id", "left")
+    scored = scored.withColumn("base_failed", too_short | repetitive)
     bands = materialize(_bands(scored.where(~F.col("base_failed")), rules), "perplexity-bands")
 
     slack = F.try_divide(F.lit(rules.noise_allowance), F.sqrt("n_words"))

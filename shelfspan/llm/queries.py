@@ -89,7 +89,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each piece of each document in sequences of 2048 tokens."""
-    packed = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path(BYTE_TOKENIZER))
+    documents = read_table(spark, data_dir, "documents")
+    packed = pack_documents(documents, tokenizer_path(BYTE_TOKENIZER))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 

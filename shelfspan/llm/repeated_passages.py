@@ -9,7 +9,7 @@ No machine could hold the suffix array of a corpus, so it is built in small part
    tells for each window the first document that holds it.
 
 An anchor with too many different segments, as at the edge of a passage that very many documents
-share, is split by the hashes of its whole windows. Hashes only route; windows are compared as bytes.
+share, is split by the hashes of its whole windows. Hashes only route: bytes decide a match.
 """
 
 from collections.abc import Iterator
@@ -48,6 +48,7 @@ MAX_ANCHOR_SEGMENTS = 32
 _SEGMENTS_PER_SHARD = 200_000
 _BYTES_SORTED_AT_ONCE = 2**19
 _BATCH_BYTES = 4 * 2**20
+_PLACE = ["doc_id", "start", "length"]
 _SPANS = "doc_id bigint, starts array<int>, ends array<int>"
 # Kinds of parcel in the search for shared anchors.
 _SHARED_ANCHORS, _UNDECIDED, _SHARED = range(3)
@@ -182,7 +183,8 @@ def _fetch_segments(windows: Windows, batches: Batches) -> Iterator[Columns]:
         )
         contents = windows.copy(data, offsets[numbers] + starts, lengths)
         ids = batch["doc_id"].to_numpy()[numbers]
-        firsts, (ids, starts, ends) = _fold_copies(Segments(anchors, ids, starts, lengths, contents))
+        segments = Segments(anchors, ids, starts, lengths, contents)
+        firsts, (ids, starts, ends) = _fold_copies(segments)
         yield *firsts[:-1], firsts.texts()
         yield pa.nulls(len(ids)), ids, starts, ends - starts, pa.nulls(len(ids))
 
@@ -198,7 +200,7 @@ def _search_segments(fetched: DataFrame, windows: Windows) -> DataFrame:
     def send_segments(batches: Batches) -> Iterator[Columns]:
         for batch in joined_batches(batches, _SEGMENTS_PER_SHARD // 4):
             data, offsets = bytes_of(batch["content"])
-            ids, starts, lengths = (batch[name].to_numpy() for name in ("doc_id", "start", "length"))
+            ids, starts, lengths = (batch[each].to_numpy() for each in _PLACE)
             anchors = batch["anchor"].to_numpy().view(np.uint64)
             split = batch["n_different"].is_valid().to_numpy(zero_copy_only=False)
             contents = windows.copy(data, offsets[:-1], lengths)
@@ -239,7 +241,7 @@ def _search_segments(fetched: DataFrame, windows: Windows) -> DataFrame:
         yield ids[offsets[:-1]], lists(starts, offsets), lists(ends, offsets)
 
     segments = fetched.where(F.isnotnull("anchor")).join(crowded, "anchor", "left")
-    settled = fetched.where(F.isnull("anchor")).select("doc_id", "start", "length")
+    settled = fetched.where(F.isnull("anchor")).select(_PLACE)
     spans = shards.apply(map_batches(segments, send_segments, PARCELS), search, PARCELS)
     spans = spans.union(map_batches(settled, send_spans, PARCELS))
     return shards.apply(spans, list_by_document, _SPANS)
@@ -265,9 +267,8 @@ def _repeated_windows(segments: Segments, width: int) -> list[np.ndarray]:
         bounds = by_anchor[part.start : part.stop + 1]
         first, last = offsets[bounds[[0, -1]]]
         chosen = slice(*window_offsets[bounds[[0, -1]]])
-        holders[chosen] = _first_holders(
-            data[first:last], offsets[bounds] - first, places[chosen] - first, holders[chosen], width
-        )
+        texts = data[first:last], offsets[bounds] - first
+        holders[chosen] = _first_holders(*texts, places[chosen] - first, holders[chosen], width)
 
     counts = n_windows[numbers]
     ids = np.repeat(segments.doc_ids, counts)
@@ -294,7 +295,7 @@ def _first_holders(
 
 
 def _distinct_contents(segments: Segments) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The contents in order of appearance, each segment's number among them, and their first ids."""
+    """The contents as they appear, each segment's number among them, and their first ids."""
     encoded = segments.texts().dictionary_encode()
     numbers = encoded.indices.to_numpy()
     first_ids = np.full(len(encoded.dictionary), np.iinfo(np.int64).max)
@@ -319,7 +320,8 @@ def _merge_spans(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[
     starts, reached = floors + starts[order], np.maximum.accumulate(floors + ends[order])
     edges = np.ones(len(ids) + 1, bool)
     edges[1:-1] = starts[1:] > reached[:-1]
-    return [ids[edges[:-1]], starts[edges[:-1]].astype(np.int32), reached[edges[1:]].astype(np.int32)]
+    starts, ends = starts[edges[:-1]], reached[edges[1:]]
+    return [ids[edges[:-1]], starts.astype(np.int32), ends.astype(np.int32)]
 
 
 def _kept_parts(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> Iterator[list[bytes]]:

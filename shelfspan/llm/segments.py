@@ -84,7 +84,8 @@ class Windows:
         starts, texts = starts[whole] + skipped, texts[whole]
         lengths = np.minimum(n_windows[whole] - skipped, self.per_segment) + self.width - 1
         anchors = anchors[np.searchsorted(changes, starts, "right") - 1]
-        return [anchors, texts, (starts - offsets[texts]).astype(np.int32), lengths.astype(np.int32)]
+        starts -= offsets[texts]
+        return [anchors, texts, starts.astype(np.int32), lengths.astype(np.int32)]
 
     def copy(self, data: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The padded contents of the segments that start at `places`."""

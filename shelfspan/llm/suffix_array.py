@@ -85,7 +85,7 @@ def _emit_groups(groups: np.ndarray, smaller: np.ndarray, sentinels: np.ndarray)
 
 
 class _Groups:
-    """An ordered partition of positions. A group fills a range of slots and is named by the first."""
+    """An ordered partition of positions. A group fills some slots and is named by the first."""
 
     def __init__(self, keys: np.ndarray) -> None:
         self.order = np.argsort(keys)

@@ -55,7 +55,7 @@ class TokenIds(NamedTuple):
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """The definition of a tokenizer in the JSON format of the tokenizers library, as tasks get it."""
+    """A tokenizer in the JSON format of the tokenizers library, as tasks get it."""
 
     definition: Broadcast[str] = field(compare=False)
     identity: uuid.UUID

@@ -30,7 +30,9 @@ from shelfspan.llm.token_ids import (
 )
 from shelfspan.sources.small import collect_small
 
-_MANIFEST = "file string, first_doc_id bigint, last_doc_id bigint, n_documents bigint, n_tokens bigint"
+_MANIFEST = (
+    "file string, first_doc_id bigint, last_doc_id bigint, n_documents bigint, n_tokens bigint"
+)
 _TOKENS_AT_ONCE = 2**20
 
 
@@ -60,8 +62,8 @@ def write_token_files(
             writer = FrameWriter(stream, 2 if max(encoder.n_ids - 1, end_id) < 2**16 else 4, level)
             for batch, ids in encode_batches(encoder, itertools.chain([first], batches)):
                 values, offsets = ids.ended_by(end_id)
-                for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(values, offsets[1:-1])):
-                    writer.add(doc_id, own)
+                for doc_id, start, end in zip(batch["doc_id"].to_pylist(), offsets, offsets[1:]):
+                    writer.add(doc_id, values[start:end])
             writer.finish()
         doc_ids = writer.doc_ids
         yield [name], doc_ids[:1], doc_ids[-1:], [len(doc_ids)], [writer.n_tokens]

@@ -1,6 +1,7 @@
 """Both encoders against the tokenizers library, and the prefix method against replayed merges."""
 
 import functools
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -43,7 +44,7 @@ def test_last_tokens_give_the_encoding_of_replayed_merges(generator, word):
             merges.append(pair)
             tokens.append("".join(pair))
     parts = list(word)
-    while due := [(merges.index(p), at) for at, p in enumerate(zip(parts, parts[1:])) if p in merges]:
+    while due := [(merges.index(p), at) for at, p in enumerate(pairwise(parts)) if p in merges]:
         at = min(due)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     vocabulary = Vocabulary(["a", "b"], merges)
@@ -74,7 +75,8 @@ def test_documents_are_encoded_and_decoded_like_the_library(spark, name):
     assert encoded.count() == 3 * len(texts)
     encoded = encoded.dropna().distinct()
     ids = {doc_id: library_ids(name, text) for doc_id, text in texts.items()}
-    assert by_id(encoded, "ids") == {key: (np.array(own, ID).tobytes(),) for key, own in ids.items()}
+    packed = {doc_id: (np.array(own, ID).tobytes(),) for doc_id, own in ids.items()}
+    assert by_id(encoded, "ids") == packed
 
     decode = functools.partial(loaded(Tokenizer.from_str, name).decode, skip_special_tokens=False)
     decoded = by_id(decode_documents(encoded, tokenizer_path(name)), "text")

@@ -50,7 +50,8 @@ def test_links_and_groups_equal_brute_force(spark, rule):
 def test_vectors_without_a_direction_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     usable = [[1.0, 2.0], [1e300, 2e300], [1e-320, 2e-320], [1.0, 2.0, 0.0], [-1.0, -2.0]]
-    table = small_table(spark, enumerate(usable + unusable), "vec_id bigint, embedding array<double>")
+    rows = enumerate(usable + unusable)
+    table = small_table(spark, rows, "vec_id bigint, embedding array<double>")
     alone = {node: (0, node, True) for node in range(3, 17)}
     expected = {0: (2, 0, True), 1: (2, 0, False), 2: (2, 0, False)} | alone
     assert by_id(group_similar_embeddings(table), *RESULT) == expected

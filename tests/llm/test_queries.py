@@ -21,9 +21,10 @@ def sha256(content: bytes) -> str:
 
 def test_repeated_passages_of_stored_documents(spark, small_data, stored_texts):
     found = queries.repeated_passages(spark, small_data)
+    expected = brute_force.repeated_passages(stored_texts, 50)
     assert by_id(found, "n_bytes", "n_removed", "n_spans", "kept_sha256") == {
         doc_id: (n_bytes, n_bytes - len(kept), len(spans), sha256(kept))
-        for doc_id, (n_bytes, spans, kept) in brute_force.repeated_passages(stored_texts, 50).items()
+        for doc_id, (n_bytes, spans, kept) in expected.items()
     }
 
 

@@ -44,7 +44,8 @@ def test_each_window_lies_in_one_segment_and_has_one_anchor(strings, width):
         for at in range(start, start + length - width + 1):
             places.append((number, at))
             assert anchors.setdefault(strings[number][at : at + width], anchor) == anchor
-    assert places == [(n, at) for n, each in enumerate(strings) for at in range(len(each) - width + 1)]
+    counts = [len(string) - width + 1 for string in strings]
+    assert places == [(number, at) for number, count in enumerate(counts) for at in range(count)]
 
 
 @pytest.mark.parametrize("width", [50, 7])
@@ -55,7 +56,7 @@ def test_removed_bytes_equal_brute_force(spark, width):
         f"{prose(generator, 6)} {passage} {prose(generator, 6)}"
         for _ in range(4 * MAX_ANCHOR_SEGMENTS)
     ]
-    at_the_limit = [f"<{long[100 : 100 + width - 1]}>", f"<{long[300 : 300 + width]}>", long[:width]]
+    at_the_limit = [f"<{long[100:][: width - 1]}>", f"<{long[300:][:width]}>", long[:width]]
     twice_in_one = prose(generator, 30, "t") * 2
     texts = numbered(
         [*ODD_TEXTS * 2, *quoting, *at_the_limit, twice_in_one, long, edited(generator, long, 20)]

@@ -1,4 +1,4 @@
-"""Maximal scoring segments and the toxicity model. The insults are nonsense made up for the tests."""
+"""Maximal scoring segments and the toxicity model. The insults are made up for the tests."""
 
 import itertools
 import random
@@ -23,7 +23,8 @@ LABELS = "doc_id bigint, toxic int"
 def best_segments(scores, start, end):
     """The shortest best segment, and likewise to its left and right."""
     spans = itertools.combinations(range(start, end + 1), 2)
-    score, _, first, stop = max(((sum(scores[a:b]), a - b, a, b) for a, b in spans), default=[0] * 4)
+    ranked = ((sum(scores[a:b]), a - b, a, b) for a, b in spans)
+    score, _, first, stop = max(ranked, default=[0] * 4)
     if score <= 0:
         return []
     left, right = best_segments(scores, start, first), best_segments(scores, stop, end)
@@ -43,7 +44,8 @@ def model(spark):
     generator = random.Random(2)
     toxic = [f"{prose(generator, 80)} {' '.join(generator.sample(INSULTS, 2))}" for _ in range(40)]
     flood = [edited(generator, f"{toxic[0]} harmless", 1) for _ in range(150)]
-    texts = dict(enumerate([*toxic, *flood, *(prose(generator, 80) for _ in range(300)), *ODD_TEXTS]))
+    clean = [prose(generator, 80) for _ in range(300)]
+    texts = dict(enumerate([*toxic, *flood, *clean, *ODD_TEXTS]))
     labels = [(doc_id, int(doc_id < 190)) for doc_id in texts] + [(5, None), (9999, 1)]
     return fit_toxicity(untidy(documents(spark, texts)), untidy(small_table(spark, labels, LABELS)))
 
@@ -84,5 +86,6 @@ def test_held_out_labels_change_no_score(spark, data_root, tmp_path):
     labels = read_table(spark, folder, "labels").join(before, "doc_id")
     flipped = F.when(F.col("held_out"), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels.select("doc_id", flipped.alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
-    read_table(spark, folder, "documents").repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
+    reordered = read_table(spark, folder, "documents").repartition(5)
+    reordered.write.parquet(f"{tmp_path}/documents.parquet")
     assert by_id(toxicity_scores(spark, str(tmp_path)), "score") == by_id(before, "score")
