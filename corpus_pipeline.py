@@ -20,7 +20,7 @@ from shelfspan.llm.token_ids import tokenizer_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive or outside the perplexity band of their language."""
+    """Drop texts that are null, short, repetitive or outside their language's perplexity band."""
     return filter_quality(docs)
 
 
@@ -55,7 +55,7 @@ STAGES = [
 
 @materialized
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Only the last result stays in the shared folder."""
+    """Apply all stages to `documents`. Only the last result stays in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     for name, apply in cleaning:
