@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +43,11 @@ class Scorer:
         builds = [Build.latest(spark, f"{models_dir}/{model_name(m)}") for m in (linear, trees)]
         return cls(transforms, *(load_model(build, transforms) for build in builds))
 
-    def for_products(self, products: DataFrame) -> Scorer:
-        """A scorer that is cheaper to apply to the rows of a few products."""
-        if isinstance(self.trees, MixedTrees):
-            return replace(self, trees=self.trees.for_products(products))
-        return self
+    def with_intercepts(self, change: Callable[[DataFrame], DataFrame]) -> Scorer:
+        """The same scorer with its table of intercepts, if it has one, rearranged or narrowed."""
+        if not isinstance(self.trees, MixedTrees):
+            return self
+        return replace(self, trees=replace(self.trees, intercepts=change(self.trees.intercepts)))
 
     def score(self, features: DataFrame) -> DataFrame:
         """The key and both probabilities of unscaled feature rows, in a single pass over them."""

@@ -2,11 +2,13 @@
 
     <location>/build-00000002-1f3a9c/table=train/part-….parquet
     <location>/build-00000002-1f3a9c/_manifest.json
+    <location>/_published/2
 
-A job writes its tables into a new build folder and, once its checks have passed, adds the
-manifest. Readers take the newest build that has one. So a stopped job leaves nothing that can be
-read, a rerun takes its place, and tables of different builds never mix. Nothing is overwritten or
-removed: old builds are left to the retention rules of the storage.
+A job writes its tables into a new build folder. Once its checks have passed, it adds the manifest
+and then the next numbered pointer, which names the build. Readers follow the highest pointer, and
+find it without listing any folder. So a stopped job leaves nothing that can be read, a rerun takes
+its place, and tables of different builds never mix. Nothing is overwritten or removed: old and
+`unfinished_builds` are left to the retention rules of the storage, which must spare the pointers.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ from shelfspan.errors import MissingOutputError
 from shelfspan.sources.storage import StoragePath
 
 MANIFEST = "_manifest.json"
-_BUILD_NAME = re.compile(r"build-(\d{8})-[0-9a-f]+")
+_POINTERS = "_published"
+_BUILD_NAME = re.compile(r"build-\d{8}-[0-9a-f]+")
 _ROUTE = "table"
 
 
@@ -43,17 +46,15 @@ class Build:
     @classmethod
     def start(cls, spark: SparkSession, location: str) -> Build:
         """Begin a build that readers do not see until it is published."""
-        names = build_names(spark, location)
-        number = int(_BUILD_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
-        return cls(StoragePath(spark, location), f"build-{number:08d}-{uuid.uuid4().hex[:6]}")
+        root = StoragePath(spark, location)
+        return cls(root, f"build-{_n_published(root) + 1:08d}-{uuid.uuid4().hex[:6]}")
 
     @classmethod
     def find(cls, spark: SparkSession, location: str) -> Build | None:
         """The newest published build, if there is one."""
-        for name in reversed(build_names(spark, location)):
-            if (StoragePath(spark, location) / name / MANIFEST).exists():
-                return cls.open(spark, location, name)
-        return None
+        root = StoragePath(spark, location)
+        newest = _n_published(root)
+        return cls.open(spark, location, _pointer(root, newest).read_text()) if newest else None
 
     @classmethod
     def latest(cls, spark: SparkSession, location: str) -> Build:
@@ -117,6 +118,7 @@ class Build:
         self.notes.update(notes)
         manifest = json.dumps({"contents": self.contents, "notes": self.notes})
         (self.folder / MANIFEST).create_text(manifest)
+        _pointer(self.location, _n_published(self.location) + 1).create_text(self.name)
         return self
 
     def require(self, table: str) -> None:
@@ -148,3 +150,24 @@ class Build:
 def build_names(spark: SparkSession, location: str) -> list[str]:
     """All builds at a location, published or not, oldest first."""
     return [name for name in StoragePath(spark, location).children() if _BUILD_NAME.fullmatch(name)]
+
+
+def unfinished_builds(spark: SparkSession, location: str) -> list[str]:
+    """The builds that stopped jobs have left, or that running ones are still writing."""
+    root = StoragePath(spark, location)
+    return [name for name in build_names(spark, location) if not (root / name / MANIFEST).exists()]
+
+
+def _pointer(root: StoragePath, number: int) -> StoragePath:
+    return root / _POINTERS / str(number)
+
+
+def _n_published(root: StoragePath) -> int:
+    """Pointers are numbered without gaps, so the last is found by doubling and then halving."""
+    present, absent = 0, 1
+    while _pointer(root, absent).exists():
+        present, absent = absent, 2 * absent
+    while absent - present > 1:
+        middle = (present + absent) // 2
+        present, absent = (middle, absent) if _pointer(root, middle).exists() else (present, middle)
+    return present

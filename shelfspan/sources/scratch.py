@@ -42,17 +42,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(table: DataFrame, purpose: str) -> DataFrame:
+def stage(table: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute `table` once and return it as a Parquet scan.
 
     This cuts the lineage, lets later passes read only the columns they need, and tells Spark the
-    true size of the table when it decides whether to broadcast it.
+    true size of the table when it decides whether to broadcast it. A filter on `partition_by`
+    skips whole files. The rows are not shuffled for that, so a hot value is written by many tasks.
     """
     spark = table.sparkSession
     folder = new_folder(spark, purpose)
     _staged.get([]).append(StoragePath(spark, folder))
-    table.write.parquet(folder)
-    return spark.read.schema(table.schema).parquet(folder)
+    table.write.parquet(folder, partitionBy=partition_by)
+    staged = spark.read.schema(table.schema).parquet(folder)
+    return staged.select(table.columns) if partition_by else staged
 
 
 @contextlib.contextmanager

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -50,7 +51,7 @@ class StoragePath:
     def create_text(self, text: str) -> None:
         """Write a new file that appears whole or not at all."""
         system, path = self.resolve()
-        draft = path.suffix(".draft")
+        draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
             stream.write(text.encode())

@@ -9,6 +9,7 @@ late or corrected week revises everything that follows it.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfspan.columns import CATALOGUE, LABEL, MAX_WEEKS, PRODUCT, STATUS, WEEK
 from shelfspan.functions.sql_text import named
@@ -18,7 +19,7 @@ from shelfspan.operators.feed import DECISION_VERSION, IS_DECIDED, screen_latest
 from shelfspan.operators.panel import HAS_KEY, KEY_VALUES, WEEK_VALUES
 from shelfspan.operators.quality import accepted
 from shelfspan.sources.keyed_table import KeyedTable
-from shelfspan.sources.scratch import cached
+from shelfspan.sources.scratch import cached, stage
 from shelfspan.streaming.runner import StreamingJob, start_job
 
 RUN = ["productkey", "catedition"]
@@ -39,6 +40,7 @@ RUN_FEATURES = [
     "proportion_expected_completed",
 ]
 
+_BUCKET = "product_bucket"
 _STATUS_ONLY = {STATUS: WEEK_VALUES[STATUS]}
 
 
@@ -99,26 +101,48 @@ def track_status_outcomes(
 
 
 def track_scores(
-    feed: DataFrame, products: DataFrame, scorer: Scorer, location: str, every: str | None = None
+    feed: DataFrame,
+    products: DataFrame,
+    scorer: Scorer,
+    location: str,
+    every: str | None = None,
+    n_buckets: int = 32,
 ) -> StreamingJob:
     """Keep the scores of each run's latest valid week.
 
     A new run alters `catalogue_count` in its product's other runs. So all runs are stored at
     `<location>/runs`, and every product that a batch touches is scored again as a whole.
+
+    Runs, product details and intercepts are kept in `n_buckets` buckets by product, and a batch
+    reads only those that it touches. The number must stay the same when a job is resumed.
     """
-    stored_runs = KeyedTable(feed.sparkSession, f"{location}/runs", RUN)
+    stored_runs = KeyedTable(feed.sparkSession, f"{location}/runs", [_BUCKET, *RUN], _BUCKET)
     table = KeyedTable(feed.sparkSession, location, [PRODUCT])
 
+    def with_bucket(rows: DataFrame, product: str = "productkey") -> DataFrame:
+        bucket = f"int(pmod(xxhash64(string({product})), {n_buckets}))"
+        return rows.selectExpr("*", f"{bucket} AS {_BUCKET}")
+
+    details = stage(with_bucket(products), "products", _BUCKET)
+    bucketed = scorer.with_intercepts(
+        lambda rows: stage(with_bucket(rows, PRODUCT), "intercepts", _BUCKET)
+    )
+
     def apply_changes(runs: DataFrame) -> None:
-        stored_runs.replace(runs)
+        stored_runs.replace(with_bucket(runs))
         keys = runs.selectExpr("productkey", f"string(productkey) AS {PRODUCT}").distinct()
         with cached(keys) as touched:
-            touched.count()
-            weeks = _weeks_of(stored_runs.read().join(touched, "productkey", "left_semi"))
-            details = products.join(touched, "productkey", "left_semi")
-            valid = scorable_rows(accepted(screen_latest(weeks, details)))
+            buckets = [row[0] for row in with_bucket(touched).select(_BUCKET).distinct().collect()]
+
+            def of_touched(rows: DataFrame, product: str = "productkey") -> DataFrame:
+                nearby = rows.where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
+                return nearby.join(touched, product, "left_semi")
+
+            weeks = _weeks_of(of_touched(stored_runs.read()))
+            valid = scorable_rows(accepted(screen_latest(weeks, of_touched(details))))
             latest = valid.selectExpr("*", f"lead({WEEK}) {IN_RUN} IS NULL AS is_latest")
-            table.replace(scorer.for_products(touched).score(latest.where("is_latest")), touched)
+            narrowed = bucketed.with_intercepts(lambda rows: of_touched(rows, PRODUCT))
+            table.replace(narrowed.score(latest.where("is_latest")), touched)
 
     return start_job(_run_state(_versions(feed)), apply_changes, table, every)
 

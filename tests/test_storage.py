@@ -7,11 +7,12 @@ import pytest
 
 from shelfspan.errors import MissingOutputError
 from shelfspan.session import side_by_side
-from shelfspan.sources.builds import MANIFEST, Build, build_names
+from shelfspan.sources.builds import MANIFEST, Build, build_names, unfinished_builds
 from shelfspan.sources.keyed_table import KeyedTable
 from shelfspan.sources.scratch import discarding_stages, shared_folder, stage
 from shelfspan.sources.small import collect_small, small_table
-from tests.comparing import rows_of
+from shelfspan.sources.storage import StoragePath
+from tests.comparing import AS_IF_LARGE, physical_plan, rows_of, settings
 
 SCHEMA = "shelf string, item int, amount int"
 
@@ -29,6 +30,12 @@ class TestBuilds:
         assert Build.latest(spark, str(tmp_path)).read("numbers").count() == 2
         published(spark, tmp_path, 4)
         assert Build.latest(spark, str(tmp_path)).read("numbers").count() == 4
+        assert len(unfinished_builds(spark, str(tmp_path))) == 1
+
+    def test_newest_build_is_found_however_many_there_are(self, spark, tmp_path):
+        for number in range(20):
+            Build.start(spark, str(tmp_path)).publish(number=number)
+            assert Build.latest(spark, str(tmp_path)).notes == {"number": number}
 
     @pytest.mark.parametrize("damage", [Path.unlink, lambda file: file.write_bytes(b"")])
     def test_lost_or_cut_file_is_noticed(self, spark, tmp_path, damage):
@@ -76,6 +83,24 @@ class TestKeyedTable:
         assert stored.read().where("shelf = '9'").count() == n_fillers
         assert len(build_names(spark, str(tmp_path))) - len(stored.obsolete_builds()) <= 3
 
+    def test_change_lists_no_old_builds(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(StoragePath, "children", lambda _: pytest.fail("listed a folder"))
+        stored = KeyedTable(spark, str(tmp_path), ["item"], max_changes=1)
+        for amount in range(3):
+            stored.replace(small_table(spark, [("a", 1, amount)], SCHEMA))
+        assert rows_of(stored.read()) == [("a", 1, 2)]
+
+    def test_listed_keys_spare_readers_a_join_after_changes_of_any_size(self, spark, tmp_path):
+        stored = KeyedTable(spark, str(tmp_path), ["item"], max_changes=2, max_listed_keys=2)
+        expected = {}
+        for turn, items in enumerate([[1, 2, 3, None], [1, None], [1], [2], [1, 2, 4], [3]]):
+            stored.replace(small_table(spark, [("a", item, turn) for item in items], SCHEMA))
+            expected |= dict.fromkeys(items, turn)
+            found = rows_of(stored.read(), "item", "amount")
+            assert dict(found) == expected and len(found) == len(expected)
+            with settings(spark, AS_IF_LARGE):
+                assert "Exchange" not in physical_plan(stored.read())
+
     def test_change_that_fails_midway_leaves_the_table_as_it_was(self, spark, tmp_path):
         stored = KeyedTable(spark, str(tmp_path), ["item"])
         stored.create(small_table(spark, [("a", 1, 0)], SCHEMA))
