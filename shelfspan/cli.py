@@ -4,13 +4,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from shelfspan.errors import DataQualityError, MissingOutputError
-from shelfspan.jobs import closing, preparation, scoring, training
+from shelfspan.errors import ConvergenceError, DataQualityError, MissingOutputError
+from shelfspan.jobs import backtest, closing, preparation, reporting, scoring, training
 from shelfspan.jobs.model_choice import MODEL_TYPES, MODELS, model_name
 from shelfspan.jobs.training_data import TrainingOptions
+from shelfspan.models.joint_boosting import JOINT_TREES
+from shelfspan.models.network import NetworkSettings
+from shelfspan.models.trees import DEFAULT_TREES
+from shelfspan.models.tuning import SMALL_GRID, grid_points
+from shelfspan.operators.panel import clean_panel
 from shelfspan.plans.index import named_queries
 from shelfspan.session import start_session
 from shelfspan.sources.builds import Build
@@ -40,6 +46,18 @@ _LOCATIONS = {
     "out": "location of the output",
 }
 
+_ROW_SETTINGS = {
+    "max_fit_rows": "most rows that trees and network are fitted on, drawn by whole runs",
+    "partition_rows": "rows in each partition of such a fit",
+}
+_TREE_SETTINGS = {
+    "n_trees": "number of trees",
+    "learning_rate": "weight of each tree, at most 1",
+    "num_leaves": "most leaves of a tree",
+    "min_leaf_rows": "fewest rows in a leaf",
+    "max_bins": "most bins of an input",
+}
+
 
 @discarding_stages()
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -48,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.run(start_session(args.master), args)
-    except (DataQualityError, MissingOutputError) as error:
+    except (ConvergenceError, DataQualityError, MissingOutputError) as error:
         raise SystemExit(f"Stopped: {error}") from error
 
 
@@ -66,12 +84,13 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the feature table from the input tables."""
     inputs = read_history(spark, args.data)
-    _list(preparation.prepare_features(*inputs, args.out, args.strict, with_panel=True))
+    _list(preparation.prepare_features(*inputs, args.out, args.strict))
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the training tables, then fit, save and evaluate models."""
     options = TrainingOptions(args.eval_share, args.test_share, args.sample, args.seed)
+    fit_options = {model: _fit_options(model_name(model), args) for model in args.model}
     for turn, model in enumerate(args.model):
         result = training.train_and_score(
             spark,
@@ -82,6 +101,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
             options,
             reuse=args.reuse or turn > 0,
             with_report=args.report and turn == 0,
+            **fit_options[model],
         )
         if result.cohort_report is not None:
             result.cohort_report.orderBy("section", "group_value").show(truncate=False)
@@ -91,6 +111,20 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
         figures.where("week_scope = 'all'").drop("week_scope").orderBy("split").show()
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the cohort report of saved training tables, without the raw input."""
+    report = reporting.report_from_saved_tables(spark, args.tables)
+    report.orderBy("section", "group_value").show(report.count(), truncate=False)
+
+
+def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score each held-out catalogue with trees that know only the catalogues before it."""
+    options = _fit_options("boosted_trees", args)
+    panel = clean_panel(*read_history(spark, args.data))
+    figures = backtest.backtest_catalogues(panel, args.out, **options).read("figures")
+    figures.orderBy(figures.columns[:2]).show(figures.count())
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score new weeks with the saved transforms, linear model and trees."""
     locations = args.data, args.tables, args.models, args.out
@@ -137,6 +171,39 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _fit_options(model: str, args: argparse.Namespace) -> dict[str, object]:
+    """What the arguments say about the fit of a model; stops at a value that cannot be used."""
+
+    def given(*names: str) -> dict[str, float]:
+        return {name: vars(args)[name] for name in names if vars(args).get(name) is not None}
+
+    try:
+        if model == "gated_network":
+            return {"settings": NetworkSettings(**given(*_ROW_SETTINGS, "seed"))}
+        if not model.endswith("_trees"):
+            return {}
+        chosen = given(*_ROW_SETTINGS, *_TREE_SETTINGS, "seed")
+        defaults = JOINT_TREES if model == "joint_effect_trees" else DEFAULT_TREES
+        settings = replace(defaults, **chosen)
+        if model != "tuned_trees":
+            return {"settings": settings}
+        grid = dict(args.grid or (axis for axis in SMALL_GRID.items() if axis[0] not in chosen))
+        grid_points(grid, settings)
+        return {"settings": settings, "grid": grid}
+    except ValueError as error:
+        raise SystemExit(f"Stopped: {error}") from error
+
+
+def _grid_axis(text: str) -> tuple[str, list[float]]:
+    name, _, values = text.partition("=")
+    name = name.replace("-", "_")
+    return name, list(map(_type_of(name), values.split(",")))
+
+
+def _type_of(setting: str) -> type:
+    return float if setting == "learning_rate" else int
+
+
 def _list(build: Build) -> None:
     for table in build.contents:
         print(f"{build.path(table)}: {build.read(table).count():,} rows")
@@ -169,8 +236,15 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--eval-share", type=float, default=0.1, help="share of the catalogues")
     train.add_argument("--test-share", type=float, default=0.1, help="share of the catalogues")
     train.add_argument("--sample", type=float, default=1.0, help="runs to draw per product")
-    train.add_argument("--seed", type=int, default=0, help="seed of the sample")
+    train.add_argument("--seed", type=int, default=0, help="seed of the sample and the fits")
     train.add_argument("--report", action="store_true", help="also show the cohort report")
+    train.add_argument(
+        "--grid", nargs="+", type=_grid_axis, help="for tuned_trees, such as num_leaves=4,32"
+    )
+    for sub in (train, command("backtest", _backtest, "data", "out")):
+        for name, meaning in (_TREE_SETTINGS | _ROW_SETTINGS).items():
+            sub.add_argument(f"--{name.replace('_', '-')}", type=_type_of(name), help=meaning)
+    command("report", _report, "tables")
 
     score = command("score", _score, "data", "tables", "models", "out")
     score.add_argument("--source", choices=["week_feed", "catalogue_weeks"], default="week_feed")

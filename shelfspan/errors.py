@@ -1,9 +1,17 @@
-"""The errors on which a job stops."""
+"""The errors on which a job stops, and the warning after which it goes on."""
 
 
 class DataQualityError(ValueError):
     """A table is empty, repeats a key, or holds null, infinite or NaN values."""
 
 
+class ConvergenceError(ArithmeticError):
+    """A fit ran out of steps before it found the estimate that it was asked for."""
+
+
+class FitWarning(UserWarning):
+    """A fit gave a usable model, but ran into one of its limits."""
+
+
 class MissingOutputError(FileNotFoundError):
     """A saved table or model is absent, unfinished or damaged."""

@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspan.columns import CATALOGUE, PANEL_KEY, PRODUCT, REJECTION, WEEK
+from shelfspan.columns import CATALOGUE, PANEL_KEY, PRODUCT, WEEK
 from shelfspan.errors import DataQualityError
 from shelfspan.operators.features import add_features
 from shelfspan.operators.feed import screen_feed
 from shelfspan.operators.ordering import sort_with_positions
-from shelfspan.operators.panel import dropped_rows, panel_rows, require_unique_keys, screen_weeks
-from shelfspan.operators.quality import require_rows, require_sound_values, screen_rows
+from shelfspan.operators.panel import dropped_rows, require_unique_keys, screen_weeks
+from shelfspan.operators.quality import require_rows, require_valid, screen_rows
 from shelfspan.sources.builds import Build
 from shelfspan.sources.csv_files import (
     PRODUCT_LAYOUT,
@@ -70,24 +70,19 @@ def prepare_feed_panel(feed: DataFrame, products: DataFrame, location: str) -> B
 
 
 def prepare_features(
-    weeks: DataFrame,
-    products: DataFrame,
-    location: str,
-    strict: bool = False,
-    with_panel: bool = False,
+    weeks: DataFrame, products: DataFrame, location: str, strict: bool = False
 ) -> Build:
-    """Store the validated `features`, and as `rejected_features` the rows that fail validation.
+    """Store the validated `features`, with all that `prepare_panel` stores.
 
-    In `strict` mode a repeated key or a failed check stops the job instead. An empty result
-    always does. Either way nothing is published, and readers keep the build before. `with_panel`
-    also stores what `prepare_panel` does, at the cost of a second pass over the raw weeks.
+    Conflicting keys go to `rejected_keys` and rows that fail validation to `rejected_features`,
+    each with its reason. In `strict` mode a repeated key or a failed check stops the job instead,
+    before any feature is written. An empty result always stops it. Either way nothing is published,
+    and readers keep the build before.
     """
     if strict:
         require_unique_keys(weeks, products)
     build = Build.start(weeks.sparkSession, location)
-    screened = screen_weeks(weeks, products)
-    panel = _write_panel(build, weeks, screened) if with_panel else panel_rows(screened)
-    _write_features(build, panel, strict)
+    _write_features(build, _write_panel(build, weeks, screen_weeks(weeks, products)), strict)
     return build.publish()
 
 
@@ -121,9 +116,9 @@ def _write_panel(build: Build, raw: DataFrame, screened: DataFrame) -> DataFrame
 
 
 def _write_features(build: Build, panel: DataFrame, strict: bool) -> None:
-    # Every row is validated before it is written, within the one pass that derives it.
-    build.write_screened(screen_rows(add_features(panel)), "features", "rejected_features")
+    features = add_features(panel)
     if strict:
-        rejects = build.read("rejected_features").drop(REJECTION)
-        require_sound_values(rejects, "feature_table", PANEL_KEY)
+        require_valid(features, "feature_table", PANEL_KEY)
+    # Every row is validated before it is written, so an empty result leaves only its quarantine.
+    build.write_screened(screen_rows(features), "features", "rejected_features")
     require_rows(build.read("features"), "feature_table")

@@ -13,6 +13,9 @@ from shelfspan.sources.builds import Build
 
 log = logging.getLogger(__name__)
 
+# Spark's names for the errors that mean a stored file is gone or cannot be read.
+_READ_FAILURES = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "PATH_NOT_FOUND")
+
 
 def load_if_reusable[T](
     spark: SparkSession, location: str, recipe: dict[str, Any], load: Callable[[Build], T]
@@ -20,7 +23,8 @@ def load_if_reusable[T](
     """What `load` makes of the last build at `location`, or None if it has to be rebuilt.
 
     That is so if there is none, if it was published with another `recipe`, or if `load` finds a
-    table unfinished or unreadable. A table that can be read but fails validation stops the job.
+    table unfinished or unreadable. A table that can be read but fails validation stops the job,
+    and so does any other failure, such as a cancelled Spark job.
     """
     try:
         build = Build.latest(spark, location)
@@ -28,5 +32,8 @@ def load_if_reusable[T](
             return load(build)
         log.info("Rebuilding %s: it was made from another source or with other options", location)
     except (MissingOutputError, Py4JJavaError, PySparkException) as problem:
+        unreadable = any(name in str(problem) for name in _READ_FAILURES)
+        if not (unreadable or isinstance(problem, MissingOutputError)):
+            raise
         log.info("Rebuilding %s: %s", location, problem)
     return None

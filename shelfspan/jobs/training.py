@@ -17,6 +17,7 @@ from shelfspan.jobs.training_data import (
 )
 from shelfspan.models.evaluation import evaluate_by_week, label_rate
 from shelfspan.models.store import Model, load_model, save_model
+from shelfspan.models.tuning import grid_points
 from shelfspan.operators.reports import cohort_report
 from shelfspan.session import side_by_side
 from shelfspan.sources.builds import Build
@@ -78,9 +79,10 @@ def train_and_score(
 ) -> TrainingResult:
     """Prepare or reuse the training tables, fit and save a model, reload it and score with it.
 
-    `fit_options` go to the model's fit, such as `settings=TreeSettings(n_trees=100)`.
+    `fit_options` go to the model's fit, such as `settings=TreeSettings(n_trees=300)`.
     """
     name = model_name(model)
+    grid_points(fit_options.get("grid", {}))  # Refuses an unusable grid before any work.
     tables = prepare_training_tables(spark, data_dir, tables_location, options, reuse=reuse)
     report = cohort_report(tables.unscaled("train")) if with_report else None
     reloaded = load_model(train_model(tables, name, models_dir, **fit_options), tables.transforms)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspan.columns import ENCODED_KEY, PRODUCT, RUN_KEY, SPLIT, SPLITS
+from shelfspan.columns import CATALOGUE, ENCODED_KEY, PANEL_KEY, PRODUCT, RUN_KEY, SPLIT, SPLITS
 from shelfspan.functions.frames import union_all
 from shelfspan.jobs.reuse import load_if_reusable
 from shelfspan.operators.encoding import Transforms, separate_label
@@ -17,12 +16,14 @@ from shelfspan.operators.panel import clean_panel
 from shelfspan.operators.quality import require_rows, require_sound_values
 from shelfspan.operators.sampling import draw_by_products
 from shelfspan.operators.scaling import CLIP_RANGE, Z_SCORE, require_scaling_method
-from shelfspan.operators.splits import assign_splits, in_split
+from shelfspan.operators.splits import Cutoffs, assign_splits, in_split
 from shelfspan.session import side_by_side
 from shelfspan.sources.builds import Build
 from shelfspan.sources.scratch import stage
 from shelfspan.sources.tables import read_history
 
+UNSCALED = "unscaled"
+
 
 @dataclass(frozen=True)
 class TrainingOptions:
@@ -46,26 +47,27 @@ DEFAULT_OPTIONS = TrainingOptions()
 class TrainingTables:
     """The `encoded` rows with their `split`, and the transforms fitted on the train split.
 
-    `features` gives the same rows unscaled. They are not saved, so reused tables derive them
-    again, and only if a linear model or a report asks for them.
+    `features` are the same rows unscaled, for the linear models and the reports. They are saved in
+    the same build, so all models and reports see one state of the raw input.
     """
 
     transforms: Transforms
     encoded: DataFrame
-    features: Callable[[], DataFrame] | None = None
+    features: DataFrame
     reused: bool = False
 
     @classmethod
     def from_features(cls, features: DataFrame, clipping: bool = True) -> TrainingTables:
         """Fit and apply the transforms to stored feature rows that have a `split`."""
         transforms = Transforms.fit(in_split(features, "train"), CLIP_RANGE if clipping else None)
-        return cls(transforms, transforms.encode(features, carry=[SPLIT]), lambda: features)
+        return cls(transforms, transforms.encode(features, carry=[SPLIT]), features)
 
     @classmethod
     def load(cls, build: Build) -> TrainingTables:
-        """The five tables of a build; stops if one is missing or unfinished."""
-        encoded = _stored_splits(build)
-        return cls(Transforms.load(build), encoded)
+        """The tables of a build; stops if one is missing or unfinished."""
+        encoded, unscaled = _stored_splits(build), build.read(UNSCALED)
+        features = Cutoffs(*build.notes["cutoffs"]).assign(unscaled)
+        return cls(Transforms.load(build), encoded, features)
 
     @property
     def train(self) -> DataFrame:
@@ -85,9 +87,7 @@ class TrainingTables:
 
     def unscaled(self, *splits: str) -> DataFrame:
         """The feature rows of the named splits, before any transform."""
-        if self.features is None:
-            raise ValueError("Unscaled rows are not saved; use prepare_training_tables")
-        return in_split(self.features(), *splits)
+        return in_split(self.features, *splits)
 
     def features_and_label(self, split: str) -> tuple[DataFrame, DataFrame]:
         """A split as two tables, both with the row key."""
@@ -103,9 +103,13 @@ class TrainingTables:
         return self
 
     def save(self, build: Build) -> TrainingTables:
-        """Write the five tables to a build, and return the splits as stored."""
+        """Write the tables that a build does not have yet, and return the splits as stored."""
         writes = [partial(build.write, name, self.split(name)) for name in SPLITS]
-        side_by_side(build.spark, [partial(self.transforms.save, build), *writes])
+        if UNSCALED not in build.contents:
+            writes.append(partial(build.write, UNSCALED, self.features.drop(SPLIT), CATALOGUE))
+        writes.append(partial(self.transforms.save, build))
+        actions = [partial(Cutoffs.of, self.features), *writes]
+        build.notes["cutoffs"], *_ = side_by_side(build.spark, actions, len(actions))
         return replace(self, encoded=_stored_splits(build))
 
 
@@ -117,14 +121,11 @@ def split_features(
 ) -> DataFrame:
     """The unscaled feature rows of the history with their `split`, computed once and staged.
 
-    `columns`, which must include the catalogue, narrows what is staged.
+    They are partitioned by catalogue, so reading a split opens only its files. `columns`, which
+    must include the catalogue, narrows what is staged.
     """
-    panel = clean_panel(*read_history(spark, data_dir))
-    if options.proportion < 1:
-        features = _sampled_features(stage(panel, "panel"), options.proportion, options.seed)
-    else:
-        features = feature_rows(panel)
-    staged = stage(features.select(columns or "*"), "features")
+    features = _history_features(spark, data_dir, options).select(columns or "*")
+    staged = stage(features, "features", CATALOGUE)
     return assign_splits(staged, options.eval_share, options.test_share)
 
 
@@ -139,18 +140,21 @@ def prepare_training_tables(
     """Validated train, eval and test tables, with the scaling statistics and the kept levels.
 
     With `reuse`, the last build at `location` is taken if it was made from the same folder with
-    the same options and all five of its tables are whole and readable. No raw input is then read
-    and nothing is written. Otherwise all five are rebuilt.
+    the same options and all of its tables are whole and readable. No raw input is then read
+    and nothing is written. Otherwise all are rebuilt.
     """
     recipe = {"data_dir": data_dir, **asdict(options)}
-    features = cache(partial(split_features, spark, data_dir, options))
     if reuse and (saved := load_if_reusable(spark, location, recipe, _load_validated)):
-        return replace(saved, features=features, reused=True)
-    tables = TrainingTables.from_features(features(), options.clipping).validate()
-    if save:
-        build = Build.start(spark, location)
-        tables = tables.save(build)
-        build.publish(recipe=recipe)
+        return replace(saved, reused=True)
+    if not save:
+        features = split_features(spark, data_dir, options)
+        return TrainingTables.from_features(features, options.clipping).validate()
+
+    build = Build.start(spark, location)
+    unscaled = build.write(UNSCALED, _history_features(spark, data_dir, options), CATALOGUE)
+    features = assign_splits(unscaled, options.eval_share, options.test_share)
+    tables = TrainingTables.from_features(features, options.clipping).validate().save(build)
+    build.publish(recipe=recipe)
     return tables
 
 
@@ -169,7 +173,16 @@ def _stored_splits(build: Build) -> DataFrame:
 
 
 def _load_validated(build: Build) -> TrainingTables:
-    return TrainingTables.load(build).validate()
+    tables = TrainingTables.load(build).validate()
+    require_sound_values(tables.features, UNSCALED, PANEL_KEY)
+    return tables
+
+
+def _history_features(spark: SparkSession, data_dir: str, options: TrainingOptions) -> DataFrame:
+    panel = clean_panel(*read_history(spark, data_dir))
+    if options.proportion < 1:
+        return _sampled_features(stage(panel, "panel"), options.proportion, options.seed)
+    return feature_rows(panel)
 
 
 def _sampled_features(panel: DataFrame, proportion: float, seed: int) -> DataFrame:

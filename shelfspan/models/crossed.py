@@ -10,42 +10,43 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfspan.columns import CATALOGUE, PRODUCT
+from shelfspan.errors import ConvergenceError
 from shelfspan.functions.numeric import bernoulli_variance, sigmoid
 from shelfspan.models.intercepts import fit_intercepts, status_cells, sum_over_cells
-from shelfspan.models.matrix import training_partitions
+from shelfspan.models.matrix import summing_partitions
 from shelfspan.models.partition_sums import sum_over_batches
 from shelfspan.sources.scratch import cached
 from shelfspan.sources.small import collect_small, small_table
 
 _TOLERANCE = 1e-9
 _MAX_PASSES = 2000
+# The Newton step needs a square matrix over the catalogues. With more, the fit stops.
+_MAX_CATALOGUES = 2000
 
 
-def crossed_intercepts(panel: DataFrame, max_coupled: int = 1000) -> DataFrame:
-    """The odds ratio of each product and catalogue, on top of the status, at prior variance 1.
-
-    The Newton step needs a square matrix over the catalogues. With more than `max_coupled` of
-    them, the two kinds of effect are updated in turn, which reaches the same result more slowly.
-    """
+def crossed_intercepts(panel: DataFrame) -> DataFrame:
+    """The odds ratio of each product and catalogue, on top of the status, at prior variance 1."""
     spark = panel.sparkSession
     cells = status_cells(panel)
-    sizes = sorted(collect_small(cells.groupBy(CATALOGUE).sum("n_rows"), "catalogues"))
+    by_catalogue = cells.groupBy(CATALOGUE).sum("n_rows")
+    sizes = sorted(collect_small(by_catalogue, "catalogues", _MAX_CATALOGUES))
     catalogues = [catalogue for catalogue, _ in sizes]
 
     effects = np.zeros(len(catalogues))
-    with cached(cells.repartition(training_partitions(cells), PRODUCT)) as by_product:
+    with cached(cells.repartition(summing_partitions(cells), PRODUCT)) as by_product:
         for _ in range(_MAX_PASSES):
             products = _solve_products(by_product, catalogues, effects)
-            step = _newton_step(products, effects, len(catalogues) <= max_coupled)
+            step = _newton_step(products, effects)
             # No log-odds move by more than `reach`, so this damping is sure to lower the loss.
             reach = 2 * np.abs(step).max(initial=0.0)
             if reach < _TOLERANCE:
                 break
             effects = effects + step * np.log1p(reach) / reach
         else:
-            raise ArithmeticError(f"The effects did not converge in {_MAX_PASSES} passes")
+            raise ConvergenceError(f"The effects did not converge in {_MAX_PASSES} passes")
 
     product_rows = _solve_products(cells, catalogues, effects).selectExpr(
         "'product' AS effect_type",
@@ -62,13 +63,13 @@ def crossed_intercepts(panel: DataFrame, max_coupled: int = 1000) -> DataFrame:
 def _solve_products(cells: DataFrame, catalogues: list[str], effects: np.ndarray) -> DataFrame:
     rows = zip(catalogues, range(len(catalogues)), effects.tolist(), strict=True)
     known = small_table(cells.sparkSession, rows, f"{CATALOGUE} string, slot int, effect double")
-    shifted = cells.join(known, CATALOGUE).selectExpr(
+    shifted = cells.join(F.broadcast(known), CATALOGUE).selectExpr(
         PRODUCT, "slot", "margin + effect AS margin", "n_rows", "n_true"
     )
     return fit_intercepts(shifted, [PRODUCT])
 
 
-def _newton_step(products: DataFrame, effects: np.ndarray, coupled: bool) -> np.ndarray:
+def _newton_step(products: DataFrame, effects: np.ndarray) -> np.ndarray:
     n = len(effects)
     log_odds = "cell.margin + intercept"
     fits = products.selectExpr(
@@ -77,19 +78,17 @@ def _newton_step(products: DataFrame, effects: np.ndarray, coupled: bool) -> np.
             cell.n_true - cell.n_rows * {sigmoid(log_odds)} AS residual,
             cell.n_rows * {bernoulli_variance(log_odds)} AS weight)) AS cells"""
     )
-    zeros = [np.zeros(n), np.zeros(n), np.zeros((n, n) if coupled else 0)]
-    of_batch = partial(_catalogue_sums, n, coupled)
+    zeros = [np.zeros(n), np.zeros(n), np.zeros((n, n))]
+    of_batch = partial(_catalogue_sums, n)
     residuals, weights, absorbed = sum_over_batches(fits, of_batch, zeros)
     slope, curvature = residuals - effects, weights + 1
-    return np.linalg.solve(np.diag(curvature) - absorbed, slope) if coupled else slope / curvature
+    return np.linalg.solve(np.diag(curvature) - absorbed, slope)
 
 
-def _catalogue_sums(n: int, coupled: bool, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+def _catalogue_sums(n: int, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Residuals and weights per catalogue, and the part of the weights that products absorb."""
     slot, residual, weight = (part.to_numpy() for part in batch["cells"].flatten().flatten())
-    absorbed = np.zeros(0)
-    if coupled:
-        by_product = np.zeros((batch.num_rows, n))
-        np.add.at(by_product, (batch["cells"].value_parent_indices().to_numpy(), slot), weight)
-        absorbed = by_product.T @ (by_product / (by_product.sum(axis=1, keepdims=True) + 1))
+    by_product = np.zeros((batch.num_rows, n))
+    np.add.at(by_product, (batch["cells"].value_parent_indices().to_numpy(), slot), weight)
+    absorbed = by_product.T @ (by_product / (by_product.sum(axis=1, keepdims=True) + 1))
     return np.bincount(slot, residual, n), np.bincount(slot, weight, n), absorbed

@@ -6,6 +6,14 @@ from shelfspan.columns import ENCODED_LABEL, ENCODED_STATUS, ENCODED_WEEK, SPLIT
 from shelfspan.functions.numeric import log_loss
 from shelfspan.functions.sql_text import double, named
 
+# Aggregates that sum up scored, labelled rows.
+MODEL_FIGURES = {
+    "n_rows": "count(*)",
+    "n_discontinued": f"sum({ENCODED_LABEL})",
+    "log_loss": f"avg({log_loss('probability', ENCODED_LABEL)})",
+    "accuracy": f"avg(double(int(probability >= 0.5D) = {ENCODED_LABEL}))",
+}
+
 
 def mean_log_loss(scored: DataFrame, label: str = ENCODED_LABEL) -> float | None:
     """The mean log-loss of `probability`, or None if there are no rows."""
@@ -23,11 +31,7 @@ def evaluate_by_week(scored: DataFrame, base_rate: float) -> DataFrame:
     They stand next to the loss of always predicting `base_rate`, and to the accuracy of taking
     the range status at its word.
     """
-    figures = {
-        "n_rows": "count(*)",
-        "n_discontinued": f"sum({ENCODED_LABEL})",
-        "log_loss": f"avg({log_loss('probability', ENCODED_LABEL)})",
-        "accuracy": f"avg(double(int(probability >= 0.5D) = {ENCODED_LABEL}))",
+    figures = MODEL_FIGURES | {
         "baseline_log_loss": f"avg({log_loss(double(base_rate), ENCODED_LABEL)})",
         "status_accuracy": f"avg(double({ENCODED_STATUS} = {ENCODED_LABEL}))",
     }

@@ -9,6 +9,7 @@ understates it. It then says that a run's weeks count as little more than one ob
 """
 
 import math
+import warnings
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,21 +17,24 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame
 
 from shelfspan.columns import RUN_KEY
+from shelfspan.errors import FitWarning
 from shelfspan.functions.numeric import bernoulli_variance, log_loss, sigmoid
 from shelfspan.functions.sql_text import double, named
 from shelfspan.models.intercepts import fit_intercepts, row_cells, sum_over_cells
-from shelfspan.models.matrix import VECTOR, training_vectors
+from shelfspan.models.matrix import VECTOR, labelled_vectors, training_vectors
 from shelfspan.models.mixed_trees import MixedTrees
 from shelfspan.models.trees import BoostedTrees, TreeSettings
 from shelfspan.sources.scratch import cached, stage
 
-# The length of each step is searched for, so fewer trees at a higher rate suffice.
-JOINT_TREES = TreeSettings(n_trees=10, learning_rate=0.5)
+# The length of each step is searched for, which allows a higher rate.
+JOINT_TREES = TreeSettings(learning_rate=0.5)
 TURN_SCHEMA = (
     "n_trees int, variance double, within_run_correlation double, marginal_log_loss double"
 )
 
 _LOGISTIC_VARIANCE = math.pi**2 / 3
+# Progress is judged over so many trees, as a single one may happen to add little.
+_JUDGED_TREES = 3
 
 
 class Turn(NamedTuple):
@@ -43,31 +47,49 @@ class Turn(NamedTuple):
 
 
 def fit_with_learned_variance(
-    train: DataFrame, inputs: Sequence[str], settings: TreeSettings = JOINT_TREES
+    train: DataFrame,
+    inputs: Sequence[str],
+    settings: TreeSettings = JOINT_TREES,
+    tolerance: float = 1e-3,
 ) -> tuple[MixedTrees, list[Turn]]:
     """The fitted model, and the variance and loss after each tree.
 
-    The loss is the Laplace approximation of minus the marginal log-likelihood, per row.
+    The loss is the Laplace approximation of minus the marginal log-likelihood, per row. Trees are
+    added until they lower it by less than the share `tolerance` each. The fit warns if it reaches
+    `settings.n_trees` first.
     """
     grower = DecisionTreeRegressor(labelCol="residual", **settings.tree_params)
-    with training_vectors(train, inputs) as vectors:
-        # One Newton step from log-odds of 0, where every row has the weight 1/4.
-        trees = [grower.fit(vectors.selectExpr(VECTOR, "label - 0.5D AS residual"))]
-        weights, variance, turns = [4.0], 1.0, []
-        while True:
-            fixed_part = BoostedTrees.from_trees(trees, weights, inputs)
-            scored = fixed_part.with_margin(vectors)
-            with cached(_run_posteriors(scored, variance)) as runs:
-                loss, next_variance = _loss_and_variance(runs, variance)
-                correlation = variance / (variance + _LOGISTIC_VARIANCE)
-                turns.append(Turn(len(trees), variance, correlation, loss))
-                if len(trees) >= settings.n_trees:
-                    intercepts = stage(runs.select(*RUN_KEY, "intercept"), "intercepts")
-                    return MixedTrees(fixed_part, RUN_KEY, intercepts, variance), turns
-                tree, length = _next_tree(grower, scored.join(runs, RUN_KEY), variance)
-            trees.append(tree)
-            weights.append(settings.learning_rate * length)
-            variance = next_variance
+    vectors = training_vectors(train, inputs, settings)
+    # One Newton step from log-odds of 0, where every row has the weight 1/4.
+    trees = [grower.fit(vectors.selectExpr(VECTOR, "label - 0.5D AS residual"))]
+    weights, variance, turns = [4.0], 1.0, []
+    while True:
+        fixed_part = BoostedTrees.from_trees(trees, weights, inputs, settings)
+        scored = fixed_part.with_margin(vectors)
+        with cached(_run_posteriors(scored, variance)) as runs:
+            loss, next_variance = _loss_and_variance(runs, variance)
+            correlation = variance / (variance + _LOGISTIC_VARIANCE)
+            turns.append(Turn(len(trees), variance, correlation, loss))
+            if _has_converged(turns, tolerance):
+                break
+            if len(trees) >= settings.n_trees:
+                warnings.warn(f"The loss still falls after {len(trees)} trees", FitWarning, 2)
+                break
+            tree, length = _next_tree(grower, scored.join(runs, RUN_KEY), variance)
+        trees.append(tree)
+        weights.append(settings.learning_rate * length)
+        variance = next_variance
+
+    runs = _run_posteriors(fixed_part.with_margin(labelled_vectors(train, inputs)), variance)
+    intercepts = stage(runs.select(*RUN_KEY, "intercept"), "intercepts")
+    return MixedTrees(fixed_part, RUN_KEY, intercepts, variance), turns
+
+
+def _has_converged(turns: list[Turn], tolerance: float) -> bool:
+    if len(turns) <= _JUDGED_TREES:
+        return False
+    before, now = turns[-1 - _JUDGED_TREES].marginal_log_loss, turns[-1].marginal_log_loss
+    return before - now < _JUDGED_TREES * tolerance * now
 
 
 def _run_posteriors(scored: DataFrame, variance: float) -> DataFrame:

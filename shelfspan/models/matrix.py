@@ -1,23 +1,53 @@
 """Encoded rows laid out as model input."""
 
-import contextlib
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspan.columns import CATALOGUE, ENCODED_KEY, ENCODED_LABEL, ENCODED_WEEK, PRODUCT
+from shelfspan.columns import CATALOGUE, ENCODED_KEY, ENCODED_LABEL, ENCODED_WEEK, PRODUCT, RUN_KEY
 from shelfspan.functions.sql_text import identifier, unfused
-from shelfspan.sources.scratch import cached
+from shelfspan.sources.scratch import checkpoint
 
 VECTOR = "features"
 
-# A training partition is large enough to be worth a task and small enough to stay in memory.
-_MIN_PARTITION_ROWS = 10_000
-_MAX_PARTITION_ROWS = 500_000
+# A training partition is large enough to be worth a task, and small enough to keep a pass short.
+PARTITION_ROWS = 60_000
+
+
+@dataclass(frozen=True, kw_only=True)
+class FitRows:
+    """Which rows an iterative fit passes over, and how they are laid out.
+
+    Trees sample their bins by partition and the network averages one model for each, so the layout
+    shapes a model. It therefore follows from these settings, which are saved with the model, and
+    never from the size of the cluster.
+    """
+
+    # Beyond this many training rows, the fit draws whole runs. Transforms, intercepts and scores
+    # still use all rows.
+    max_fit_rows: int = 20_000_000
+    partition_rows: int = PARTITION_ROWS
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if min(self.max_fit_rows, self.partition_rows) < 1:
+            raise ValueError("max_fit_rows and partition_rows must be at least 1")
+
+    def choose(self, train: DataFrame) -> tuple[DataFrame, int]:
+        """The rows to fit on, and the number of partitions for them."""
+        ticket = F.xxhash64(F.lit("fit"), F.lit(self.seed), *RUN_KEY) / 2.0**64 + 0.5
+        chosen, share = train, 1.0
+        while (n_rows := chosen.count()) > self.max_fit_rows:
+            share *= 0.99 * self.max_fit_rows / n_rows
+            chosen = train.where(ticket < share)
+        if not n_rows:
+            raise ValueError(f"There is no run to fit on within {self.max_fit_rows:,} rows")
+        return chosen, math.ceil(n_rows / self.partition_rows)
 
 
 def input_array(inputs: Sequence[str], element_type: str = "double") -> str:
@@ -56,27 +86,30 @@ def with_input_vector(encoded: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return encoded.select("*", vector.alias(VECTOR, metadata=size))
 
 
-def training_partitions(train: DataFrame) -> int:
-    """How many partitions to train on, from the number of rows and of cores."""
-    n_rows = train.count()
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(n_rows / _MIN_PARTITION_ROWS))
-    return max(1, worthwhile, math.ceil(n_rows / _MAX_PARTITION_ROWS))
+def summing_partitions(rows: DataFrame) -> int:
+    """How many partitions suit a fit that only sums over rows, and so does not depend on them."""
+    n_rows = rows.count()
+    return max(1, min(8, math.ceil(n_rows / PARTITION_ROWS)), n_rows // (8 * PARTITION_ROWS))
 
 
-@contextlib.contextmanager
-def training_vectors(train: DataFrame, inputs: Sequence[str]) -> Iterator[DataFrame]:
-    """The key, `label` and input vector of each row, cached in an order fixed by the keys.
+def labelled_vectors(encoded: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """The key, `label` and input vector of each row."""
+    # Most indicators are 0, and the assembler makes such vectors sparse before they are moved.
+    assembler = VectorAssembler(inputCols=[VECTOR], outputCol="compact")
+    return assembler.transform(with_input_vector(encoded, inputs)).selectExpr(
+        *ENCODED_KEY, f"double({ENCODED_LABEL}) AS label", f"compact AS {VECTOR}"
+    )
+
+
+def training_vectors(
+    train: DataFrame, inputs: Sequence[str], layout: FitRows = FitRows()
+) -> DataFrame:
+    """The `labelled_vectors` of the rows to fit on, checkpointed in an order fixed by the keys.
 
     MLlib samples rows to place its bins, and pairs rows with their residuals by position. A fixed
     order therefore makes a fit repeatable, and keeps it right when a lost partition is rebuilt.
-    The rows of a product lie together, so sums per run or product need no further shuffle.
+    Without its lineage, the table is also cheap to send with each of a fit's thousand stages.
     """
-    # Most indicators are 0, and the assembler makes such vectors sparse before they are shuffled.
-    assembler = VectorAssembler(inputCols=[VECTOR], outputCol="compact")
-    vectors = assembler.transform(with_input_vector(train, inputs)).selectExpr(
-        *ENCODED_KEY, f"double({ENCODED_LABEL}) AS label", f"compact AS {VECTOR}"
-    )
-    laid_out = vectors.repartition(training_partitions(train), PRODUCT)
-    with cached(laid_out.sortWithinPartitions(ENCODED_KEY)) as rows:
-        yield rows
+    rows, n_partitions = layout.choose(train)
+    laid_out = labelled_vectors(rows, inputs).repartition(n_partitions, PRODUCT)
+    return checkpoint(laid_out.sortWithinPartitions(ENCODED_KEY))

@@ -8,16 +8,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspan.columns import PRODUCT, RUN_KEY
+from shelfspan.columns import ENCODED_LABEL, RUN_KEY
 from shelfspan.functions.numeric import sigmoid
 from shelfspan.functions.sql_text import double, with_expressions
 from shelfspan.models.intercepts import fit_intercepts, row_cells
-from shelfspan.models.matrix import training_vectors
 from shelfspan.models.trees import DEFAULT_TREES, BoostedTrees, TreeSettings
 from shelfspan.sources.builds import Build
 from shelfspan.sources.scratch import stage
@@ -47,11 +46,11 @@ class MixedTrees:
         settings: TreeSettings = DEFAULT_TREES,
         variance: float = 1.0,
     ) -> MixedTrees:
-        """Fit the trees, then the intercepts on their margins, at a fixed prior `variance`."""
-        with training_vectors(train, inputs) as vectors:
-            trees = BoostedTrees.fit_vectors(vectors, inputs, settings)
-            fitted = fit_intercepts(row_cells(trees.with_margin(vectors), group), group, variance)
-            return cls(trees, list(group), stage(fitted.select(*group, "intercept"), "intercepts"))
+        """Fit the trees, then the intercepts on all rows' margins, at a fixed prior `variance`."""
+        trees = BoostedTrees.fit(train, inputs, settings)
+        scored = trees.with_margin(train).selectExpr("*", f"double({ENCODED_LABEL}) AS label")
+        fitted = fit_intercepts(row_cells(scored, group), group, variance)
+        return cls(trees, list(group), stage(fitted.select(*group, "intercept"), "intercepts"))
 
     @classmethod
     def load(cls, build: Build) -> MixedTrees:
@@ -63,10 +62,6 @@ class MixedTrees:
         build.write("intercepts", self.intercepts)
         build.notes.update(group=self.group, unseen_variance=self.unseen_variance)
 
-    def for_products(self, products: DataFrame) -> MixedTrees:
-        """The same model for a few products, which spares a shuffle of all intercepts."""
-        return replace(self, intercepts=self.intercepts.join(products, PRODUCT, "left_semi"))
-
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `margin`, `seen_group`, `intercept` and the `probability` of discontinuation."""
         flattening = double(_flattening(self.unseen_variance))

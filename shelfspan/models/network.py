@@ -4,13 +4,15 @@ Some weeks are settled by their status and others only by demand and history. Wi
 layer, the gate lets each head specialise in one kind (a mixture of experts; Jacobs et al., 1991).
 
 Training is data-parallel. In each epoch every partition takes Adam steps over its own rows, one
-Arrow batch at a time, and the resulting weights are averaged (McMahan et al., 2017).
+Arrow batch at a time, and the resulting weights are averaged (McMahan et al., 2017). A tenth of the
+training runs is set aside to tell when to slow down and when to stop.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import ClassVar
 
@@ -19,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspan.columns import ENCODED_KEY, ENCODED_LABEL
+from shelfspan.columns import ENCODED_KEY, ENCODED_LABEL, RUN_KEY
+from shelfspan.errors import FitWarning
 from shelfspan.models.evaluation import mean_log_loss
-from shelfspan.models.matrix import input_array, training_partitions
+from shelfspan.models.matrix import FitRows, input_array
 from shelfspan.models.partition_sums import sum_over_partitions
 from shelfspan.sources.builds import Build
 from shelfspan.sources.scratch import cached
@@ -32,15 +35,18 @@ _OUTPUTS = ("gate", "first_head", "second_head", "probability")
 
 
 @dataclass(frozen=True)
-class NetworkSettings:
+class NetworkSettings(FitRows):
     """The size of the network and the pace of its training."""
 
     hidden_units: int = 32
-    epochs: int = 6
     batch_rows: int = 256
     learning_rate: float = 0.005
     weight_decay: float = 0.003
-    seed: int = 0
+    # An epoch that lowers the watched loss by less than this share halves the learning rate.
+    # Training ends with the last halving, or with a warning after `max_epochs`.
+    tolerance: float = 1e-3
+    n_halvings: int = 4
+    max_epochs: int = 100
 
 
 DEFAULT_NETWORK = NetworkSettings()
@@ -52,48 +58,52 @@ class GatedNetwork:
 
     weights: np.ndarray
     inputs: list[str]
+    settings: NetworkSettings
 
     reads_encoded: ClassVar[bool] = True
 
     @classmethod
     def fit(
-        cls,
-        train: DataFrame,
-        held_out: DataFrame,
-        inputs: Sequence[str],
-        settings: NetworkSettings = DEFAULT_NETWORK,
+        cls, train: DataFrame, inputs: Sequence[str], settings: NetworkSettings = DEFAULT_NETWORK
     ) -> GatedNetwork:
-        """The network after its best epoch on `held_out`, or after the last if that is empty."""
+        """The network after its best epoch. With too few runs to spare any, all are watched."""
         columns = [f"{input_array(inputs, 'float')} AS {_INPUTS}", ENCODED_LABEL]
+        rows, n_partitions = settings.choose(train)
+        spared = F.xxhash64(F.lit("watched"), F.lit(settings.seed), *RUN_KEY) % 10 == 0
+        taught, watched = rows.where(~spared), rows.where(spared)
+        if taught.isEmpty() or watched.isEmpty():
+            taught = watched = rows
         # A hash of the key mixes the rows, and mixes them alike when a partition is rebuilt.
         turn = f"xxhash64({settings.seed}, {', '.join(ENCODED_KEY)}) AS turn"
-        mixed = (
-            train.selectExpr(turn, *columns)
-            .repartition(training_partitions(train), "turn")
-            .sortWithinPartitions("turn")
-            .drop("turn")
-        )
-        network = best = cls(_initial_weights(len(inputs), settings), list(inputs))
-        lowest = np.inf
-        with cached(mixed), cached(held_out.selectExpr(*columns)) as watched:
-            for epoch in range(settings.epochs):
-                rate = settings.learning_rate * (1 - epoch / settings.epochs)
+        mixed = taught.selectExpr(turn, *columns).repartition(n_partitions, "turn")
+        mixed = mixed.sortWithinPartitions("turn").drop("turn")
+
+        network = best = cls(_initial_weights(len(inputs), settings), list(inputs), settings)
+        lowest, n_halvings = np.inf, 0
+        with cached(mixed), cached(watched.selectExpr(*columns)) as watched:
+            for _ in range(settings.max_epochs):
+                rate = settings.learning_rate / 2**n_halvings
                 descend = partial(_local_epoch, network.weights, rate, settings)
                 total, n_rows = sum_over_partitions(mixed, descend, [0 * network.weights, 0])
-                network = cls(total / n_rows, network.inputs)
+                network = replace(network, weights=total / n_rows)
                 loss = mean_log_loss(network.score(watched))
-                if loss is None or loss < lowest:
+                n_halvings += loss > lowest * (1 - settings.tolerance)
+                if loss < lowest:
                     best, lowest = network, loss
+                if n_halvings == settings.n_halvings:
+                    return best
+        warnings.warn(f"The loss still falls after {settings.max_epochs} epochs", FitWarning, 2)
         return best
 
     @classmethod
     def load(cls, build: Build) -> GatedNetwork:
-        return cls(np.array(build.read("weights").first().weights), build.notes["inputs"])
+        weights = np.array(build.read("weights").first().weights)
+        return cls(weights, build.notes["inputs"], NetworkSettings(**build.notes["settings"]))
 
     def save(self, build: Build) -> None:
         weights = small_table(build.spark, [(self.weights.tolist(),)], "weights array<double>")
         build.write("weights", weights)
-        build.notes["inputs"] = self.inputs
+        build.notes.update(inputs=self.inputs, settings=asdict(self.settings))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the `probability`, that of each head, and the weight `gate` of the first head."""

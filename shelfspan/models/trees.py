@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import ClassVar
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -13,31 +12,49 @@ from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspan.functions.numeric import sigmoid
-from shelfspan.models.matrix import VECTOR, training_vectors, with_input_vector
+from shelfspan.models.matrix import VECTOR, FitRows, training_vectors, with_input_vector
 from shelfspan.sources.builds import Build
-from shelfspan.sources.scratch import shared_folder
 from shelfspan.sources.small import small_table
 
 # MLlib's trees sum to half the log-odds, and the loss that it reports is twice the log-loss.
 _MLLIB_SCALE = 2.0
+_LEAST = {"n_trees": 1, "num_leaves": 1, "min_leaf_rows": 1, "max_bins": 2}
 
 
 @dataclass(frozen=True)
-class TreeSettings:
-    """The size and pace of an ensemble."""
+class TreeSettings(FitRows):
+    """The size and pace of an ensemble. Settings that MLlib cannot fit are refused at once."""
 
-    n_trees: int = 20
+    n_trees: int = 100
     learning_rate: float = 0.1
-    num_leaves: int = 31
+    num_leaves: int = 32
     min_leaf_rows: int = 50
     max_bins: int = 32
-    seed: int = 0
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if not 0 < self.learning_rate <= 1:
+            raise ValueError(f"MLlib allows a learning_rate in (0, 1], not {self.learning_rate}")
+        for name, least in _LEAST.items():
+            value = getattr(self, name)
+            if not isinstance(value, int) or not least <= value < 2**31:
+                raise ValueError(f"MLlib allows a whole {name} from {least} up, not {value}")
+
+    @property
+    def depth(self) -> int:
+        """MLlib limits depth rather than leaves, so these go down to a power of 2."""
+        return self.num_leaves.bit_length() - 1
+
+    @property
+    def effective(self) -> TreeSettings:
+        """The settings as MLlib applies them; those that agree in this give the same model."""
+        return replace(self, num_leaves=2**self.depth)
 
     @property
     def tree_params(self) -> dict[str, int]:
-        """MLlib's parameters for one tree. It limits depth, so leaves go up to a power of 2."""
+        """MLlib's parameters for one tree."""
         return {
-            "maxDepth": math.ceil(math.log2(self.num_leaves)),
+            "maxDepth": self.depth,
             "minInstancesPerNode": self.min_leaf_rows,
             "maxBins": self.max_bins,
             "seed": self.seed,
@@ -53,6 +70,7 @@ class BoostedTrees:
 
     ensemble: GBTClassificationModel
     inputs: list[str]
+    settings: TreeSettings
 
     reads_encoded: ClassVar[bool] = True
 
@@ -61,23 +79,20 @@ class BoostedTrees:
         cls, train: DataFrame, inputs: Sequence[str], settings: TreeSettings = DEFAULT_TREES
     ) -> BoostedTrees:
         """Fit on encoded, labelled rows."""
-        with training_vectors(train, inputs) as vectors:
-            return cls.fit_vectors(vectors, inputs, settings)
+        return cls.fit_vectors(training_vectors(train, inputs, settings), inputs, settings)
 
     @classmethod
     def fit_vectors(
         cls, vectors: DataFrame, inputs: Sequence[str], settings: TreeSettings = DEFAULT_TREES
     ) -> BoostedTrees:
         """Fit on rows from `training_vectors`."""
-        # MLlib cuts the lineage of its residuals only if the session has a checkpoint folder.
-        shared_folder(vectors.sparkSession)
         booster = GBTClassifier(
             maxIter=settings.n_trees,
             stepSize=settings.learning_rate,
-            checkpointInterval=25,
+            checkpointInterval=10,
             **settings.tree_params,
         )
-        return cls(booster.fit(vectors), list(inputs))
+        return cls(booster.fit(vectors), list(inputs), settings)
 
     @classmethod
     def from_trees(
@@ -85,6 +100,7 @@ class BoostedTrees:
         trees: Sequence[DecisionTreeRegressionModel],
         weights: Sequence[float],
         inputs: Sequence[str],
+        settings: TreeSettings,
     ) -> BoostedTrees:
         """The ensemble whose log-odds are the weighted sum of regression trees."""
         # MLlib has a constructor for this on the JVM, but no Python wrapper for it.
@@ -97,22 +113,24 @@ class BoostedTrees:
             len(inputs),
             2,
         )
-        return cls(GBTClassificationModel(ensemble), list(inputs))
+        settings = replace(settings, n_trees=len(trees))
+        return cls(GBTClassificationModel(ensemble), list(inputs), settings)
 
     @classmethod
     def load(cls, build: Build) -> BoostedTrees:
         build.require("trees")
-        return cls(GBTClassificationModel.load(build.path("trees")), build.notes["inputs"])
+        ensemble = GBTClassificationModel.load(build.path("trees"))
+        return cls(ensemble, build.notes["inputs"], TreeSettings(**build.notes["settings"]))
 
     def save(self, build: Build) -> None:
         self.ensemble.save(build.path("trees"))
         build.record("trees")
-        build.notes["inputs"] = self.inputs
+        build.notes.update(inputs=self.inputs, settings=asdict(self.settings))
 
     def first(self, n_trees: int) -> BoostedTrees:
         """The model as it stood after `n_trees` trees."""
         weights = [weight * _MLLIB_SCALE for weight in self.ensemble.treeWeights[:n_trees]]
-        return self.from_trees(self.ensemble.trees[:n_trees], weights, self.inputs)
+        return self.from_trees(self.ensemble.trees[:n_trees], weights, self.inputs, self.settings)
 
     def with_margin(self, rows: DataFrame) -> DataFrame:
         """Add the log-odds as `margin` to encoded rows, or to rows that have an input vector."""

@@ -1,7 +1,7 @@
 """Choosing the number of trees on held-out rows, and other settings by cross-validation."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
 from statistics import fmean
@@ -10,21 +10,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspan.columns import ENCODED_LABEL, RUN_KEY
+from shelfspan.columns import RUN_KEY
 from shelfspan.models.evaluation import mean_log_loss
-from shelfspan.models.matrix import VECTOR, training_vectors, with_input_vector
+from shelfspan.models.matrix import labelled_vectors, training_vectors
 from shelfspan.models.trees import DEFAULT_TREES, BoostedTrees, TreeSettings
 from shelfspan.session import side_by_side
-from shelfspan.sources.scratch import checkpoint
+from shelfspan.sources.scratch import stage
 from shelfspan.sources.small import small_table
 
-# A first search that is quick to run: 20 fits of short ensembles.
-SMALL_GRID = {
-    "learning_rate": [0.01, 0.1],
-    "num_leaves": [4, 32],
-    "min_leaf_rows": [100],
-    "n_trees": [10],
-}
+TUNABLE = ["n_trees", "learning_rate", "num_leaves", "min_leaf_rows", "max_bins"]
+
+# A first search, of four settings.
+SMALL_GRID = {"learning_rate": [0.01, 0.1], "num_leaves": [4, 32], "min_leaf_rows": [100]}
 
 
 class CurvePoint(NamedTuple):
@@ -37,7 +34,7 @@ class CurvePoint(NamedTuple):
 
 
 class Trial(NamedTuple):
-    """The loss on one fold of a model fitted on the other folds; None if the fold is empty."""
+    """The loss on one fold of a model fitted on the other folds; None if either side is empty."""
 
     settings: TreeSettings
     fold: int
@@ -50,14 +47,14 @@ class SearchResult:
     """All trials, the mean loss of each setting, and the best setting refitted on all rows."""
 
     trials: list[Trial]
-    mean_losses: dict[TreeSettings, float]
+    mean_losses: dict[TreeSettings, float | None]
     best: TreeSettings
     model: BoostedTrees
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per trial: its rate, its leaves and any other setting that the grid varies."""
         shown = {"learning_rate": "double", "num_leaves": "int"}
-        for name in (field.name for field in fields(TreeSettings)):
+        for name in TUNABLE:
             if len({getattr(settings, name) for settings in self.mean_losses}) > 1:
                 shown.setdefault(name, "int")
         rows = [
@@ -85,68 +82,80 @@ def fit_with_early_stopping(
     held_out: DataFrame,
     inputs: Sequence[str],
     settings: TreeSettings = DEFAULT_TREES,
-    max_trees: int = 100,
     patience: int = 50,
 ) -> tuple[BoostedTrees, list[CurvePoint]]:
     """The model at its best number of trees on `held_out`, and the learning curve.
 
-    MLlib's own stopping rule has no patience, and its fits cannot be continued. So `max_trees`
+    MLlib's own stopping rule has no patience, and its fits cannot be continued. So all trees
     are grown and the ensemble is cut back, which gives the trees that stopping would have given.
-    Without held-out rows there is no curve, and the model has the trees of `settings`.
+    Without held-out rows there is no curve, and the model keeps them all.
     """
+    model = BoostedTrees.fit(train, inputs, settings)
     if held_out.isEmpty():
-        return BoostedTrees.fit(train, inputs, settings), []
-    watched = with_input_vector(held_out, inputs).selectExpr(
-        f"double({ENCODED_LABEL}) AS label", VECTOR
-    )
-    with training_vectors(train, inputs) as vectors:
-        model = BoostedTrees.fit_vectors(vectors, inputs, replace(settings, n_trees=max_trees))
-        on_train, on_held_out = model.losses_by_tree(vectors), model.losses_by_tree(watched)
+        return model, []
+    on_train = model.losses_by_tree(labelled_vectors(train, inputs))
+    on_held_out = model.losses_by_tree(labelled_vectors(held_out, inputs))
     best, last = stopping_point(on_held_out, patience)
     curve = [CurvePoint(i + 1, on_train[i], on_held_out[i], i + 1 == best) for i in range(last)]
     return model.first(best), curve
 
 
-def fold_of_run(n_folds: int, seed: int) -> Column:
-    """A fold from 1 to `n_folds`, by a hash of the run, whose weeks would give each other away."""
-    return F.pmod(F.xxhash64(F.lit(seed), *RUN_KEY), F.lit(n_folds)) + 1
+def fold_of_run(train: DataFrame, n_folds: int, seed: int) -> Column:
+    """A fold from 1 to `n_folds`, by a hash of the run, whose weeks would give each other away.
+
+    The runs with the lowest hashes get one fold each, so none is empty if there are enough runs.
+    """
+    ticket = F.xxhash64(F.lit(seed), *RUN_KEY)
+    lowest = train.select(ticket.alias("ticket")).distinct().orderBy("ticket").take(n_folds)
+    place = F.array_position(F.lit([row.ticket for row in lowest]).cast("array<bigint>"), ticket)
+    return F.when(place > 0, place).otherwise(F.pmod(ticket, F.lit(n_folds)) + 1).cast("int")
+
+
+def grid_points(
+    grid: Mapping[str, Sequence[float]], settings: TreeSettings = DEFAULT_TREES
+) -> list[TreeSettings]:
+    """`settings` with every combination in `grid`; stops at one that cannot be fitted."""
+    if not grid.keys() <= set(TUNABLE) or not all(grid.values()):
+        raise ValueError(f"A grid lists one or more values for some of {TUNABLE}")
+    combinations = (dict(zip(grid, values, strict=True)) for values in product(*grid.values()))
+    return list(dict.fromkeys(replace(settings, **each) for each in combinations))
 
 
 def grid_search(
     train: DataFrame,
     inputs: Sequence[str],
     grid: Mapping[str, Sequence[float]] = SMALL_GRID,
-    base: TreeSettings = DEFAULT_TREES,
+    settings: TreeSettings = DEFAULT_TREES,
     n_folds: int = 5,
     fits_at_once: int = 8,
 ) -> SearchResult:
     """Cross-validate every combination in `grid`, whose keys are fields of `TreeSettings`.
 
-    Ties go to fewer leaves, then to the lower rate. All fits share one checkpoint of the
-    vectors, but each running fit caches its own binned rows.
+    Ties go to fewer leaves, then to the lower rate. Combinations that come to the same trees are
+    fitted once. All fits share one checkpoint of at most `settings.max_fit_rows` vectors, but each
+    running fit caches its own binned rows. Every row of a fold is scored.
     """
-    candidates = [
-        replace(base, **dict(zip(grid, values, strict=True))) for values in product(*grid.values())
-    ]
-    with training_vectors(train, inputs) as vectors:
-        # Without its lineage the table is cheap to send with each of thousands of stages.
-        folded = checkpoint(vectors.withColumn("fold", fold_of_run(n_folds, base.seed)))
-        sizes = dict(folded.groupBy("fold").count().collect())
-        if len(sizes) < 2:
-            raise ValueError("Cross-validation needs runs in at least two folds")
-
-        def try_out(settings: TreeSettings, fold: int) -> Trial:
-            if fold not in sizes:
-                return Trial(settings, fold, 0, None)
-            model = BoostedTrees.fit_vectors(folded.where(f"fold != {fold}"), inputs, settings)
-            scored = model.score(folded.where(f"fold = {fold}"))
-            return Trial(settings, fold, sizes[fold], mean_log_loss(scored, "label"))
-
-        pending = [partial(try_out, *pair) for pair in product(candidates, range(1, n_folds + 1))]
-        trials = side_by_side(train.sparkSession, pending, fits_at_once)
-        means = {
-            settings: fmean(t.log_loss for t in trials if t.settings == settings and t.n_rows)
-            for settings in candidates
-        }
-        best = min(candidates, key=lambda s: (means[s], s.num_leaves, s.learning_rate))
-        return SearchResult(trials, means, best, BoostedTrees.fit_vectors(vectors, inputs, best))
+    candidates, folds = grid_points(grid, settings), range(1, n_folds + 1)
+    fold_of = fold_of_run(train, n_folds, settings.seed)
+    vectors = training_vectors(train, inputs, settings)
+    folded = stage(labelled_vectors(train, inputs).withColumn("fold", fold_of), "folds", "fold")
+    sizes = dict(folded.groupBy("fold").count().collect())
+    fitted_folds = {row[0] for row in vectors.select(fold_of).distinct().collect()}
+
+    def loss_on(point: TreeSettings, fold: int) -> float | None:
+        if fold not in sizes or fitted_folds <= {fold}:
+            return None
+        model = BoostedTrees.fit_vectors(vectors.where(fold_of != fold), inputs, point)
+        return mean_log_loss(model.score(folded.where(f"fold = {fold}")), "label")
+
+    fits = list(product(dict.fromkeys(each.effective for each in candidates), folds))
+    pending = [partial(loss_on, *fit) for fit in fits]
+    losses = dict(zip(fits, side_by_side(train.sparkSession, pending, fits_at_once), strict=True))
+    trials, means = [], {}
+    for each in candidates:
+        own = [Trial(each, n, sizes.get(n, 0), losses[each.effective, n]) for n in folds]
+        known = [trial.log_loss for trial in own if trial.log_loss is not None]
+        trials += own
+        means[each] = fmean(known) if known else None
+    best = min(candidates, key=lambda s: (means[s] or 0.0, s.num_leaves, s.learning_rate))
+    return SearchResult(trials, means, best, BoostedTrees.fit_vectors(vectors, inputs, best))

@@ -16,6 +16,7 @@ from shelfspan.columns import (
     FLAGS,
     LABEL,
     NUMBERS,
+    OTHER_LEVEL,
     WEEK,
 )
 from shelfspan.functions.sql_text import (
@@ -35,6 +36,7 @@ from shelfspan.operators.scaling import (
     apply_scaling,
     read_scales,
     scaling_statistics,
+    undo_scaling,
 )
 from shelfspan.session import side_by_side
 from shelfspan.sources.builds import Build
@@ -124,6 +126,24 @@ class Transforms:
             *(f"int({condition}) AS {identifier(name)}" for name, condition in flags.items()),
         )
 
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """Turn encoded, labelled rows back into features. Clipping and binning are not undone."""
+
+        def level(column: str) -> str:
+            candidates = (
+                f"if({identifier(f'{column}_is_{name}')} = 1, {string(name)}, NULL)"
+                for name in self.levels[column]
+            )
+            return f"coalesce({', '.join([*candidates, string(OTHER_LEVEL)])}) AS {column}"
+
+        flags = zip([*ENCODED_FLAGS, ENCODED_LABEL], [*FLAGS, LABEL], strict=True)
+        return undo_scaling(encoded, self.scales).selectExpr(
+            *ENCODED_KEY,
+            *NUMBERS,
+            *map(level, self.levels),
+            *(f"{encoded_name} = 1 AS {name}" for encoded_name, name in flags),
+        )
+
     def list_indicators(self, encoded: DataFrame) -> DataFrame:
         """Fold the indicators into one column that names those set, for a fixed schema."""
         indicators = self.indicators

@@ -35,8 +35,9 @@ from shelfspan.operators.quantiles import (
     interpolated_quantile,
 )
 from shelfspan.operators.runs import at_last_week
+from shelfspan.sources.scratch import stage
 
-COHORT_REPORT_INPUTS = [
+_COHORT_REPORT_INPUTS = [
     WEEK,
     "catalogue_count",
     "n_product_out_flips",
@@ -62,6 +63,27 @@ def final_week_cohort(panel: DataFrame) -> DataFrame:
     )
 
 
+def cohort_and_catalogues(features: DataFrame) -> DataFrame:
+    """What `cohort_report` reads of the cohort, and for all other rows one blank per catalogue.
+
+    The blanks keep the list of catalogues whole, which is all that a split needs of those rows.
+    """
+    member = f"if({_IN_COHORT}, struct({', '.join([PRODUCT, *_COHORT_REPORT_INPUTS])}), NULL)"
+    distinct = features.selectExpr(CATALOGUE, f"{member} AS member").distinct()
+    return distinct.select(CATALOGUE, "member.*")
+
+
+def full_cohort_report(features: DataFrame) -> DataFrame:
+    """`cohort_report`, and the label rates of its lead-time cases by supplier and category."""
+    cohort = features.where(_IN_COHORT).select(*_COHORT_REPORT_INPUTS, *CATEGORICALS)
+    cohort = stage(cohort, "cohort")
+    levels = cohort.where("n_product_out_flips = 1").selectExpr(LABEL, level_rows(CATEGORICALS))
+    group = {"section": "'rate_by_' || column_name", "group_value": "level"}
+    by_level = group_moments(levels.select(LABEL, *named(group)), list(group), LABEL)
+    by_flag = cohort_report(cohort).withColumn("group_value", F.col("group_value").cast("string"))
+    return by_flag.unionByName(by_level, allowMissingColumns=True)
+
+
 def cohort_report(features: DataFrame) -> DataFrame:
     """Boxes of growth and volatility, and label rates by status, for the final-week cohort.
 

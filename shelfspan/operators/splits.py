@@ -1,5 +1,9 @@
 """Holding out the newest catalogues, since predictions are made for catalogues not yet seen."""
 
+from __future__ import annotations
+
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from shelfspan.columns import CATALOGUE, LABEL, RUN_KEY, SPLIT
@@ -8,26 +12,49 @@ from shelfspan.functions.sql_text import named, string, with_expressions
 from shelfspan.sources.scratch import stage
 from shelfspan.sources.small import collect_small
 
+_EDITION = f"bigint({CATALOGUE})"
+
+
+class Cutoffs(NamedTuple):
+    """The oldest test catalogue, and the oldest that is held out at all; None if there is none."""
+
+    test: int | None
+    held_out: int | None
+
+    @classmethod
+    def choose(cls, rows: DataFrame, eval_share: float = 0.1, test_share: float = 0.1) -> Cutoffs:
+        """The shares are of the number of catalogues in `rows`, which are ordered as numbers."""
+        if eval_share + test_share > 1:
+            raise ValueError("The eval and test shares add up to more than 1")
+        newest_first = list_catalogues(rows)[::-1]
+        n_test, n_eval = (share_of(len(newest_first), share) for share in (test_share, eval_share))
+        return cls(*(min(newest_first[:n], default=None) for n in (n_test, n_test + n_eval)))
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Cutoffs:
+        """The cutoffs of rows that have their `split` already."""
+        oldest = f"min(if({SPLIT} = 'test', {_EDITION}, NULL))", f"min({_EDITION})"
+        return cls(*in_split(rows, "eval", "test").selectExpr(*oldest).first())
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add `split`. As it follows from the catalogue, a filter on it skips whole partitions."""
+        test, held_out = (f"{_EDITION} >= {n}L" if n is not None else "false" for n in self)
+        split = f"CASE WHEN {test} THEN 'test' WHEN {held_out} THEN 'eval' ELSE 'train' END"
+        return with_expressions(rows, {SPLIT: split})
+
+
+def list_catalogues(rows: DataFrame) -> list[int]:
+    """The catalogues that occur, oldest first."""
+    editions = collect_small(rows.selectExpr(_EDITION).distinct(), "catalogues")
+    return sorted(row[0] for row in editions)
+
 
 def assign_splits(rows: DataFrame, eval_share: float = 0.1, test_share: float = 0.1) -> DataFrame:
     """Add `split`: the newest catalogues are `test`, those before them `eval`, the rest `train`.
 
-    The shares are of the number of catalogues, which are ordered as numbers. Their list is read
-    at once, so `rows` should be a stored table.
+    The list of catalogues is read at once, so `rows` should be a stored table.
     """
-    if eval_share + test_share > 1:
-        raise ValueError("The eval and test shares add up to more than 1")
-    edition = f"bigint({CATALOGUE})"
-    editions = collect_small(rows.selectExpr(edition).distinct(), "catalogues")
-    newest_first = sorted((row[0] for row in editions), reverse=True)
-    n_test, n_eval = (share_of(len(editions), share) for share in (test_share, eval_share))
-
-    def among_newest(count: int) -> str:
-        return f"{edition} >= {min(newest_first[:count])}L" if count else "false"
-
-    split = f"""CASE WHEN {among_newest(n_test)} THEN 'test'
-        WHEN {among_newest(n_test + n_eval)} THEN 'eval' ELSE 'train' END"""
-    return with_expressions(rows, {SPLIT: split})
+    return Cutoffs.choose(rows, eval_share, test_share).assign(rows)
 
 
 def in_split(rows: DataFrame, *splits: str) -> DataFrame:

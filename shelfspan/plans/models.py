@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspan.columns import ENCODED_KEY, ENCODED_LABEL, LABEL, PRODUCT, SPLIT
-from shelfspan.jobs import scoring, training
-from shelfspan.models import crossed, intercepts, linear, tuning
+from shelfspan.jobs import backtest, scoring, training
+from shelfspan.jobs.training_data import TrainingTables
+from shelfspan.models import collinearity, crossed, intercepts, linear, tuning
 from shelfspan.models.joint_boosting import TURN_SCHEMA, fit_with_learned_variance
-from shelfspan.models.mixed_trees import MixedTrees
 from shelfspan.models.store import Model, load_model, save_model
 from shelfspan.models.trees import BoostedTrees
 from shelfspan.operators.encoding import Transforms
@@ -58,7 +58,7 @@ def rule_then_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer for every test week: from the rule if the case is easy, else from the trees."""
     tables = unsaved_tables(spark, data_dir)
     ruled = tables.transforms.encode(apply_rule(tables.unscaled("test")), carry=[PREDICTION])
-    scored = MixedTrees.fit(tables.train, tables.inputs).score(ruled)
+    scored = _trees_for_new_runs(tables).score(ruled)
     return prefer_rule(scored.select(*ENCODED_KEY, ENCODED_LABEL, PREDICTION, "probability"))
 
 
@@ -72,7 +72,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out log-loss and accuracy by week, which show how early the outcome can be told."""
     tables = unsaved_tables(spark, data_dir)
-    return training.evaluate(MixedTrees.fit(tables.train, tables.inputs), tables)
+    return training.evaluate(_trees_for_new_runs(tables), tables)
 
 
 def compare_models(
@@ -98,6 +98,7 @@ def grid_search(
     spark: SparkSession, data_dir: str, grid: Mapping[str, Sequence[float]] = tuning.SMALL_GRID
 ) -> DataFrame:
     """The loss of each setting on each of five folds. The best is refitted and saved."""
+    tuning.grid_points(grid)  # Refuses an unusable grid before any work.
     tables = unsaved_tables(spark, data_dir)
     result = tuning.grid_search(tables.train, tables.inputs, grid)
     _save(spark, result.model, tables.transforms)
@@ -113,6 +114,19 @@ def run_effect_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, turns, TURN_SCHEMA)
 
 
+def catalogue_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of each held-out catalogue, from trees that knew only the catalogues before it."""
+    panel = history_panel(spark, data_dir)
+    return backtest.backtest_catalogues(panel, new_folder(spark, "backtest")).read("scores")
+
+
+@discarding_stages()
+def input_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the other inputs duplicate or explain each one, for choosing columns to drop."""
+    tables = unsaved_tables(spark, data_dir)
+    return collinearity.collinearity(tables.train, tables.inputs)
+
+
 def run_intercepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds ratio of each run, on top of what its statuses suggest."""
     return intercepts.run_intercepts(history_panel(spark, data_dir))
@@ -147,6 +161,11 @@ def _scores(spark: SparkSession, data_dir: str, model: str, *splits: str) -> Dat
     return training.score_splits(load_model(build, tables.transforms), tables, *splits)
 
 
+def _trees_for_new_runs(tables: TrainingTables) -> BoostedTrees:
+    """The model of `train_and_score` as held-out runs meet it: their intercepts are all 0."""
+    return BoostedTrees.fit(tables.train, tables.inputs)
+
+
 def _save(spark: SparkSession, model: Model, transforms: Transforms | None = None) -> None:
     save_model(Build.start(spark, new_folder(spark, "model")), model, transforms)
 

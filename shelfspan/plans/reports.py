@@ -3,15 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspan.columns import LABEL, RUN_KEY, STATUS
+from shelfspan.jobs.reporting import report_from_saved_tables
+from shelfspan.jobs.training_data import prepare_training_tables
 from shelfspan.operators import reports, rules, sampling
 from shelfspan.operators.features import feature_rows
-from shelfspan.plans.inputs import history_panel, train_features
-from shelfspan.sources.scratch import stage
+from shelfspan.operators.splits import assign_splits, in_split
+from shelfspan.plans.inputs import history_panel
+from shelfspan.sources.scratch import new_folder, stage
 
 
 def cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth, volatility and label rates of single-catalogue training products at week 1."""
-    return reports.cohort_report(train_features(spark, data_dir, reports.COHORT_REPORT_INPUTS))
+    cohort = reports.cohort_and_catalogues(feature_rows(history_panel(spark, data_dir)))
+    return reports.cohort_report(in_split(assign_splits(stage(cohort, "cohort")), "train"))
+
+
+def saved_tables_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort report with outcomes by category, made from the saved training tables alone."""
+    location = new_folder(spark, "training")
+    prepare_training_tables(spark, data_dir, location)
+    return report_from_saved_tables(spark, location)
 
 
 def final_week_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

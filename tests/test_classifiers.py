@@ -5,8 +5,10 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
 from shelfspan.columns import CATALOGUE, ENCODED_LABEL, ENCODED_WEEK, PRODUCT, RUN_KEY
+from shelfspan.errors import FitWarning
 from shelfspan.models.evaluation import mean_log_loss
 from shelfspan.models.joint_boosting import JOINT_TREES, fit_with_learned_variance
 from shelfspan.models.matrix import training_vectors
@@ -17,6 +19,7 @@ from shelfspan.models.trees import BoostedTrees, TreeSettings
 from shelfspan.models.tuning import (
     fit_with_early_stopping,
     fold_of_run,
+    grid_points,
     grid_search,
     stopping_point,
 )
@@ -83,10 +86,27 @@ class TestTrees:
         assert_same_table(again.score(held_out), mixed.trees.score(held_out))
 
     def test_train_on_rows_that_come_back_in_place_after_a_lost_executor(self, spark, train):
-        with training_vectors(train.repartition(5), INPUTS) as vectors:
-            before = vectors.selectExpr("spark_partition_id()", "*").collect()
-            lose_executor(spark)
-            assert vectors.selectExpr("spark_partition_id()", "*").collect() == before
+        vectors = training_vectors(train.repartition(5), INPUTS)
+        before = vectors.selectExpr("spark_partition_id()", "*").collect()
+        lose_executor(spark)
+        assert vectors.selectExpr("spark_partition_id()", "*").collect() == before
+
+    def test_bound_draws_whole_runs_and_leaves_intercepts_and_scores_whole(self, train, held_out):
+        bounded = replace(FEW_TREES, max_fit_rows=2000)
+        runs = training_vectors(train, INPUTS, bounded).groupBy(PRODUCT).count().toPandas()
+        assert set(runs["count"]) == {20}
+        assert 1500 < runs["count"].sum() <= 2000
+
+        model = MixedTrees.fit(train, INPUTS, [PRODUCT], bounded)
+        assert model.intercepts.count() == 300
+        assert model.score(held_out).dropna().count() == held_out.count()
+        assert excess_loss(model.trees, held_out) < 0.03
+
+    def test_have_no_more_leaves_than_asked(self, train):
+        bushy = TreeSettings(n_trees=1, num_leaves=17, min_leaf_rows=1)
+        (tree,) = BoostedTrees.fit(train, INPUTS, bushy).ensemble.trees
+        assert 8 < (tree.numNodes + 1) / 2 <= 17
+        assert TreeSettings().depth == 5
 
     def test_rank_inputs_by_gain(self, spark, mixed):
         gains = mixed.diagnose(spark).orderBy("gain_rank").collect()
@@ -106,19 +126,45 @@ class TestTrees:
             np.testing.assert_allclose(rows.probability, sigmoid(rows.margin + expected))
 
     def test_score_as_before_once_reloaded(self, spark, mixed, held_out, tmp_path):
-        assert_same_table(reloaded(spark, mixed, tmp_path).score(held_out), mixed.score(held_out))
+        saved = reloaded(spark, mixed, tmp_path)
+        assert saved.trees.settings == FEW_TREES
+        assert_same_table(saved.score(held_out), mixed.score(held_out))
         with pytest.raises(ValueError, match="other transforms"):
             load_model(Build.latest(spark, str(tmp_path)), Transforms([], {"supplier": ["1"]}))
 
     @pytest.mark.parametrize("run_variance", [0.25, 3.0])
     def test_joint_fit_finds_the_variance_of_the_runs(self, spark, run_variance):
         rows = simulate(spark, range(500), run_variance, weeks=24)
-        settings = replace(JOINT_TREES, n_trees=6, num_leaves=4)
-        model, turns = fit_with_learned_variance(rows, INPUTS, settings)
+        model, turns = fit_with_learned_variance(rows, INPUTS, replace(JOINT_TREES, num_leaves=4))
+        assert len(turns) < JOINT_TREES.n_trees
         assert model.unseen_variance == turns[-1].variance == pytest.approx(run_variance, rel=0.25)
         assert turns[-1].marginal_log_loss < turns[0].marginal_log_loss
         assert excess_loss(model, simulate(spark, range(500, 700), run_variance)) < 0.01
 
+    def test_joint_fit_says_when_it_runs_out_of_trees(self, train):
+        with pytest.warns(FitWarning, match="after 1 trees"):
+            fit_with_learned_variance(train, INPUTS, replace(JOINT_TREES, n_trees=1))
+
+
+@pytest.mark.parametrize(
+    ("kind", "options"),
+    [(BoostedTrees, FEW_TREES), (GatedNetwork, NetworkSettings(tolerance=1, n_halvings=1))],
+)
+def test_model_does_not_depend_on_the_size_of_the_cluster(
+    spark, monkeypatch, held_out, kind, options
+):
+    rows, scores = simulate(spark, range(2000, 3500)), []
+    for cores in (1, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        sized = ["spark.sql.shuffle.partitions", "spark.sql.leafNodeDefaultParallelism"]
+        session = spark.newSession()
+        for name in sized:
+            session.conf.set(name, cores)
+        train = session.read.parquet(*rows.inputFiles()).repartition(cores)
+        model = kind.fit(train, INPUTS, replace(options, partition_rows=10_000))
+        scores.append(model.score(held_out))
+    assert_same_table(*scores)
+
 
 class TestTuning:
     @pytest.mark.parametrize(
@@ -130,8 +176,8 @@ class TestTuning:
 
     def test_model_is_cut_back_to_its_best_point(self, spark, held_out, tmp_path):
         scarce = simulate(spark, range(10))
-        eager = TreeSettings(learning_rate=0.5, num_leaves=4, min_leaf_rows=1)
-        model, curve = fit_with_early_stopping(scarce, held_out, INPUTS, eager, 12, patience=3)
+        eager = TreeSettings(n_trees=12, learning_rate=0.5, num_leaves=4, min_leaf_rows=1)
+        model, curve = fit_with_early_stopping(scarce, held_out, INPUTS, eager, patience=3)
         (best,) = [point for point in curve if point.is_best]
         assert len(curve) == best.n_trees + 3 < 12
         assert curve[-1].train_log_loss < curve[0].train_log_loss
@@ -150,13 +196,30 @@ class TestTuning:
         assert set(trials[trials.is_best].mean_log_loss) == {trials.mean_log_loss.min()}
         assert result.best.num_leaves == 4
 
-        folded = train.withColumn("fold", fold_of_run(3, seed=0))
+        folded = train.withColumn("fold", fold_of_run(train, 3, seed=0))
         assert folded.select(*RUN_KEY, "fold").distinct().count() == 300
         trial = result.trials[-1]
         alone = BoostedTrees.fit(folded.where(f"fold != {trial.fold}"), INPUTS, trial.settings)
         scored = alone.score(folded.where(f"fold = {trial.fold}"))
         assert trial.log_loss == pytest.approx(mean_log_loss(scored))
 
+    @pytest.mark.parametrize(("n_runs", "n_losses"), [(5, 5), (2, 2), (1, 0)])
+    def test_folds_are_empty_only_for_want_of_runs(self, spark, n_runs, n_losses):
+        rows, one_tree = simulate(spark, range(n_runs)), replace(FEW_TREES, n_trees=1)
+        result = grid_search(rows, INPUTS, {"num_leaves": [3, 2]}, one_tree)
+        trials = [trial for trial in result.trials if trial.settings == result.best]
+        assert result.best.num_leaves == 2
+        assert [trial.n_rows for trial in trials] == [20] * n_runs + [0] * (5 - n_runs)
+        assert sum(trial.log_loss is not None for trial in trials) == n_losses
+        assert result.table(spark).where("mean_log_loss IS NULL").isEmpty() == (n_losses > 0)
+
+    @pytest.mark.parametrize(
+        "grid", [{"learning_rate": [1, 10]}, {"max_bins": [1]}, {"num_leaves": []}, {"depth": [3]}]
+    )
+    def test_unusable_grid_is_refused(self, grid):
+        with pytest.raises(ValueError, match="MLlib allows|A grid lists"):
+            grid_points(grid)
+
 
 class TestNetwork:
     def test_gradient_matches_finite_differences(self):
@@ -174,8 +237,12 @@ class TestNetwork:
 
     def test_learns_across_partitions_and_survives_saving(self, spark, held_out, tmp_path):
         train = simulate(spark, range(1000, 2500))
-        settings = NetworkSettings(epochs=4, learning_rate=0.05, weight_decay=0.0)
-        network = GatedNetwork.fit(train, train.limit(0), INPUTS, settings)
+        settings = NetworkSettings(learning_rate=0.05, weight_decay=0.0, tolerance=0.01)
+        network = GatedNetwork.fit(train, INPUTS, settings)
         assert excess_loss(network, held_out) < 0.03
         scores = [model.score(held_out) for model in (network, reloaded(spark, network, tmp_path))]
         assert rows_of(scores[0], "probability") == rows_of(scores[1], "probability")
+
+    def test_says_when_it_runs_out_of_epochs(self, train):
+        with pytest.warns(FitWarning, match="after 1 epochs"):
+            GatedNetwork.fit(train, INPUTS, NetworkSettings(max_epochs=1))

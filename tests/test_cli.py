@@ -22,17 +22,32 @@ def test_from_csv_files_to_scores(spark, data_root, tmp_path, capsys):
     places = {name: tmp_path / name for name in ("data", "tables", "models")}
 
     run("ingest", products=tmp_path / "products", weeks=tmp_path / "weeks", out=places["data"])
-    run("train", "--report", **places)
+    run("train", "--report", "--n-trees=5", **places)
+    run("report", tables=places["tables"])
     run("score", **places, source="catalogue_weeks", out=tmp_path / "out")
 
     shown = capsys.readouterr().out
     assert all(word in shown for word in ("growth_by_label", "gain_share", "robust_se", "log_loss"))
+    assert "rate_by_supplier" in shown
     assert len(build_names(spark, str(places["tables"]))) == 1
     scores = Build.latest(spark, str(tmp_path / "out" / "scores")).read("scores")
     labelled = run_sql(statement("csv_to_feature_table"), data_root / "sf0.01")
     assert scores.count() == scores.dropna().count() >= labelled.num_rows
 
 
+def test_trees_are_tuned_on_the_given_grid_and_settings(spark, small_data, tmp_path):
+    places = {"data": small_data, "tables": tmp_path / "tables", "models": tmp_path / "models"}
+    tuned = "--model=tuned_trees", "--n-trees=2", "--max-fit-rows=3000", "--grid"
+    with pytest.raises(SystemExit, match="MLlib allows a learning_rate"):
+        run("train", *tuned, "learning_rate=0.1,10", **places)
+    assert not places["tables"].exists()
+
+    run("train", *tuned, "num_leaves=4,5", "max_bins=8", **places)
+    saved = Build.latest(spark, str(places["models"] / "tuned_trees")).notes["settings"]
+    chosen = {"n_trees": 2, "num_leaves": 4, "max_bins": 8, "max_fit_rows": 3000}
+    assert chosen.items() <= saved.items()
+
+
 def test_named_query_is_written_where_asked(spark, small_data, tmp_path):
     run("query", "weekly_revenue", data=small_data, out=tmp_path / "revenue")
     stored = spark.read.parquet(str(tmp_path / "revenue"))

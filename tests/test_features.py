@@ -126,7 +126,7 @@ class TestFeatureJob:
         ]
 
     def test_raw_rows_are_quarantined_too_when_the_panel_is_kept(self, spark, tmp_path):
-        build = self.run(spark, tmp_path, [week(), week(key=2)], with_panel=True)
+        build = self.run(spark, tmp_path, [week(), week(key=2)])
         assert build.read("features").count() == build.read("panel").count() == 1
         assert rows_of(build.read("dropped_weeks"), "reason") == [("unknown_product",)]
 
@@ -146,3 +146,13 @@ class TestFeatureJob:
             self.run(spark, tmp_path, [week(key=2)])
         with pytest.raises(MissingOutputError):
             Build.latest(spark, str(tmp_path))
+
+    def test_conflicting_keys_are_stored_with_their_reason(self, spark, tmp_path):
+        build = self.run(spark, tmp_path, [week(), week(out=2), week(out=2, status="RO")])
+        assert rows_of(build.read("features"), WEEK) == [(1,)]
+        assert rows_of(build.read("rejected_keys"), WEEK, "rejection") == [(2, "conflicting_week")]
+
+    def test_strict_mode_stops_before_a_feature_is_written(self, spark, tmp_path):
+        with pytest.raises(DataQualityError, match="price"):
+            self.run(spark, tmp_path, [week(), week(out=2, salepriceincvat=None)], strict=True)
+        assert not list(tmp_path.glob("*/table=*features"))

@@ -66,9 +66,9 @@ def test_crossed_effects_minimise_the_penalised_loss(spark, awkward_data):
     assert_crossed_solution(models.crossed_intercepts(spark, awkward_data), rows)
 
 
-def test_updating_in_turn_reaches_the_same_minimum(spark):
+def test_crossed_effects_of_three_rows(spark):
     rows = panel(spark, [week(1, 90, discontinuedtf=True), week(1, 91), week(2, 91)])
-    assert_crossed_solution(crossed_intercepts(rows, max_coupled=1), rows.toPandas())
+    assert_crossed_solution(crossed_intercepts(rows), rows.toPandas())
 
 
 def test_panel_without_labels_has_no_effects(spark):

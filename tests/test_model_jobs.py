@@ -1,5 +1,7 @@
 """Training and scoring from end to end, on a data set with about 2,000 training runs."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -13,18 +15,20 @@ from shelfspan.columns import (
     WEEK,
 )
 from shelfspan.errors import MissingOutputError
+from shelfspan.jobs import training_data
 from shelfspan.jobs.scoring import Scorer, score_new_weeks
 from shelfspan.jobs.training import compare_models, score_splits, train_and_score, train_model
 from shelfspan.models.evaluation import evaluate_by_week, label_rate
 from shelfspan.models.linear import INTERCEPT
 from shelfspan.operators.features import scorable_rows
-from shelfspan.plans import closing, models
+from shelfspan.plans import closing
 from shelfspan.plans.inputs import new_panel
 from shelfspan.plans.sql import statement
+from shelfspan.sources.keyed_table import KeyedTable
 from shelfspan.sources.tables import read_table, stream_table
 from shelfspan.streaming.open_runs import track_scores
 from tests.brute_force import log_loss, sigmoid
-from tests.comparing import assert_same_table, rows_of, run_sql
+from tests.comparing import assert_same_table, physical_plan, rows_of, run_sql
 from tests.inputs import deliver, product, record
 
 
@@ -133,15 +137,38 @@ def test_streamed_scores_equal_batch_scores_after_every_delivery(spark, trained,
         assert_same_table(streamed, expected)
 
 
-def test_rule_overrules_the_model_exactly_where_it_decides(spark, small_data):
-    answers = models.rule_then_model(spark, small_data).toPandas()
-    rule = run_sql(statement("rule_prediction"), small_data).to_pandas()
-    both = answers.merge(rule, left_on=ENCODED_KEY, right_on=[*RUN_KEY, WEEK])
-    ruled = both.easy_pred_discontinue.notna()
-    assert 0 < ruled.sum() < len(both) == len(answers)
-    assert (both.decided_by == np.where(ruled, "rule", "model")).all()
-    assert (both.probability[ruled] == both.easy_pred_discontinue[ruled]).all()
-    assert (both.predicted_discontinue == (both.probability >= 0.5)).all()
+def test_a_batch_of_scores_reads_only_the_buckets_of_its_products(
+    spark, data_dir, trained, saved, tmp_path, monkeypatch
+):
+    plans, replace = [], KeyedTable.replace
+
+    def noting_the_plan(table, rows, *keys):
+        plans.append(physical_plan(rows))
+        return replace(table, rows, *keys)
+
+    monkeypatch.setattr(KeyedTable, "replace", noting_the_plan)
+    feed = stream_table(spark, deliver(tmp_path, "week_feed", [record(1, 0)]), "week_feed")
+    products = read_table(spark, data_dir, "product_details")
+    track_scores(feed, products, Scorer.load(spark, *saved), str(tmp_path / "scores")).finish()
+    filters = re.findall(r"PartitionFilters: \[([^\]]*)", plans[-1])
+    assert len(filters) >= 3
+    assert all("product_bucket" in each for each in filters)
+
+
+def test_reused_tables_give_the_same_linear_scores_and_report_without_raw_input(
+    spark, data_dir, trained, saved, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(training_data, "read_history", lambda *_: pytest.fail("read raw input"))
+    locations = data_dir, saved[0], str(tmp_path)
+    again = train_and_score(spark, *locations, "linear", reuse=True, with_report=True)
+    before = score_splits(Scorer.load(spark, *saved).linear, trained.tables, "test")
+    assert_same_table(again.test_scores, before.select(again.test_scores.columns))
+    assert_same_table(again.cohort_report, run_sql(statement("cohort_report"), data_dir))
+
+
+def test_unusable_grid_is_refused_before_any_work(spark):
+    with pytest.raises(ValueError, match="MLlib allows a learning_rate"):
+        train_and_score(spark, "none", "none", "none", "tuned_trees", grid={"learning_rate": [10]})
 
 
 def test_retrained_model_scores_the_undecided_runs(spark, small_data):

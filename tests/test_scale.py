@@ -5,13 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelfspan.columns import CATALOGUE, SPLITS
 from shelfspan.jobs.closing import history_table, start_history
-from shelfspan.operators.features import add_features
+from shelfspan.jobs.training_data import split_features
+from shelfspan.operators.categories import bin_rare_levels, kept_levels
+from shelfspan.operators.features import add_features, feature_rows
 from shelfspan.operators.panel import clean_panel, dropped_rows, screen_weeks
-from shelfspan.operators.reports import range_out_revenue
+from shelfspan.operators.reports import cohort_and_catalogues, range_out_revenue
+from shelfspan.operators.splits import in_split, list_catalogues
 from shelfspan.plans import audits
 from shelfspan.plans.inputs import history_panel
 from shelfspan.sources.csv_files import WEEK_LAYOUT, lines_of_texts, parse_lines, rejected_lines
+from shelfspan.sources.scratch import stage
 from shelfspan.sources.tables import read_table
 from tests.comparing import AS_IF_LARGE, physical_plan, settings
 from tests.inputs import product, table, week
@@ -85,6 +90,32 @@ def test_hot_catalogue_is_stored_by_many_tasks(spark, lopsided_panel, tmp_path):
     assert len(history.read().inputFiles()) == 8
 
 
+def test_hot_catalogue_is_staged_by_many_tasks(lopsided_panel):
+    assert len(stage(feature_rows(lopsided_panel), "features", CATALOGUE).inputFiles()) == 8
+
+
+def test_each_split_is_read_through_a_partition_filter(spark, small_data):
+    features = split_features(spark, small_data)
+    for split in SPLITS:
+        plan = physical_plan(in_split(features, split))
+        assert re.search(rf"PartitionFilters: \[[^\]]*{CATALOGUE}", plan)
+        assert "DataFilters: []" in plan
+
+
+def test_cohort_report_stages_only_its_cohort_and_the_catalogues(spark, small_data):
+    features = stage(feature_rows(history_panel(spark, small_data)), "features")
+    staged = cohort_and_catalogues(features)
+    n_members = features.where("catalogue_count = 0 AND weeks_out = 1").count()
+    assert list_catalogues(staged) == list_catalogues(features)
+    assert staged.count() == n_members + len(list_catalogues(features))
+
+
+def test_binning_by_a_few_kept_levels_shuffles_no_hot_supplier(spark, lopsided_panel):
+    panel = stage(lopsided_panel, "panel")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert shuffle_keys(bin_rare_levels(panel, kept_levels(panel))) == []
+
+
 def test_copies_of_a_hot_rejected_key_are_quarantined_by_many_tasks(spark):
     weeks, products = lopsided_inputs(spark)
     screened = screen_weeks(weeks, products.where("productkey != 1"))

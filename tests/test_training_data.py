@@ -1,11 +1,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from shelfspan.columns import CATALOGUE, ENCODED_KEY, ENCODED_LABEL, RUN_KEY, SPLIT, SPLITS
 from shelfspan.errors import DataQualityError, MissingOutputError
 from shelfspan.functions.numeric import share_of
 from shelfspan.jobs import training_data
+from shelfspan.jobs.reporting import report_from_saved_tables
+from shelfspan.jobs.reuse import load_if_reusable
 from shelfspan.jobs.scoring import prepare_inference_table
 from shelfspan.jobs.training_data import TrainingOptions, TrainingTables, prepare_training_tables
 from shelfspan.models.matrix import feature_names, model_matrix
@@ -15,6 +18,7 @@ from shelfspan.operators.scaling import apply_scaling, read_scales, scaling_stat
 from shelfspan.operators.splits import assign_splits
 from shelfspan.plans.reports import sample_runs
 from shelfspan.plans.sql import statement
+from shelfspan.plans.training_data import sampled_training_tables
 from shelfspan.sources.builds import Build, build_names
 from shelfspan.sources.small import small_table
 from tests.comparing import assert_same_table, rows_of, run_sql
@@ -143,6 +147,25 @@ class TestTrainingJob:
         assert not any(damaged.name in file for file in rebuilt.encoded.inputFiles())
         assert_same_table(rebuilt.encoded, tables.encoded)
 
+    def test_failure_other_than_an_unreadable_file_starts_no_rebuild(self, spark, tmp_path):
+        Build.start(spark, str(tmp_path)).publish(recipe={})
+        failing = spark.range(1).selectExpr("raise_error('cancelled')")
+        with pytest.raises(PySparkException, match="cancelled"):
+            load_if_reusable(spark, str(tmp_path), {}, lambda _: failing.collect())
+
+    def test_report_stops_without_a_saved_train_split(self, spark, tables, tmp_path):
+        training_data.publish_transforms(spark, tables.transforms, str(tmp_path))
+        with pytest.raises(MissingOutputError, match="train is missing"):
+            report_from_saved_tables(spark, str(tmp_path))
+
+    def test_sampled_tables_are_scaled_by_their_own_train_rows(self, spark, small_data):
+        sample = sampled_training_tables(spark, small_data, proportion=0.3)
+        runs = ", ".join(map(repr, rows_of(sample.select(RUN_KEY).distinct())))
+        everything = statement("feature_table")
+        drawn = f"FROM ({everything}) WHERE ({', '.join(RUN_KEY)}) IN ({runs})"
+        on_sample = statement("training_tables").replace(everything, drawn)
+        assert_same_table(sample, run_sql(on_sample, small_data))
+
     def test_sample_holds_whole_runs_with_the_features_of_the_whole_panel(
         self, spark, small_data, tables, location
     ):
