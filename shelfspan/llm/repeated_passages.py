@@ -148,8 +148,10 @@ def _shared_segments(texts: DataFrame, windows: Windows, shards: Shards) -> Data
         columns = anchors.view(np.int64), starts, lengths
         yield ids[order[offsets[:-1]]], *(lists(column[order], offsets) for column in columns)
 
+    # Where a record goes depends on its batch, so a task that is run again must form the same ones.
+    offered = map_batches(texts.sortWithinPartitions("doc_id"), offer, PARCELS)
     return shards.apply(
-        shards.apply(map_batches(texts, offer, PARCELS), decide, PARCELS),
+        shards.apply(offered, decide, PARCELS),
         list_by_document,
         "doc_id bigint, anchors array<bigint>, starts array<int>, lengths array<int>",
     )
@@ -241,6 +243,7 @@ def _search_segments(fetched: DataFrame, windows: Windows) -> DataFrame:
         yield ids[offsets[:-1]], lists(starts, offsets), lists(ends, offsets)
 
     segments = fetched.where(F.isnotnull("anchor")).join(crowded, "anchor", "left")
+    segments = segments.sortWithinPartitions(_PLACE)  # For the same batches when run again.
     settled = fetched.where(F.isnull("anchor")).select(_PLACE)
     spans = shards.apply(map_batches(segments, send_segments, PARCELS), search, PARCELS)
     spans = spans.union(map_batches(settled, send_spans, PARCELS))
