@@ -55,11 +55,13 @@ def fit_with_learned_variance(
     """The fitted model, and the variance and loss after each tree.
 
     The loss is the Laplace approximation of minus the marginal log-likelihood, per row. Trees are
-    added until they lower it by less than the share `tolerance` each. The fit warns if it reaches
-    `settings.n_trees` first.
+    added until each lowers it by less than the share `tolerance`, or by less than its leaves would
+    by chance. The fit warns if it reaches `settings.n_trees` first.
     """
     grower = DecisionTreeRegressor(labelCol="residual", **settings.tree_params)
     vectors = training_vectors(train, inputs, settings)
+    # A parameter that explains nothing still raises the log-likelihood by 1/2 on average.
+    by_chance = settings.effective.num_leaves / 2 / vectors.count()
     # One Newton step from log-odds of 0, where every row has the weight 1/4.
     trees = [grower.fit(vectors.selectExpr(VECTOR, "label - 0.5D AS residual"))]
     weights, variance, turns = [4.0], 1.0, []
@@ -70,7 +72,7 @@ def fit_with_learned_variance(
             loss, next_variance = _loss_and_variance(runs, variance)
             correlation = variance / (variance + _LOGISTIC_VARIANCE)
             turns.append(Turn(len(trees), variance, correlation, loss))
-            if _has_converged(turns, tolerance):
+            if _gain_per_tree(turns) < max(tolerance * loss, by_chance):
                 break
             if len(trees) >= settings.n_trees:
                 warnings.warn(f"The loss still falls after {len(trees)} trees", FitWarning, 2)
@@ -85,11 +87,11 @@ def fit_with_learned_variance(
     return MixedTrees(fixed_part, RUN_KEY, intercepts, variance), turns
 
 
-def _has_converged(turns: list[Turn], tolerance: float) -> bool:
+def _gain_per_tree(turns: list[Turn]) -> float:
     if len(turns) <= _JUDGED_TREES:
-        return False
-    before, now = turns[-1 - _JUDGED_TREES].marginal_log_loss, turns[-1].marginal_log_loss
-    return before - now < _JUDGED_TREES * tolerance * now
+        return math.inf
+    before, now = turns[-1 - _JUDGED_TREES], turns[-1]
+    return (before.marginal_log_loss - now.marginal_log_loss) / _JUDGED_TREES
 
 
 def _run_posteriors(scored: DataFrame, variance: float) -> DataFrame:

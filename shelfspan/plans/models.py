@@ -11,7 +11,7 @@ from shelfspan.jobs.training_data import TrainingTables
 from shelfspan.models import collinearity, crossed, intercepts, linear, tuning
 from shelfspan.models.joint_boosting import TURN_SCHEMA, fit_with_learned_variance
 from shelfspan.models.store import Model, load_model, save_model
-from shelfspan.models.trees import BoostedTrees
+from shelfspan.models.trees import DEFAULT_TREES, BoostedTrees, TreeSettings
 from shelfspan.operators.encoding import Transforms
 from shelfspan.operators.rules import PREDICTION, apply_rule, prefer_rule
 from shelfspan.plans.inputs import history_panel, train_features, train_for_scoring, unsaved_tables
@@ -95,12 +95,15 @@ def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @discarding_stages()
 def grid_search(
-    spark: SparkSession, data_dir: str, grid: Mapping[str, Sequence[float]] = tuning.SMALL_GRID
+    spark: SparkSession,
+    data_dir: str,
+    grid: Mapping[str, Sequence[float]] = tuning.SMALL_GRID,
+    settings: TreeSettings = DEFAULT_TREES,
 ) -> DataFrame:
     """The loss of each setting on each of five folds. The best is refitted and saved."""
     tuning.grid_points(grid)  # Refuses an unusable grid before any work.
     tables = unsaved_tables(spark, data_dir)
-    result = tuning.grid_search(tables.train, tables.inputs, grid)
+    result = tuning.grid_search(tables.train, tables.inputs, grid, settings)
     _save(spark, result.model, tables.transforms)
     return result.table(spark)
 
