@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shelfspan.llm.tasks import materialize
 from shelfspan.llm.words import FAMILY_KEYS
 
+MAX_BROADCAST_IDS = 2_000_000
+
 
 class Identified(NamedTuple):
     """A table with exactly one row per id, and how much it holds."""
@@ -57,10 +59,15 @@ def identify_documents(documents: DataFrame, all_columns: bool = False) -> Ident
 
 
 def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row, with all its columns, of each document whose verdict has `kept`."""
+    """One row, with all its columns, of each document whose verdict has `kept`.
+
+    The texts are shuffled only if more than `MAX_BROADCAST_IDS` documents go.
+    """
     others = [name for name in documents.columns if name not in ("doc_id", "text")]
     rows = identify(documents, "doc_id", "text", *others).rows
-    kept = rows.join(verdicts.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    dropped = verdicts.where("NOT kept").select("doc_id")
+    few = dropped.count() <= MAX_BROADCAST_IDS
+    kept = rows.join(F.broadcast(dropped) if few else dropped, "doc_id", "left_anti")
     return kept.select([quoted(name) for name in documents.columns])
 
 
