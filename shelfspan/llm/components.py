@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfspan.llm.arrays import joined_batches
 from shelfspan.llm.tasks import Batches, Columns, map_batches, materialize
 
-# How many links a task unites at once. More only save rounds.
+# How many links a task unites at once. More only save passes.
 LINKS_AT_ONCE = 1_000_000
 LINKS = "node bigint, root bigint"
 
@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Nodes that are the smallest of their component, or linked only to themselves, get no row.
 
-    In each round the links are shuffled by their first end, and every task replaces the links it
+    In each pass the links are shuffled by their first end, and every task replaces the links it
     gets by stars. A link to a node that has a parent of its own then skips to that parent. The
     centre of a star is its links' second end, as `unite` leaves it. So it is a shuffle key only in
     an aggregate that combines on the map side, and in a join that Spark can split.
