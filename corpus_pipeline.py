@@ -3,6 +3,11 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns of `documents`. Every result is stored before the next stage reads
 it, so that a lost executor costs only part of one stage.
+
+Every stage takes nulls in any column, texts of any length and empty tables, which give empty
+tables. Other columns than `doc_id`, `text`, `lang` and `n_chars` pass through whatever their names,
+up to the last stage. Of equal texts the smallest id stays. Rows without an id go, and rows that
+repeat one count once, except that `hide_secrets` treats each row on its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
