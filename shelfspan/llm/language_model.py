@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfspan.llm.arrays import bounded_batches, bytes_of, look_up, reduce_lists, runs, sum_by_key
 from shelfspan.llm.shards import PARCELS, Parcel, Shards, gather, open_parcels
-from shelfspan.llm.tasks import Batches, Columns, map_batches, materialize
+from shelfspan.llm.tasks import Batches, Columns, map_batches, materialize, temporary_tables
 from shelfspan.llm.words import Hashes, hash_words
 
 SLOT_BITS = 21
@@ -74,24 +74,22 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. `pairs` has the sorted keys and counts by shard and magnitude of count."""
+    """A fitted model. Its counts are in `frequent` or, by shard, in `pairs`."""
 
     shards: Shards
     pairs: DataFrame
-    smoothing: Broadcast[Smoothing]
-    # Keys and counts of all pairs whose count has at least this magnitude.
     frequent: Broadcast[list[np.ndarray]]
-    frequent_magnitude: int
+    smoothing: Broadcast[Smoothing]
+    leave_one_out: bool
 
-    def score(self, documents: DataFrame, leave_one_out: bool = False) -> DataFrame:
+    def score(self, documents: DataFrame) -> DataFrame:
         """For each `doc_id` whose `text` has words, their mean surprisal in nats.
 
         `log_perplexity` is that of the whole model. `log_word_perplexity` is that of its lower
         order alone, which counts contexts rather than occurrences and so is blind to copies.
-        For the documents that the model was fitted on, `leave_one_out` takes each pair out of the
-        counts while it is scored. Otherwise a text would vouch for itself.
         """
         shards, smoothing, frequent = self.shards, self.smoothing, self.frequent
+        leave_one_out = self.leave_one_out
 
         def sums(pairs: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
             offsets = runs(ids)
@@ -124,10 +122,8 @@ class LanguageModel:
             if scored:
                 yield shards.parcels(*sum_by_key(*gather(scored)))
 
-        # A pair that was counted once is as good as unseen when that occurrence is left out.
-        needed = F.col("kind").between(int(leave_one_out), self.frequent_magnitude - 1)
         questions = map_batches(documents.select("doc_id", "text"), score_frequent, PARCELS)
-        answers = shards.apply(questions.union(self.pairs.where(needed)), score_rest, PARCELS)
+        answers = shards.apply(questions.union(self.pairs), score_rest, PARCELS)
         totals = shards.add_up(answers, "doc_id bigint, n bigint, in_context bigint, alone bigint")
         steps = F.col("n") * _STEPS_PER_NAT
         return totals.select(
@@ -143,31 +139,36 @@ class LanguageModel:
 
 
 def fit_language_model(
-    documents: DataFrame, n_words: int, broadcast_pairs: int = 2**21
+    documents: DataFrame, n_words: int, leave_one_out: bool = False, broadcast_pairs: int = 2**21
 ) -> LanguageModel:
     """Count the word pairs of every `text`. Null texts are empty; no text gives a uniform model.
 
-    `n_words`, which may be an estimate, sets the number of shards. At most `broadcast_pairs` pairs
-    are scored without a shuffle. Neither changes a score.
+    A model with `leave_one_out` is for scoring these same documents. It takes each pair out of the
+    counts while that is scored, so that no text vouches for itself. `n_words`, which may be an
+    estimate, sets the number of shards, and at most `broadcast_pairs` pairs are scored without a
+    shuffle. Neither changes a score.
     """
     spark = documents.sparkSession
     shards = Shards.holding(spark, n_words)
-    counted = map_batches(documents.select("text"), partial(_count_pairs, shards), PARCELS)
-    pairs = materialize(shards.apply(counted, partial(_merge_pairs, shards), PARCELS), "word-pairs")
-
-    by_slot = map_batches(pairs, partial(_count_by_slot, shards), PARCELS)
-    smoothing = _collect_smoothing(shards.apply(by_slot, partial(_add_by_slot, shards), PARCELS))
-
-    sizes = dict(pairs.groupBy("kind").sum("n_records").collect())
-    magnitude = min(
-        least
-        for least in range(_COUNTS + 1)
-        if sum(size for kind, size in sizes.items() if kind >= least) <= broadcast_pairs
-    )
-    stored = pairs.where(F.col("kind") >= magnitude).toArrow()
-    frequent = _sorted_counts(open_parcels(stored.to_batches()))
+    with temporary_tables() as keep:
+        counted = map_batches(documents.select("text"), partial(_count_pairs, shards), PARCELS)
+        pairs = materialize(shards.apply(counted, partial(_merge_pairs, shards), PARCELS), "pairs")
+        by_slot = map_batches(pairs, partial(_count_by_slot, shards), PARCELS)
+        by_slot = shards.apply(by_slot, partial(_add_by_slot, shards), PARCELS)
+        smoothing = _collect_smoothing(by_slot)
+
+        sizes = dict(pairs.groupBy("kind").sum("n_records").collect())
+        magnitude = min(
+            least
+            for least in range(_COUNTS + 1)
+            if sum(size for kind, size in sizes.items() if kind >= least) <= broadcast_pairs
+        )
+        stored = pairs.where(F.col("kind") >= magnitude).toArrow()
+        frequent = _sorted_counts(open_parcels(stored.to_batches()))
+        # A pair that was counted once is as good as unseen when that occurrence is left out.
+        rest = keep(pairs.where(F.col("kind").between(int(leave_one_out), magnitude - 1)), "pairs")
     share = spark.sparkContext.broadcast
-    return LanguageModel(shards, pairs, share(smoothing), share(frequent), magnitude)
+    return LanguageModel(shards, rest, share(frequent), share(smoothing), leave_one_out)
 
 
 def pair_keys(texts: pa.Array) -> Hashes:

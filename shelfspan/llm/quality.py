@@ -68,8 +68,9 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     schema = f"doc_id bigint, lang string, {counts}, family array<bigint>"
     counted = materialize(map_batches(rows, _count, schema), "text-counts")
 
-    model = fit_language_model(rows, counted.agg(F.sum("n_words")).first()[0] or 0)
-    scores = materialize(model.score(rows, leave_one_out=True), "perplexities")
+    n_words = counted.agg(F.sum("n_words")).first()[0] or 0
+    model = fit_language_model(rows, n_words, leave_one_out=True)
+    scores = materialize(model.score(rows), "perplexities")
     model.release()
 
     too_short = F.col("n_words") < rules.min_words

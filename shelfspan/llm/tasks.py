@@ -1,5 +1,6 @@
 """Running Python on batches of rows, and keeping intermediate results no longer than needed."""
 
+import contextlib
 import functools
 import io
 import zipfile
@@ -53,14 +54,21 @@ def materialize(table: DataFrame, purpose: str) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, previous)
 
 
+@contextlib.contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the tables that a block stages, except those staged with the given function."""
+    outside = copy_context()
+    with discarding_stages():
+        yield functools.partial(outside.run, materialize)
+
+
 def materialized[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make a function stage the table that it returns, and remove those it staged on the way."""
 
     @functools.wraps(build)
     def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
-        outside = copy_context()
-        with discarding_stages():
-            return outside.run(materialize, build(*args, **kwargs), build.__name__.strip("_"))
+        with temporary_tables() as keep:
+            return keep(build(*args, **kwargs), build.__name__.strip("_"))
 
     return run
 

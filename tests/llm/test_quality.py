@@ -64,10 +64,10 @@ def test_perplexity_equals_the_textbook_formula(spark, texts, leave_one_out, bro
         return -math.log(smoothed(followers, word, pair_discounts, alone))
 
     table = documents(spark, texts)
-    model = fit_language_model(table, 1000, broadcast_pairs)
+    model = fit_language_model(table, 1000, leave_one_out, broadcast_pairs)
     assert tuple(model.smoothing.value.pair_discounts) != FALLBACK_DISCOUNTS
     assert len(model.frequent.value[0]) <= broadcast_pairs
-    found = by_id(model.score(table, leave_one_out), "log_perplexity")
+    found = by_id(model.score(table), "log_perplexity")
     for doc_id, text in texts.items():
         expected = np.mean([surprisal(*pair) for pair in pairs_of(text)])
         assert found[doc_id][0] == pytest.approx(expected, abs=1e-3)
