@@ -37,7 +37,7 @@ class QualityRules:
     max_repeat_percent: int = 50
     # A band reaches so many interquartile ranges of log-perplexity beyond the quartiles.
     lower_fence: float = 2.0
-    upper_fence: float = 2.0
+    upper_fence: float = 1.5
     # A mean over n words is noisy, so the band is wider by this many nats over the root of n.
     noise_allowance: float = 8.0
     # A language with fewer different documents has no band.
@@ -56,7 +56,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     from the quartiles of its documents that pass the counts, with near copies counted once;
     `lower_perplexity` and `upper_perplexity` give it for the length of the document. A text with
     many copies is easy to predict without being bad, so one below the band is rejected only if its
-    words, regardless of context, are also unusually predictable. `rejection` names the first
+    `word_perplexity`, which ignores context, is unusually low too. `rejection` names the first
     failed rule, and `kept` is true if there is none.
 
     A null text is empty: its counts are 0 and its perplexity is null. A null `lang` is a language
@@ -95,6 +95,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
         rejection.isNull().alias("kept"),
         rejection.alias("rejection"),
         F.exp("log_perplexity").alias("perplexity"),
+        F.exp("log_word_perplexity").alias("word_perplexity"),
         F.exp(lower).alias("lower_perplexity"),
         F.exp(upper).alias("upper_perplexity"),
     )
