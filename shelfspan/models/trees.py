@@ -30,7 +30,6 @@ class TreeSettings(FitRows):
     num_leaves: int = 32
     min_leaf_rows: int = 50
     max_bins: int = 32
-    partition_rows: int = 15_000
 
     def __post_init__(self) -> None:
         super().__post_init__()

@@ -16,6 +16,7 @@ from shelfspan.columns import (
     SPLIT,
     WEEK,
 )
+from shelfspan.models.trees import TreeSettings
 from shelfspan.plans.index import named_queries
 from shelfspan.plans.sql import statement
 from shelfspan.session import side_by_side
@@ -49,10 +50,14 @@ def data_dir(data_root):
 
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
-    """All queries, run side by side because a fit of this size leaves most cores idle."""
+    """All queries, run side by side because a fit of this size leaves most cores idle.
+
+    Only the search departs from its own settings: its 21 fits grow 5 trees each.
+    """
 
     def run(name):
-        return named_queries()[name](spark, data_dir).toArrow().to_pandas()
+        options = {"settings": TreeSettings(n_trees=5)} if name == "grid_search" else {}
+        return named_queries()[name](spark, data_dir, **options).toArrow().to_pandas()
 
     runs = [partial(run, name) for name in COLUMNS]
     return dict(zip(COLUMNS, side_by_side(spark, runs, len(runs)), strict=True))
