@@ -79,25 +79,30 @@ class ToxicityModel:
 
 @discarding_stages()
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, prior: float = 1.0, min_evidence: float = 13.0
+    documents: DataFrame,
+    labels: DataFrame,
+    prior: float = 1.0,
+    min_evidence: float = 13.0,
+    max_examples: int = 1_000_000,
 ) -> ToxicityModel:
-    """Learn from all documents that have a `toxic` label of 0 or 1; null labels are left out.
+    """Learn from the documents that have a `toxic` label of 0 or 1; null labels are left out.
+
+    If there are more than `max_examples`, at most so many are drawn by a hash of their id. With
+    that bound the labels can be broadcast, and no text is shuffled.
 
     Near copies count once. The calibration is fitted on the same documents, each scored without
     its own counts. A `doc_id` with differing labels counts as toxic. With no labels every score is
     0.5, and with labels of one class all scores are near that class.
     """
-    known = labels.where(F.col("toxic").cast("int").isin(0, 1))
-    known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     texts = identify(documents, "doc_id", "text").rows
     labelled = map_batches(
-        texts.join(known, "doc_id"),
+        texts.join(F.broadcast(_draw_labels(labels, max_examples)), "doc_id"),
         _with_family,
         "doc_id bigint, text string, toxic int, family array<bigint>",
     )
     labelled = materialize(labelled, "labelled")
-    examples = labelled.join(one_per_family(labelled), "doc_id").select("toxic", "text")
-    examples = materialize(examples, "examples")
+    distinct = materialize(one_per_family(labelled), "examples")
+    examples = labelled.join(F.broadcast(distinct), "doc_id").select("toxic", "text")
 
     n_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     lexicon = fit_lexicon(examples, n_bytes, prior, min_evidence)
@@ -107,6 +112,17 @@ def fit_toxicity(
     return replace(model, **_fit_curve(found.select(model.evidence().alias("evidence"), "toxic")))
 
 
+def _draw_labels(labels: DataFrame, limit: int) -> DataFrame:
+    toxic = F.col("toxic").cast("int")
+    known = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
+    known = drawn = materialize(known, "labels")
+    share = 1.0
+    while (n_drawn := drawn.count()) > limit:
+        share *= 0.99 * limit / n_drawn
+        drawn = known.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 < share)
+    return drawn
+
+
 def _with_family(batches: Batches) -> Iterator[Columns]:
     for batch in bounded_batches(batches, _BATCH_BYTES):
         keys = family_keys(hash_words(*bytes_of(batch["text"])))

@@ -73,6 +73,17 @@ def test_without_labels_every_score_is_even(spark):
     assert scores == {1: (0.5,), 2: (0.5,)}
 
 
+def test_a_bound_on_the_examples_still_lets_every_document_be_scored(spark):
+    generator = random.Random(6)
+    texts = {n: prose(generator, 30) + " grobnik" * (n % 4 == 0) for n in range(600)}
+    table = documents(spark, texts)
+    labels = table.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")
+    bounded, whole = (fit_toxicity(table, labels, max_examples=limit) for limit in (150, 600))
+    assert bounded.lexicon.value.log_odds.max() < whole.lexicon.value.log_odds.max() - 1
+    scores = by_id(bounded.score(table), "score")
+    assert {n: score > 0.5 for n, (score,) in scores.items()} == {n: n % 4 == 0 for n in texts}
+
+
 def test_held_out_documents_are_classified_well(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
