@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspan.llm.arrays import bounded_batches, bytes_of, look_up, reduce_lists, runs, sum_by_key
-from shelfspan.llm.shards import PARCELS, Parcel, Shards, gather, open_parcels
+from shelfspan.llm.shards import PARCELS, CompactColumns, Parcel, Shards, gather, open_parcels
 from shelfspan.llm.tasks import Batches, Columns, map_batches, materialize, temporary_tables
 from shelfspan.llm.words import Hashes, hash_words
 
@@ -41,15 +41,14 @@ _COUNTS, _UNSCORED, _SCORED = 63, 64, 65
 
 @dataclass(frozen=True)
 class Smoothing:
-    """All that the probability of a pair depends on besides its own count; arrays are by slot."""
+    """All that the probability of a pair depends on besides its own count."""
 
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
-    # How often the word precedes another, and the sum of the discounts of those pairs.
-    context_counts: np.ndarray
-    context_mass: np.ndarray
-    # How many different words the word follows; over all words, their sum and their discounts'.
-    continuations: np.ndarray
+    # Three arrays: how often a word precedes another, the sum of the discounts of those pairs, and
+    # how many different words it follows.
+    by_slot: list[np.ndarray]
+    # The sum of the last array, and of its discounts.
     n_pair_types: int
     word_mass: float
 
@@ -58,17 +57,18 @@ class Smoothing:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each pair's second word after its first, and regardless of it."""
         contexts, words = _slots_of(pairs)
+        context_counts, context_mass, continuations = self.by_slot
         own = int(leave_one_out)
         counts = np.maximum(counts, own)
         alone = _interpolate(
-            self.continuations[words],
+            continuations[words],
             own * (counts == 1),
             self.n_pair_types,
             self.word_mass,
             self.word_discounts,
             1 / N_SLOTS,
         )
-        totals, mass = self.context_counts[contexts], self.context_mass[contexts]
+        totals, mass = context_counts[contexts], context_mass[contexts]
         return _interpolate(counts, own, totals, mass, self.pair_discounts, alone), alone
 
 
@@ -164,7 +164,7 @@ def fit_language_model(
             if sum(size for kind, size in sizes.items() if kind >= least) <= broadcast_pairs
         )
         stored = pairs.where(F.col("kind") >= magnitude).toArrow()
-        frequent = _sorted_counts(open_parcels(stored.to_batches()))
+        frequent = CompactColumns(_sorted_counts(open_parcels(stored.to_batches())))
         # A pair that was counted once is as good as unseen when that occurrence is left out.
         rest = keep(pairs.where(F.col("kind").between(int(leave_one_out), magnitude - 1)), "pairs")
     share = spark.sparkContext.broadcast
@@ -254,9 +254,7 @@ def _collect_smoothing(by_slot: DataFrame) -> Smoothing:
     return Smoothing(
         pair_discounts,
         word_discounts,
-        totals,
-        mass.astype(np.float32),
-        continuations,
+        CompactColumns([totals, mass.astype(np.float32), continuations]),
         int(continuations.sum()),
         float(word_discounts[classes] @ words_by_count),
     )

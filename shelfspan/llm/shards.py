@@ -37,6 +37,13 @@ class Parcel(NamedTuple):
     columns: list[np.ndarray]
 
 
+class CompactColumns(list):
+    """A list of arrays that is compressed like a parcel while it is sent or stored."""
+
+    def __reduce__(self) -> tuple:
+        return _unpack, (_pack(self),)
+
+
 @dataclass(frozen=True)
 class Shards:
     """A division of all keys among `count` tasks.
@@ -130,7 +137,8 @@ def _pack(columns: Iterable[np.ndarray]) -> bytes:
         ascending = column.dtype.kind in "iu" and bool((column[1:] >= column[:-1]).all())
         if ascending:
             column = np.diff(column, prepend=column.dtype.type(0))
-        planes = zstandard.compress(column.view(np.uint8).reshape(len(column), -1).T.tobytes(), 1)
+        by_significance = column.view(np.uint8).reshape(-1, column.itemsize).T
+        planes = zstandard.compress(by_significance.tobytes(), 1)
         parts += [_COLUMN_HEADER.pack(column.dtype.str.encode(), ascending, len(planes)), planes]
     return b"".join(parts)
 
