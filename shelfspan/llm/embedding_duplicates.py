@@ -3,7 +3,8 @@
 Equal vectors are folded into one with a weight. The others are compared within the leaves that they
 reach, exactly and in double precision. A close pair meets in many leaves, but is counted only in
 the first, which any task can work out from the two vectors. So a leaf emits a count and a spanning
-forest instead of pairs. A leaf too large for one task is compared block against block.
+forest instead of pairs. A leaf too large for one task is compared block against block. If it is
+large because of a group of near copies, these form a clique, and its blocks need not meet.
 """
 
 import functools
@@ -17,13 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspan.llm.arrays import overlaps, whole_groups
+from shelfspan.llm.cliques import NO_CLIQUE, clique_links, find_centres, with_cliques
 from shelfspan.llm.components import connected_components, find_roots
 from shelfspan.llm.inputs import identify
-from shelfspan.llm.projection_forest import PATH_BITS, Forest
+from shelfspan.llm.projection_forest import PATH_BITS, Forest, by_dimension, unit_vectors
 from shelfspan.llm.tasks import Batches, Columns, map_batches, materialize, materialized
 
 _LEAF = ["dimension", "leaf"]
 _TILE = [*_LEAF, "low_block", "high_block"]
+# In a leaf of more blocks than this, a clique is worth looking for.
+_CROWDED_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,8 @@ class CosineRule:
     # These bound the memory of a task and the shuffle files that exist at once, not the result.
     block_size: int = 1024
     trees_per_pass: int = 3
+    # So many of the largest leaves give the centre of a clique. This changes only the cost.
+    max_cliques: int = 256
 
     def __post_init__(self) -> None:
         if not (0 < self.min_cosine <= 1 and 0 < self.miss_chance < 1 and 0 <= self.spill < 1):
@@ -65,9 +71,10 @@ def group_similar_embeddings(embeddings: DataFrame, rule: CosineRule = CosineRul
         distinct.count(), rule.leaf_size, rule.spill, rule.min_cosine, rule.miss_chance, rule.seed
     )
 
+    vectors = _mark_cliques(distinct, forest, rule)
     passes = itertools.batched(range(forest.n_trees), rule.trees_per_pass)
-    found = [materialize(_search(distinct, forest, trees, rule), "leaf-links") for trees in passes]
-    found = functools.reduce(DataFrame.union, found)
+    found = [materialize(_search(vectors, forest, trees, rule), "leaf-links") for trees in passes]
+    found = functools.reduce(DataFrame.union, found, clique_links(vectors))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_others"))
     components = connected_components(found.select("node", "root").where("node <> root"))
 
@@ -93,49 +100,87 @@ def _has_direction(vector: Column) -> Column:
     return ~F.array_contains(vector, float("nan")) & (largest > 0) & (largest < float("inf"))
 
 
+def _mark_cliques(distinct: DataFrame, forest: Forest, rule: CosineRule) -> DataFrame:
+    sizes = _route(distinct, forest, (0,)).groupBy(_LEAF).count()
+    crowded = sizes.where(F.col("count") > _CROWDED_BLOCKS * rule.block_size)
+    largest = crowded.orderBy(F.desc("count"), *_LEAF).take(rule.max_cliques)
+    if not largest:
+        return distinct.withColumn("clique", F.lit(NO_CLIQUE))
+    centres = find_centres(distinct, forest, [(row.dimension, row.leaf) for row in largest])
+    return materialize(with_cliques(distinct, centres, rule.min_cosine), "cliques")
+
+
+def _route(vectors: DataFrame, forest: Forest, trees: tuple[int, ...], *carried: str) -> DataFrame:
+    """`carried`, `dimension` and `leaf` for every leaf of these trees that each vector reaches."""
+
+    def route(batches: Batches) -> Iterator[Columns]:
+        for dimension, batch, units in by_dimension(batches):
+            for tree in trees:
+                numbers, leaves = forest.leaves(units, [tree])
+                columns = (batch[name].take(numbers) for name in carried)
+                yield *columns, np.full(len(leaves), dimension), leaves
+
+    types = dict(vectors.dtypes)
+    schema = "".join(f"{name} {types[name]}, " for name in carried) + "dimension int, leaf bigint"
+    return map_batches(vectors.select(sorted({"embedding", *carried})), route, schema)
+
+
 def _search(
-    distinct: DataFrame, forest: Forest, trees: tuple[int, ...], rule: CosineRule
+    vectors: DataFrame, forest: Forest, trees: tuple[int, ...], rule: CosineRule
 ) -> DataFrame:
     """Rows of `node`, the `root` of its component in a leaf, and the `n_links` first seen there."""
 
-    def route(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            dimensions = batch["embedding"].value_lengths().to_numpy()
-            for dimension in set(dimensions.tolist()):
-                alike = batch.filter(dimensions == dimension)
-                vectors = _unit_vectors(alike["embedding"])
-                for tree in trees:
-                    numbers, leaves = forest.leaves(vectors, [tree])
-                    yield *alike.take(numbers).columns, np.full(len(leaves), dimension), leaves
-
     def compare(batches: Batches) -> Iterator[Columns]:
         for batch, bounds in whole_groups(batches, *_TILE):
             for start, end in itertools.pairwise(bounds):
                 yield _compare_tile(batch[start:end], forest, rule.min_cosine)
 
-    columns = ", ".join(f"{name} {kind}" for name, kind in distinct.dtypes)
-    routed = map_batches(distinct, route, f"{columns}, dimension int, leaf bigint")
-    sizes = routed.groupBy(_LEAF).agg(F.ceil(F.count("*") / rule.block_size).alias("n_blocks"))
-    routed = routed.join(materialize(sizes.where("n_blocks > 1"), "large-leaves"), _LEAF, "left")
+    large = _large_leaves(_route(vectors, forest, trees, "clique"), rule.block_size)
+    routed = _route(vectors, forest, trees, *vectors.columns)
+    tiled = _deal_tiles(routed.join(materialize(large, "large-leaves"), _LEAF, "left"))
+    placed = tiled.select(*vectors.columns, *_TILE, "block").repartition(*_TILE)
+    placed = placed.sortWithinPartitions(*_TILE, "node")
+    return map_batches(placed, compare, "node bigint, root bigint, n_links bigint")
+
+
+def _large_leaves(routed: DataFrame, block_size: int) -> DataFrame:
+    """For each leaf of several blocks: its `main` clique, and the blocks for it and the rest."""
+    share = F.when(F.col("clique") != NO_CLIQUE, F.struct("count", "clique"))
+    sizes = routed.groupBy(*_LEAF, "clique").count()
+    sizes = sizes.groupBy(_LEAF).agg(F.sum("count").alias("n"), F.max(share).alias("largest"))
+    in_main = F.coalesce("largest.count", F.lit(0))
+    return sizes.where(F.col("n") > block_size).select(
+        *_LEAF,
+        F.col("largest.clique").alias("main"),
+        F.ceil(in_main / block_size).alias("n_main"),
+        F.ceil((F.col("n") - in_main) / block_size).alias("n_rest"),
+    )
+
 
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    paired = routed.withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
-    paired = paired.withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    tiled = paired.withColumns(
+def _deal_tiles(routed: DataFrame) -> DataFrame:
+    """Put each vector in a `block`, and in each pair of blocks but those within the main clique."""
+    routed = routed.fillna({"n_main": 0, "n_rest": 1}).where("n_rest > 0")
+    in_main, dealt = F.col("clique") == F.col("main"), F.xxhash64("node")
+    n_main, n_rest = F.col("n_main"), F.col("n_rest")
+    block = F.when(in_main, n_rest + F.pmod(dealt, n_main)).otherwise(F.pmod(dealt, n_rest))
+    n_partners = F.when(in_main, n_rest).otherwise(n_rest + n_main)
+    paired = routed.withColumn("block", block)
+    paired = paired.withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+    return paired.withColumns(
         {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
     )
-    placed = tiled.drop("other", "n_blocks").repartition(*_TILE)
-    placed = placed.sortWithinPartitions(*_TILE, "node")
-    return map_batches(placed, compare, "node bigint, root bigint, n_links bigint")
 
 
 def _compare_tile(tile: pa.RecordBatch, forest: Forest, min_cosine: float) -> Columns:
     """Compare the vectors of a block with each other, or those of two blocks across."""
     leaf, low_block, high_block = (tile[name][0].as_py() for name in _TILE[1:])
-    vectors, blocks = _unit_vectors(tile["embedding"]), tile["block"].to_numpy()
+    vectors = unit_vectors(tile["embedding"])
+    blocks, cliques = tile["block"].to_numpy(), tile["clique"].to_numpy()
     close = np.triu(vectors @ vectors.T >= min_cosine, 1)
     if low_block != high_block:
         close &= blocks != blocks[:, None]
+    if (cliques != NO_CLIQUE).any():
+        close &= (cliques != cliques[:, None]) | (cliques == NO_CLIQUE)
     involved = np.flatnonzero(close.any(axis=0) | close.any(axis=1))
     if not len(involved):
         return []
@@ -147,10 +192,3 @@ def _compare_tile(tile: pa.RecordBatch, forest: Forest, min_cosine: float) -> Co
     n_links = new @ weights + weights @ new
     roots = nodes[find_roots(len(nodes), *np.nonzero(new))]
     return [column[n_links > 0] for column in (nodes, roots, n_links)]
-
-
-def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
-    vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors / np.sqrt((vectors**2).sum(axis=1, keepdims=True))

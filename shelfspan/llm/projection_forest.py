@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from shelfspan.llm.arrays import mix
 
@@ -69,6 +70,25 @@ def separation_chance(cosine: float, spill: float) -> float:
     return float(np.trapezoid(parting * np.exp(-(z**2) / 2), z) * math.sqrt(2 / math.pi))
 
 
+def unit_vectors(embeddings: pa.Array) -> np.ndarray:
+    """Equally long lists that are finite and not zero, as rows of length 1 in double precision."""
+    vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
+    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return vectors / np.sqrt((vectors**2).sum(axis=1, keepdims=True))
+
+
+def by_dimension(
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
+    """Split batches by the length of `embedding`: that length, the rows and their unit vectors."""
+    for batch in batches:
+        dimensions = batch["embedding"].value_lengths().to_numpy()
+        for dimension in np.unique(dimensions).tolist():
+            alike = batch.filter(dimensions == dimension)
+            yield dimension, alike, unit_vectors(alike["embedding"])
+
+
 @functools.lru_cache(maxsize=64)
 def _planes(seed: int, tree: int, depth: int, dimension: int) -> np.ndarray:
     generator = np.random.default_rng([seed, tree])

@@ -3,10 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shelfspan.llm import embedding_duplicates
 from shelfspan.llm.embedding_duplicates import CosineRule, group_similar_embeddings
 from shelfspan.llm.projection_forest import Forest, separation_chance
+from shelfspan.sources.scratch import stage
 from shelfspan.sources.small import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, untidy
@@ -18,6 +21,17 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def exact_groups(vectors):
+    close = unit(vectors.astype(float)) @ unit(vectors.astype(float)).T >= 0.95
+    roots = brute_force.components(range(len(vectors)), zip(*np.nonzero(close)))
+    return {node: (close[node].sum() - 1, root, node == root) for node, root in roots.items()}
+
+
+def embeddings(spark, vectors):
+    rows = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})
+    return stage(spark.createDataFrame(rows), "embeddings")
+
+
 def test_a_split_without_spill_parts_a_pair_by_its_angle():
     assert separation_chance(0.95, 0) == pytest.approx(math.acos(0.95) / math.pi, rel=1e-3)
 
@@ -39,12 +53,36 @@ def test_links_and_groups_equal_brute_force(spark, rule):
     centres = unit(generator.normal(size=(150, 32)))
     around = centres[[*range(150), *range(60), *[0] * 150]] + generator.normal(0, 0.035, (360, 32))
     vectors = np.vstack([around, around[[1] * 100]]).astype(np.float32)
-    close = unit(vectors.astype(float)) @ unit(vectors.astype(float)).T >= 0.95
-    roots = brute_force.components(range(len(vectors)), zip(*np.nonzero(close)))
-    expected = {node: (close[node].sum() - 1, root, node == root) for node, root in roots.items()}
+    found = group_similar_embeddings(untidy(embeddings(spark, vectors)), rule)
+    assert by_id(found, *RESULT) == exact_groups(vectors)
+
+
+def test_cliques_keep_their_links_with_each_other_and_with_their_fringe(spark):
+    generator = np.random.default_rng(2)
+    first, away = np.linalg.qr(generator.normal(size=(32, 2)))[0].T
+    second = 0.96 * first + 0.28 * away
+    clouds = [(first, 0.015, 400), (second, 0.015, 300), (first, 0.04, 60), (0, 1, 100)]
+    vectors = np.vstack([generator.normal(centre, noise, (n, 32)) for centre, noise, n in clouds])
+    vectors = generator.permutation(np.vstack([vectors, vectors[::20]])).astype(np.float32)
+    rule = CosineRule(leaf_size=200, block_size=32)
+    found = group_similar_embeddings(embeddings(spark, vectors), rule)
+    assert by_id(found, *RESULT) == exact_groups(vectors)
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    n_copies, n_dealt, deal = 40_000, [], embedding_duplicates._deal_tiles
+    generator = np.random.default_rng(3)
+    copies = generator.normal(unit(generator.normal(size=(1, 32))), 0.01, (n_copies, 32))
+    vectors = np.vstack([copies, generator.normal(size=(500, 32))]).astype(np.float32)
+
+    def deal_and_count(routed):
+        n_dealt.append(deal(routed).count() / routed.count())
+        return deal(routed)
 
-    table = small_table(spark, enumerate(vectors.tolist()), "vec_id bigint, embedding array<float>")
-    assert by_id(group_similar_embeddings(untidy(table), rule), *RESULT) == expected
+    monkeypatch.setattr(embedding_duplicates, "_deal_tiles", deal_and_count)
+    found = group_similar_embeddings(embeddings(spark, vectors)).where("n_links > 0")
+    assert found.groupBy("n_links", "component_id").count().collect() == [(39_999, 0, n_copies)]
+    assert max(n_dealt) < 2
 
 
 def test_vectors_without_a_direction_link_with_nothing(spark):
