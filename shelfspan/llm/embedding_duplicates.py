@@ -181,14 +181,18 @@ def _compare_tile(tile: pa.RecordBatch, forest: Forest, min_cosine: float) -> Co
         close &= blocks != blocks[:, None]
     if (cliques != NO_CLIQUE).any():
         close &= (cliques != cliques[:, None]) | (cliques == NO_CLIQUE)
-    involved = np.flatnonzero(close.any(axis=0) | close.any(axis=1))
-    if not len(involved):
-        return []
-
-    numbers, leaves = forest.leaves(vectors[involved], range((leaf >> PATH_BITS) + 1))
-    met_before = overlaps(numbers[leaves < leaf], leaves[leaves < leaf], len(involved)) > 0
-    new = close[np.ix_(involved, involved)] & ~met_before
-    nodes, weights = (tile[name].to_numpy()[involved] for name in ("node", "weight"))
-    n_links = new @ weights + weights @ new
-    roots = nodes[find_roots(len(nodes), *np.nonzero(new))]
+
+    # Most close pairs have met in one of the first trees, so the later ones are seldom consulted.
+    members = np.arange(len(tile))
+    for tree in range((leaf >> PATH_BITS) + 1):
+        involved = np.flatnonzero(close.any(axis=0) | close.any(axis=1))
+        if not len(involved):
+            return []
+        members, close = members[involved], close[np.ix_(involved, involved)]
+        numbers, leaves = forest.leaves(vectors[members], [tree])
+        close &= overlaps(numbers[leaves < leaf], leaves[leaves < leaf], len(members)) == 0
+
+    nodes, weights = (tile[name].to_numpy()[members] for name in ("node", "weight"))
+    n_links = close @ weights + weights @ close
+    roots = nodes[find_roots(len(nodes), *np.nonzero(close))]
     return [column[n_links > 0] for column in (nodes, roots, n_links)]

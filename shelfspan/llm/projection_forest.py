@@ -49,7 +49,7 @@ class Forest:
         for tree in trees:
             rows, paths = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
             for planes in _planes(self.seed, tree, self.depth, vectors.shape[1]):
-                sides = (vectors[rows] * planes[mix(paths) % PLANES_PER_LEVEL]).sum(axis=1)
+                sides = np.vecdot(vectors[rows], planes[mix(paths) % PLANES_PER_LEVEL])
                 left, right = sides < self.spill, sides >= -self.spill
                 rows = np.append(rows[left], rows[right])
                 paths = np.append(2 * paths[left], 2 * paths[right] + 1)
@@ -92,4 +92,4 @@ def by_dimension(
 @functools.lru_cache(maxsize=64)
 def _planes(seed: int, tree: int, depth: int, dimension: int) -> np.ndarray:
     generator = np.random.default_rng([seed, tree])
-    return generator.standard_normal((depth, PLANES_PER_LEVEL, dimension), np.float32)
+    return generator.standard_normal((depth, PLANES_PER_LEVEL, dimension), np.float32).astype(float)
