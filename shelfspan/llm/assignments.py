@@ -3,6 +3,10 @@
 It reads `name = "value"` with the operators, quotes and type annotations of the common languages,
 unquoted values as in YAML, INI and shell files, and `<name>value</name>`. Values may be sums of
 literals and of names that were assigned earlier, and may hold `${name}`.
+
+A name also gets a value without an operator: from `#define` and `ENV`, from calls such as
+`setName("value")` and `getenv("name", "value")`, and from neighbouring fields `name` and `value`.
+Connection strings and URLs hold further pairs inside a literal.
 """
 
 import re
@@ -11,12 +15,15 @@ from typing import NamedTuple
 
 _NAME = r"[A-Za-z_$@][\w.$-]*+"
 _TYPE = r"&?(?i:string|str|bytes|text|final|optional|secretstr)\b[\w\[\]?]*+"
-_OPERATOR = re.compile(r"[:=>]")
+_OPERATOR = re.compile(r""":|=|>|\(["']|#define|ENV""")
 _LINE_END = re.compile(r"\n|\Z")
 _TARGET = re.compile(
     rf"""
     (?<![\w.$@-]) -{{0,2}} (?P<name>{_NAME}) ["'`]? \]? [ \t]*+
     (?: :? [ \t]*+ {_TYPE} [ \t]*+ = | := | => | = | : ) (?![=:]|//)
+    | \b (?i:define|set|put|get|add) \w*+ \( ["'] (?P<argument>{_NAME}) ["'] , (?=[ \t]*+["'])
+    | \b (?:[Ss]et|[Ww]ith) (?P<setter>[A-Z_]\w*+) \( (?=["'])
+    | (?: \#define | \bENV ) [ \t]++ (?P<directive>{_NAME}) (?=[ \t]++[^=\s])
     | < (?P<tag>{_NAME}) > (?P<content>[^<\s]++) (?=</(?P=tag)>)
     """,
     re.VERBOSE | re.ASCII,
@@ -36,6 +43,15 @@ _PLUS = re.compile(r"\s*+\+\s*+|[ \t]++\.[ \t]++|[ \t]*+\\\r?\n\s*+")
 _NEXT_STRING = re.compile(r"""\s*+(?=["'])""")
 _STATEMENT_END = re.compile(r"[ \t]*+(?:[\r\n;&#})]|,[ \t]*+[\r\n]|--?\w|\Z)")
 _PLACEHOLDER = re.compile(r"\$?\{(\w++)\}|\$(\w++)")
+_BLOCK_OPENING = re.compile(r"[ \t]++[|>][+-]?[ \t]*+\r?\n(?=(?P<indent> ++)\S)")
+_BLOCK = re.compile(r"( ++)(?P<content>[^\r\n]*+(?:\r?\n\1[^\r\n]*+)*+)")
+_INNER_PAIR = re.compile(r"""(?<=[;&?"'])(?P<name>[\w.-]++)=(?P<value>[^\s;&=][^\s;&]*+)""")
+_URL_PASSWORD = re.compile(r"://[^\s:/@]*+:(?P<value>[^\s/@]++)@")
+
+# Fields that name a setting, and those that then give its value.
+_NAMING_FIELDS = frozenset({"name", "key"})
+_VALUE_FIELDS = frozenset({"value", "default"})
+_MAX_FIELD_GAP = 80
 
 
 class Literal(NamedTuple):
@@ -55,7 +71,10 @@ class Assignment(NamedTuple):
 
 
 def read_assignments(text: str) -> list[Assignment]:
-    """All assignments in order. A name in a value refers to its latest assignment so far."""
+    """All assignments in order, then the pairs inside literals and URLs.
+
+    A name in a value refers to its latest assignment so far.
+    """
     assignments, latest, position = [], {}, 0
     # Most lines of a corpus are prose, so only those with an operator are read.
     while operator := _OPERATOR.search(text, position):
@@ -63,16 +82,52 @@ def read_assignments(text: str) -> list[Assignment]:
         line_end = _LINE_END.search(text, operator.end()).start()
         while target := _TARGET.search(text, position, line_end):
             assignment, position = _read_value(text, target, latest)
+            if assignments and (name := _setting_name(text, assignments[-1], target)):
+                assignments[-1].literals.clear()
+                assignment = assignment._replace(name=name)
             latest[assignment.name] = len(assignments)
             assignments.append(assignment)
         position = max(position, line_end)
-    return assignments
+    return [*assignments, *_inner_pairs(text, assignments)]
+
+
+def _setting_name(text: str, previous: Assignment, target: re.Match) -> str | None:
+    """The name that a field `value` stands for, as in `<add key="name" value="...">`."""
+    names_one = previous.name.lower() in _NAMING_FIELDS and len(previous.literals) == 1
+    if not names_one or (target["name"] or "").lower() not in _VALUE_FIELDS:
+        return None
+    start, end, _ = previous.literals[0]
+    return text[start:end] if target.start() - end <= _MAX_FIELD_GAP else None
+
+
+def _inner_pairs(text: str, assignments: list[Assignment]) -> Iterator[Assignment]:
+    """The fields of connection strings and URL queries, and the passwords of URLs."""
+    pairs = [
+        (pair["name"], pair)
+        for assignment in assignments
+        for literal in assignment.literals
+        for pair in _INNER_PAIR.finditer(text, literal.start, literal.end)
+    ]
+    for name, pair in [*pairs, *(("password", url) for url in _URL_PASSWORD.finditer(text))]:
+        if not _PLACEHOLDER.fullmatch(pair["value"]):
+            yield Assignment(name, [Literal(*pair.span("value"), True)], [])
+
+
+def _block_scalar(text: str, target: re.Match) -> Literal | None:
+    """The lines that YAML indents under `name: |`."""
+    opening = _BLOCK_OPENING.match(text, target.end())
+    if opening and len(opening["indent"]) >= target.start() - text.rfind("\n", 0, target.start()):
+        return Literal(*_BLOCK.match(text, opening.end()).span("content"), True)
+    return None
 
 
 def _read_value(text: str, target: re.Match, latest: dict[str, int]) -> tuple[Assignment, int]:
-    """The assignment that begins with `target`, and where it ends."""
+    """The assignment that begins with `target`, and where the next one may begin."""
     if target["tag"]:
         return Assignment(target["tag"], [Literal(*target.span("content"), True)], []), target.end()
+    name = target[target.lastgroup]
+    if block := _block_scalar(text, target):
+        return Assignment(name, [block], []), block.start
     literals, sources, end = [], [], target.end()
     for term in _terms(text, end):
         value, bare, end = term[term.lastgroup], term.lastgroup == "bare", term.end()
@@ -84,7 +139,7 @@ def _read_value(text: str, target: re.Match, latest: dict[str, int]) -> tuple[As
         if not _PLACEHOLDER.fullmatch(value):
             delimited = not bare or _STATEMENT_END.match(text, end) is not None
             literals.append(Literal(*term.span(term.lastgroup), delimited))
-    return Assignment(target["name"], literals, sources), end
+    return Assignment(name, literals, sources), end
 
 
 def _terms(text: str, position: int) -> Iterator[re.Match]:
