@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
     }
-    session = start_session("local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = start_session("local[*,2]", settings)
     yield session
     session.stop()
 
