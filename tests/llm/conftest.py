@@ -2,6 +2,8 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
+from pyspark.sql.classic.dataframe import DataFrame
 
 from shelfspan.llm.queries import BYTE_TOKENIZER
 from shelfspan.llm.token_ids import tokenizer_path
@@ -16,3 +18,21 @@ def byte_tokenizer() -> str:
 def stored_texts(small_data) -> dict[int, str]:
     table = pq.read_table(f"{small_data}/documents.parquet")
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+
+
+@pytest.fixture(params=["steady", "retried"])
+def attempts(request, monkeypatch) -> str:
+    """Runs a test twice: as it is, and with each step's first task lost after all its work."""
+    map_in_arrow = DataFrame.mapInArrow
+
+    def map_and_fail_once(table, work, schema):
+        def run(batches):
+            yield from work(batches)
+            if TaskContext.get().partitionId() == TaskContext.get().attemptNumber() == 0:
+                raise OSError("A failure made up for the test")
+
+        return map_in_arrow(table, run, schema)
+
+    if request.param == "retried":
+        monkeypatch.setattr(DataFrame, "mapInArrow", map_and_fail_once)
+    return request.param

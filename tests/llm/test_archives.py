@@ -87,6 +87,7 @@ def source(tmp_path):
     return str(folder)
 
 
+@pytest.mark.usefixtures("attempts")
 def test_conversion_stores_each_payload_once(spark, source, tmp_path):
     more = small_table(spark, [[None], ["b.arc"], ["empty.arc"]], "file string")
     files = list_files(spark, source, "*.arc*").union(more).selectExpr("file", "1 AS revisits")

@@ -44,6 +44,7 @@ def test_secret_spans_are_listed_by_start_and_kind(spark, tmp_path):
     }
 
 
+@pytest.mark.usefixtures("attempts")
 def test_token_checksums_of_stored_documents(spark, small_data, stored_texts, byte_tokenizer):
     encode = Tokenizer.from_file(byte_tokenizer).encode
     ids = {key: np.array([*encode(text).ids, 0], ID) for key, text in stored_texts.items()}
@@ -65,6 +66,7 @@ def test_byte_pair_digests_of_stored_documents(spark, small_data, stored_texts):
         assert found[doc_id] == (len(ids), sha256(np.array(ids, ID).tobytes()), sha256(decoded))
 
 
+@pytest.mark.usefixtures("attempts")
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, byte_tokenizer):
     generator = random.Random(7)
     clean = [prose(generator, 200) for _ in range(40)]
