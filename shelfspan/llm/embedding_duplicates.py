@@ -1,10 +1,12 @@
 """Grouping embeddings that are near duplicates by cosine, with a random-projection forest.
 
-Equal vectors are folded into one with a weight. The others are compared within the leaves that they
-reach, exactly and in double precision. A close pair meets in many leaves, but is counted only in
-the first, which any task can work out from the two vectors. So a leaf emits a count and a spanning
-forest instead of pairs. A leaf too large for one task is compared block against block. If it is
-large because of a group of near copies, these form a clique, and its blocks need not meet.
+Equal vectors are folded, by a 128-bit digest, into one with a weight. The others are compared in
+the leaves that they reach, exactly and in double precision. A close pair meets in many leaves, but
+is counted only in the first, which any task can work out from the two vectors. So a leaf emits a
+count and a spanning forest instead of pairs.
+
+A leaf too large for one task is compared block against block. If it is large because of a group of
+near copies, these form a clique, whose blocks need not meet.
 """
 
 import functools
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfspan.llm.arrays import overlaps, whole_groups
 from shelfspan.llm.cliques import NO_CLIQUE, clique_links, find_centres, with_cliques
 from shelfspan.llm.components import connected_components, find_roots
-from shelfspan.llm.inputs import identify
+from shelfspan.llm.inputs import identify, later_copies
 from shelfspan.llm.projection_forest import PATH_BITS, Forest, by_dimension, unit_vectors
 from shelfspan.llm.tasks import Batches, Columns, map_batches, materialize, materialized
 
@@ -62,11 +64,7 @@ def group_similar_embeddings(embeddings: DataFrame, rule: CosineRule = CosineRul
     columns are ignored, and no rows give no rows.
     """
     rows = identify(embeddings, "vec_id", "embedding").rows
-    usable = rows.where(_has_direction(F.col("embedding")))
-    distinct = usable.groupBy("embedding").agg(
-        F.min("vec_id").alias("node"), F.count("*").alias("weight")
-    )
-    distinct = materialize(distinct, "distinct-vectors")
+    distinct, copies = _fold_copies(rows.where(_has_direction(F.col("embedding"))))
     forest = Forest.plan(
         distinct.count(), rule.leaf_size, rule.spill, rule.min_cosine, rule.miss_chance, rule.seed
     )
@@ -80,11 +78,12 @@ def group_similar_embeddings(embeddings: DataFrame, rule: CosineRule = CosineRul
 
     nodes = distinct.join(degrees, "node", "left").join(components, "node", "left")
     nodes = nodes.select(
-        "embedding",
+        "node",
         (F.col("weight") - 1 + F.coalesce("n_others", F.lit(0))).alias("n_links"),
         F.coalesce("root", "node").alias("root"),
     )
-    linked = rows.join(materialize(nodes.where("n_links > 0"), "linked"), "embedding", "left")
+    members = rows.join(copies, "vec_id", "left").withColumn("node", F.coalesce("first", "vec_id"))
+    linked = members.join(materialize(nodes.where("n_links > 0"), "linked"), "node", "left")
     component = F.coalesce("root", "vec_id")
     return linked.select(
         "vec_id",
@@ -100,6 +99,16 @@ def _has_direction(vector: Column) -> Column:
     return ~F.array_contains(vector, float("nan")) & (largest > 0) & (largest < float("inf"))
 
 
+def _fold_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct vector as a `node` with a `weight`, and the `first` id of each later copy."""
+    digest = F.concat_ws(" ", *(F.xxhash64(F.lit(seed), "embedding") for seed in range(2)))
+    digests = materialize(rows.select("vec_id", digest.alias("digest")), "digests")
+    copies = materialize(later_copies(digests, "digest", F.col("vec_id")).drop("digest"), "copies")
+    weights = copies.groupBy("first").agg(F.count("*") + 1).union(copies.select("vec_id", F.lit(0)))
+    nodes = rows.toDF("node", "embedding").join(weights.toDF("node", "weight"), "node", "left")
+    return materialize(nodes.fillna({"weight": 1}).where("weight > 0"), "distinct-vectors"), copies
+
+
 def _mark_cliques(distinct: DataFrame, forest: Forest, rule: CosineRule) -> DataFrame:
     sizes = _route(distinct, forest, (0,)).groupBy(_LEAF).count()
     crowded = sizes.where(F.col("count") > _CROWDED_BLOCKS * rule.block_size)
