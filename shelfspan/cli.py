@@ -149,7 +149,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the distinct rows of the weekly CSV files that land in a folder."""
-    job = deliveries.load_week_files(stream_folder(spark, args.weeks), args.out, args.every)
+    job = deliveries.load_week_lines(stream_folder(spark, args.weeks), args.out, args.every)
     job.finish().show(truncate=False)
 
 

@@ -4,8 +4,13 @@ Files become rows of `file_id`, `header` and `line`, whether they lie in a folde
 texts. Lines are then parsed one by one, so a large file is shared among many tasks.
 """
 
-from collections.abc import Iterable, Mapping
+import io
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import pairwise
 
+import pyarrow as pa
+from pyarrow.compute import run_end_encode
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspan.columns import REJECTION
@@ -89,9 +94,37 @@ def lines_of_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A stream of the texts of the CSV files that land in a folder, with the path as `file_id`."""
-    texts = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES).text(path, wholetext=True)
-    return texts.selectExpr("_metadata.file_path AS file_id", "value AS csv_text")
+    """A stream of the lines of the CSV files that land in a folder, with the path as `file_id`.
+
+    A large file is split among tasks. A stream cannot be joined with its own first lines, so a
+    task that starts inside a file fetches the header itself, through PyArrow.
+    """
+
+    def fetch_top(uri: str) -> str:
+        system, name = FileSystem.from_uri(uri)
+        with io.TextIOWrapper(system.open_input_stream(name), "utf-8-sig", "replace") as file:
+            return next(line for line in file if line != "\n").rstrip("\n")
+
+    def add_tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = top = None
+        for batch in batches:
+            for start, end in pairwise([0, *run_end_encode(batch["split"]).run_ends.to_pylist()]):
+                (first,) = batch[start : start + 1].to_pylist()
+                if first["split"] != split:
+                    split, start = first["split"], start + first["at_top"]
+                    top = first["line"] if first["at_top"] else fetch_top(first["file_id"])
+                body = batch[start:end].select(["file_id", "line"])
+                yield body.append_column("top", pa.repeat(top, len(body)))
+
+    lines = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES).text(path)
+    lines = lines.where(f"value NOT IN ('', {_BYTE_ORDER_MARK})").selectExpr(
+        "_metadata.file_path AS file_id",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+        "_metadata.file_block_start = 0 AS at_top",
+        "value AS line",
+    )
+    headed = lines.mapInArrow(add_tops, "file_id string, line string, top string")
+    return headed.selectExpr("file_id", f"{_header(_without_mark('top'))} AS header", "line")
 
 
 def parse_lines(lines: DataFrame, layout: Mapping[str, str]) -> DataFrame:

@@ -21,13 +21,18 @@ _RECEIVED_DATE = "date_from_unix_date(int(floor(unix_seconds(received_at) / 8640
 
 
 def load_week_files(files: DataFrame, location: str, every: str | None = None) -> StreamingJob:
+    """`load_week_lines` for a stream that holds each file as one text."""
+    return load_week_lines(lines_of_texts(files), location, every)
+
+
+def load_week_lines(lines: DataFrame, location: str, every: str | None = None) -> StreamingJob:
     """Keep each distinct row of the weekly CSV files once, with how often it was sent."""
-    lines = parse_lines(lines_of_texts(files), WEEK_LAYOUT)
+    parsed = parse_lines(lines, WEEK_LAYOUT)
     values = [name.lower() for name in WEEK_LAYOUT]
     copies = {"n_copies": "count(*)", "first_file_id": "min(file_id)"}
-    state = accepted(lines).groupBy(values).agg(*named(copies))
-    table = KeyedTable(files.sparkSession, location, values)
-    return start_job(state, table.replace, table, every, rejected_lines(lines))
+    state = accepted(parsed).groupBy(values).agg(*named(copies))
+    table = KeyedTable(lines.sparkSession, location, values)
+    return start_job(state, table.replace, table, every, rejected_lines(parsed))
 
 
 def upsert_feed(feed: DataFrame, location: str, every: str | None = None) -> StreamingJob:

@@ -106,12 +106,29 @@ def test_file_that_lands_in_a_folder_again_adds_copies_but_no_rows(spark, small_
     for turn in (1, 2):
         for row in stored_rows(small_data, "week_files"):
             (landing / f"{turn}-{row['file_id']}.csv").write_bytes(row["csv_text"].encode())
-        job = deliveries.load_week_files(stream_folder(spark, str(landing)), str(tmp_path / "out"))
+        job = deliveries.load_week_lines(stream_folder(spark, str(landing)), str(tmp_path / "out"))
         expected = f"""SELECT * EXCLUDE (first_file_id) REPLACE ({turn} * n_copies AS n_copies)
             FROM ({statement("stream_week_csv")})"""
         assert_same_table(job.finish().drop("first_file_id"), run_sql(expected, small_data))
 
 
+def test_large_streamed_file_is_split_and_each_part_gets_the_header(spark, tmp_path):
+    landing, header = tmp_path / "landing place", 'key,"a, b"'
+    landing.mkdir()
+    body = [header if number == 5000 else f"{number},x" for number in range(10_000)]
+    text = "\r\n".join(["\N{BYTE ORDER MARK}", header, *body])
+    (landing / "large.csv").write_bytes(text.encode())
+    (landing / "bare.csv").write_text("another,header")
+    lines = stream_folder(spark, str(landing)).selectExpr("*", "spark_partition_id() AS task")
+    writer = lines.writeStream.trigger(availableNow=True)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    rows = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert sorted(row.line for row in rows) == sorted(body)
+    assert {tuple(row.header) for row in rows} == {("key", "a, b")}
+    assert len({row.task for row in rows}) >= 4
+
+
 def test_job_without_input_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "week_feed.parquet").mkdir()
     result = start(spark, "stream_run_features", tmp_path).finish()
