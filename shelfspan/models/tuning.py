@@ -149,6 +149,8 @@ def grid_search(
         return mean_log_loss(model.score(folded.where(f"fold = {fold}")), "label")
 
     fits = list(product(dict.fromkeys(each.effective for each in candidates), folds))
+    # The longest fits start first, so that none of them is left to run alone at the end.
+    fits.sort(key=lambda fit: -fit[0].n_trees * fit[0].depth)
     pending = [partial(loss_on, *fit) for fit in fits]
     losses = dict(zip(fits, side_by_side(train.sparkSession, pending, fits_at_once), strict=True))
     trials, means = [], {}
