@@ -1,10 +1,13 @@
 """An interpolated modified Kneser-Ney model of word pairs (Chen and Goodman, 1998).
 
-Every pair of neighbouring words in the corpus is counted and none is pruned. The counts stay in a
-table of sorted hash arrays, one set for each shard, that grows with the corpus. Scoring sends each
-pair to its shard. Only two things are broadcast, both of bounded size: the most frequent pairs,
-which would otherwise flood their shards, and three figures for each of a fixed number of word
-slots. Words are hashed into these slots, so rare words may share one.
+Every word and every pair of neighbouring words is counted on its own, told apart by 64-bit hashes,
+and none is pruned. The counts stay in tables of sorted arrays, one set for each shard, that grow
+with the corpus. Only the most frequent words and pairs, which would otherwise flood their shards,
+are broadcast.
+
+The code of a broadcast word, a common one, is its rank, which compresses well. That of any other,
+a rare one, is its hash. A pair with a rare word is counted and scored in that word's shard, so
+only a pair of two rare words has to visit a second one.
 """
 
 from __future__ import annotations
@@ -20,64 +23,86 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspan.llm.arrays import bounded_batches, bytes_of, look_up, reduce_lists, runs, sum_by_key
+from shelfspan.llm.arrays import (
+    bounded_batches,
+    bytes_of,
+    look_up,
+    mix,
+    reduce_lists,
+    runs,
+    sum_by_key,
+)
 from shelfspan.llm.shards import PARCELS, CompactColumns, Parcel, Shards, gather, open_parcels
 from shelfspan.llm.tasks import Batches, Columns, map_batches, materialize, temporary_tables
 from shelfspan.llm.words import Hashes, hash_words
 
-SLOT_BITS = 21
-N_SLOTS = 2**SLOT_BITS
-START_SLOT = 0
+# The code of what comes before the first word of a text.
+START = 0
 
 # Discounts for counts of 0, 1, 2 and more, where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
+# Two ranks side by side stay below the code of any rare word.
+_RANK_BITS = 24
+_RANKS, _FIRST_RARE = 2**_RANK_BITS, 4**_RANK_BITS
 # Surprisals are summed in whole steps, so that the order of the terms cannot change a sum.
 _STEPS_PER_NAT = 4096
 _BATCH_BYTES = 4 * 2**20
-# Kinds of parcel. Those up to `_COUNTS` hold stored counts of that binary magnitude.
-_COUNTS, _UNSCORED, _SCORED = 63, 64, 65
+# The discount that applies to counts of 1 to 4 and more.
+_CLASSES = [1, 2, 3, 3, 3]
+# Kinds of parcel. Those from 0 to `_COUNTS` hold stored counts of that binary magnitude. Pairs with
+# a rare word are never broadcast, and come before them.
+_RARE_SINGLES, _RARE_REPEATS, _COUNTS = -2, -1, 63
+_COMMON_WORDS, _RARE_WORDS, _TALLIES, _UNSCORED, _HALF_SCORED, _SCORED = range(64, 70)
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """All that the probability of a pair depends on besides its own count."""
+    """What the probabilities of all pairs share, and the figures of the common words."""
 
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
-    # Three arrays: how often a word precedes another, the sum of the discounts of those pairs, and
-    # how many different words it follows.
-    by_slot: list[np.ndarray]
-    # The sum of the last array, and of its discounts.
+    # Three arrays by rank: how often a word precedes another, the sum of the discounts of those
+    # pairs, and how many different words it follows.
+    by_rank: list[np.ndarray]
+    # Over all words, common or rare: the sum of that last figure, and of its discounts.
     n_pair_types: int
     word_mass: float
+    n_word_types: int
 
     def probabilities(
-        self, pairs: np.ndarray, counts: np.ndarray, leave_one_out: bool
+        self,
+        counts: np.ndarray,
+        totals: np.ndarray,
+        mass: np.ndarray,
+        continuations: np.ndarray,
+        leave_one_out: bool,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each pair's second word after its first, and regardless of it."""
-        contexts, words = _slots_of(pairs)
-        context_counts, context_mass, continuations = self.by_slot
+        """The probability of each pair's second word after its first, and regardless of it.
+
+        `totals` and `mass` belong to the first word and `continuations` to the second. The lowest
+        order is uniform over the counted words and one more, which stands for any unseen word.
+        """
         own = int(leave_one_out)
         counts = np.maximum(counts, own)
         alone = _interpolate(
-            continuations[words],
+            continuations,
             own * (counts == 1),
             self.n_pair_types,
             self.word_mass,
             self.word_discounts,
-            1 / N_SLOTS,
+            1 / (self.n_word_types + 1),
         )
-        totals, mass = context_counts[contexts], context_mass[contexts]
         return _interpolate(counts, own, totals, mass, self.pair_discounts, alone), alone
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. Its counts are in `frequent` or, by shard, in `pairs`."""
+    """A fitted model. What it knows of a pair or word is broadcast or, by shard, in `stored`."""
 
     shards: Shards
-    pairs: DataFrame
+    stored: DataFrame
+    ranks: Broadcast[list[np.ndarray]]
     frequent: Broadcast[list[np.ndarray]]
     smoothing: Broadcast[Smoothing]
     leave_one_out: bool
@@ -88,42 +113,73 @@ class LanguageModel:
         `log_perplexity` is that of the whole model. `log_word_perplexity` is that of its lower
         order alone, which counts contexts rather than occurrences and so is blind to copies.
         """
-        shards, smoothing, frequent = self.shards, self.smoothing, self.frequent
+        shards, ranks, smoothing, frequent = self.shards, self.ranks, self.smoothing, self.frequent
         leave_one_out = self.leave_one_out
 
-        def sums(pairs: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
+        def sums(chosen: np.ndarray | slice, ids: np.ndarray, *figures: np.ndarray) -> Parcel:
+            ids, figures = ids[chosen], [each[chosen] for each in figures]
             offsets = runs(ids)
             steps = [
                 reduce_lists(np.add, np.rint(np.log(each) * -_STEPS_PER_NAT).astype(int), offsets)
-                for each in smoothing.value.probabilities(pairs, counts, leave_one_out)
+                for each in smoothing.value.probabilities(*figures, leave_one_out)
             ]
-            return [ids[offsets[:-1]], np.diff(offsets), *steps]
+            return Parcel(_SCORED, [ids[offsets[:-1]], np.diff(offsets), *steps])
 
         def score_frequent(batches: Batches) -> Iterator[Columns]:
+            totals, mass, continuations = smoothing.value.by_rank
             for batch in bounded_batches(batches, _BATCH_BYTES):
-                keys = pair_keys(batch["text"])
-                ids = np.repeat(batch["doc_id"].to_numpy(), keys.lengths)
-                counts = look_up(*frequent.value, keys.values)
+                codes = _word_codes(batch["text"], ranks.value)
+                keys, partners = _pairs_of(codes)
+                ids = np.repeat(batch["doc_id"].to_numpy(), codes.lengths)
+                counts = look_up(*frequent.value, keys)
                 known = counts > 0
-                scored = sums(keys.values[known], counts[known], ids[known])
-                yield shards.parcels(*scored, kind=_SCORED)
-                yield shards.parcels(keys.values[~known], ids[~known], kind=_UNSCORED)
+                contexts, words = _words_of(keys[known], partners[known])
+                figures = counts[known], totals[contexts], mass[contexts], continuations[words]
+                yield shards.parcels(*sums(slice(None), ids[known], *figures).columns, kind=_SCORED)
+                for part in _common_and_rare(keys):
+                    part &= ~known
+                    yield shards.parcels(keys[part], partners[part], ids[part], kind=_UNSCORED)
 
         def score_rest(parcels: Iterator[Parcel]) -> Iterator[Columns]:
-            table, scored = _sorted_counts([]), []
+            by_rank, table, scored = smoothing.value.by_rank, _sorted_counts([]), []
+            held, by_hash = np.zeros(0, np.uint64), [each[:0] for each in by_rank]
+
+            def figure(number: int, codes: np.ndarray) -> np.ndarray:
+                rare = codes >= _FIRST_RARE
+                found = by_rank[number][np.where(rare, START, codes)]
+                found[rare] = look_up(held, by_hash[number], codes[rare])
+                return found
+
             for kind, some in itertools.groupby(parcels, lambda each: max(each.kind, _COUNTS)):
                 if kind == _COUNTS:
-                    table = _sorted_counts(some)
+                    keys, partners, counts = gather(some)
+                    table = sum_by_key(_pair_hashes(keys, partners), counts)
+                elif kind == _RARE_WORDS:
+                    held, *columns = sum_by_key(*gather(some))
+                    by_hash = _word_figures(smoothing.value.pair_discounts, *columns)
                 elif kind == _UNSCORED:
-                    for _, (pairs, ids) in some:
-                        scored.append(Parcel(_SCORED, sums(pairs, look_up(*table, pairs), ids)))
+                    for several in itertools.batched(some, 16):
+                        keys, partners, ids = gather(several)
+                        counts = look_up(*table, _pair_hashes(keys, partners))
+                        contexts, words = _words_of(keys, partners)
+                        continuations, away = figure(2, words), partners >= _FIRST_RARE
+                        figures = counts, figure(0, contexts), figure(1, contexts), continuations
+                        scored.append(sums(~away, ids, *figures))
+                        onward = (each[away] for each in (contexts, ids, counts, continuations))
+                        yield shards.parcels(*onward, kind=_HALF_SCORED)
+                elif kind == _HALF_SCORED:
+                    for _, (contexts, ids, counts, continuations) in some:
+                        figures = counts, figure(0, contexts), figure(1, contexts), continuations
+                        scored.append(sums(slice(None), ids, *figures))
                 else:
                     scored.extend(some)
             if scored:
-                yield shards.parcels(*sum_by_key(*gather(scored)))
+                yield shards.parcels(*sum_by_key(*gather(scored)), kind=_SCORED)
 
         questions = map_batches(documents.select("doc_id", "text"), score_frequent, PARCELS)
-        answers = shards.apply(questions.union(self.pairs), score_rest, PARCELS)
+        answers = shards.apply(questions.union(self.stored), score_rest, PARCELS)
+        rare_words = self.stored.where(F.col("kind") == _RARE_WORDS)
+        answers = shards.apply(answers.union(rare_words), score_rest, PARCELS)
         totals = shards.add_up(answers, "doc_id bigint, n bigint, in_context bigint, alone bigint")
         steps = F.col("n") * _STEPS_PER_NAT
         return totals.select(
@@ -136,48 +192,45 @@ class LanguageModel:
         """Free the broadcast parts, once all scores have been stored."""
         self.smoothing.destroy()
         self.frequent.destroy()
+        self.ranks.destroy()
 
 
 def fit_language_model(
-    documents: DataFrame, n_words: int, leave_one_out: bool = False, broadcast_pairs: int = 2**21
+    documents: DataFrame,
+    n_words: int,
+    leave_one_out: bool = False,
+    broadcast_pairs: int = 2**21,
+    broadcast_words: int = 2**20,
 ) -> LanguageModel:
     """Count the word pairs of every `text`. Null texts are empty; no text gives a uniform model.
 
     A model with `leave_one_out` is for scoring these same documents. It takes each pair out of the
     counts while that is scored, so that no text vouches for itself. `n_words`, which may be an
-    estimate, sets the number of shards, and at most `broadcast_pairs` pairs are scored without a
-    shuffle. Neither changes a score.
+    estimate, sets the number of shards. At most `broadcast_pairs` pairs and `broadcast_words` words
+    are looked up without a shuffle. None of these three changes a score.
     """
-    spark = documents.sparkSession
-    shards = Shards.holding(spark, n_words)
+    if not 0 <= broadcast_words < _RANKS:
+        raise ValueError(f"Between 0 and {_RANKS - 1} words can be broadcast")
+    spark, texts, kind = documents.sparkSession, documents.select("text"), F.col("kind")
+    shards, share = Shards.holding(spark, n_words), spark.sparkContext.broadcast
+    ranks = share(_rank_words(texts, shards, broadcast_words))
+    n_ranks = len(ranks.value[0]) + 1
     with temporary_tables() as keep:
-        counted = map_batches(documents.select("text"), partial(_count_pairs, shards), PARCELS)
+        counted = map_batches(texts, partial(_count_pairs, shards, ranks), PARCELS)
         pairs = materialize(shards.apply(counted, partial(_merge_pairs, shards), PARCELS), "pairs")
-        by_slot = map_batches(pairs, partial(_count_by_slot, shards), PARCELS)
-        by_slot = shards.apply(by_slot, partial(_add_by_slot, shards), PARCELS)
-        smoothing = _collect_smoothing(by_slot)
-
-        sizes = dict(pairs.groupBy("kind").sum("n_records").collect())
-        magnitude = min(
-            least
-            for least in range(_COUNTS + 1)
-            if sum(size for kind, size in sizes.items() if kind >= least) <= broadcast_pairs
-        )
-        stored = pairs.where(F.col("kind") >= magnitude).toArrow()
-        frequent = CompactColumns(_sorted_counts(open_parcels(stored.to_batches())))
-        # A pair that was counted once is as good as unseen when that occurrence is left out.
-        rest = keep(pairs.where(F.col("kind").between(int(leave_one_out), magnitude - 1)), "pairs")
-    share = spark.sparkContext.broadcast
-    return LanguageModel(shards, rest, share(frequent), share(smoothing), leave_one_out)
+        words = map_batches(pairs, partial(_count_by_word, shards, n_ranks), PARCELS)
+        words = materialize(shards.apply(words, partial(_add_by_word, shards), PARCELS), "words")
+        smoothing = _collect_smoothing(words, n_ranks)
 
-
-def pair_keys(texts: pa.Array) -> Hashes:
-    """For each word of each text, the slot of the word before it and its own, as one number."""
-    words = hash_words(*bytes_of(texts))
-    slots = np.maximum(words.values >> (64 - SLOT_BITS), START_SLOT + 1)
-    contexts = np.roll(slots, 1)
-    contexts[words.offsets[:-1][words.lengths > 0]] = START_SLOT
-    return Hashes(contexts << SLOT_BITS | slots, words.offsets)
+        magnitude, most = _most_frequent(pairs, broadcast_pairs)
+        frequent = _sorted_counts(Parcel(0, [keys, counts]) for _, (keys, _, counts) in most)
+        rest = pairs.where(kind < magnitude)
+        if leave_one_out:
+            # A pair that was counted once is as good as unseen when that occurrence is left out.
+            rest = rest.where(~kind.isin(0, _RARE_SINGLES))
+        stored = keep(rest.union(words.where(kind == _RARE_WORDS)), "counts")
+    frequent = share(CompactColumns(frequent))
+    return LanguageModel(shards, stored, ranks, frequent, share(smoothing), leave_one_out)
 
 
 def estimate_discounts(counts_of_counts: list[int]) -> np.ndarray:
@@ -207,63 +260,167 @@ def _interpolate(
     return np.where(totals > 0, smoothed, lower_order)
 
 
-def _count_pairs(shards: Shards, batches: Batches) -> Iterator[Columns]:
+def _rank_words(texts: DataFrame, shards: Shards, limit: int) -> list[np.ndarray]:
+    """The ascending hashes of up to `limit` most frequent words, and their ranks from 1."""
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for batch in bounded_batches(batches, _BATCH_BYTES):
+            hashes = np.sort(hash_words(*bytes_of(batch["text"])).values)
+            offsets = runs(hashes)
+            yield shards.parcels(hashes[offsets[:-1]], np.diff(offsets).astype(np.int32))
+
+    def merge(parcels: Iterator[Parcel]) -> Iterator[Columns]:
+        hashes, counts = _sorted_counts(parcels)
+        return _parcels_by_kind(shards, np.frexp(counts)[1] - 1, hashes, counts)
+
+    with temporary_tables():
+        counted = shards.apply(map_batches(texts, count, PARCELS), merge, PARCELS)
+        _, most = _most_frequent(materialize(counted, "vocabulary"), limit)
+        hashes, counts = _sorted_counts(most)
+    ranks = np.zeros(len(hashes), np.uint32)
+    ranks[np.argsort(-counts, kind="stable")] = np.arange(1, len(hashes) + 1)
+    return CompactColumns([hashes, ranks])
+
+
+def _most_frequent(counts: DataFrame, limit: int) -> tuple[int, Iterator[Parcel]]:
+    """The least magnitude that at most `limit` stored counts reach, and the parcels of those."""
+    sizes = dict(counts.groupBy("kind").sum("n_records").collect())
+    magnitude = min(
+        least
+        for least in range(_COUNTS + 1)
+        if sum(size for kind, size in sizes.items() if kind >= least) <= limit
+    )
+    return magnitude, open_parcels(counts.where(F.col("kind") >= magnitude).toArrow().to_batches())
+
+
+def _word_codes(texts: pa.Array, ranks: list[np.ndarray]) -> Hashes:
+    hashes, offsets = hash_words(*bytes_of(texts))
+    found = look_up(*ranks, hashes)
+    rare_codes = np.where(hashes < _FIRST_RARE, ~hashes, hashes)
+    return Hashes(np.where(found > 0, found, rare_codes), offsets)
+
+
+def _pairs_of(codes: Hashes) -> tuple[np.ndarray, np.ndarray]:
+    """Each word with the one before it, as a key that decides the shard and a partner.
+
+    Two common words share the key and have no partner. Otherwise the key is the last rare word,
+    and the partner is the word before it or, shifted beyond the ranks, the common word after it.
+    """
+    words, contexts = codes.values, np.roll(codes.values, 1)
+    contexts[codes.offsets[:-1][codes.lengths > 0]] = START
+    rare = [words >= _FIRST_RARE, contexts >= _FIRST_RARE]
+    keys = np.select(rare, [words, contexts], contexts << _RANK_BITS | words)
+    return keys, np.select(rare, [contexts, words << _RANK_BITS], np.uint64(0))
+
+
+def _words_of(keys: np.ndarray, partners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of the first and the second word of each pair."""
+    forms = [keys < _FIRST_RARE, (partners >= _RANKS) & (partners < _FIRST_RARE)]
+    contexts = np.select(forms, [keys >> _RANK_BITS, keys], partners)
+    return contexts, np.select(forms, [keys & (_RANKS - 1), partners >> _RANK_BITS], keys)
+
+
+def _pair_hashes(keys: np.ndarray, partners: np.ndarray) -> np.ndarray:
+    """One number for each pair. Without a partner it is the key itself."""
+    return keys + mix(partners)
+
+
+def _common_and_rare(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two sorts of pair travel apart, as hashes would spoil the compression of ranks."""
+    return keys < _FIRST_RARE, keys >= _FIRST_RARE
+
+
+def _sum_pairs(keys: np.ndarray, partners: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    hashes = _pair_hashes(keys, partners)
+    order = np.argsort(hashes)
+    offsets = runs(hashes[order])
+    firsts = order[offsets[:-1]]
+    return [keys[firsts], partners[firsts], reduce_lists(np.add, counts[order], offsets, np.int64)]
+
+
+def _count_pairs(shards: Shards, ranks: Broadcast, batches: Batches) -> Iterator[Columns]:
     for batch in bounded_batches(batches, _BATCH_BYTES):
-        keys = np.sort(pair_keys(batch["text"]).values)
-        offsets = runs(keys)
-        yield shards.parcels(keys[offsets[:-1]], np.diff(offsets).astype(np.int32))
+        codes = _word_codes(batch["text"], ranks.value)
+        keys, partners, counts = _sum_pairs(*_pairs_of(codes), np.ones(len(codes.values), np.int8))
+        for part in _common_and_rare(keys):
+            yield shards.parcels(keys[part], partners[part], counts[part].astype(np.int32))
 
 
 def _merge_pairs(shards: Shards, parcels: Iterator[Parcel]) -> Iterator[Columns]:
-    keys, counts = _sorted_counts(parcels)
-    magnitudes = np.frexp(counts)[1] - 1
-    for magnitude in np.flatnonzero(np.bincount(magnitudes)):
-        chosen = magnitudes == magnitude
-        yield shards.parcels(keys[chosen], counts[chosen], kind=int(magnitude))
-
-
-def _count_by_slot(shards: Shards, batches: Batches) -> Iterator[Columns]:
-    """By slot: its count as a context, its predecessors, and its followers by count up to 5."""
-    totals, types = np.zeros(N_SLOTS, np.int64), np.zeros(6 * N_SLOTS, np.int32)
-    for _, (keys, counts) in open_parcels(batches):
-        contexts, words = _slots_of(keys)
-        np.add.at(totals, contexts, counts)
-        np.add.at(types, words, np.int32(1))
-        np.add.at(types, np.minimum(counts, 5) * N_SLOTS + contexts, np.int32(1))
-    used = np.flatnonzero((totals > 0) | (types[:N_SLOTS] > 0))
-    yield shards.parcels(used.astype(np.int32), totals[used], *types.reshape(6, -1)[:, used])
-
-
-def _add_by_slot(shards: Shards, parcels: Iterator[Parcel]) -> Iterator[Columns]:
+    keys, partners, counts = _sum_pairs(*gather(parcels))
+    rare_kinds = np.where(counts == 1, _RARE_SINGLES, _RARE_REPEATS)
+    kinds = np.where(keys < _FIRST_RARE, np.frexp(counts)[1] - 1, rare_kinds)
+    return _parcels_by_kind(shards, kinds, keys, partners, counts)
+
+
+def _parcels_by_kind(shards: Shards, kinds: np.ndarray, *columns: np.ndarray) -> Iterator[Columns]:
+    for kind in np.unique(kinds):
+        chosen = kinds == kind
+        yield shards.parcels(*(column[chosen] for column in columns), kind=int(kind))
+
+
+def _count_by_word(shards: Shards, n_ranks: int, batches: Batches) -> Iterator[Columns]:
+    """By word: its count as a context, its predecessors, and its followers by count up to 5."""
+
+    def add(sums: np.ndarray, contexts: np.ndarray, counts: np.ndarray, words: np.ndarray) -> None:
+        width, cells, contexts = sums.shape[1], sums.ravel(), contexts.astype(np.int64)
+        np.add.at(cells, contexts, counts)
+        np.add.at(cells, width + words.astype(np.int64), 1)
+        np.add.at(cells, (1 + np.minimum(counts, 5)) * width + contexts, 1)
+
+    by_rank = np.zeros((7, n_ranks), np.int64)
+    for _, (keys, partners, counts) in open_parcels(batches):
+        contexts, words = _words_of(keys, partners)
+        first, second = contexts >= _FIRST_RARE, words >= _FIRST_RARE
+        add(by_rank, contexts[~first], counts[~first], words[~second])
+        rare, places = np.unique(np.append(contexts[first], words[second]), return_inverse=True)
+        by_hash, n_first = np.zeros((7, len(rare)), np.int64), first.sum()
+        add(by_hash, places[:n_first], counts[first], places[n_first:])
+        yield shards.parcels(rare, *by_hash)
+    used = np.flatnonzero(by_rank[:2].any(axis=0))
+    yield shards.parcels(used.astype(np.uint64), *by_rank[:, used])
+
+
+def _add_by_word(shards: Shards, parcels: Iterator[Parcel]) -> Iterator[Columns]:
+    """The sums of a shard's words, and a tally of its words and pairs by count up to 5."""
     so_far = []
     for some in itertools.batched(parcels, 16):
         so_far = [Parcel(0, sum_by_key(*gather([*so_far, *some])))]
-    yield shards.parcels(*gather(so_far))
-
-
-def _collect_smoothing(by_slot: DataFrame) -> Smoothing:
-    totals, types = np.zeros(N_SLOTS, np.float32), np.zeros((6, N_SLOTS), np.int32)
-    for _, (slots, counts, *columns) in open_parcels(by_slot.toArrow().to_batches()):
-        totals[slots], types[:, slots] = counts, columns
-    continuations, followers = types[0].copy(), types[1:]
+    codes, _, continuations, *followers = columns = gather(so_far)
+    kinds = np.where(codes < _FIRST_RARE, _COMMON_WORDS, _RARE_WORDS)
+    yield from _parcels_by_kind(shards, kinds, *columns)
     words_by_count = np.bincount(np.minimum(continuations, 5), minlength=6)[1:]
-    pair_discounts = estimate_discounts(followers[:4].sum(axis=1).tolist())
+    tally = [0, *words_by_count, *(each.sum() for each in followers)]
+    yield shards.parcels(*np.array(tally)[:, None], kind=_TALLIES)
+
+
+def _collect_smoothing(words: DataFrame, n_ranks: int) -> Smoothing:
+    by_rank, tally = np.zeros((7, n_ranks), np.int64), np.zeros(10, np.int64)
+    shared = words.where(F.col("kind") != _RARE_WORDS).toArrow()
+    for kind, (codes, *columns) in open_parcels(shared.to_batches()):
+        if kind == _TALLIES:
+            tally += np.concatenate(columns)
+        else:
+            by_rank[:, codes] = columns
+    words_by_count, pairs_by_count = tally.reshape(2, -1)
+    pair_discounts = estimate_discounts(pairs_by_count[:4].tolist())
     word_discounts = estimate_discounts(words_by_count[:4].tolist())
-    classes = [1, 2, 3, 3, 3]
-    mass = sum(discount * row for discount, row in zip(pair_discounts[classes], followers))
     return Smoothing(
         pair_discounts,
         word_discounts,
-        CompactColumns([totals, mass.astype(np.float32), continuations]),
-        int(continuations.sum()),
-        float(word_discounts[classes] @ words_by_count),
+        CompactColumns(_word_figures(pair_discounts, *by_rank)),
+        int(pairs_by_count.sum()),
+        float(word_discounts[_CLASSES] @ words_by_count),
+        int(words_by_count.sum()),
     )
 
 
-def _sorted_counts(parcels: Iterable[Parcel]) -> list[np.ndarray]:
-    return sum_by_key(*(gather(parcels) or [np.zeros(0, np.uint64), np.zeros(0, np.int64)]))
+def _word_figures(
+    discounts: np.ndarray, totals: np.ndarray, continuations: np.ndarray, *followers: np.ndarray
+) -> list[np.ndarray]:
+    mass = sum(discount * row for discount, row in zip(discounts[_CLASSES], followers))
+    return [totals, mass, continuations]
 
 
-def _slots_of(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = pairs.view(np.int64)
-    return pairs >> SLOT_BITS, pairs & (N_SLOTS - 1)
+def _sorted_counts(parcels: Iterable[Parcel]) -> list[np.ndarray]:
+    return sum_by_key(*(gather(parcels) or [np.zeros(0, np.uint64), np.zeros(0, np.int64)]))

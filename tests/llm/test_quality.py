@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfspan.llm.arrays import look_up
+from shelfspan.llm.arrays import bytes_of, look_up
 from shelfspan.llm.inputs import read_table
-from shelfspan.llm.language_model import FALLBACK_DISCOUNTS, N_SLOTS, fit_language_model, pair_keys
+from shelfspan.llm.language_model import FALLBACK_DISCOUNTS, fit_language_model
 from shelfspan.llm.quality import COUNTS, judge_quality
 from shelfspan.llm.queries import quality_verdicts
+from shelfspan.llm.words import hash_words
 from shelfspan.sources.small import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import (
@@ -51,22 +52,29 @@ def texts():
     return dict(enumerate([*lines, "unheard", "1"]))
 
 
-@pytest.mark.parametrize(("leave_one_out", "broadcast_pairs"), [(True, 40), (False, 0)])
-def test_perplexity_equals_the_textbook_formula(spark, texts, leave_one_out, broadcast_pairs):
+@pytest.mark.parametrize(
+    ("leave_one_out", "broadcast_pairs", "broadcast_words"),
+    [(True, 40, 1000), (False, 0, 1000), (True, 1000, 30), (False, 40, 0)],
+)
+def test_perplexity_equals_the_textbook_formula(
+    spark, texts, leave_one_out, broadcast_pairs, broadcast_words
+):
     counts = Counter(pair for text in texts.values() for pair in pairs_of(text))
     pair_discounts = discounts_of(counts)
     word_discounts = discounts_of(Counter(word for _, word in counts))
+    floor = 1 / (len({word for _, word in counts}) + 1)
 
     def surprisal(context, word):
         rest = counts - Counter({(context, word): int(leave_one_out)})
-        alone = smoothed(Counter(w for _, w in rest), word, word_discounts, 1 / N_SLOTS)
+        alone = smoothed(Counter(w for _, w in rest), word, word_discounts, floor)
         followers = Counter({w: count for (v, w), count in rest.items() if v == context})
         return -math.log(smoothed(followers, word, pair_discounts, alone))
 
     table = documents(spark, texts)
-    model = fit_language_model(table, 1000, leave_one_out, broadcast_pairs)
+    model = fit_language_model(table, 1000, leave_one_out, broadcast_pairs, broadcast_words)
     assert tuple(model.smoothing.value.pair_discounts) != FALLBACK_DISCOUNTS
     assert len(model.frequent.value[0]) <= broadcast_pairs
+    assert len(model.ranks.value[0]) <= broadcast_words
     found = by_id(model.score(table), "log_perplexity")
     for doc_id, text in texts.items():
         expected = np.mean([surprisal(*pair) for pair in pairs_of(text)])
@@ -75,13 +83,31 @@ def test_perplexity_equals_the_textbook_formula(spark, texts, leave_one_out, bro
 
 def test_probabilities_after_a_word_add_up_to_one(spark, texts):
     model = fit_language_model(documents(spark, texts), 1000)
-    pair = pair_keys(pa.array(["1 2"])).values[1]
-    pairs = pair - pair % N_SLOTS + np.arange(N_SLOTS, dtype=np.uint64)
-    counts = look_up(*model.frequent.value, pairs)
-    for probabilities in model.smoothing.value.probabilities(pairs, counts, leave_one_out=False):
+    (rank,) = look_up(*model.ranks.value, hash_words(*bytes_of(pa.array(["1"]))).values)
+    keys, known = model.frequent.value
+    contexts, words = np.divmod(keys, 2**24)
+    totals, mass, continuations = model.smoothing.value.by_rank
+    # No word has rank 0, so that place stands for the unseen ones.
+    counts = np.zeros_like(continuations)
+    counts[words[contexts == rank]] = known[contexts == rank]
+    figures = counts, totals[rank], mass[rank], continuations
+    assert counts.any()
+    for probabilities in model.smoothing.value.probabilities(*figures, leave_one_out=False):
         assert probabilities.sum() == pytest.approx(1)
 
 
+def test_an_unseen_word_borrows_nothing_from_one_with_a_similar_hash(spark):
+    words = [spelled(number) for number in range(20_000)]
+    hashes = hash_words(*bytes_of(pa.array(words))).values
+    order = np.argsort(hashes)
+    closest = np.diff(hashes[order]).argmin()
+    seen, similar = (words[place] for place in order[closest : closest + 2])
+    model = fit_language_model(documents(spark, {0: f"a {seen} b {seen} c {seen} b"}), 10)
+    asked = dict(enumerate(f"a {word} b" for word in (seen, similar, "unheard")))
+    found = by_id(model.score(documents(spark, asked)), "log_perplexity", "log_word_perplexity")
+    assert found[0] < found[1] == found[2]
+
+
 def test_counts_of_odd_texts_in_an_untidy_table(spark):
     half_repeated = " ".join([*map(str, range(30)), *["a b c"] * 10])
     long = prose(random.Random(0), 300_000)
