@@ -56,8 +56,9 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     from the quartiles of its documents that pass the counts, with near copies counted once;
     `lower_perplexity` and `upper_perplexity` give it for the length of the document. A text with
     many copies is easy to predict without being bad, so one below the band is rejected only if its
-    `word_perplexity`, which ignores context, is unusually low too. `rejection` names the first
-    failed rule, and `kept` is true if there is none.
+    `word_perplexity`, which ignores context, is outside a band of its own: low for a text of a few
+    plain words, high for junk that is copied or repeats itself. `rejection` names the first failed
+    rule, and `kept` is true if there is none.
 
     A null text is empty: its counts are 0 and its perplexity is null. A null `lang` is a language
     of its own. A document exactly on a bound is kept. Rows without `doc_id` are left out, those
@@ -82,11 +83,13 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     slack = F.try_divide(F.lit(rules.noise_allowance), F.sqrt("n_words"))
     lower, upper = F.col("lower") - slack, F.col("upper") + slack
     plain_words = F.col("log_word_perplexity") < F.col("word_lower") - slack
+    odd_words = F.col("log_word_perplexity") > F.col("word_upper") + slack
     rejection = (
         F.when(too_short, "too_short")
         .when(repetitive, "repetitive")
         .when(F.col("log_perplexity") > upper, "high_perplexity")
         .when((F.col("log_perplexity") < lower) & plain_words, "low_perplexity")
+        .when((F.col("log_perplexity") < lower) & odd_words, "high_word_perplexity")
     )
     return scored.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left").select(
         "doc_id",
@@ -114,12 +117,14 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
         return quartiles[0] - rules.lower_fence * spread, quartiles[1] + rules.upper_fence * spread
 
     lower, upper = fences("log_perplexity")
+    word_lower, word_upper = fences("log_word_perplexity")
     voters = one_per_family(scored, "lang", "log_perplexity", "log_word_perplexity")
     bands = voters.groupBy(F.col("lang").alias("band_lang")).agg(
         F.count("*").alias("n_voters"),
         lower.alias("lower"),
         upper.alias("upper"),
-        fences("log_word_perplexity")[0].alias("word_lower"),
+        word_lower.alias("word_lower"),
+        word_upper.alias("word_upper"),
     )
     return bands.where(F.col("n_voters") >= rules.min_band_documents)
 

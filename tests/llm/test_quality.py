@@ -136,6 +136,18 @@ def test_bands_reject_both_extremes_but_no_copies_and_no_language(spark):
     assert rejected == {0: ("high_perplexity",), 1: ("low_perplexity",)}
 
 
+def test_copied_junk_is_rejected_and_copied_prose_is_kept(spark):
+    generator = random.Random(5)
+    # Junk that is made up for the test.
+    junk = " ".join("".join(generator.choices("#*$%&|<>", k=8)) for _ in range(300))
+    popular = prose(generator, 300)
+    texts = [*[junk] * 20, *[popular] * 100, *(prose(generator, 300) for _ in range(300))]
+    judged = judge_quality(documents(spark, dict(enumerate(texts))))
+    assert judged.where("doc_id < 120 AND perplexity < lower_perplexity").count() == 120
+    rejected = by_id(judged.where("NOT kept"), "rejection")
+    assert rejected == dict.fromkeys(range(20), ("high_word_perplexity",))
+
+
 def test_good_stored_documents_are_kept(spark, data_root):
     folder = str(data_root / "sf0.01")
     judged = quality_verdicts(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
