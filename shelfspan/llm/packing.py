@@ -9,19 +9,29 @@ al., "Heuristics for Vector Bin Packing", 2011).
 import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspan.llm.arrays import binaries, offsets_of, ranges, whole_groups
 from shelfspan.llm.inputs import identify
-from shelfspan.llm.tasks import Batches, Columns, map_batches, materialize, partitions_for
+from shelfspan.llm.tasks import (
+    Batches,
+    Columns,
+    map_batches,
+    materialize,
+    materialized,
+    partitions_for,
+)
 from shelfspan.llm.token_ids import LibraryEncoder, TokenizerFile, encode_batches, worker_encoder
+from shelfspan.sources.small import small_table
 
 _PIECE_KEY = ["doc_id", "piece"]
-_PLACES = "doc_id bigint, piece int, sequence_id bigint, offset bigint"
+# `load` is the number of tokens in a sequence that is to be packed again, and otherwise 0.
+_PLACES = "doc_id bigint, piece int, length bigint, sequence_id bigint, offset bigint, load bigint"
 _POOLS_PER_TASK = 64
 
 
@@ -38,8 +48,8 @@ class PackingRules:
     # piece's needs with the room that there was. Both measure in shares of the capacities.
     choice: Literal["norm", "dot"] = "norm"
     weights: tuple[float, float, float] = (1.0, 1e-4, 1e-4)
-    # Pieces are dealt by hash into pools of about this many, which are packed independently. A pool
-    # leaves about one sequence unfilled.
+    # Pieces are dealt by hash into pools of about this many, which are packed independently. The
+    # sequences that they leave unfilled are then pooled and packed again.
     pool_pieces: int = 8192
 
     def __post_init__(self) -> None:
@@ -81,24 +91,30 @@ def pack_documents(
     return pieces.join(place_pieces(pieces, rules), _PIECE_KEY)
 
 
+@materialized
 def place_pieces(pieces: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
-    """`sequence_id` and `offset` for each `doc_id` and `piece`, from its `length` alone."""
-
-    def place(batches: Batches) -> Iterator[Columns]:
-        for batch, bounds in whole_groups(batches, "pool"):
-            for start, end in itertools.pairwise(bounds):
-                pool = batch[start:end]
-                sequences, offsets = best_fit(pool["length"].to_numpy(), rules)
-                first_id = pool["pool"][0].as_py() << 32
-                yield pool["doc_id"], pool["piece"], first_id + sequences, offsets
+    """`sequence_id` and `offset` for each `doc_id` and `piece`, from its `length` alone.
 
+    After a first pass over pools of pieces, all sequences with room left are dealt into new pools,
+    the emptiest together, and their pieces are packed again. A pool that saves no sequence that way
+    keeps its places. The others go on, until none is left or a single pool has held them all.
+    """
     n_pools = max(1, -(-pieces.count() // rules.pool_pieces))
-    n_tasks = min(n_pools, partitions_for(pieces.sparkSession, n_pools, _POOLS_PER_TASK))
-    pool = F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(n_pools)).cast("int")
-    dealt = pieces.select(*_PIECE_KEY, "length", pool.alias("pool"))
-    dealt = dealt.repartitionById(n_tasks, "pool")
-    ordered = dealt.sortWithinPartitions("pool", F.desc("length"), *_PIECE_KEY)
-    return map_batches(ordered, place, _PLACES)
+    pool = F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(n_pools))
+    placed, settled = _pack_pools(pieces.select(*_PIECE_KEY, "length"), pool, n_pools, rules), []
+    while n_pools > 1:
+        placed = materialize(placed, "places")
+        by_load = sorted(placed.where("load > 0").groupBy("load").count().collect())
+        if not by_load:
+            break
+        settled.append(placed.where("load = 0"))
+        *starts, n_pieces = offsets_of([row["count"] for row in by_load]).tolist()
+        spans = [(*row, start) for row, start in zip(by_load, starts)]
+        spans = small_table(pieces.sparkSession, spans, "load bigint, n bigint, start bigint")
+        position = F.col("start") + F.pmod(F.xxhash64("sequence_id"), "n")
+        pool, n_pools = F.floor(position / rules.pool_pieces), -(-n_pieces // rules.pool_pieces)
+        placed = _pack_pools(placed.join(F.broadcast(spans), "load"), pool, n_pools, rules)
+    return reduce(DataFrame.union, settled, placed).select(*_PIECE_KEY, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -135,3 +151,37 @@ def best_fit(lengths: np.ndarray, rules: PackingRules) -> tuple[np.ndarray, np.n
         sequences[number], offsets[number] = chosen, rules.max_tokens - room[0, chosen]
         room[:, chosen] -= need[:, 0]
     return sequences, offsets
+
+
+def _pack_pools(pieces: DataFrame, pool: Column, n_pools: int, rules: PackingRules) -> DataFrame:
+    """Best-fit within each pool. Pieces that have places move only if that saves a sequence."""
+    places = [name for name in ("sequence_id", "offset") if name in pieces.columns]
+
+    def place(batches: Batches) -> Iterator[Columns]:
+        for batch, bounds in whole_groups(batches, "pool"):
+            for start, end in itertools.pairwise(bounds):
+                own = batch[start:end]
+                lengths = own["length"].to_numpy()
+                sequences, offsets = best_fit(lengths, rules)
+                loads = _open_loads(lengths, sequences, rules)[sequences]
+                if not places:
+                    ids = (own["pool"][0].as_py() << 32) + sequences
+                elif sequences.max() + 1 < len(taken := np.unique(own["sequence_id"].to_numpy())):
+                    ids = taken[sequences]
+                else:
+                    ids, offsets, loads = own["sequence_id"], own["offset"], np.zeros_like(loads)
+                yield own["doc_id"], own["piece"], lengths, ids, offsets, loads
+
+    n_tasks = min(n_pools, partitions_for(pieces.sparkSession, n_pools, _POOLS_PER_TASK))
+    dealt = pieces.select(*_PIECE_KEY, "length", *places, pool.cast("int").alias("pool"))
+    dealt = dealt.repartitionById(n_tasks, "pool")
+    ordered = dealt.sortWithinPartitions("pool", F.desc("length"), *_PIECE_KEY)
+    return map_batches(ordered, place, _PLACES)
+
+
+def _open_loads(lengths: np.ndarray, sequences: np.ndarray, rules: PackingRules) -> np.ndarray:
+    """The tokens in each sequence that has room left in all three capacities, and 0 for others."""
+    tokens = np.bincount(sequences, lengths).astype(np.int64)
+    has_room = (tokens < rules.max_tokens) & (np.bincount(sequences) < rules.max_documents)
+    has_room &= np.bincount(sequences, lengths**2) < rules.max_attention * rules.max_tokens**2
+    return tokens * has_room

@@ -9,8 +9,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfspan.llm.packing import PackingRules, assemble_sequences, best_fit, pack_documents
+from shelfspan.llm.packing import (
+    PackingRules,
+    assemble_sequences,
+    best_fit,
+    pack_documents,
+    place_pieces,
+)
 from shelfspan.llm.token_ids import ID
+from shelfspan.sources.small import small_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, untidy
 
 
@@ -75,6 +82,18 @@ def test_sequences_hold_every_token_once(spark, byte_tokenizer):
     assert again.orderBy("doc_id", "piece").collect() == pieces
 
 
+@pytest.mark.parametrize("length", [8, 10])
+def test_sequences_that_pools_leave_unfilled_are_merged(spark, length):
+    rows = [(doc_id, 0, length) for doc_id in range(3000)]
+    pieces = small_table(spark, rows, "doc_id bigint, piece int, length bigint")
+    placed = place_pieces(pieces, PackingRules(max_tokens=128, pool_pieces=100))
+    places = set(by_id(placed, "sequence_id", "offset").values())
+    assert len(places) == len(rows)
+    assert {offset for _, offset in places} == set(range(0, 128 - length + 1, length))
+    fewest = -(-len(rows) // (128 // length))
+    assert len({sequence for sequence, _ in places}) <= fewest + 1
+
+
 def test_no_documents_make_no_sequences(spark, byte_tokenizer):
     assert pack_documents(documents(spark, {}), byte_tokenizer).collect() == []
 
