@@ -20,17 +20,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspan.llm.arrays import (
-    bounded_batches,
-    lists,
-    overlaps,
-    owners_of,
-    sum_by_key,
-    whole_groups,
-)
+from shelfspan.llm.arrays import bounded_batches, lists, overlaps, owners_of, whole_groups
 from shelfspan.llm.components import LINKS, connected_components, unite
 from shelfspan.llm.inputs import identify, keep_documents, later_copies
-from shelfspan.llm.shards import PARCELS, Parcel, Shards, gather
 from shelfspan.llm.super_minhash import band_keys, shingle_sets, signatures
 from shelfspan.llm.tasks import Batches, Columns, map_batches, materialize, materialized
 from shelfspan.llm.words import SHINGLE_WORDS
@@ -137,8 +129,7 @@ def _stray_blocks(members: DataFrame, texts: DataFrame, rule: Similarity) -> Dat
     mains = materialize(shares.groupBy("pivot").agg(main), "main-components")
     members = members.join(mains, "pivot").drop("pivot", "n_blocks").distinct()
 
-    n_shingles = members.agg(F.sum("n_shingles")).first()[0]
-    private = _count_private_shingles(texts.join(members, "doc_id", "left_semi"), n_shingles, rule)
+    private = _count_private_shingles(texts.join(members, "doc_id", "left_semi"), rule)
     n_shared = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
     members = members.join(private, "doc_id", "left")
     members = members.where(100 * n_shared >= rule.min_percent * F.col("n_shingles"))
@@ -157,23 +148,19 @@ def _stray_blocks(members: DataFrame, texts: DataFrame, rule: Similarity) -> Dat
     return paired.select("group", block.alias("block"), "doc_id", "component_id")
 
 
-def _count_private_shingles(texts: DataFrame, n_shingles: int, rule: Similarity) -> DataFrame:
+def _count_private_shingles(texts: DataFrame, rule: Similarity) -> DataFrame:
     """For each `doc_id` that has any, `n_private` shingles that none of the other texts has."""
-    shards = Shards.holding(texts.sparkSession, n_shingles)
 
-    # Records are a shingle, the number of its holders and the sum of their ids.
     def count_holders(batches: Batches) -> Iterator[Columns]:
         for batch in bounded_batches(batches, _BATCH_BYTES):
             sets = shingle_sets(batch["text"], rule.shingle_words)
             ids = np.repeat(batch["doc_id"].to_numpy(), sets.lengths)
-            yield shards.parcels(*sum_by_key(sets.values, np.ones_like(ids), ids))
+            shingles, firsts, counts = np.unique(sets.values, return_index=True, return_counts=True)
+            yield shingles.view(np.int64), counts, ids[firsts]
 
-    def count_private(parcels: Iterator[Parcel]) -> Iterator[Columns]:
-        _, n_holders, ids = sum_by_key(*gather(parcels))
-        yield shards.parcels(*sum_by_key(ids[n_holders == 1], n_holders[n_holders == 1]))
-
-    counts = shards.apply(map_batches(texts, count_holders, PARCELS), count_private, PARCELS)
-    return shards.add_up(counts, "doc_id bigint, n_private bigint")
+    held = map_batches(texts, count_holders, "shingle bigint, n bigint, doc_id bigint")
+    holders = held.groupBy("shingle").agg(F.sum("n").alias("n"), F.min("doc_id").alias("doc_id"))
+    return holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("n_private"))
 
 
 def _verify(blocks: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:

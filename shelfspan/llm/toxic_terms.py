@@ -23,7 +23,6 @@ from shelfspan.llm.arrays import (
     owners_of,
     runs,
 )
-from shelfspan.llm.shards import PARCELS, Shards
 from shelfspan.llm.tasks import Batches, Columns, map_batches, materialize
 from shelfspan.llm.words import find_spans, lower_ascii
 from shelfspan.sources.small import collect_small
@@ -86,7 +85,7 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(data, offsets, starts, ends, np.searchsorted(starts, offsets), forms, terms)
 
 
-def fit_lexicon(examples: DataFrame, n_bytes: int, prior: float, min_evidence: float) -> Lexicon:
+def fit_lexicon(examples: DataFrame, prior: float, min_evidence: float) -> Lexicon:
     """Count in how many clean and toxic `examples` each term occurs, and keep the toxic terms.
 
     The classes' Dirichlet priors share `prior` pseudo-documents for each term by their sizes, which
@@ -94,7 +93,6 @@ def fit_lexicon(examples: DataFrame, n_bytes: int, prior: float, min_evidence: f
     term is toxic at all. That is a half where the likelihood-ratio statistic of its counts equals
     `min_evidence`, or a higher bar if there are so many terms that more would pass by luck.
     """
-    shards = Shards.holding(examples.sparkSession, n_bytes // 16)
 
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in bounded_batches(batches, 4 * 2**20):
@@ -105,11 +103,10 @@ def fit_lexicon(examples: DataFrame, n_bytes: int, prior: float, min_evidence: f
             numbers, holders = np.divmod(held[runs(held)[:-1]], len(batch))
             toxic = batch["toxic"].to_numpy()[holders] == 1
             counts = (np.bincount(numbers[own], minlength=len(terms)) for own in (~toxic, toxic))
-            yield shards.parcels(terms, *counts)
+            yield terms, *counts
 
-    counts = shards.add_up(
-        map_batches(examples, count, PARCELS), "term bigint, clean bigint, toxic bigint"
-    )
+    counts = map_batches(examples, count, "term bigint, clean bigint, toxic bigint")
+    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
     counts = materialize(counts, "term-counts")
     n_terms, n_clean, n_toxic = counts.agg(F.count("*"), F.sum("clean"), F.sum("toxic")).first()
     if not n_clean or not n_toxic:

@@ -104,8 +104,7 @@ def fit_toxicity(
     distinct = materialize(one_per_family(labelled), "examples")
     examples = labelled.join(F.broadcast(distinct), "doc_id").select("toxic", "text")
 
-    n_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    lexicon = fit_lexicon(examples, n_bytes, prior, min_evidence)
+    lexicon = fit_lexicon(examples, prior, min_evidence)
     model = ToxicityModel(documents.sparkSession.sparkContext.broadcast(lexicon))
     found = materialize(_find_passages(examples, model.lexicon), "training-passages")
     model = replace(model, log_k=math.log(_segments_per_token(found.where("toxic = 0"))))

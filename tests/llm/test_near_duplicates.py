@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from shelfspan.llm.arrays import GOLDEN, mix, offsets_of
-from shelfspan.llm.near_duplicates import Similarity, group_near_duplicates
+from shelfspan.llm.near_duplicates import Similarity, _count_private_shingles, group_near_duplicates
 from shelfspan.llm.super_minhash import FRACTION_BITS, signatures
 from shelfspan.llm.words import Hashes
 from tests.llm import brute_force
@@ -63,5 +63,13 @@ def test_groups_equal_brute_force(spark, block_documents):
     assert by_id(found, "n_shingles", "component_id", "kept") == expected
 
 
+def test_private_shingles_are_counted_by_an_aggregate_that_can_spill(spark, capsys):
+    texts = {2**63 - 1: "a b c d", 2**63 - 2: "a b e", -1: "a b", 0: None, 1: "f a f"}
+    private = _count_private_shingles(documents(spark, texts), Similarity(shingle_words=1))
+    assert by_id(private, "n_private") == {2**63 - 1: (2,), 2**63 - 2: (1,), 1: (1,)}
+    private.explain()
+    assert "partial_sum" in capsys.readouterr().out
+
+
 def test_no_documents_have_no_groups(spark):
     assert group_near_duplicates(documents(spark, {})).count() == 0

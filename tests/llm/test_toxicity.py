@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shelfspan.llm import toxic_terms
 from shelfspan.llm.inputs import read_table
 from shelfspan.llm.maximal_segments import maximal_segments
 from shelfspan.llm.queries import toxicity_scores
@@ -100,3 +101,14 @@ def test_held_out_labels_change_no_score(spark, data_root, tmp_path):
     reordered = read_table(spark, folder, "documents").repartition(5)
     reordered.write.parquet(f"{tmp_path}/documents.parquet")
     assert by_id(toxicity_scores(spark, str(tmp_path)), "score") == by_id(before, "score")
+
+
+def test_terms_are_counted_by_an_aggregate_that_can_spill(spark, monkeypatch, capsys):
+    staged = {}
+    monkeypatch.setattr(toxic_terms, "materialize", lambda rows, key: staged.setdefault(key, rows))
+    rows = [("grobnik table table", 1), ("table", 0), ("table", 0)]
+    toxic_terms.fit_lexicon(small_table(spark, rows, "text string, toxic int").repartition(3), 1, 1)
+    counts = staged["term-counts"]
+    assert sorted(by_id(counts, "clean", "toxic").values()) == [(0, 1), (0, 1), (2, 1), (2, 1)]
+    counts.explain()
+    assert "partial_sum" in capsys.readouterr().out
