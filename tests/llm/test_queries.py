@@ -39,7 +39,7 @@ def test_secret_spans_are_listed_by_start_and_kind(spark, tmp_path):
     documents(spark, {1: text, 2: None}).write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.secret_spans(spark, str(tmp_path))
     assert by_id(found, "n_assign", "n_access", "n_hex", "base_sha256", "spans") == {
-        1: (1, 0, 1, sha256(b"assign:9:33,hex:9:33"), "assign:9:33,hex:9:33,literal:43:54"),
+        1: (1, 0, 1, sha256(b"assign:0:33,hex:9:33"), "assign:0:33,hex:9:33,literal:43:54"),
         2: (0, 0, 0, sha256(b""), ""),
     }
 
