@@ -6,13 +6,14 @@ No machine could hold the suffix array of a corpus, so it is built in small part
    the anchors are shuffled at first. A segment whose anchor no other document has is left alone.
 2. The other segments are fetched and brought together by anchor, with copies counted once.
 3. The segments of an anchor make one text. In its suffix array equal windows are neighbours, which
-   tells for each window the first document that holds it.
+   tells for each window the first document that holds it. A segment that can have no window in
+   common with a different one is left out of that text.
 
 An anchor with too many different segments, as at the edge of a passage that very many documents
 share, is split by the hashes of its whole windows. Hashes only route: bytes decide a match.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -27,10 +28,12 @@ from shelfspan.llm.arrays import (
     hash_spans,
     joined_batches,
     lists,
+    mix,
     offsets_of,
     owners_of,
     portions,
     ranges,
+    read_integers,
     reduce_lists,
     runs,
 )
@@ -116,7 +119,7 @@ def _removed_spans(corpus: Identified, windows: Windows) -> DataFrame:
 def _shared_segments(texts: DataFrame, windows: Windows, shards: Shards) -> DataFrame:
     """For each document, the segments whose anchor another document has too."""
 
-    def offer(batches: Batches) -> Iterator[Columns]:
+    def offer(batches: Batches) -> Iterator[Parcel]:
         for batch in bounded_batches(batches, _BATCH_BYTES):
             anchors, numbers, starts, lengths = windows.cut(*bytes_of(batch["text"]))
             ids = batch["doc_id"].to_numpy()[numbers]
@@ -124,9 +127,9 @@ def _shared_segments(texts: DataFrame, windows: Windows, shards: Shards) -> Data
             shared, shared_anchors = _in_several_documents(anchors, ids)
             undecided = (column[~shared] for column in (anchors, ids, starts, lengths))
             settled = (column[shared] for column in (ids, anchors, starts, lengths))
-            yield shards.parcels(shared_anchors, kind=_SHARED_ANCHORS)
-            yield shards.parcels(*undecided, kind=_UNDECIDED)
-            yield shards.parcels(*settled, kind=_SHARED)
+            yield Parcel(_SHARED_ANCHORS, [shared_anchors])
+            yield Parcel(_UNDECIDED, [*undecided])
+            yield Parcel(_SHARED, [*settled])
 
     def decide(parcels: Iterator[Parcel]) -> Iterator[Columns]:
         by_kind = [], [], []
@@ -149,7 +152,7 @@ def _shared_segments(texts: DataFrame, windows: Windows, shards: Shards) -> Data
         yield ids[order[offsets[:-1]]], *(lists(column[order], offsets) for column in columns)
 
     # Where a record goes depends on its batch, so a task that is run again must form the same ones.
-    offered = map_batches(texts.sortWithinPartitions("doc_id"), offer, PARCELS)
+    offered = _sent(texts.sortWithinPartitions("doc_id"), offer, shards)
     return shards.apply(
         shards.apply(offered, decide, PARCELS),
         list_by_document,
@@ -157,6 +160,12 @@ def _shared_segments(texts: DataFrame, windows: Windows, shards: Shards) -> Data
     )
 
 
+def _sent(
+    rows: DataFrame, records: Callable[[Batches], Iterator[Parcel]], shards: Shards
+) -> DataFrame:
+    return map_batches(rows, lambda batches: shards.send(records(batches)), PARCELS)
+
+
 def _in_several_documents(
     anchors: np.ndarray, ids: np.ndarray, known: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -199,14 +208,15 @@ def _search_segments(fetched: DataFrame, windows: Windows) -> DataFrame:
     crowded = materialize(variety.where(F.col("n_different") > MAX_ANCHOR_SEGMENTS), "crowded")
     segment_kind, span_kind = range(2)
 
-    def send_segments(batches: Batches) -> Iterator[Columns]:
+    def send_segments(batches: Batches) -> Iterator[Parcel]:
         for batch in joined_batches(batches, _SEGMENTS_PER_SHARD // 4):
             data, offsets = bytes_of(batch["content"])
             ids, starts, lengths = (batch[each].to_numpy() for each in _PLACE)
             anchors = batch["anchor"].to_numpy().view(np.uint64)
             split = batch["n_different"].is_valid().to_numpy(zero_copy_only=False)
             contents = windows.copy(data, offsets[:-1], lengths)
-            yield shards.parcels(*Segments(anchors, ids, starts, lengths, contents).take(~split))
+            whole = Segments(anchors, ids, starts, lengths, contents).take(~split)
+            yield Parcel(segment_kind, [*whole])
 
             n_windows = (lengths - windows.width + 1) * split
             places = ranges(offsets[:-1], n_windows)
@@ -220,8 +230,8 @@ def _search_segments(fetched: DataFrame, windows: Windows) -> DataFrame:
                     windows.copy(data, places, widths),
                 )
             )
-            yield shards.parcels(*firsts, kind=segment_kind)
-            yield shards.parcels(*spans, kind=span_kind)
+            yield Parcel(segment_kind, [*firsts])
+            yield Parcel(span_kind, spans)
 
     def send_spans(batches: Batches) -> Iterator[Columns]:
         for batch in joined_batches(batches, _SEGMENTS_PER_SHARD):
@@ -245,7 +255,7 @@ def _search_segments(fetched: DataFrame, windows: Windows) -> DataFrame:
     segments = fetched.where(F.isnotnull("anchor")).join(crowded, "anchor", "left")
     segments = segments.sortWithinPartitions(_PLACE)  # For the same batches when run again.
     settled = fetched.where(F.isnull("anchor")).select(_PLACE)
-    spans = shards.apply(map_batches(segments, send_segments, PARCELS), search, PARCELS)
+    spans = shards.apply(_sent(segments, send_segments, shards), search, PARCELS)
     spans = spans.union(map_batches(settled, send_spans, PARCELS))
     return shards.apply(spans, list_by_document, _SPANS)
 
@@ -258,11 +268,13 @@ def _repeated_windows(segments: Segments, width: int) -> list[np.ndarray]:
     anchors[numbers] = segments.anchors
 
     # Texts that are sorted in step should be about equally long.
-    sizes = np.diff(runs(anchors))
-    order = np.argsort(np.repeat(sizes, sizes), kind="stable")
+    overlapping = _may_overlap(distinct, anchors, width)
+    sizes = np.diff(runs(anchors[overlapping]))
+    searched = np.flatnonzero(overlapping)[np.argsort(np.repeat(sizes, sizes), kind="stable")]
+    order = np.concatenate([searched, np.flatnonzero(~overlapping)])
     data, offsets = bytes_of(distinct.take(order))
     first_ids, numbers = first_ids[order], np.argsort(order)[numbers]
-    by_anchor, n_windows = runs(anchors[order]), np.diff(offsets) - width + 1
+    by_anchor, n_windows = runs(anchors[searched]), np.diff(offsets) - width + 1
 
     window_offsets = offsets_of(n_windows)
     places, holders = ranges(offsets[:-1], n_windows), np.repeat(first_ids, n_windows)
@@ -283,6 +295,24 @@ def _repeated_windows(segments: Segments, width: int) -> list[np.ndarray]:
     )
 
 
+def _may_overlap(contents: pa.Array, anchors: np.ndarray, width: int) -> np.ndarray:
+    """Which of some different contents, sorted by anchor, may have a window of another one.
+
+    That takes a second content with the anchor, and a window that begins and ends like another.
+    """
+    sizes = np.diff(runs(anchors))
+    rivals = np.flatnonzero(np.repeat(sizes > 1, sizes))
+    data, offsets = bytes_of(contents.take(rivals))
+    n_windows, edge = np.diff(offsets) - width + 1, min(width, 8)
+    places = ranges(offsets[:-1], n_windows)
+    ends = mix(read_integers(data, places, edge)) + read_integers(data, places + width - edge, edge)
+    order = np.argsort(ends)
+    counts = np.diff(runs(ends[order]))
+    overlapping = np.zeros(len(contents), bool)
+    overlapping[np.repeat(rivals, n_windows)[order[np.repeat(counts > 1, counts)]]] = True
+    return overlapping
+
+
 def _first_holders(
     data: np.ndarray, offsets: np.ndarray, places: np.ndarray, holders: np.ndarray, width: int
 ) -> np.ndarray:

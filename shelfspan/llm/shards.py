@@ -26,6 +26,9 @@ PARCELS = "shard int, kind int, n_records bigint, content binary"
 # What a task holds in memory at once.
 RECORDS_PER_SHARD = 2_000_000
 
+# Packing a parcel has a fixed cost, so records wait until each shard gets about this many.
+RECORDS_PER_PARCEL = 512
+
 # Before each column: its NumPy type, whether it holds differences, and its compressed size.
 _COLUMN_HEADER = struct.Struct("<8s?I")
 
@@ -65,6 +68,14 @@ class Shards:
         """Rows of `PARCELS` for records whose key is the first column. They keep their order."""
         return self._split(columns, kind, self._strides()[0])
 
+    def send(self, records: Iterable[Parcel]) -> Iterator[Columns]:
+        """Rows of `PARCELS` for a stream of records, which wait until they fill the parcels.
+
+        The parcels then grow in number with the records, and not with batches times shards.
+        """
+        stride = self._strides()[0]
+        return self._pooled(records, stride, RECORDS_PER_PARCEL * -(-self.count // stride))
+
     def apply(
         self,
         parcels: DataFrame,
@@ -107,11 +118,14 @@ class Shards:
         return targets[order[offsets[:-1]]], [kind] * len(contents), np.diff(offsets), contents
 
     def _regroup(self, batches: Batches, stride: int) -> Iterator[Columns]:
+        return self._pooled(open_parcels(batches), stride, RECORDS_PER_SHARD // 4)
+
+    def _pooled(self, records: Iterable[Parcel], stride: int, enough: int) -> Iterator[Columns]:
         waiting, n_waiting = defaultdict(list), Counter()
-        for parcel in open_parcels(batches):
+        for parcel in records:
             waiting[parcel.kind].append(parcel)
             n_waiting[parcel.kind] += len(parcel.columns[0])
-            if n_waiting[parcel.kind] >= RECORDS_PER_SHARD // 4:
+            if n_waiting[parcel.kind] >= enough:
                 del n_waiting[parcel.kind]
                 yield self._split(gather(waiting.pop(parcel.kind)), parcel.kind, stride)
         for kind, parcels in waiting.items():

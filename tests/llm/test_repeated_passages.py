@@ -7,13 +7,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfspan.llm import repeated_passages
 from shelfspan.llm.arrays import offsets_of
 from shelfspan.llm.repeated_passages import (
     MAX_ANCHOR_SEGMENTS,
     find_repeated_passages,
     remove_repeated_passages,
 )
-from shelfspan.llm.segments import Windows
+from shelfspan.llm.segments import Segments, Windows
+from shelfspan.llm.shards import Parcel, Shards
 from shelfspan.llm.suffix_array import suffix_arrays
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, numbered, prose, untidy
@@ -67,6 +69,31 @@ def test_removed_bytes_equal_brute_force(spark, width):
     assert by_id(found, "n_bytes", "removed", "kept_bytes") == expected
 
 
+def test_only_segments_that_may_share_a_window_are_sorted(monkeypatch):
+    sorted_texts = []
+
+    def noting_the_text(data, offsets):
+        sorted_texts.append(data.tobytes())
+        return suffix_arrays(data, offsets)
+
+    monkeypatch.setattr(repeated_passages, "suffix_arrays", noting_the_text)
+    data, offsets = laid_out([b"equal", b"equal", b"ab-cd", b"ef-gh", b"<word", b"word>"])
+    lengths = np.diff(offsets).astype(np.int32)
+    contents = Windows(4).copy(data, offsets[:-1], lengths)
+    anchors = np.repeat(np.arange(3, dtype=np.uint64), 2)
+    segments = Segments(anchors, np.arange(6), np.zeros(6, np.int32), lengths, contents)
+    found = repeated_passages._repeated_windows(segments, 4)
+    assert list(zip(*found)) == [(1, 0, 5), (5, 0, 4)]
+    assert sorted(b"".join(sorted_texts)) == sorted(b"<wordword>")
+
+
+def test_small_batches_for_many_shards_share_their_parcels():
+    batches = (Parcel(0, [keys]) for keys in np.split(np.arange(100_000), 100))
+    sizes = np.concatenate([n_records for _, _, n_records, _ in Shards(100).send(batches)])
+    assert sizes.sum() == 100_000
+    assert len(sizes) == 200
+
+
 def test_removal_keeps_other_columns_and_whole_characters(spark):
     table = untidy(documents(spark, {1: "abcdé", 2: "-abcdè!", 3: None, 4: "ab", 5: "cdé"}))
     cleaned = remove_repeated_passages(table, 5)
