@@ -6,9 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
 
 from shelfspan.columns import CATALOGUE, ENCODED_LABEL, ENCODED_WEEK, PRODUCT, RUN_KEY
 from shelfspan.errors import FitWarning
+from shelfspan.models import binning
 from shelfspan.models.evaluation import mean_log_loss
 from shelfspan.models.joint_boosting import JOINT_TREES, fit_with_learned_variance
 from shelfspan.models.matrix import training_vectors
@@ -28,6 +31,7 @@ from shelfspan.sources.builds import Build
 from shelfspan.sources.scratch import stage
 from tests.brute_force import bisect_intercept, log_loss, sigmoid
 from tests.comparing import assert_same_table, lose_executor, rows_of
+from tests.comparing import settings as session_settings
 
 INPUTS = ["constant", "noise", "strong", "weak"]
 FEW_TREES = TreeSettings(n_trees=4, num_leaves=4)
@@ -81,6 +85,36 @@ class TestTrees:
     def test_come_close_to_the_truth_on_new_rows(self, mixed, held_out):
         assert excess_loss(mixed.trees, held_out) < 0.02
 
+    @pytest.mark.parametrize("n_runs", [200, 1500])
+    def test_equal_those_of_mllib(self, spark, n_runs):
+        levels = {f"is_{n}": F.expr(f"int(floor(4 * weak) = {n - 6})") for n in range(12)}
+        inputs, wanted = [*INPUTS, *levels], TreeSettings(n_trees=5, partition_rows=9000)
+        train = simulate(spark, range(n_runs)).withColumns(levels)
+        vectors = training_vectors(train, inputs, wanted)
+        booster = GBTClassifier(maxIter=5, stepSize=0.1, minInstancesPerNode=50, seed=0)
+        expected = BoostedTrees(booster.fit(vectors), inputs, wanted)
+        model = BoostedTrees.fit_vectors(vectors, inputs, wanted)
+        assert_same_table(model.score(train), expected.score(train))
+
+    def test_pass_over_a_few_codes_however_many_indicators_there_are(self, train):
+        levels = {f"is_{n}": F.expr(f"int({PRODUCT} % 60 = {n})") for n in range(60)}
+        vectors = training_vectors(train.withColumns(levels), list(levels))
+        (fields,) = binning.bin_rows(vectors, len(levels), 32, 0).blocks.collect()
+        block = binning.Block(*fields)
+        assert block.codes.shape == (1, 6000)
+        assert block.bins_of[:, block.codes[0]].sum(axis=1).tolist() == [100] * 60
+
+    def test_do_not_depend_on_blocks_or_tasks(self, spark, monkeypatch, mixed, train, held_out):
+        monkeypatch.setattr(binning, "_BLOCK_ROWS", 500)
+        monkeypatch.setattr(binning, "_MOST_TASK_ROWS", 2000)
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "77"}):
+            vectors = training_vectors(train, INPUTS, replace(FEW_TREES, partition_rows=1000))
+            blocks = binning.bin_rows(vectors, len(INPUTS), 32, 0).blocks.collect()
+            model = BoostedTrees.fit_vectors(vectors, INPUTS, FEW_TREES)
+        assert len(blocks) > 9
+        assert [n for fields in blocks for n in binning.Block(*fields).run_sizes] == [20] * 300
+        assert_same_table(model.score(held_out), mixed.trees.score(held_out))
+
     def test_do_not_depend_on_the_order_of_the_rows(self, mixed, train, held_out):
         again = BoostedTrees.fit(train.orderBy("noise").repartition(3), INPUTS, FEW_TREES)
         assert_same_table(again.score(held_out), mixed.trees.score(held_out))
