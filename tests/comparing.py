@@ -1,7 +1,8 @@
 """Comparing tables, and inspecting how Spark computes them."""
 
 import contextlib
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import duckdb
@@ -93,3 +94,15 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array, toleran
         np.testing.assert_allclose(*values, rtol=1e-9, atol=tolerance, err_msg=name)
     else:
         np.testing.assert_array_equal(*values, err_msg=name)
+
+
+def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many Spark jobs some work starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

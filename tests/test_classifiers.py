@@ -1,6 +1,7 @@
 """Trees and the network, on simulated runs whose true log-odds are known."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from shelfspan.operators.encoding import Transforms
 from shelfspan.sources.builds import Build
 from shelfspan.sources.scratch import stage
 from tests.brute_force import bisect_intercept, log_loss, sigmoid
-from tests.comparing import assert_same_table, lose_executor, rows_of
+from tests.comparing import assert_same_table, count_jobs, lose_executor, rows_of
 from tests.comparing import settings as session_settings
 
 INPUTS = ["constant", "noise", "strong", "weak"]
@@ -237,6 +238,14 @@ class TestTuning:
         scored = alone.score(folded.where(f"fold = {trial.fold}"))
         assert trial.log_loss == pytest.approx(mean_log_loss(scored))
 
+    def test_settings_of_a_fold_share_their_passes(self, spark, train):
+        def search(*rates):
+            grid_search(train, INPUTS, {"learning_rate": rates}, slow, n_folds=2)
+
+        slow = replace(FEW_TREES, n_trees=12)
+        one, two = (count_jobs(spark, partial(search, *rates)) for rates in ([0.1], [0.1, 0.2]))
+        assert two - one < 2 * slow.n_trees * slow.depth
+
     @pytest.mark.parametrize(("n_runs", "n_losses"), [(5, 5), (2, 2), (1, 0)])
     def test_folds_are_empty_only_for_want_of_runs(self, spark, n_runs, n_losses):
         rows, one_tree = simulate(spark, range(n_runs)), replace(FEW_TREES, n_trees=1)
