@@ -176,6 +176,13 @@ class TestTrees:
         assert turns[-1].marginal_log_loss < turns[0].marginal_log_loss
         assert excess_loss(model, simulate(spark, range(500, 700), run_variance)) < 0.01
 
+    def test_joint_fit_takes_a_job_for_each_level_and_two_more_per_tree(self, spark, train):
+        def fit(n_trees):
+            with pytest.warns(FitWarning):
+                fit_with_learned_variance(train, INPUTS, replace(FEW_TREES, n_trees=n_trees))
+
+        assert count_jobs(spark, lambda: fit(3)) - count_jobs(spark, lambda: fit(1)) == 2 * (2 + 2)
+
     def test_joint_fit_says_when_it_runs_out_of_trees(self, train):
         with pytest.warns(FitWarning, match="after 1 trees"):
             fit_with_learned_variance(train, INPUTS, replace(JOINT_TREES, n_trees=1))
