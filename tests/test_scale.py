@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfspan.columns import CATALOGUE, SPLITS
 from shelfspan.jobs.closing import history_table, start_history
 from shelfspan.jobs.training_data import split_features
+from shelfspan.operators import panel as panel_operator
 from shelfspan.operators.categories import bin_rare_levels, kept_levels
 from shelfspan.operators.features import add_features, feature_rows
 from shelfspan.operators.panel import clean_panel, dropped_rows, screen_weeks
@@ -18,7 +19,7 @@ from shelfspan.plans.inputs import history_panel
 from shelfspan.sources.csv_files import WEEK_LAYOUT, lines_of_texts, parse_lines, rejected_lines
 from shelfspan.sources.scratch import stage
 from shelfspan.sources.tables import read_table
-from tests.comparing import AS_IF_LARGE, physical_plan, settings
+from tests.comparing import AS_IF_LARGE, assert_same_table, physical_plan, settings
 from tests.inputs import product, table, week
 
 
@@ -64,6 +65,29 @@ def test_features_reuse_the_shuffle_of_the_product_join(spark, small_data):
     assert "Python" not in physical_plan(features)
 
 
+def test_long_history_is_shuffled_once_into_tasks_of_bounded_size(spark, small_data, monkeypatch):
+    expected = add_features(history_panel(spark, small_data))
+    monkeypatch.setattr(panel_operator, "WEEKS_PER_TASK", 200)
+    weeks = read_table(spark, small_data, "catalogue_weeks")
+    products = read_table(spark, small_data, "product_details")
+    assert_same_table(add_features(clean_panel(weeks, products)), expected)
+
+    weeks, products = (stage(rows, "input") for rows in lopsided_inputs(spark))
+    monkeypatch.setattr(panel_operator, "WEEKS_PER_TASK", 1000)
+    features = add_features(clean_panel(weeks.where("productkey != 1"), products))
+    once_for_weeks_and_twice_for_products = ["product_group"] * 3
+    assert shuffle_keys(features) == once_for_weeks_and_twice_for_products
+    assert largest_share(features) < 0.06
+
+
+def test_hot_product_of_a_long_history_is_combined_before_its_shuffle(spark, monkeypatch):
+    expected = screen_weeks(*lopsided_inputs(spark))
+    monkeypatch.setattr(panel_operator, "WEEKS_PER_TASK", 2000)
+    screened = screen_weeks(*lopsided_inputs(spark))
+    assert screened.rdd.getNumPartitions() >= 15
+    assert_same_table(screened, expected)
+
+
 def test_scan_skips_unused_columns_and_rows_without_a_key(spark, small_data):
     plan = physical_plan(history_panel(spark, small_data))
     assert "springsummer" not in plan
