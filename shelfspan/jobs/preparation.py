@@ -10,7 +10,7 @@ from shelfspan.errors import DataQualityError
 from shelfspan.operators.features import add_features
 from shelfspan.operators.feed import screen_feed
 from shelfspan.operators.ordering import sort_with_positions
-from shelfspan.operators.panel import dropped_rows, require_unique_keys, screen_weeks
+from shelfspan.operators.panel import by_product, dropped_rows, require_unique_keys, screen_weeks
 from shelfspan.operators.quality import require_rows, require_valid, screen_rows
 from shelfspan.sources.builds import Build
 from shelfspan.sources.csv_files import (
@@ -116,7 +116,7 @@ def _write_panel(build: Build, raw: DataFrame, screened: DataFrame) -> DataFrame
 
 
 def _write_features(build: Build, panel: DataFrame, strict: bool) -> None:
-    features = add_features(panel)
+    features = add_features(by_product(panel))
     if strict:
         require_valid(features, "feature_table", PANEL_KEY)
     # Every row is validated before it is written, so an empty result leaves only its quarantine.
