@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfspan.columns import CATALOGUE, ENCODED_LABEL, ENCODED_WEEK, PRODUCT, RUN_KEY
 from shelfspan.errors import FitWarning
-from shelfspan.models import binning
+from shelfspan.models import binning, matrix
 from shelfspan.models.evaluation import mean_log_loss
 from shelfspan.models.joint_boosting import JOINT_TREES, fit_with_learned_variance
 from shelfspan.models.matrix import training_vectors
@@ -77,6 +77,10 @@ def excess_loss(model, rows):
     return mean_log_loss(model.score(rows)) - least
 
 
+def refuse_vectors(_):
+    pytest.fail("made a vector of every row")
+
+
 def reloaded(spark, model, location):
     save_model(Build.start(spark, str(location)), model, TRANSFORMS)
     return load_model(Build.latest(spark, str(location)), TRANSFORMS)
@@ -97,6 +101,17 @@ class TestTrees:
         model = BoostedTrees.fit_vectors(vectors, inputs, wanted)
         assert_same_table(model.score(train), expected.score(train))
 
+    @pytest.mark.parametrize("n_runs", [200, 1500])
+    def test_need_no_vectors_to_come_out_the_same(self, spark, monkeypatch, n_runs):
+        levels = {f"is_{n}": F.expr(f"int(floor(10 * weak) = {n - 20})") for n in range(40)}
+        inputs, wanted = [*INPUTS, *levels], TreeSettings(n_trees=2, partition_rows=9000)
+        train = simulate(spark, range(n_runs)).withColumns(levels)
+        expected = BoostedTrees.fit_vectors(training_vectors(train, inputs, wanted), inputs, wanted)
+        monkeypatch.setattr(matrix, "array_to_vector", refuse_vectors)
+        monkeypatch.setattr(binning, "_MOST_TASK_ROWS", 10_000)
+        found = BoostedTrees.fit(train, inputs, wanted).ensemble.toDebugString
+        assert found.splitlines()[1:] == expected.ensemble.toDebugString.splitlines()[1:]
+
     def test_pass_over_a_few_codes_however_many_indicators_there_are(self, train):
         levels = {f"is_{n}": F.expr(f"int({PRODUCT} % 60 = {n})") for n in range(60)}
         vectors = training_vectors(train.withColumns(levels), list(levels))
