@@ -242,6 +242,13 @@ class TestTuning:
         assert mean_log_loss(saved.score(held_out)) == pytest.approx(best.eval_log_loss)
         assert mean_log_loss(saved.score(scarce)) == pytest.approx(best.train_log_loss)
 
+    def test_curve_equals_that_of_mllib_without_vectors(self, monkeypatch, mixed, train, held_out):
+        vectors = matrix.labelled_vectors(held_out, INPUTS)
+        expected = np.array(mixed.trees.ensemble.evaluateEachIteration(vectors)) / 2
+        monkeypatch.setattr(matrix, "array_to_vector", refuse_vectors)
+        _, curve = fit_with_early_stopping(train, held_out, INPUTS, FEW_TREES)
+        np.testing.assert_allclose([point.eval_log_loss for point in curve], expected, rtol=1e-12)
+
     def test_no_curve_without_held_out_rows(self, train):
         assert fit_with_early_stopping(train, train.limit(0), INPUTS, FEW_TREES)[1] == []
 
