@@ -131,6 +131,12 @@ class TestTrees:
         assert [n for fields in blocks for n in binning.Block(*fields).run_sizes] == [20] * 300
         assert_same_table(model.score(held_out), mixed.trees.score(held_out))
 
+    def test_fitted_side_by_side_share_out_the_cores(self, monkeypatch, train):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+        monkeypatch.setattr(binning, "_LEAST_TASK_ROWS", 100)
+        binned = [binning.bin_encoded(train, INPUTS, 32, FEW_TREES, n_fits) for n_fits in (1, 4)]
+        assert [each.blocks.getNumPartitions() for each in binned] == [8, 2]
+
     def test_do_not_depend_on_the_order_of_the_rows(self, mixed, train, held_out):
         again = BoostedTrees.fit(train.orderBy("noise").repartition(3), INPUTS, FEW_TREES)
         assert_same_table(again.score(held_out), mixed.trees.score(held_out))
