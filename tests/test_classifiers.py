@@ -158,6 +158,16 @@ class TestTrees:
         assert model.score(held_out).dropna().count() == held_out.count()
         assert excess_loss(model.trees, held_out) < 0.03
 
+    @pytest.mark.parametrize("num_leaves", [1, 256])
+    def test_score_as_mllib_does_without_vectors(self, monkeypatch, train, held_out, num_leaves):
+        levels = {f"is_{n}": F.expr(f"int({PRODUCT} % 40 = {n})") for n in range(40)}
+        inputs, rows = [*INPUTS, *levels], held_out.withColumns(levels)
+        wanted = TreeSettings(n_trees=2, num_leaves=num_leaves, min_leaf_rows=1)
+        model = BoostedTrees.fit(train.withColumns(levels), inputs, wanted)
+        expected = model.score(matrix.with_input_vector(rows, inputs)).drop(matrix.VECTOR)
+        monkeypatch.setattr(matrix, "array_to_vector", refuse_vectors)
+        assert_same_table(model.score(rows), expected, tolerance=1e-14)
+
     def test_have_no_more_leaves_than_asked(self, train):
         bushy = TreeSettings(n_trees=1, num_leaves=17, min_leaf_rows=1)
         (tree,) = BoostedTrees.fit(train, INPUTS, bushy).ensemble.trees
