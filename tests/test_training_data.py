@@ -14,6 +14,7 @@ from shelfspan.jobs.training_data import TrainingOptions, TrainingTables, prepar
 from shelfspan.models.matrix import feature_names, model_matrix
 from shelfspan.operators.categories import bin_rare_levels, kept_levels
 from shelfspan.operators.encoding import Transforms, attach_label
+from shelfspan.operators.features import feature_rows
 from shelfspan.operators.scaling import apply_scaling, read_scales, scaling_statistics, undo_scaling
 from shelfspan.operators.splits import assign_splits
 from shelfspan.plans.reports import sample_runs
@@ -22,7 +23,7 @@ from shelfspan.plans.training_data import sampled_training_tables
 from shelfspan.sources.builds import Build, build_names
 from shelfspan.sources.small import small_table
 from tests.comparing import assert_same_table, rows_of, run_sql
-from tests.inputs import deliver, product, record, week
+from tests.inputs import deliver, panel, product, record, week
 
 
 class TestSplits:
@@ -101,6 +102,17 @@ class TestTrainingJob:
         assert set(schemas.pop().names) == {*ENCODED_KEY, *tables.inputs, ENCODED_LABEL}
         assert Transforms.load(build) == tables.transforms
 
+    def test_implied_features_are_not_stored_and_come_back_to_the_last_bit(self, spark, tmp_path):
+        demand = [0.1, 0.15, 3e9, 1e-7, 0.0, 7.3]
+        weeks = [week(out=n, forecastperweek=value) for n, value in enumerate(demand, start=1)]
+        deliver(tmp_path, "catalogue_weeks", weeks)
+        data_dir, location = deliver(tmp_path, "product_details", [product()]), f"{tmp_path}/out"
+        prepare_training_tables(spark, data_dir, location)
+        build = Build.latest(spark, location)
+        assert build.read("unscaled").where("expected_total_sales IS NOT NULL").isEmpty()
+        restored = TrainingTables.load(build).features.drop(SPLIT)
+        assert rows_of(restored) == rows_of(feature_rows(panel(spark, weeks)))
+
     def test_features_and_label_can_be_put_together_again(self, tables):
         features, labels = tables.features_and_label("eval")
         assert ENCODED_LABEL not in features.columns
