@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspan.columns import CATALOGUE, SPLITS
+from shelfspan.columns import CATALOGUE, SPLIT, SPLITS
 from shelfspan.jobs.closing import history_table, start_history
 from shelfspan.jobs.training_data import split_features
 from shelfspan.operators import panel as panel_operator
@@ -19,8 +19,8 @@ from shelfspan.plans.inputs import history_panel
 from shelfspan.sources.csv_files import WEEK_LAYOUT, lines_of_texts, parse_lines, rejected_lines
 from shelfspan.sources.scratch import stage
 from shelfspan.sources.tables import read_table
-from tests.comparing import AS_IF_LARGE, assert_same_table, physical_plan, settings
-from tests.inputs import product, table, week
+from tests.comparing import AS_IF_LARGE, assert_same_table, physical_plan, rows_of, settings
+from tests.inputs import deliver, product, table, week
 
 
 @pytest.fixture(autouse=True)
@@ -126,6 +126,15 @@ def test_each_split_is_read_through_a_partition_filter(spark, small_data):
         assert "DataFilters: []" in plan
 
 
+def test_staged_features_leave_out_what_their_rows_imply(spark, tmp_path):
+    deliver(tmp_path, "catalogue_weeks", [week(out=2), week(out=1, forecastperweek=0.3)])
+    data_dir = deliver(tmp_path, "product_details", [product()])
+    features = split_features(spark, data_dir)
+    stored = spark.read.parquet(*features.inputFiles())
+    assert stored.where("proportion_expected_completed IS NOT NULL").isEmpty()
+    assert rows_of(features.drop(SPLIT)) == rows_of(feature_rows(history_panel(spark, data_dir)))
+
+
 def test_cohort_report_stages_only_its_cohort_and_the_catalogues(spark, small_data):
     features = stage(feature_rows(history_panel(spark, small_data)), "features")
     staged = cohort_and_catalogues(features)
