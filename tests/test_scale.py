@@ -11,6 +11,7 @@ from shelfspan.jobs.training_data import split_features
 from shelfspan.operators import panel as panel_operator
 from shelfspan.operators.categories import bin_rare_levels, kept_levels
 from shelfspan.operators.features import add_features, feature_rows
+from shelfspan.operators.feed import feed_panel
 from shelfspan.operators.panel import clean_panel, dropped_rows, screen_weeks
 from shelfspan.operators.reports import cohort_and_catalogues, range_out_revenue
 from shelfspan.operators.splits import in_split, list_catalogues
@@ -88,6 +89,19 @@ def test_hot_product_of_a_long_history_is_combined_before_its_shuffle(spark, mon
     assert_same_table(screened, expected)
 
 
+def test_long_feed_is_shuffled_once_into_tasks_of_bounded_size(spark, monkeypatch):
+    weeks, products = lopsided_inputs(spark)
+    delivery = "monotonically_increasing_id() AS record_id", "timestamp_seconds(0) AS received_at"
+    feed = stage(weeks.selectExpr("*", *delivery), "input")
+    expected = add_features(feed_panel(feed, products))
+    monkeypatch.setattr(panel_operator, "WEEKS_PER_TASK", 1000)
+    assert_same_table(add_features(feed_panel(feed, products)), expected)
+
+    features = add_features(feed_panel(feed.where("productkey != 1"), products))
+    assert set(shuffle_keys(features)) == {"product_group"}
+    assert largest_share(features) < 0.06
+
+
 def test_scan_skips_unused_columns_and_rows_without_a_key(spark, small_data):
     plan = physical_plan(history_panel(spark, small_data))
     assert "springsummer" not in plan
