@@ -10,7 +10,13 @@ from shelfspan.errors import DataQualityError
 from shelfspan.operators.features import add_features
 from shelfspan.operators.feed import screen_feed
 from shelfspan.operators.ordering import sort_with_positions
-from shelfspan.operators.panel import by_product, dropped_rows, require_unique_keys, screen_weeks
+from shelfspan.operators.panel import (
+    by_product,
+    dropped_rows,
+    require_unique_keys,
+    screen_weeks,
+    tasks_for,
+)
 from shelfspan.operators.quality import require_rows, require_valid, screen_rows
 from shelfspan.sources.builds import Build
 from shelfspan.sources.csv_files import (
@@ -20,7 +26,7 @@ from shelfspan.sources.csv_files import (
     parse_lines,
     read_lines,
 )
-from shelfspan.sources.scratch import discarding_stages
+from shelfspan.sources.scratch import discarding_stages, stage
 
 
 def load_csv(
@@ -100,11 +106,14 @@ def prepare_features_from_csv(
     return build.publish()
 
 
+@discarding_stages()
 def export_sorted_panel(panel: DataFrame, location: str) -> Build:
     """Store the `panel` by product, catalogue and time, with positions that follow file names."""
     order = [PRODUCT, F.col(CATALOGUE).cast("bigint"), F.desc(WEEK)]
     build = Build.start(panel.sparkSession, location)
-    build.write("panel", sort_with_positions(panel, order))
+    # Staged, the panel is cleaned once for its count, the sample of its ranges and the sort.
+    panel = stage(panel, "panel")
+    build.write("panel", sort_with_positions(panel, order, tasks_for(panel.count())))
     return build.publish()
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspan.jobs.preparation import export_sorted_panel
+from shelfspan.operators import panel as panel_operator
 from shelfspan.operators.ordering import running_sums, sort_with_positions
 from shelfspan.operators.quantiles import box_summary
 from shelfspan.plans.inputs import history_panel
@@ -22,6 +23,7 @@ from tests.comparing import (
     run_sql,
     settings,
 )
+from tests.inputs import panel, week
 
 
 @pytest.fixture(autouse=True)
@@ -49,6 +51,15 @@ def test_exported_files_follow_row_positions_in_name_order(spark, awkward_data,
     assert_same_table(exported, run_sql(statement("sorted_panel_export"), awkward_data))
 
 
+def test_long_panel_is_sorted_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    rows = panel(spark, [week(key) for key in range(200)])
+    monkeypatch.setattr(panel_operator, "WEEKS_PER_TASK", 10)
+    files = sorted(Path(export_sorted_panel(rows, str(tmp_path)).path("panel")).glob("part-*"))
+    parts = [pq.ParquetFile(file).read() for file in files]
+    assert max(map(len, parts)) <= 15
+    assert pa.concat_tables(parts)["row_position"].to_pylist() == list(range(1, 201))
+
+
 def test_positions_and_ranks_survive_a_lost_executor(spark):
     numbers = spark.range(1, 501).repartition(5)
     ranked = running_sums(numbers, [], ["id"], {"rank": F.lit(1)})
