@@ -128,6 +128,14 @@ def test_hot_catalogue_is_stored_by_many_tasks(spark, lopsided_panel, tmp_path):
     assert len(history.read().inputFiles()) == 8
 
 
+def test_long_history_is_stored_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    history, panel = history_table(spark, str(tmp_path)), clean_panel(*lopsided_inputs(spark))
+    monkeypatch.setattr(panel_operator, "WEEKS_PER_TASK", 1000)
+    start_history(history, panel)
+    assert len(history.read().inputFiles()) == 20
+    assert_same_table(history.read().drop("merge_action"), panel)
+
+
 def test_hot_catalogue_is_staged_by_many_tasks(lopsided_panel):
     assert len(stage(feature_rows(lopsided_panel), "features", CATALOGUE).inputFiles()) == 8
 
