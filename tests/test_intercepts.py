@@ -10,7 +10,7 @@ from shelfspan.plans import models
 from shelfspan.plans.sql import statement
 from shelfspan.sources.small import small_table
 from tests.brute_force import bisect_intercept, ridge_logit
-from tests.comparing import run_sql
+from tests.comparing import physical_plan, rows_of, run_sql, settings
 from tests.inputs import panel, week
 
 
@@ -51,6 +51,19 @@ def test_search_converges_for_extreme_margins_and_sizes(spark, variance):
     assert [row.intercept for row in found] == pytest.approx(expected, abs=1e-6)
 
 
+def test_groups_are_solved_in_batches_that_do_not_alter_them(spark):
+    cells = [(n, n - 20.0, 3**k, k) for n in range(40) for k in range(n % 5 + 1)]
+    cells = small_table(spark, cells, "g int, margin double, n_rows int, n_true int").coalesce(1)
+
+    def solved():
+        return fit_intercepts(cells, ["g"]).select("g", "intercept")
+
+    assert "lambdafunction" not in physical_plan(solved())
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        one_by_one = rows_of(solved())
+    assert rows_of(solved()) == one_by_one
+
+
 def test_run_intercepts_solve_their_equation(spark, awkward_data):
     rows = with_status_margin(run_sql(statement("clean_panel"), awkward_data).to_pandas())
     found = {row[:2]: row[2:] for row in models.run_intercepts(spark, awkward_data).collect()}
