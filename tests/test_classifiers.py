@@ -120,6 +120,19 @@ class TestTrees:
         assert block.codes.shape == (1, 6000)
         assert block.bins_of[:, block.codes[0]].sum(axis=1).tolist() == [100] * 60
 
+    @pytest.mark.parametrize("n_cuts", [[0, 1], [15, 15], [1] * 12 + [5, 31, 31, 31, 2000]])
+    def test_read_bins_from_the_digits_of_a_code_where_it_has_them(self, n_cuts):
+        n_cuts = np.array(n_cuts)
+        bins = np.random.default_rng(0).integers(n_cuts + 1, size=(900, len(n_cuts))).T
+        bins = bins.astype(np.min_scalar_type(n_cuts.max()))
+        for rows in (bins, np.hstack([bins, np.sort(bins), np.roll(bins, 1, axis=1) // 2])):
+            block = binning.Block(None, None, *binning._bundled(rows, n_cuts))
+            assert block.digits.all() == (len(n_cuts) == 2)
+            assert set(block.counts.sum(axis=1)) == {rows.shape[1]}
+            for number, of_input in enumerate(rows):
+                for last_bin in range(n_cuts[number]):
+                    assert (block.above(number, last_bin) == (of_input > last_bin)).all()
+
     def test_do_not_depend_on_blocks_or_tasks(self, spark, monkeypatch, mixed, train, held_out):
         monkeypatch.setattr(binning, "_BLOCK_ROWS", 500)
         monkeypatch.setattr(binning, "_MOST_TASK_ROWS", 2000)
