@@ -148,6 +148,21 @@ def test_each_split_is_read_through_a_partition_filter(spark, small_data):
         assert "DataFilters: []" in plan
 
 
+def test_task_stages_a_file_per_split_however_many_catalogues_there_are(spark, tmp_path):
+    deliver(tmp_path, "catalogue_weeks", [week(edition=n) for n in range(90, 110)])
+    features = split_features(spark, deliver(tmp_path, "product_details", [product()]))
+    assert len(features.inputFiles()) == 3
+    assert rows_of(features.groupBy(SPLIT).count()) == [("eval", 2), ("test", 2), ("train", 16)]
+
+
+def test_catalogue_without_a_feature_row_has_no_say_in_the_staged_splits(spark, tmp_path):
+    weeks = [week(edition=n) for n in range(91, 101)] + [week(edition=101, salepriceincvat=None)]
+    deliver(tmp_path, "catalogue_weeks", weeks)
+    features = split_features(spark, deliver(tmp_path, "product_details", [product()]))
+    held_out = in_split(features, "eval", "test")
+    assert rows_of(held_out, SPLIT, CATALOGUE) == [("eval", "99"), ("test", "100")]
+
+
 def test_staged_features_leave_out_what_their_rows_imply(spark, tmp_path):
     deliver(tmp_path, "catalogue_weeks", [week(out=2), week(out=1, forecastperweek=0.3)])
     data_dir = deliver(tmp_path, "product_details", [product()])
