@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from shelfspan.columns import CATALOGUE, ENCODED_KEY, ENCODED_LABEL, RUN_KEY, SPLIT, SPLITS
 from shelfspan.errors import DataQualityError, MissingOutputError
 from shelfspan.functions.numeric import share_of
+from shelfspan.functions.sql_text import named
 from shelfspan.jobs import training_data
 from shelfspan.jobs.reporting import report_from_saved_tables
 from shelfspan.jobs.reuse import load_if_reusable
@@ -22,7 +23,7 @@ from shelfspan.plans.sql import statement
 from shelfspan.plans.training_data import sampled_training_tables
 from shelfspan.sources.builds import Build, build_names
 from shelfspan.sources.small import small_table
-from tests.comparing import assert_same_table, rows_of, run_sql
+from tests.comparing import assert_same_table, physical_plan, rows_of, run_sql
 from tests.inputs import deliver, panel, product, record, week
 
 
@@ -56,6 +57,14 @@ class TestScaling:
         unclipped = apply_scaling(new, scales, clip_range=None)
         assert rows_of(undo_scaling(unclipped, scales)) == [(2.3,), (50.0,)]
 
+    def test_statistics_of_many_columns_need_no_row_for_each_value(self, spark):
+        values = {f"x{n:02}": f"double(id * {n})" for n in range(21)}
+        train = spark.range(3).select(named(values))
+        statistics = scaling_statistics(train, train.columns[::-1])
+        assert "explode" not in physical_plan(statistics)
+        assert statistics.collect() == [(name, 0, 2 * n, n, n) for n, name in enumerate(values)]
+        assert rows_of(scaling_statistics(train.limit(0), ["x01"])) == [("x01", *[None] * 4)]
+
     def test_other_methods_are_refused(self, spark):
         for scale in (apply_scaling, undo_scaling):
             with pytest.raises(ValueError, match="min_max"):
