@@ -122,6 +122,19 @@ class TestTrainingJob:
         restored = TrainingTables.load(build).features.drop(SPLIT)
         assert rows_of(restored) == rows_of(feature_rows(panel(spark, weeks)))
 
+    @pytest.mark.parametrize(("last_price", "test"), [(5.0, "101"), (None, "100")])
+    def test_unscaled_rows_are_saved_in_a_file_per_split(self, spark, tmp_path, last_price, test):
+        weeks = [week(edition=n) for n in range(91, 101)]
+        weeks.append(week(edition=101, salepriceincvat=last_price))
+        deliver(tmp_path, "catalogue_weeks", weeks)
+        data_dir, location = deliver(tmp_path, "product_details", [product()]), f"{tmp_path}/out"
+        built = prepare_training_tables(spark, data_dir, location)
+        loaded = TrainingTables.load(Build.latest(spark, location))
+        assert len(loaded.features.inputFiles()) == (3 if last_price else 2)
+        assert rows_of(loaded.unscaled("test"), CATALOGUE) == [(test,)]
+        assert rows_of(loaded.split("test"), CATALOGUE) == [(test,)]
+        assert_same_table(loaded.features, built.features)
+
     def test_features_and_label_can_be_put_together_again(self, tables):
         features, labels = tables.features_and_label("eval")
         assert ENCODED_LABEL not in features.columns
