@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from shelfspan.columns import CATALOGUE, ENCODED_LABEL, ENCODED_WEEK, PRODUCT, RUN_KEY
 from shelfspan.errors import FitWarning
 from shelfspan.models import binning, matrix
+from shelfspan.models.cuts import cut_inputs, read_bins
 from shelfspan.models.evaluation import mean_log_loss
+from shelfspan.models.intercepts import fit_intercepts
 from shelfspan.models.joint_boosting import JOINT_TREES, fit_with_learned_variance
 from shelfspan.models.matrix import training_vectors
 from shelfspan.models.mixed_trees import MixedTrees
@@ -204,6 +206,21 @@ class TestTrees:
             np.testing.assert_allclose(rows.intercept, expected, atol=1e-9)
             np.testing.assert_allclose(rows.probability, sigmoid(rows.margin + expected))
 
+    def test_intercepts_take_a_row_per_run_and_do_not_need_that_order(self, mixed, train):
+        by_run = mixed.trees.cell_lists(train.orderBy(PRODUCT).coalesce(1), [PRODUCT])
+        assert rows_of(by_run.selectExpr("size(cells) AS n")) == [(20,)] * 300
+        scattered = mixed.trees.cell_lists(train.orderBy("noise"), [PRODUCT])
+        assert_same_table(fit_intercepts(scattered, [PRODUCT]).drop("cells"), mixed.intercepts)
+
+    def test_get_the_inputs_of_a_row_in_one_array_that_loses_no_flag(self, spark):
+        values = np.random.default_rng(0).integers(2, size=(61, 50))
+        values[:, 0], values[-1] = 1, np.arange(50) % 3
+        rows = spark.createDataFrame(pa.table({f"x{n}": each for n, each in enumerate(values)}))
+        thresholds = [np.array([0.5])] * 60 + [np.array([0.5, 1.5])]
+        sent = rows.select(cut_inputs(rows.columns, thresholds)).toArrow()[0].combine_chunks()
+        assert sent.value_lengths().to_pylist() == [4] * 50
+        np.testing.assert_array_equal(read_bins(thresholds, sent), values)
+
     def test_score_as_before_once_reloaded(self, spark, mixed, held_out, tmp_path):
         saved = reloaded(spark, mixed, tmp_path)
         assert saved.trees.settings == FEW_TREES

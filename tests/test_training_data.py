@@ -149,6 +149,14 @@ class TestTrainingJob:
         assert pq.read_metadata(file).row_group(0).column(3).has_dictionary_page
         assert file.stat().st_size < 3 * n_rows
 
+    def test_no_dictionary_is_tried_for_a_continuous_feature(self, spark, tables, tmp_path):
+        build = Build.start(spark, str(tmp_path))
+        constant = tables.encoded.withColumns({"expected_total_sales": tables.encoded.price * 0})
+        TrainingTables(tables.transforms, constant, tables.features).save(build)
+        file = pq.ParquetFile(next(Path(build.path("train")).glob("part-*")))
+        place = file.schema.names.index("expected_total_sales")
+        assert not file.metadata.row_group(0).column(place).has_dictionary_page
+
     def test_features_and_label_can_be_put_together_again(self, tables):
         features, labels = tables.features_and_label("eval")
         assert ENCODED_LABEL not in features.columns
